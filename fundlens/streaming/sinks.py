@@ -1,0 +1,73 @@
+"""Sinks that take each micro-batch exactly once, whenever a job stops."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from fundlens.operators.joins import null_safe_join
+from fundlens.operators.ordering import last_per_group
+from fundlens.sources.store import Store, Version
+
+_LAST_BATCH = "last_batch"
+_WRITTEN_IN = "_written_in"
+
+
+def append_to(rows: DataFrame, output: str, table: str) -> DataStreamWriter:
+    """Append a stream to the Parquet table ``<output>/<table>``."""
+    checkpoint = f"{output}/_checkpoints/{table}"
+    return rows.writeStream.format("parquet").options(
+        path=f"{output}/{table}", checkpointLocation=checkpoint
+    )
+
+
+def update_store(
+    rows: DataFrame, store: Store, apply: Callable[[Version, DataFrame], object]
+) -> DataStreamWriter:
+    """Let ``apply`` change a store's tables with the new or updated rows of each micro-batch.
+
+    The batch's id is published with its changes, so a batch that Spark repeats after a crash is
+    recognised and changes nothing.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= store.current().notes.get(_LAST_BATCH, -1):
+            # Stateful operators save their state only when the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+            return
+        with store.update() as version:
+            apply(version, batch)
+            version.notes[_LAST_BATCH] = batch_id
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(publish)
+    return writer.option("checkpointLocation", f"{store.path}/_checkpoints/store")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one current row per key, which an upsert changes at the cost of its own rows.
+
+    Upserts are appended, and reading picks each key's newest row. After ``compact_after`` of them
+    the table is rewritten without the outdated rows.
+    """
+
+    name: str
+    keys: Sequence[str]
+    compact_after: int = 32
+
+    def upsert(self, version: Version, rows: DataFrame) -> DataFrame:
+        """Insert or replace ``rows``, which have distinct keys, and return them as written."""
+        stamp = F.lit(version.number)
+        written = version.append(self.name, rows.withColumn(_WRITTEN_IN, stamp))
+        if len(version.folders(self.name)) > self.compact_after:
+            version.replace(self.name, self.read(version).withColumn(_WRITTEN_IN, stamp))
+        return written.drop(_WRITTEN_IN)
+
+    def read(self, version: Version, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match ``among``, which has some key columns."""
+        rows = version.read(self.name)
+        if among is not None:
+            rows = null_safe_join(rows, among, among.columns, "semi")
+        return last_per_group(rows, self.keys, [_WRITTEN_IN]).drop(_WRITTEN_IN)

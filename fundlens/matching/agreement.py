@@ -1,64 +1,110 @@
 """Judging from how two reports agree whether they describe one deal, without labelled examples.
 
 This is the model of Fellegi and Sunter (1969), fitted by expectation-maximisation. Reports of
-different deals often agree a great deal, as two investors' tickets in one round do, so those kinds
-of pairs get classes of their own. Spark counts the pairs per pattern of agreement; the fit needs
-only those counts, of which there are at most 4^5.
+different deals often agree a great deal, as two tickets in one round do, so each such kind of pair
+is a class of its own. Spark counts the pairs per pattern of agreement; the fit needs only those
+counts, of which there are a few thousand at most.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FIELDS = ("company", "investor", "day", "amount", "stage")
-EQUAL, CLOSE, DIFFERENT, UNKNOWN = range(4)
+FIELDS = ("company", "investor", "day", "amount", "stage", "sources")
 
-_AGREES, _DIFFERS, _EITHER = (0.9, 0.09, 0.01), (0.01, 0.04, 0.95), (0.45, 0.05, 0.5)
+# RESTATED is a difference with a telltale form, such as a slip of unit, which chance rarely gives.
+LEVELS = ("equal", "restated", "close", "different", "unknown")
+EQUAL, RESTATED, CLOSE, DIFFERENT, UNKNOWN = range(len(LEVELS))
 
-# Where the fit starts: per kind of pair and field, the chances of equal, close and different.
+# How the two values of a field can be related, with the chances of each level that the fit starts
+# from. A chance of 0 stays 0, so reports that differ outright are never taken for one deal.
+RELATIONS = {
+    "retold": (0.7, 0.05, 0.1, 0.0, 0.15),
+    "shared": (0.94, 0.005, 0.01, 0.005, 0.04),
+    "other": (0.005, 0.005, 0.04, 0.9, 0.05),
+    "unrelated": (0.4, 0.005, 0.005, 0.55, 0.04),
+    "resent": (0.4, 0.005, 0.005, 0.55, 0.04),
+}
+
+# The relation of each field in each kind of pair. Kinds with the same relation in a field share its
+# chances: how often two tickets of one investor are close by accident is learnt from co-investors.
 PAIR_KINDS = {
-    "same_deal": (_AGREES, _AGREES, _AGREES, _AGREES, _AGREES),
-    "same_round": (_AGREES, _DIFFERS, _AGREES, _DIFFERS, _AGREES),
-    "follow_on": (_AGREES, _AGREES, _DIFFERS, _DIFFERS, _DIFFERS),
-    "coincidence": (_DIFFERS, _AGREES, _EITHER, _EITHER, _EITHER),
+    "same_deal": ("retold", "retold", "retold", "retold", "retold", "resent"),
+    "second_ticket": ("shared", "shared", "shared", "other", "shared", "unrelated"),
+    "co_investors": ("shared", "other", "shared", "other", "shared", "unrelated"),
+    "follow_on": ("shared", "shared", "other", "unrelated", "other", "unrelated"),
+    "same_day": ("other", "shared", "shared", "unrelated", "unrelated", "unrelated"),
+    "same_amount": ("other", "shared", "other", "shared", "unrelated", "unrelated"),
 }
+
 _PRIOR_PAIRS = 20
 _ITERATIONS = 50
 
+_CLOSE_DAYS = 14
+_CLOSE_RATIO = 1.02
+_LARGEST_REVISION = 1.25
+
 
 def agreement(one: Column, other: Column) -> list[Column]:
-    """How two structs of the ``FIELDS`` compare, as one level per field."""
-    day, other_day = one["day"], other["day"]
-    day_and_month_swapped = (
-        (F.year(day) == F.year(other_day))
-        & (F.month(day) == F.day(other_day))
-        & (F.day(day) == F.month(other_day))
-    )
-    tenfolds = F.abs(F.log10(one["amount"]) - F.log10(other["amount"]))
-    unit_slip = F.round(tenfolds, 4).isin(2.0, 3.0)
-    stage, other_stage = one["stage"], other["stage"]
-    close = {
-        "company": F.levenshtein(one["company"], other["company"], 2) >= 0,
-        "investor": F.levenshtein(one["investor"], other["investor"], 2) >= 0,
-        "day": (F.abs(F.datediff(day, other_day)) <= 7) | day_and_month_swapped,
-        "amount": (tenfolds <= np.log10(1.02)) | unit_slip,
-        "stage": stage.startswith(other_stage) | other_stage.startswith(stage),
+    """How two structs of the ``FIELDS`` compare, as one level per field.
+
+    Names are cores, and ``sources`` has a bit for each source that holds the report.
+    """
+    tests = {
+        "company": _compare_names,
+        "investor": _compare_names,
+        "day": _compare_days,
+        "amount": _compare_amounts,
+        "stage": _compare_labels,
+        "sources": _compare_sources,
     }
-    equal = {name: one[name] == other[name] for name in FIELDS}
-    # Some sources cut off the cents.
-    equal["amount"] = F.abs(one["amount"] - other["amount"]) < 1
     return [
-        F.when(equal[name].isNull(), UNKNOWN)
-        .when(equal[name], EQUAL)
-        .when(close[name], CLOSE)
-        .otherwise(DIFFERENT)
+        F.when(one[name].isNull() | other[name].isNull(), UNKNOWN)
+        .otherwise(tests[name](one[name], other[name]).otherwise(DIFFERENT))
         .alias(name)
         for name in FIELDS
     ]
 
 
+def _compare_labels(one: Column, other: Column) -> Column:
+    extended = one.startswith(other) | other.startswith(one)
+    return F.when(one == other, EQUAL).when(extended, RESTATED)
+
+
+def _compare_names(one: Column, other: Column) -> Column:
+    return _compare_labels(one, other).when(F.levenshtein(one, other, 2) >= 0, CLOSE)
+
+
+def _compare_days(one: Column, other: Column) -> Column:
+    swapped = (
+        (F.year(one) == F.year(other))
+        & (F.month(one) == F.day(other))
+        & (F.day(one) == F.month(other))
+    )
+    close = F.abs(F.datediff(one, other)) <= _CLOSE_DAYS
+    return F.when(one == other, EQUAL).when(swapped, RESTATED).when(close, CLOSE)
+
+
+def _compare_amounts(one: Column, other: Column) -> Column:
+    """Cents don't count, as some sources cut them off."""
+    ratio = F.greatest(one, other) / F.least(one, other)
+    unit_slip = F.round(F.log10(ratio), 4).isin(2.0, 3.0)
+    raised, lowered = (F.abs(share - F.rint(share)) < 1e-3 for share in (100 * ratio, 100 / ratio))
+    by_whole_percent = (ratio <= _LARGEST_REVISION) & (raised | lowered)
+    return (
+        F.when(F.abs(one - other) < 1, EQUAL)
+        .when(unit_slip | by_whole_percent, RESTATED)
+        .when(ratio <= _CLOSE_RATIO, CLOSE)
+    )
+
+
+def _compare_sources(one: Column, other: Column) -> Column:
+    return F.when(one.bitwiseAND(other) != 0, EQUAL)
+
+
 @dataclass(frozen=True)
 class AgreementModel:
     """The share of each kind of pair, and its chances of each level of agreement per field."""
@@ -71,16 +117,18 @@ class AgreementModel:
         """Learn from candidate pairs with the columns of ``agreement``."""
         patterns = sorted(compared.groupBy(*FIELDS).count().collect())
         table = np.array(patterns, dtype=np.int64).reshape(-1, len(FIELDS) + 1)
-        # An unknown field matches no level, so it is no evidence either way.
-        observed, pairs = table[:, :-1, None] == np.arange(UNKNOWN), table[:, -1:]
+        observed, pairs = table[:, :-1, None] == np.arange(len(LEVELS)), table[:, -1:]
 
-        chances = prior = np.array(list(PAIR_KINDS.values()))
+        # Axes: p for patterns, k and j for kinds, f for fields, l for levels.
+        relations = np.array(list(PAIR_KINDS.values()))
+        tied = relations[:, None] == relations
+        chances = prior = np.array([[RELATIONS[name] for name in kind] for kind in relations])
         shares = np.full(len(PAIR_KINDS), 1 / len(PAIR_KINDS))
         for _ in range(_ITERATIONS):
-            joint = shares * np.exp(np.einsum("pfl,kfl->pk", observed, np.log(chances)))
-            expected = pairs * _normalised(joint)
+            likelihoods = np.einsum("pfl,kfl->pkf", observed, chances).prod(axis=-1)
+            expected = pairs * _normalised(shares * likelihoods)
             shares = _normalised(expected.sum(axis=0) + _PRIOR_PAIRS)
-            seen = np.einsum("pk,pfl->kfl", expected, observed)
+            seen = np.einsum("kjf,pj,pfl->kfl", tied, expected, observed)
             chances = _normalised(seen + _PRIOR_PAIRS * prior)
         return cls(shares, chances)
 
@@ -88,19 +136,18 @@ class AgreementModel:
         """The chance that a pair with the columns of ``agreement`` describes one deal."""
         joint = []
         for share, chances in zip(self.shares.tolist(), self.chances.tolist(), strict=True):
-            likelihood = F.lit(share)
-            for name, by_level in zip(FIELDS, chances, strict=True):
-                likelihood *= F.lit([*by_level, 1.0])[F.col(name)]
-            joint.append(likelihood)
+            by_field = zip(FIELDS, chances, strict=True)
+            joint.append(share * math.prod(F.lit(levels)[F.col(name)] for name, levels in by_field))
         return joint[0] / sum(joint)
 
     def describe(self) -> dict:
         """The fitted numbers by name, for keeping with the results."""
         fitted = zip(PAIR_KINDS, self.shares.tolist(), self.chances.tolist(), strict=True)
-        return {
+        kinds = {
             kind: {"share": share, **dict(zip(FIELDS, chances, strict=True))}
             for kind, share, chances in fitted
         }
+        return {"levels": LEVELS, "kinds": kinds}
 
 
 def _normalised(weights: np.ndarray) -> np.ndarray:

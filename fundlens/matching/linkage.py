@@ -35,6 +35,7 @@ SORT_ORDERS = (
     ("investor", "day", "company", "amount"),
     ("investor", "amount", "company", "day"),
 )
+_IDENTIFYING = ("company", "investor", "day", "amount")
 
 # What is left of missing-value words that cleaning lets through, and days that stand for "unknown".
 PLACEHOLDER_CORES = ("", "na", "nan", "none", "null")
@@ -42,7 +43,7 @@ PLACEHOLDER_DAYS = ("1900-01-01", "1970-01-01", "2099-12-31", "9999-12-31")
 
 
 def link_reports(
-    sources: Mapping[str, DataFrame], store: Store, min_probability: float = 0.9
+    sources: Mapping[str, DataFrame], store: Store, min_probability: float = 0.5
 ) -> DataFrame:
     """Merge tables of normalised reports, given by source name, into one row per deal.
 
@@ -54,8 +55,8 @@ def link_reports(
     records = materialise(_records(sources))
     compared = materialise(_compare_neighbours(records.select("record_id", "traits")))
     model = AgreementModel.fit(compared)
-    matches = compared.where(model.match_probability() >= min_probability)
-    labels = connected_components(matches.select("record_id", "next_record_id"))
+    judged = compared.withColumn("probability", model.match_probability())
+    labels = connected_components(_safe_links(judged.where(judged.probability >= min_probability)))
 
     linked = records.drop("traits").join(labels.toDF("record_id", "label"), "record_id", "left")
     assigned = linked.withColumns(
@@ -82,7 +83,8 @@ def _records(sources: Mapping[str, DataFrame]) -> DataFrame:
     def core(name: str) -> Column:
         return null_if_missing_word(name_core(F.col(name)), PLACEHOLDER_CORES)
 
-    values = (core("company_name"), core("investor"), F.col("date"), amount, core("round"))
+    held_by = sum((F.col(f"{n}_reports") > 0).cast("int") * 2**i for i, n in enumerate(sources))
+    values = (core("company_name"), core("investor"), F.col("date"), amount, core("round"), held_by)
     traits = F.struct(*(value.alias(name) for name, value in zip(FIELDS, values, strict=True)))
     return number_rows(materialise(distinct), "record_id").withColumn("traits", traits)
 
@@ -93,14 +95,13 @@ def _compare_neighbours(records: DataFrame) -> DataFrame:
     whole = F.col("amount") - F.col("amount") % 1
     sortable = F.floor((F.log1p(whole) + 1000) * 1e9)
     keyed = records.select("record_id", "traits.*").withColumn("amount", sortable)
-    placements = (
-        F.struct(
-            F.when(present(*order[:2]), F.xxhash64(F.lit(number), *order[:2])).alias("block"),
-            F.concat_ws(" ", *(F.coalesce(F.col(n).cast("string"), F.lit("")) for n in order[2:]))
-            .alias("place"),
-        )
-        for number, order in enumerate(SORT_ORDERS)
-    )
+
+    def placement(number: int, order: Sequence[str]) -> Column:
+        block = F.when(present(*order[:2]), F.xxhash64(F.lit(number), *order[:2]))
+        place = F.array_join(F.array(*(F.col(name).cast("string") for name in order[2:])), " ", "")
+        return F.struct(block.alias("block"), place.alias("place"))
+
+    placements = (placement(*numbered) for numbered in enumerate(SORT_ORDERS))
     placed = keyed.select("record_id", F.inline(F.array(*placements))).where(present("block"))
     adjacent = sequence_groups(placed, "block", ["place", "record_id"], peek="record_id")
     ends = ("record_id", "next_record_id")
@@ -109,10 +110,33 @@ def _compare_neighbours(records: DataFrame) -> DataFrame:
         pairs.distinct()
         .join(records, "record_id")
         .join(records.toDF("next_record_id", "next_traits"), "next_record_id")
-        .select(*ends, *agreement(F.col("traits"), F.col("next_traits")))
+        .select(
+            *ends,
+            _gaps(F.col("traits")).alias("gaps"),
+            _gaps(F.col("next_traits")).alias("next_gaps"),
+            *agreement(F.col("traits"), F.col("next_traits")),
+        )
     )
 
 
+def _gaps(traits: Column) -> Column:
+    return sum(traits[name].isNull().cast("int") for name in _IDENTIFYING)
+
+
+def _safe_links(matches: DataFrame) -> DataFrame:
+    """The matches that may be chained, as two columns of record ids.
+
+    A record with a gap can fit several deals and would weld them together, so it keeps only its
+    best match with a more complete record.
+    """
+    one = F.struct("gaps", F.col("record_id").alias("id"))
+    other = F.struct(F.col("next_gaps").alias("gaps"), F.col("next_record_id").alias("id"))
+    weaker, stronger = F.greatest(one, other), F.least(one, other)
+    every_match = F.when(weaker["gaps"] == 0, stronger["id"]).alias("every_match")
+    best = F.max_by(stronger["id"], F.struct("probability", stronger["id"])).alias("partner")
+    return matches.groupBy(weaker["id"].alias("record"), every_match).agg(best).drop("every_match")
+
+
 def _merge(records: DataFrame, counts: Sequence[str]) -> DataFrame:
     """One row per deal. A record votes once for each source that has it, however often."""
     linked = records.where("is_linked")

@@ -25,8 +25,8 @@ def investor_circles(
 
     ``community_investors`` is the circle's size and ``inside_share`` the part of the investor's
     ties that stay within it. ``sweeps`` gives the most sweeps on each level. Two circles merge only
-    if ``min_share`` of one's ties lead to the other; modularity alone would merge ever more
-    distinct circles as the market grows.
+    if ``min_share`` of one's ties, beyond what chance explains, lead to the other; modularity alone
+    would merge ever more distinct circles as the market grows.
     """
     ties = edges = materialise(ties)
     members = None
@@ -94,7 +94,7 @@ def _best_circles(choices: DataFrame, state: DataFrame, total: float, min_share:
     gain = F.col("pull") - strength * others_volume / total
     preference = F.struct(gain, is_home, F.xxhash64("community"))
     return (
-        pulls.where(is_home | (F.col("pull") >= min_share * strength))
+        pulls.where(is_home | (gain >= min_share * strength))
         .groupBy("node", "strength")
         .agg(
             F.max(F.when(is_home, F.col("community"))).alias("community"),

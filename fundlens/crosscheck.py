@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states the query. It can't for random, learnt, approximate or iterative ones."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The complete SQL text of one statement, with the statements that it uses filled in."""
     text = _FILES[name].read_text(encoding="utf-8")

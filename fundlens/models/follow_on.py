@@ -62,7 +62,7 @@ class FollowOnModel:
             labelled = examples.withColumn("label", F.col("followed_on").cast("double"))
             LogisticRegression(regParam=1e-3).fit(labelled).save(version.new_folder(_REGRESSION))
         else:
-            version.tables.pop(_REGRESSION, None)
+            version.forget(_REGRESSION)
         return cls.load(version)
 
     @classmethod

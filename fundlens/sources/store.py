@@ -72,6 +72,10 @@ class Version:
         others = [folder for folder in table["folders"] if not folder.endswith(f"/{key}={value}")]
         table["folders"] = others + written
 
+    def forget(self, name: str) -> None:
+        """Leave a table, if there is one, out of this version. Its files stay."""
+        self.tables.pop(name, None)
+
     def new_folder(self, name: str) -> str:
         """A folder to fill with files that replace ``name``, such as a CSV export or a model."""
         self.tables[name] = {"folders": [f"write={uuid4().hex}"]}

@@ -9,9 +9,8 @@ from fundlens.operators.ordering import sequence_groups
 from fundlens.schema import CLEAN_COLUMNS, FEED_SCHEMA, STORED_DEAL_SCHEMA
 from fundlens.sources.scratch import materialise, materialise_counted
 from fundlens.warehouse.feed import MESSAGE_ORDER, changes, unusable_messages, winning_changes
-from fundlens.warehouse.snapshots import SNAPSHOT, Warehouse
+from fundlens.warehouse.snapshots import APPLIED, SNAPSHOT, Warehouse
 
-APPLIED = "applied_messages"
 QUARANTINE = "unusable_messages"
 _APPLIED_SCHEMA = "deal_id bigint, sent_at timestamp, message_id bigint"
 

@@ -13,6 +13,8 @@ from fundlens.sources.store import Store, Version
 
 SNAPSHOT = "companies"
 HISTORY = "load_runs"
+# The feed messages that the snapshot reflects. They are forgotten when it is replaced.
+APPLIED = "applied_messages"
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class Warehouse(Store):
         """Take over tables that were loaded elsewhere, as they are and without logging a load."""
         with self.update() as version:
             version.replace(SNAPSHOT, snapshot, partition_by)
+            version.forget(APPLIED)
             if history is not None:
                 version.replace(HISTORY, history)
 
@@ -61,6 +64,7 @@ class Warehouse(Store):
         """
         with self.update() as version:
             snapshot = version.replace(SNAPSHOT, deals, partition_by)
+            version.forget(APPLIED)
             run_id = largest_id(version.read(HISTORY, LOAD_HISTORY_SCHEMA)) + 1
             load = Load(run_id, snapshot.count(), snapshot, version)
             yield load

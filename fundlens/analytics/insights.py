@@ -8,13 +8,12 @@ from collections.abc import Callable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions import money
 from fundlens.functions.columns import present
 from fundlens.operators.ordering import top_per_group
-from fundlens.session import run_concurrently
 from fundlens.sources.store import Version
 
 ROW_COUNTS = "answer_row_counts"
@@ -113,12 +112,13 @@ def deliver_answers(deals: DataFrame, version: Version) -> dict[str, DataFrame]:
 
     The version's notes get each answer's row count, under ``ROW_COUNTS``.
     """
-
-    def deliver(name: str) -> int:
-        return version.replace(name, QUESTIONS[name].answer(deals)).count()
-
-    counts = run_concurrently(deals.sparkSession, deliver, QUESTIONS)
-    version.notes[ROW_COUNTS] = dict(zip(QUESTIONS, counts, strict=True))
+    sizes = {name: Observation() for name in QUESTIONS}
+    answers = {
+        name: question.answer(deals).observe(sizes[name], F.count(F.lit(1)).alias("rows"))
+        for name, question in QUESTIONS.items()
+    }
+    version.replace_all(**answers)
+    version.notes[ROW_COUNTS] = {name: size.get["rows"] for name, size in sizes.items()}
     return {name: version.read(name) for name in QUESTIONS}
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlens.cleaning import steps
 from fundlens.functions.amounts import CURRENCY_SYMBOLS, DOLLAR, RUPEE
-from fundlens.functions.columns import column, sum_if
+from fundlens.functions.columns import column, total_or_zero
 from fundlens.functions.text import MISSING_VALUE_WORDS
 
 COPIES = "_copies"
@@ -70,8 +70,8 @@ def funnel_counts() -> list[Column]:
     """Aggregates over a ``tally`` of normalised rows: what came in, was removed and remains."""
     amount, copies = F.col("funding_amount"), F.col(COPIES)
     return [
-        sum_if(F.lit(True), copies).alias("rows_in"),
-        sum_if(copies > 1, copies - 1).alias("duplicates_removed"),
+        total_or_zero(copies).alias("rows_in"),
+        total_or_zero(copies - 1).alias("duplicates_removed"),
         F.count_if(amount.isNull()).alias("null_amounts"),
         F.count_if(amount <= 0).alias("invalid_amounts"),
         F.count_if(amount > 0).alias("rows_out"),

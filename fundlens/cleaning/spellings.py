@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlens.cleaning.steps import TITLE_CASED_COLUMNS
 from fundlens.functions import text
 from fundlens.functions.amounts import parse_amount
-from fundlens.functions.columns import present, sum_if
+from fundlens.functions.columns import present, sum_if, total_or_zero
 from fundlens.functions.dates import DATE_FORMATS, iso_text, read_date
 from fundlens.operators.frequencies import value_counts
 
@@ -58,7 +58,7 @@ def vote_date_format(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     readings = _with_readings(raw.groupBy(*by, "date").count(), "date")
     count = F.col("count")
     votes = readings.groupBy(*by).agg(
-        sum_if(F.lit(True), count).alias("n_rows"),
+        total_or_zero(count).alias("n_rows"),
         sum_if(F.coalesce(*DATE_FORMATS).isNotNull(), count).alias("readable"),
         *(sum_if(present(name), count).alias(name) for name in DATE_FORMATS),
     )
@@ -73,6 +73,12 @@ def vote_date_format(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def usual_date_formats(raw: DataFrame) -> list[str]:
+    """The winner of a vote over the whole table, for ``CleaningRules``; none without any vote."""
+    winner = vote_date_format(raw).first()["date_format"]
+    return [winner] if winner else []
+
+
 def text_changes(raw: DataFrame, names: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Per text column: the rows that each tidying step touches, and the spellings that remain."""
     value, stripped, final, rows = map(F.col, ("value", "stripped", "final", "rows"))

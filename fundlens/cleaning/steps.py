@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import text
 from fundlens.functions.amounts import CURRENCY_SYMBOLS, is_usable_amount, parse_amount
-from fundlens.functions.columns import column
+from fundlens.functions.columns import column, evaluated_once
 from fundlens.functions.dates import iso_text, parse_date
 
 # Investors keep their case, as their names are full of acronyms.
@@ -21,8 +21,8 @@ def null_missing_words(
     untouched: Collection[str] = (),
 ) -> DataFrame:
     """Turn words such as ``N/A`` into nulls in every text column."""
-    names = _text_columns(rows, untouched)
-    return _rewrite(rows, names, lambda value: text.null_if_missing_word(value, words))
+    names, literals = _text_columns(rows, untouched), [F.lit(word) for word in words]
+    return _rewrite(rows, names, lambda value: text.null_if_missing_word(value, literals))
 
 
 def strip_text(rows: DataFrame, untouched: Collection[str] = ()) -> DataFrame:
@@ -42,10 +42,8 @@ def title_case_names(rows: DataFrame, names: Collection[str] = TITLE_CASED_COLUM
 
 def type_amounts(rows: DataFrame, symbols: str = CURRENCY_SYMBOLS) -> DataFrame:
     """Replace the text of ``funding_amount`` by its number, or by null."""
-    # Catalyst would copy the parser into each later filter on the amount. A filter cannot move
-    # below the generator that it reads, so the one-element explode keeps it to one parse per row.
     amount = parse_amount(F.col("funding_amount"), symbols)
-    return rows.withColumn("funding_amount", F.explode(F.array(amount)))
+    return rows.withColumn("funding_amount", evaluated_once(amount))
 
 
 def type_dates(rows: DataFrame, formats: Sequence[str] = STRICT_DATE_FORMATS) -> DataFrame:

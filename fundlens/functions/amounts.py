@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fundlens.functions.columns import is_finite
-from fundlens.functions.text import WHITE_SPACE, null_if_empty
+from fundlens.functions.text import WHITE_SPACE
 from fundlens.schema import OTHER_ROUND_RANGE, ROUND_RANGES
 
 DOLLAR = "$"
@@ -26,9 +26,9 @@ def parse_amount(text: Column, symbols: str = CURRENCY_SYMBOLS) -> Column:
     accept ``1d``, ``0x1p3`` and ``nan``.
     """
     bare = F.translate(text, symbols + "," + WHITE_SPACE, "")
-    digits = F.replace(F.regexp_extract(bare, _DECIMAL_NUMBER, 0), F.lit("_"))
-    number = null_if_empty(digits).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf)) + 0.0
+    numeral = F.get(F.regexp_extract_all(bare, F.lit(_DECIMAL_NUMBER), 0), 0)
+    number = F.replace(numeral, F.lit("_")).try_cast("double")
+    return F.when(is_finite(number), number + 0.0)
 
 
 def is_usable_amount(amount: Column) -> Column:

@@ -23,12 +23,26 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < math.inf
 
 
+def total_or_zero(count: Column) -> Column:
+    """Aggregate: the sum of a count, which is 0 rather than null over no rows."""
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
 def sum_if(condition: Column, weight: Column) -> Column:
     """Aggregate: ``count_if`` for rows that each stand for ``weight`` rows. 0 without any."""
-    return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
+    return total_or_zero(F.when(condition, weight))
 
 
 def most_frequent(value: Column, count: Column) -> Column:
     """Aggregate: the non-null value with the largest count, ties going to the smallest value."""
     ranked = F.struct((-count).alias("rank"), value.alias("value"))
     return F.min(F.when(value.isNotNull(), ranked))["value"]
+
+
+def evaluated_once(costly: Column) -> Column:
+    """A new column that later filters read instead of computing it again.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, once
+    per mention. It cannot push one below a generator, so the value is made the only row of one.
+    """
+    return F.explode(F.array(costly))

@@ -20,16 +20,16 @@ _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 class DateFormat(NamedTuple):
-    """A pattern, the replacement that reorders it as year-month-day, and how months are written."""
+    """A pattern, any replacement that reorders it as year-month-day, and how months are written."""
 
     pattern: str
-    year_month_day: str
+    year_month_day: str | None = None
     month_is_named: bool = False
 
 
 # In order of preference: a text that fits several formats is read by the first.
 DATE_FORMATS = {
-    "iso": DateFormat(f"{_YEAR}-{_NUMBER}-{_NUMBER}", "$0"),
+    "iso": DateFormat(f"{_YEAR}-{_NUMBER}-{_NUMBER}"),
     "iso_time": DateFormat(f"{_YEAR}-{_NUMBER}-{_NUMBER} {_TIME}", "$1-$2-$3"),
     "month_first": DateFormat(f"{_NUMBER}/{_NUMBER}/{_YEAR}", "$3-$1-$2"),
     "day_first": DateFormat(f"{_NUMBER}/{_NUMBER}/{_YEAR}", "$3-$2-$1"),
@@ -41,7 +41,9 @@ def read_date(text: Column, format_name: str) -> Column:
     """The real calendar day that the whole of ``text`` spells in one format, or null."""
     date_format = DATE_FORMATS[format_name]
     whole_text = rf"^{date_format.pattern}\z"
-    reordered = F.regexp_replace(text, whole_text, date_format.year_month_day)
+    reordered = text
+    if date_format.year_month_day:
+        reordered = F.regexp_replace(text, whole_text, date_format.year_month_day)
     if date_format.month_is_named:
         parts = F.split(F.lower(reordered), "-")
         month = F.find_in_set(parts[1], F.lit(",".join(MONTH_NAMES)))

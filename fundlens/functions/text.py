@@ -30,17 +30,25 @@ MISSING_VALUE_WORDS = (
 # Unicode white space, the last of which is U+3000, and the separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-_TITLE_CASED_ASCII = r"^(?:[A-Z][a-z]*+(?:[ -@]++|\z))*+\z"
+# Words of an ASCII capital and small letters, between spaces, digits and common punctuation.
+_PLAINLY_TITLE_CASED = r"\A[ -@]*+(?:[A-Z]\p{Ll}*+(?:[ -@]++|\z))*+\z"
+_WORD_BREAK = "| "
 
 
-def null_if_missing_word(text: Column, words: Sequence[str] = MISSING_VALUE_WORDS) -> Column:
+def null_if_missing_word(
+    text: Column, words: Sequence[Column | str] = MISSING_VALUE_WORDS
+) -> Column:
     """Null where the text is exactly one of ``words``; a padded word such as ``' NA '`` stays."""
     return F.when(~text.isin(*words), text)
 
 
 def strip(text: Column) -> Column:
-    """Remove outer white space of every kind. ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space of every kind. ``trim`` would leave tabs and no-break spaces.
+
+    Searching for all those kinds is slow, so a text with visible ASCII at both ends skips it.
+    """
+    first, last = (F.ascii(end).between(ord("!"), ord("~")) for end in (text, text.substr(-1, 1)))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column) -> Column:
@@ -51,13 +59,13 @@ def null_if_empty(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Make each run of cased letters a capital and lower case: ``o'neil-AI`` is ``O'Neil-Ai``.
 
-    ``initcap`` starts words only after a space, so every run is lent a space and loses it again.
-    Most values are already in shape and skip the rewrite.
+    ``initcap`` starts words only after a space, so a break is put after every other run of
+    non-letters and taken out again. A bar in the text gets a break too, so it is never taken for
+    one. Most values are already in shape and skip the rewrite.
     """
-    spaced = F.regexp_replace(text, r"\p{LC}+", " $0")
-    # U+02BC is not a cased letter, yet it opens the capital form of U+0149.
-    recased = F.regexp_replace(F.initcap(spaced), r" (?=\x{2BC}?\p{LC})", "")
-    return F.when(text.rlike(_TITLE_CASED_ASCII), text).otherwise(recased)
+    broken = F.regexp_replace(text, r"[^\p{LC} ]+", f"$0{_WORD_BREAK}")
+    recased = F.replace(F.initcap(broken), F.lit(_WORD_BREAK))
+    return F.when(text.rlike(_PLAINLY_TITLE_CASED), text).otherwise(recased)
 
 
 def name_core(name: Column) -> Column:

@@ -16,9 +16,8 @@ from fundlens.functions.columns import present
 from fundlens.models.evaluation import report_metrics
 from fundlens.network.graph import CoInvestmentGraph
 from fundlens.network.reach import holdings
-from fundlens.operators.joins import skew_join
+from fundlens.operators.joins import side_by_side, skew_join
 from fundlens.operators.ordering import sequence_groups, top_per_group
-from fundlens.quality.checks import side_by_side
 from fundlens.sources.scratch import materialise, materialise_counted
 from fundlens.sources.store import Store
 

@@ -1,6 +1,7 @@
 """Segments of investors with similar activity, ticket size and taste for seed rounds (k-means)."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlens.cleaning.steps import keep_positive_amounts
 from fundlens.functions.columns import present
-from fundlens.session import cached, run_concurrently
+from fundlens.session import cached, run_together
 from fundlens.sources.scratch import materialise_measured
 from fundlens.sources.store import Store
 
@@ -65,5 +66,6 @@ def _best_model(points: DataFrame, rows: int, count: int, seed: int) -> KMeansMo
         def fit(start: int) -> KMeansModel:
             return KMeans(k=count, seed=seed + start, maxIter=100, tol=5e-3).fit(laid_out)
 
-        models = run_concurrently(points.sparkSession, fit, range(_STARTS))
+        starts = (partial(fit, start) for start in range(_STARTS))
+        models = run_together(points.sparkSession, *starts)
     return min(models, key=lambda model: round(model.summary.trainingCost / rows, 9))

@@ -1,9 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins whichever of itself and its neighbours comes first in a new
-pseudo-random order, and the edges are rewritten between the chosen nodes. The graph shrinks by a
-constant factor per pass whatever its shape, so a long chain takes logarithmically many passes, and
-a hub's neighbours are only ever aggregated, never listed.
+In each pass every node joins whichever of itself and its neighbours comes first in a
+pseudo-random order, and the edges are rewritten between the chosen nodes. A new order shrinks the
+graph by a constant factor whatever its shape, so a long chain takes logarithmically many passes.
+Each order is kept for a few passes, in which a well-knit graph collapses onto its first node. A
+hub's neighbours are only ever aggregated, never listed.
 """
 
 from itertools import count
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from fundlens.operators.joins import skew_join
 from fundlens.sources.scratch import materialise, materialise_counted
 
+_PASSES_PER_ORDER = 4
+
 
 def both_ways(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each edge seen from both of its ends, as ``node`` and ``neighbour``. Other columns stay."""
@@ -33,10 +36,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     remaining, size = materialise_counted(_simplified(edges.toDF("low", "high")))
     choices = []
-    for attempt in count():
+    for passes in count():
         if size == 0:
             break
-        choices.append(materialise(_choose(remaining, attempt)))
+        choices.append(materialise(_choose(remaining, seed=passes // _PASSES_PER_ORDER)))
         remaining, size = materialise_counted(_contracted(remaining, choices[-1]))
     if not choices:
         return remaining.toDF("node", "component")
@@ -55,9 +58,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("low") != F.col("high")).select(*ends).distinct()
 
 
-def _choose(edges: DataFrame, attempt: int) -> DataFrame:
+def _choose(edges: DataFrame, seed: int) -> DataFrame:
     node, neighbour = (
-        F.struct(F.xxhash64(F.lit(attempt), name).alias("draw"), F.col(name).alias("node"))
+        F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("node"))
         for name in ("node", "neighbour")
     )
     first = F.min(F.least(node, neighbour))["node"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.columns import column
+from fundlens.sources.tables import labels
 
 
 def cells(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -16,9 +17,7 @@ def cells(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> Da
     """
     as_text = rows.select(*keep, *(column(name).cast("string").alias(name) for name in names))
     found = as_text.unpivot(list(keep), list(map(column, names)), "column_name", "value")
-    listed = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(names))).alias("column_name"), F.lit(0).alias("rows")
-    )
+    listed = labels(rows.sparkSession, "column_name", names).withColumn("rows", F.lit(0))
     return found.withColumn("rows", F.lit(1)).unionByName(listed, allowMissingColumns=True)
 
 

@@ -21,6 +21,14 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row tables."""
+    stacked = single_rows[0]
+    for row in single_rows[1:]:
+        stacked = stacked.unionByName(row, allowMissingColumns=True)
+    return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
+
+
 def skew_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -32,13 +40,13 @@ def skew_join(
 ) -> DataFrame:
     """``null_safe_join`` for ``facts`` that may have dominant keys and a ``lookup`` that has none.
 
-    A lookup within the session's broadcast limit needs no shuffle and no help. Otherwise the facts
-    of each hot key are salted with a hash of ``spread_by``, columns that tell them apart, and only
-    those keys' lookup rows are repeated. Milder skew is left to adaptive execution. A loop over
-    unchanging facts can find the ``hot`` keys once, with ``hot_keys``, and pass them in.
+    If either side is within the session's broadcast limit, no task can be swamped. Otherwise the
+    facts of each hot key are salted with a hash of ``spread_by``, columns that tell them apart, and
+    only those keys' lookup rows are repeated. Milder skew is left to adaptive execution. A loop
+    over unchanging facts can find the ``hot`` keys once, with ``hot_keys``, and pass them in.
     """
     if hot is None:
-        hot = {} if fits_broadcast(lookup) else hot_keys(facts, on)
+        hot = {} if fits_broadcast(lookup) or fits_broadcast(facts) else hot_keys(facts, on)
     if not hot:
         return null_safe_join(facts, lookup, on, how)
 

@@ -1,9 +1,10 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` gathers a group's distinct values in one buffer. Here a histogram shows which
-cells hold the middle of each group, a finer histogram narrows those down, and only the values left
-after that are put in order. The cells are logarithmic and nested, so a window sees a bounded number
-of rows per group at every step, however many doubles there are and however closely they lie.
+Spark's ``median`` gathers a group's distinct values in one buffer. Here one scan builds a histogram
+that shows which cells hold the middle of each group, and a second scan fetches only the rows of
+those cells. If they are still too many to sort, a finer histogram narrows them down first. The
+cells are logarithmic and nested, so a window sees a bounded number of rows per group at every step,
+however many values there are and however closely they lie.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.operators.joins import null_safe_join
+from fundlens.functions.columns import present
+from fundlens.operators.joins import skew_join
+from fundlens.operators.ordering import LARGE_GROUP_ROWS
+from fundlens.session import fits_broadcast
+from fundlens.sources.scratch import materialise_measured
 
 _CELLS_PER_LOG_UNIT = (2.0**8, 2.0**29)
 _BELOW_SMALLEST_LOG = -746.0
 
+# Where candidates stand in their group: the rows ruled out below them, and all rows of the group.
+_STANDING = ("_below", "_size")
+
 
 def exact_medians(
     rows: DataFrame,
@@ -44,25 +52,34 @@ def middle_values(
     """The ``low`` and ``high`` middle value of each group, which are equal for an odd count.
 
     Values must be finite or null, null keys form groups, and without keys the whole table is one
-    group. ``weight`` says how many rows each row stands for. ``few_values`` skips the histograms
-    where the values come from a small domain, such as numbers of days.
+    group. ``weight`` says how many rows each row stands for. ``rows`` is read several times, unless
+    ``few_values`` says that the values come from a small domain, such as numbers of days.
     """
-    candidates = (
-        rows.groupBy(*keys, value.cast("double").alias("_value"))
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("_rows"))
-        .where(F.col("_value").isNotNull())
-        .withColumns({"_below": F.lit(0), "_size": F.lit(None).cast("long")})
-    )
+    values = rows.select(
+        *keys,
+        value.cast("double").alias("_value"),
+        (F.lit(1) if weight is None else weight).alias("_rows"),
+    ).where(present("_value"))
+    candidates = values.withColumns({"_below": F.lit(0), "_size": F.lit(None).cast("long")})
+
     for resolution in () if few_values else _CELLS_PER_LOG_UNIT:
-        celled = candidates.withColumn("_cell", F.floor(_log_scale(F.col("_value")) * resolution))
-        histogram = celled.groupBy(*keys, "_cell", "_below", "_size").agg(
-            F.sum("_rows").alias("_rows")
+        cell = F.floor(_log_scale(F.col("_value")) * resolution).alias("_cell")
+        histogram = _count(candidates, *keys, *_STANDING, cell)
+        middle, fullest = materialise_measured(
+            _holding_the_middle(histogram, keys, "_cell"), rows=F.max("_rows")
         )
-        middle = _holding_the_middle(histogram, keys, "_cell").drop("_rows")
-        candidates = null_safe_join(celled.drop("_below", "_size"), middle, [*keys, "_cell"])
+        # Copies of one value can't be salted apart, so they are merged if the join must shuffle.
+        merged = values if fits_broadcast(middle) else _count(values, *keys, "_value")
+        candidates = skew_join(
+            merged.select("*", cell), middle.drop("_rows"), [*keys, "_cell"], spread_by=["_value"]
+        )
+        if (fullest["rows"] or 0) <= LARGE_GROUP_ROWS:
+            return _pick_middle(candidates, keys)
+    return _pick_middle(_count(candidates, *keys, *_STANDING, "_value"), keys)
+
 
-    ends = F.min("_value").alias("low"), F.max("_value").alias("high")
-    return _holding_the_middle(candidates, keys, "_value").groupBy(*keys).agg(*ends)
+def _count(rows: DataFrame, *by: Column | str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.sum("_rows").alias("_rows"))
 
 
 def _log_scale(value: Column) -> Column:
@@ -72,10 +89,7 @@ def _log_scale(value: Column) -> Column:
 
 
 def _holding_the_middle(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The one or two rows per group that cover its middle ranks.
-
-    ``_below`` counts the group's rows that come before a row, and ``_size`` all of them.
-    """
+    """The one or two rows per group that cover its middle ranks, with their own standing."""
     group = Window.partitionBy(*keys).orderBy(order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -87,3 +101,8 @@ def _holding_the_middle(counts: DataFrame, keys: Sequence[str], order: str) -> D
         }
     )
     return placed.where((2 * below <= size) & (2 * (below + count) >= size))
+
+
+def _pick_middle(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    middle = _holding_the_middle(candidates, keys, "_value")
+    return middle.groupBy(*keys).agg(F.min("_value").alias("low"), F.max("_value").alias("high"))

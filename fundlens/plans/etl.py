@@ -9,18 +9,23 @@ repeated.
 import logging
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-from datetime import datetime
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from fundlens.analytics.insights import ROW_COUNTS, deliver_answers
 from fundlens.cleaning import recipe
+from fundlens.cleaning.spellings import usual_date_formats
 from fundlens.cleaning.steps import keep_positive_amounts
 from fundlens.quality.checks import missing_columns
-from fundlens.quality.report import REPORT_FILE, build_report, load_report, save_report
+from fundlens.quality.report import REPORT_FILE, build_report, load_report, render_report
+from fundlens.session import run_together
 from fundlens.sources.csv import read_csv
+from fundlens.sources.files import Location
+from fundlens.sources.scratch import materialise
 from fundlens.sources.tables import spread
+from fundlens.warehouse import layout
 from fundlens.warehouse.snapshots import Warehouse
 
 SUCCESS, ERROR = "success", "error"
@@ -32,14 +37,21 @@ logger = logging.getLogger(__name__)
 class RunOptions:
     """How a run differs from the usual one.
 
-    ``run_at`` is the clock for the report and the history, by default the current time.
-    ``line_breaks`` is passed to ``read_csv``. ``before_load`` may check or enrich the clean deals
-    on their way into the snapshot.
+    Attributes:
+        rules: How text, amounts and dates are read.
+        infer_date_format: Read dates in the one format that fits most rows, whatever the rules
+            say. This costs one more pass over the source.
+        run_at: The clock for the report and the history; by default the start of the run.
+        line_breaks: Whether quoted fields may span lines, as for ``read_csv``.
+        clustered: Lay the snapshot out for lookups by year, sector and round.
+        before_load: Checks or enriches the clean deals on their way into the snapshot.
     """
 
     rules: recipe.CleaningRules = recipe.STANDARD_RULES
+    infer_date_format: bool = False
     run_at: datetime | None = None
     line_breaks: bool = True
+    clustered: bool = False
     before_load: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -75,31 +87,53 @@ def run_etl(
 
 
 def _run(source: str, warehouse: Warehouse, options: RunOptions) -> RunResult:
-    raw = spread(read_csv(warehouse.spark, source, line_breaks=options.line_breaks))
-    logger.info("Reading %s with the columns %s", source, raw.columns)
-    if absent := missing_columns(raw):
-        raise ValueError(f"The source lacks the required columns {', '.join(absent)}")
-
+    spark, report_path = warehouse.spark, f"{warehouse.path}/{REPORT_FILE}"
+    run_at = options.run_at or datetime.now(timezone.utc)
     funnel = Observation()
-    distinct_rows = recipe.tally(recipe.normalise(raw, options.rules))
-    counted = distinct_rows.observe(funnel, *recipe.funnel_counts())
-    deals = keep_positive_amounts(counted).drop(recipe.COPIES)
-    if options.before_load:
-        deals = options.before_load(deals)
+    deals = _transform(_extract(spark, source, options), funnel, options)
+    partition_by = layout.PARTITION_COLUMN if options.clustered else None
+
+    with warehouse.loading(deals, run_at, partition_by) as load:
+
+        def audit() -> str:
+            known_distinct = options.before_load is None
+            return render_report(build_report(load.snapshot, run_at, known_distinct=known_distinct))
 
-    report_path = f"{warehouse.path}/{REPORT_FILE}"
-    with warehouse.loading(deals, options.run_at) as load:
         logger.info("Cleaned: %s", funnel.get)
-        known_distinct = options.before_load is None
-        report = build_report(load.snapshot, options.run_at, known_distinct=known_distinct)
-        answers = deliver_answers(load.snapshot, load.version)
+        report, answers = run_together(
+            spark, audit, lambda: deliver_answers(load.snapshot, load.version)
+        )
         logger.info("Answered: %s", load.version.notes[ROW_COUNTS])
-        save_report(report, report_path)
+        Location(spark, report_path).write_text(report)
     return RunResult(
         SUCCESS,
         run_id=load.run_id,
         funnel=funnel.get,
-        report=load_report(warehouse.spark, report_path),
+        report=load_report(spark, report_path),
         answers=answers,
         answer_rows=load.version.notes[ROW_COUNTS],
     )
+
+
+def _extract(spark: SparkSession, source: str, options: RunOptions) -> DataFrame:
+    raw = spread(read_csv(spark, source, line_breaks=options.line_breaks))
+    logger.info("Reading %s with the columns %s", source, raw.columns)
+    if absent := missing_columns(raw):
+        raise ValueError(f"The source lacks the required columns {', '.join(absent)}")
+    return raw
+
+
+def _transform(raw: DataFrame, funnel: Observation, options: RunOptions) -> DataFrame:
+    """The deals to store. The rows that each step drops are counted into ``funnel`` on the way."""
+    rules = options.rules
+    if options.infer_date_format:
+        rules = replace(rules, date_formats=usual_date_formats(raw) or rules.date_formats)
+        logger.info("Reading dates as %s", ", ".join(rules.date_formats))
+    counted = recipe.tally(recipe.normalise(raw, rules)).observe(funnel, *recipe.funnel_counts())
+    deals = keep_positive_amounts(counted).drop(recipe.COPIES)
+    if options.before_load or options.clustered:
+        # Counts taken before a further shuffle would be repeated if an executor were lost.
+        deals = materialise(deals)
+    if options.before_load:
+        deals = options.before_load(deals)
+    return layout.clustered(deals) if options.clustered else deals

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions import money
+from fundlens.operators.joins import side_by_side
 from fundlens.plans.etl import SUCCESS, RunResult, run_etl
-from fundlens.quality.checks import side_by_side
 from fundlens.quality.report import report_issues
 from fundlens.sources.csv import write_csv
 from fundlens.sources.tables import read_text_table

@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from fundlens.cleaning.recipe import COPIES, tally
 from fundlens.functions import money
 from fundlens.functions.amounts import is_usable_amount
-from fundlens.functions.columns import column, present, sum_if
+from fundlens.functions.columns import column, present, total_or_zero
 from fundlens.operators.medians import middle_values
 from fundlens.schema import REQUIRED_COLUMNS
 from fundlens.sources.scratch import materialise
+from fundlens.sources.tables import labels
 
 FULL_SCORE = 100
 ISSUE_COUNTS = ("duplicates", "invalid_funding", "date_nulls", "missing_values")
 
+_AUDIT_COUNTS = (
+    "total_records",
+    "missing_values",
+    "duplicates",
+    "invalid_funding",
+    "negative_funding",
+    "zero_funding",
+    "date_nulls",
+)
+
 
 def missing_columns(rows: DataFrame) -> list[str]:
     """The required columns that a table lacks. Case matters."""
@@ -37,13 +48,15 @@ def row_faults(names: Sequence[str]) -> dict[str, Column]:
     }
 
 
+def fault_counts(names: Sequence[str]) -> list[Column]:
+    """Aggregates: ``total_records``, and the total of each of the ``row_faults``."""
+    totals = (total_or_zero(faults).alias(check) for check, faults in row_faults(names).items())
+    return [F.count(F.lit(1)).alias("total_records"), *totals]
+
+
 def count_faults(deals: DataFrame) -> DataFrame:
     """One row with ``total_records`` and every count that needs no comparison of rows."""
-    totals = (
-        sum_if(faults > 0, faults).alias(check)
-        for check, faults in row_faults(deals.columns).items()
-    )
-    return deals.agg(F.count(F.lit(1)).alias("total_records"), *totals)
+    return deals.agg(*fault_counts(deals.columns))
 
 
 def nulls_by_column(names: Sequence[str]) -> Column:
@@ -54,8 +67,7 @@ def nulls_by_column(names: Sequence[str]) -> Column:
 
 def count_duplicates(rows: DataFrame) -> DataFrame:
     """One row with the number of surplus equal rows: three equal rows are two ``duplicates``."""
-    surplus = F.col(COPIES) - 1
-    return tally(rows).agg(sum_if(surplus > 0, surplus).alias("duplicates"))
+    return tally(rows).agg(total_or_zero(F.col(COPIES) - 1).alias("duplicates"))
 
 
 def records_per(deals: DataFrame, name: str) -> DataFrame:
@@ -64,25 +76,36 @@ def records_per(deals: DataFrame, name: str) -> DataFrame:
     return counts.orderBy(F.desc("records"), name)
 
 
-def amount_statistics(deals: DataFrame, weight: Column | None = None) -> DataFrame:
-    """One row with the lowest, highest and mean amount to the cent; nulls without amounts."""
+def amount_summary(weight: Column | None = None) -> list[Column]:
+    """Aggregates: ``min_amount`` and ``max_amount`` to the cent, and what ``with_mean`` needs."""
     amount = F.col("funding_amount")
-    rows = F.lit(1) if weight is None else weight
-    return deals.agg(
+    return [
         F.round(F.min(amount), 2).alias("min_amount"),
         F.round(F.max(amount), 2).alias("max_amount"),
-        F.sum(F.when(amount.isNotNull(), rows)).alias("amounts"),
+        F.sum(F.when(amount.isNotNull(), 1 if weight is None else weight)).alias("_amounts"),
         *money.sums(amount, weight),
-    ).select("min_amount", "max_amount", money.rounded_total(F.col("amounts")).alias("mean_amount"))
+    ]
 
 
-def median_amount(deals: DataFrame, weight: Column | None = None) -> DataFrame:
-    """One row with the exact median amount to the cent; null without amounts."""
-    middle = middle_values(deals, [], F.col("funding_amount"), weight=weight)
-    both = middle.select(F.explode(F.array("low", "high")).alias("amount"))
-    return both.agg(*money.sums(F.col("amount"))).select(
-        money.rounded_total(2).alias("median_amount")
-    )
+def with_mean(summaries: DataFrame) -> DataFrame:
+    """Complete rows of ``amount_summary`` with ``mean_amount``, to the cent."""
+    mean = money.rounded_total(F.col("_amounts"))
+    return summaries.withColumn("mean_amount", mean).drop("_amounts", *money.PARTS)
+
+
+def amount_statistics(deals: DataFrame) -> DataFrame:
+    """One row with the lowest, highest and mean amount to the cent; nulls without amounts."""
+    return with_mean(deals.agg(*amount_summary()))
+
+
+def median_amount(
+    deals: DataFrame, keys: Sequence[str] = (), weight: Column | None = None
+) -> DataFrame:
+    """The exact ``median_amount`` of each group, to the cent; without keys, always one row."""
+    middle = middle_values(deals, keys, F.col("funding_amount"), weight=weight)
+    both = middle.select(*keys, F.explode(F.array("low", "high")).alias("amount"))
+    sums = both.groupBy(*keys).agg(*money.sums(F.col("amount")))
+    return sums.select(*keys, money.rounded_total(2).alias("median_amount"))
 
 
 def score(issues: Column) -> dict[str, Column]:
@@ -104,47 +127,41 @@ def with_score(counts: DataFrame) -> DataFrame:
     return counts.withColumn("issues", issues).withColumns(score(F.col("issues")))
 
 
-def side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row tables."""
-    stacked = single_rows[0]
-    for row in single_rows[1:]:
-        stacked = stacked.unionByName(row, allowMissingColumns=True)
-    return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
-
-
 def audit(deals: DataFrame) -> DataFrame:
     """One row with all the counts of a table, its issues, its score and its status."""
-    return with_score(_count_findings(_findings(deals), F.col(COPIES)))
+    return with_score(_findings(deals).agg(*_finding_counts()))
 
 
 def audit_before_and_after(normalised: DataFrame) -> DataFrame:
     """The audit and amount statistics of normalised rows, ``before`` and ``after`` cleaning.
 
-    Rows are compared once. Both stages are then read from the few numbers kept per distinct row.
+    Rows are compared once. Both stages are then read from the few numbers kept per distinct row:
+    before cleaning it counts with all its copies, and afterwards once, if its amount is usable.
     """
+    kept = is_usable_amount(F.col("funding_amount")).cast("long")
+    copies = F.create_map(F.lit("before"), COPIES, F.lit("after"), kept)
     findings = materialise(_findings(normalised))
+    staged = findings.select(
+        F.explode(copies).alias("stage", COPIES), *findings.drop(COPIES).columns
+    ).where(F.col(COPIES) > 0)
 
-    def stage(name: str, rows: DataFrame, weight: Column) -> DataFrame:
-        parts = (part(rows, weight) for part in (_count_findings, amount_statistics, median_amount))
-        return side_by_side(*parts).select(F.lit(name).alias("stage"), "*")
-
-    kept = findings.where(is_usable_amount(F.col("funding_amount")))
-    stages = stage("before", findings, F.col(COPIES)).unionByName(stage("after", kept, F.lit(1)))
-    return with_score(stages)
+    counts = staged.groupBy("stage").agg(*_finding_counts(), *amount_summary(F.col(COPIES)))
+    medians = median_amount(staged, ["stage"], F.col(COPIES))
+    stages = labels(normalised.sparkSession, "stage", ["before", "after"])
+    measured = stages.join(with_mean(counts), "stage", "left").join(medians, "stage", "left")
+    return with_score(measured.fillna(0, _AUDIT_COUNTS))
 
 
 def _findings(deals: DataFrame) -> DataFrame:
+    """Per distinct row: its copies, its amount and its faults."""
     faults = (count.alias(check) for check, count in row_faults(deals.columns).items())
     return tally(deals).select(COPIES, "funding_amount", *faults)
 
 
-def _count_findings(findings: DataFrame, weight: Column) -> DataFrame:
-    def total(check: str) -> Column:
-        return sum_if(F.col(check) > 0, F.col(check) * weight).alias(check)
-
-    return findings.agg(
-        sum_if(F.lit(True), weight).alias("total_records"),
-        total("missing_values"),
-        sum_if(weight > 1, weight - 1).alias("duplicates"),
-        *map(total, ("invalid_funding", "negative_funding", "zero_funding", "date_nulls")),
-    )
+def _finding_counts() -> list[Column]:
+    copies = F.col(COPIES)
+    of_copies = {"total_records": copies, "duplicates": copies - 1}
+    return [
+        total_or_zero(of_copies.get(name, F.col(name) * copies)).alias(name)
+        for name in _AUDIT_COUNTS
+    ]

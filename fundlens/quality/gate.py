@@ -44,7 +44,9 @@ def gate_deliveries(
         scores = version.replace("scores", scored)
         passed = scores.where("published").select("file_id")
         deals = distinct_rows.where(is_clean).drop(COPIES)
-        version.replace("deals", skew_join(deals, passed, ["file_id"], spread_by=DEAL_FIELDS))
         held = scores.where(~F.col("published"))
-        version.replace("alerts", held.select("file_id", "quality_score", reason.alias("reason")))
+        version.replace_all(
+            deals=skew_join(deals, passed, ["file_id"], spread_by=DEAL_FIELDS),
+            alerts=held.select("file_id", "quality_score", reason.alias("reason")),
+        )
     return scores

@@ -5,6 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.functions.columns import present
+from fundlens.operators.frequencies import value_counts
+from fundlens.operators.joins import side_by_side
 from fundlens.quality import checks
 from fundlens.sources.files import Location
 
@@ -26,6 +29,7 @@ REPORT_FIELDS = {
     "status": "string",
 }
 _STATISTICS = ("min", "max", "mean", "median")
+_COUNTED_LABELS = ("sector", "round")
 
 
 def build_report(
@@ -33,20 +37,17 @@ def build_report(
 ) -> DataFrame:
     """Audit typed deals into one nested row with the ``REPORT_FIELDS``.
 
-    Each part reads only the columns that it needs, so ``deals`` should be a stored table. Pass
-    ``known_distinct`` for rows that were just deduplicated, to save comparing them all again.
+    ``deals`` should be a stored table: one pass reads all its columns, and a few more read only
+    amounts or labels. Pass ``known_distinct`` for rows that were just deduplicated, to save
+    comparing them all again.
     """
-    parts = [
-        checks.count_faults(deals).drop("missing_values"),
-        deals.agg(checks.nulls_by_column(deals.columns).alias("missing_values")),
-        checks.amount_statistics(deals),
-        checks.median_amount(deals),
-        _frequencies(deals, "sector"),
-        _frequencies(deals, "round"),
-    ]
+    nulls = checks.nulls_by_column(deals.columns).alias("nulls")
+    counts = deals.agg(*checks.fault_counts(deals.columns), nulls, *checks.amount_summary())
+    parts = [checks.with_mean(counts), checks.median_amount(deals), _frequencies(deals)]
     statistics = (F.col(f"{name}_amount").alias(name) for name in _STATISTICS)
     known = {
         "run_timestamp": F.current_timestamp() if run_at is None else F.lit(run_at),
+        "missing_values": F.col("nulls"),
         "schema_ok": F.lit(not checks.missing_columns(deals)),
         "funding_stats": F.struct(*statistics),
     }
@@ -54,7 +55,7 @@ def build_report(
         known["duplicates"] = F.lit(0).cast("long")
     else:
         parts.append(checks.count_duplicates(deals))
-    measured = checks.side_by_side(*parts).withColumns(known)
+    measured = side_by_side(*parts).withColumns(known)
     return measured.withColumns(checks.score(report_issues())).select(*REPORT_FIELDS)
 
 
@@ -64,11 +65,15 @@ def report_issues() -> Column:
     return F.col("duplicates") + F.col("invalid_funding") + F.col("date_nulls") + missing
 
 
-def save_report(report: DataFrame, path: str) -> None:
-    """Write the one-row report as an indented JSON file, in place of an earlier one."""
+def render_report(report: DataFrame) -> str:
+    """Compute the one-row report, as the text of an indented JSON file."""
     document = F.to_json(F.struct("*"), {"pretty": "true", "ignoreNullFields": "false"})
-    (row,) = report.select(document.alias("document")).collect()
-    Location(report.sparkSession, path).write_text(row.document + "\n")
+    return report.select(document).first()[0] + "\n"
+
+
+def save_report(report: DataFrame, path: str) -> None:
+    """Write the report's JSON file, in place of an earlier one."""
+    Location(report.sparkSession, path).write_text(render_report(report))
 
 
 def load_report(spark: SparkSession, path: str) -> DataFrame:
@@ -96,9 +101,13 @@ def flatten_report(report: DataFrame) -> DataFrame:
     return metrics.select("metric", F.explode("items").alias("item", "value"))
 
 
-def _frequencies(deals: DataFrame, name: str) -> DataFrame:
-    """One row that maps the few labels of a column to their counts, most frequent first."""
-    entry = F.struct((-F.col("records")).alias("rank"), F.struct(name, "records").alias("entry"))
-    entries = F.sort_array(F.collect_list(entry))["entry"]
-    frequencies = F.map_from_entries(entries).alias(f"records_per_{name}")
-    return checks.records_per(deals, name).agg(frequencies)
+def _frequencies(deals: DataFrame) -> DataFrame:
+    """One row that maps the few sectors, and the few rounds, to their counts, largest first."""
+    entry = F.struct((-F.col("rows")).alias("rank"), F.struct("value", "rows").alias("entry"))
+
+    def records_per(name: str) -> Column:
+        entries = F.collect_list(F.when(F.col("column_name") == name, entry))
+        return F.map_from_entries(F.sort_array(entries)["entry"]).alias(f"records_per_{name}")
+
+    counts = value_counts(deals, _COUNTED_LABELS).where(present("value"))
+    return counts.agg(*map(records_per, _COUNTED_LABELS))

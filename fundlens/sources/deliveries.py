@@ -119,8 +119,10 @@ def extract_deliveries(files: DataFrame, lines: DataFrame, store: Store) -> Data
     """Publish the accepted rows and the quarantined lines together, and return the former."""
     parsed = parse_lines(files, lines)
     with store.update() as version:
-        version.replace("rejected_lines", rejected_lines(parsed))
-        return version.replace("accepted_rows", accepted_rows(parsed))
+        version.replace_all(
+            accepted_rows=accepted_rows(parsed), rejected_lines=rejected_lines(parsed)
+        )
+    return version.read("accepted_rows")
 
 
 def count_lines(parsed: DataFrame) -> DataFrame:

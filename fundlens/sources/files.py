@@ -10,6 +10,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path in a form that doesn't depend on the working folder or default file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._system.exists(self._path)

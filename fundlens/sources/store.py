@@ -12,65 +12,91 @@ at a time.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.functions.columns import column
+from fundlens.session import run_together
 from fundlens.sources.files import Location
 from fundlens.sources.tables import empty_table
 
+_OWN_FOLDER = "write="
 
+
+@dataclass
+class Table:
+    """What a version file says about a table. Only Parquet tables have a ``schema``, as DDL."""
+
+    folders: list[str]
+    schema: str | None = None
+    partition_by: str | None = None
+
+
+@dataclass
 class Version:
-    """The tables of a store at one moment. Changes stay invisible until the store publishes it."""
+    """The tables of a store at one moment. Changes stay invisible until the store publishes it.
+
+    ``notes`` holds small facts that must change together with the tables.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, number: int = 0, tables=None, notes=None):
-        self._spark = spark
-        self._path = path
-        self.number = number
-        self.tables: dict[str, dict] = tables or {}
-        self.notes: dict = notes or {}
+    spark: SparkSession
+    path: str
+    number: int
+    tables: dict[str, Table]
+    notes: dict
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table."""
-        if name not in self.tables:
-            raise FileNotFoundError(f"No table {name!r} has been published in {self._path}")
-        return [f"{self._path}/{name}/{folder}" for folder in self.tables[name]["folders"]]
+        """The full paths that hold a table."""
+        return self._paths(name, self._table(name).folders)
 
     def read(self, name: str, schema_if_absent: str | None = None) -> DataFrame:
         """A table's rows. A missing table is an error unless a schema for an empty one is given."""
         if name not in self.tables and schema_if_absent:
-            return empty_table(self._spark, schema_if_absent)
-        return self._read(name, self.folders(name))
+            return empty_table(self.spark, schema_if_absent)
+        return self._read(name, self._table(name).folders)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, columns included, and return them as written."""
-        folders = self._write(name, rows, partition_by)
-        schema = rows.schema.toNullable().toDDL()
-        self.tables[name] = {"schema": schema, "partition_by": partition_by, "folders": folders}
+        self.tables[name] = Table(self._write(name, rows, partition_by), _ddl(rows), partition_by)
         return self.read(name)
 
+    def replace_all(self, **tables: DataFrame) -> None:
+        """``replace`` several tables, writing them at the same time."""
+        run_together(self.spark, *(partial(self.replace, *table) for table in tables.items()))
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, creating it if it is absent, and return them as written."""
         if name not in self.tables:
             return self.replace(name, rows)
         table = self.tables[name]
-        written = self._write(name, self._fitting(name, rows), table["partition_by"])
-        table["folders"] += written
-        return self._read(name, [f"{self._path}/{name}/{folder}" for folder in written])
+        written = self._write(name, self._fitting(name, rows), table.partition_by)
+        table.folders += written
+        return self._read(name, written)
+
+    def append_all(self, **tables: DataFrame) -> None:
+        """``append`` to several tables, writing them at the same time."""
+        run_together(self.spark, *(partial(self.append, *table) for table in tables.items()))
 
     def replace_partition(self, name: str, value: int, rows: DataFrame) -> None:
         """Swap one partition for those of ``rows`` that belong to it, even if there are none."""
-        table = self.tables[name]
-        key = table["partition_by"]
+        table = self._table(name)
+        key = table.partition_by
         if key is None:
             raise ValueError(f"Table {name!r} is not partitioned")
         written = self._write(name, self._fitting(name, rows).where(F.col(key) == value), key)
-        others = [folder for folder in table["folders"] if not folder.endswith(f"/{key}={value}")]
-        table["folders"] = others + written
+        others = [folder for folder in table.folders if not folder.endswith(f"/{key}={value}")]
+        table.folders = others + written
+
+    def link(self, name: str, parquet_path: str) -> None:
+        """Start a table from Parquet files elsewhere, which are neither copied nor ever changed."""
+        schema = _ddl(self.spark.read.parquet(parquet_path))
+        self.tables[name] = Table([Location(self.spark, parquet_path).absolute()], schema)
 
     def forget(self, name: str) -> None:
         """Leave a table, if there is one, out of this version. Its files stay."""
@@ -78,29 +104,42 @@ class Version:
 
     def new_folder(self, name: str) -> str:
         """A folder to fill with files that replace ``name``, such as a CSV export or a model."""
-        self.tables[name] = {"folders": [f"write={uuid4().hex}"]}
+        self.tables[name] = Table([_OWN_FOLDER + uuid4().hex])
         return self.folders(name)[0]
 
-    def _read(self, name: str, paths: list[str]) -> DataFrame:
-        empty = empty_table(self._spark, self.tables[name]["schema"])
-        if not paths:
-            return empty
-        reader = self._spark.read.schema(empty.schema).option("basePath", f"{self._path}/{name}")
-        return reader.parquet(*paths).select(*map(column, empty.columns))
+    def _table(self, name: str) -> Table:
+        if name not in self.tables:
+            raise FileNotFoundError(f"No table {name!r} has been published in {self.path}")
+        return self.tables[name]
+
+    def _paths(self, name: str, folders: Sequence[str]) -> list[str]:
+        return [f"{self.path}/{name}/{each}" if _is_own(each) else each for each in folders]
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        table = self.tables[name]
+        if not folders:
+            return empty_table(self.spark, table.schema)
+        reader = self.spark.read.schema(table.schema)
+        if not _is_own(folders[0]):
+            return self._read(name, folders[1:]).unionByName(reader.parquet(folders[0]))
+        if table.partition_by is None:
+            return reader.parquet(*self._paths(name, folders))
+        rows = reader.option("basePath", f"{self.path}/{name}").parquet(*self._paths(name, folders))
+        return rows.select(*map(column, empty_table(self.spark, table.schema).columns))
 
     def _fitting(self, name: str, rows: DataFrame) -> DataFrame:
-        expected = empty_table(self._spark, self.tables[name]["schema"]).dtypes
+        expected = empty_table(self.spark, self.tables[name].schema).dtypes
         if sorted(rows.dtypes) != sorted(expected):
             raise ValueError(f"Table {name!r} has the columns {expected}, not {rows.dtypes}")
         return rows
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        folder = f"write={uuid4().hex}"
-        path = f"{self._path}/{name}/{folder}"
+        folder = _OWN_FOLDER + uuid4().hex
+        (path,) = self._paths(name, [folder])
         rows.write.parquet(path, partitionBy=partition_by)
         if partition_by is None:
             return [folder]
-        partitions = Location(self._spark, path).names()
+        partitions = Location(self.spark, path).names()
         return [f"{folder}/{part}" for part in partitions if part.startswith(f"{partition_by}=")]
 
 
@@ -110,22 +149,34 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._latest_seen = 0
 
     def current(self) -> Version:
         """The latest published version, which is empty for a new store."""
-        published = [name for name in self._version_file("").names() if name.endswith(".json")]
-        content = json.loads(self._version_file(published[-1]).read_text()) if published else {}
-        return Version(self.spark, self.path, **content)
+        # The versions of a long-running stream are many, so they are listed only once.
+        number = self._latest_seen or self._last_listed()
+        while self._version_file(number + 1).exists():
+            number += 1
+        self._latest_seen = number
+        return self.version(number)
+
+    def version(self, number: int) -> Version:
+        """The tables as they were after the given number of updates."""
+        if number == 0:
+            return Version(self.spark, self.path, 0, {}, {})
+        content = json.loads(self._version_file(number).read_text())
+        tables = {name: Table(**table) for name, table in content["tables"].items()}
+        return Version(self.spark, self.path, number, tables, content["notes"])
 
     @contextmanager
     def update(self) -> Iterator[Version]:
         """A version to change, which is published if the block ends without an error."""
         version = self.current()
         yield version
-        content = {"number": version.number + 1, "tables": version.tables, "notes": version.notes}
-        draft = self._version_file(f"{uuid4().hex}.draft")
-        draft.write_text(json.dumps(content, indent=1))
-        draft.rename_to(self._version_file(f"{content['number']:010d}.json"))
+        content = {"tables": version.tables, "notes": version.notes}
+        draft = Location(self.spark, f"{self.path}/_versions/{uuid4().hex}.draft")
+        draft.write_text(json.dumps(content, indent=1, default=asdict))
+        draft.rename_to(self._version_file(version.number + 1))
 
     def read(self, name: str, schema_if_absent: str | None = None) -> DataFrame:
         """A table as last published."""
@@ -140,10 +191,23 @@ class Store:
         """Folders of earlier versions and failed writes, for a retention policy to expire."""
         unused = []
         for name, table in self.current().tables.items():
-            in_use = {folder.split("/")[0] for folder in table["folders"]}
+            in_use = {folder.split("/")[0] for folder in table.folders}
             found = Location(self.spark, f"{self.path}/{name}").names()
             unused += [f"{self.path}/{name}/{folder}" for folder in found if folder not in in_use]
         return unused
 
-    def _version_file(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{name}")
+    def _last_listed(self) -> int:
+        names = Location(self.spark, f"{self.path}/_versions").names()
+        numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+        return max(numbers, default=0)
+
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
+
+
+def _is_own(folder: str) -> bool:
+    return folder.startswith(_OWN_FOLDER)
+
+
+def _ddl(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()

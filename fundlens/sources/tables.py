@@ -1,5 +1,7 @@
 """Access to the input tables, which lie side by side in one folder as ``<name>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,14 @@ _BYTES_WORTH_A_TASK = 256 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The file or folder of one input table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with whatever columns its files have."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,5 +41,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table with the given DDL schema and no rows, which the optimiser knows to be empty."""
-    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
-    return spark.range(0).select(row).select("row.*").limit(0)
+    return spark.range(0).selectExpr(f"inline(cast(NULL AS array<struct<{schema}>>))").limit(0)
+
+
+def labels(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
+    """A one-column table of the labels that a report must list even if no input row has them."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

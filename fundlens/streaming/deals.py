@@ -2,37 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fundlens.analytics.insights import sector_summary
-from fundlens.cleaning.recipe import amount_fault, clean
+from fundlens.cleaning.recipe import amount_fault, normalise
 from fundlens.functions import money
-from fundlens.functions.amounts import parse_amount
 from fundlens.functions.columns import present
-from fundlens.schema import DEAL_FIELDS
+from fundlens.schema import CLEAN_COLUMNS, DEAL_FIELDS
+from fundlens.session import cached
 from fundlens.sources.store import Version
+from fundlens.streaming.arrivals import first_arrivals, is_first_arrival, with_batch_clock
 from fundlens.streaming.job import StreamingJob
-from fundlens.streaming.sinks import KeyedTable, append_to, update_store
-from fundlens.warehouse.feed import NEW, changes, unusable_messages, winning_changes
+from fundlens.streaming.tables import KeyedTable
+from fundlens.warehouse.feed import MESSAGE_ORDER, NEW, changes, winning_changes, with_reason
+
+QUARANTINE = "quarantine"
 
 
 class CleanDeals(StreamingJob):
     """Appends each newly reported deal to ``deals`` once, however late its copies come.
 
-    New messages without a positive amount go to ``quarantine``.
+    New messages without a positive amount go to ``quarantine``, once each and as they were sent.
     """
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+    DEALS = "deals"
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """Rows that hold either a clean ``deal``, or a refused ``message`` and the ``reason``."""
         reported = stream.where(F.col("change_type") == NEW)
-        judged = reported.withColumn("reason", amount_fault(parse_amount(F.col("funding_amount"))))
-        refused = judged.where(present("reason")).dropDuplicates(["message_id"])
-        return [
-            append_to(clean(reported.select(*DEAL_FIELDS)), self.output, "deals"),
-            append_to(refused, self.output, "quarantine"),
-        ]
+        rows = normalise(reported.select(*DEAL_FIELDS, F.struct(*stream.columns).alias("message")))
+        reason = amount_fault(F.col("funding_amount"))
+        outcomes = rows.select(
+            F.when(reason.isNull(), F.struct(*CLEAN_COLUMNS)).alias("deal"),
+            F.when(reason.isNotNull(), F.col("message")).alias("message"),
+            reason.alias("reason"),
+        )
+        return first_arrivals(outcomes)
+
+    def apply(self, version: Version, batch: DataFrame) -> None:
+        with cached(batch):
+            version.append(self.DEALS, batch.where(present("deal")).select("deal.*"))
+            version.append(QUARANTINE, batch.where(present("reason")).select("message.*", "reason"))
 
     def result(self) -> DataFrame:
-        return self.appended("deals")
+        return self.store.read(self.DEALS)
 
 
 class LatestDeals(StreamingJob):
@@ -43,11 +55,22 @@ class LatestDeals(StreamingJob):
 
     DEALS = KeyedTable("deals", ["deal_id"])
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        return [
-            update_store(winning_changes(changes(stream)), self.store, self.DEALS.upsert),
-            append_to(unusable_messages(stream), self.output, "quarantine"),
-        ]
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The winning message of each deal touched, and each unusable one, still as sent."""
+        subject = F.when(present("reason"), F.col("message_id")).otherwise(F.col("deal_id"))
+        latest = F.max_by(F.struct(*stream.columns), F.struct(*MESSAGE_ORDER))
+        return (
+            with_batch_clock(with_reason(stream))
+            .groupBy("reason", subject)
+            .agg(latest.alias("message"), is_first_arrival().alias("is_first"))
+            .where(F.col("is_first") | ~present("reason"))
+            .select("message.*", "reason")
+        )
+
+    def apply(self, version: Version, batch: DataFrame) -> None:
+        with cached(batch):
+            self.DEALS.upsert(version, changes(batch))
+            version.append(QUARANTINE, batch.where(present("reason")))
 
     def result(self) -> DataFrame:
         return self.DEALS.read(self.store.current())
@@ -68,18 +91,15 @@ class SectorFunding(StreamingJob):
         super().__init__(spark, output)
         self._snapshot = snapshot.select(F.col("id").alias("deal_id"), "sector", "funding_amount")
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        if self.TOTALS not in self.store.current().tables:
-            with self.store.update() as version:
-                self._publish(version, _contributions(self._snapshot, +1))
-        relevant = changes(stream).select(*self._snapshot.columns, "sent_at", "message_id")
-        winners = winning_changes(relevant).select(*self._snapshot.columns)
-        return [update_store(winners, self.store, self._apply)]
+    def open(self, version: Version) -> None:
+        self._sum_up(version, _contributions(self._snapshot, +1))
 
-    def result(self) -> DataFrame:
-        return self.store.read(self.SUMMARY)
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The sector and amount of each deal touched, the amount being null once withdrawn."""
+        relevant = changes(stream).select(*self._snapshot.columns, *MESSAGE_ORDER)
+        return winning_changes(relevant).select(*self._snapshot.columns)
 
-    def _apply(self, version: Version, batch: DataFrame) -> None:
+    def apply(self, version: Version, batch: DataFrame) -> None:
         published = self.store.current()
         winners = self.CHANGED.upsert(version, batch)
         touched = winners.select("deal_id")
@@ -88,9 +108,12 @@ class SectorFunding(StreamingJob):
             changed = self.CHANGED.read(published, among=touched)
             before = before.join(changed, "deal_id", "anti").unionByName(changed)
         moves = _contributions(winners, +1).unionByName(_contributions(before, -1))
-        self._publish(version, published.read(self.TOTALS).unionByName(moves))
+        self._sum_up(version, published.read(self.TOTALS).unionByName(moves))
+
+    def result(self) -> DataFrame:
+        return self.store.read(self.SUMMARY)
 
-    def _publish(self, version: Version, contributions: DataFrame) -> None:
+    def _sum_up(self, version: Version, contributions: DataFrame) -> None:
         sums = (F.sum("deals").alias("deals"), *money.merged_sums())
         bands = contributions.groupBy("sector", "magnitude").agg(*sums).where(F.col("deals") > 0)
         totals = version.replace(self.TOTALS, bands)

@@ -4,20 +4,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fundlens.analytics.insights import funding_by
 from fundlens.cleaning.recipe import clean
 from fundlens.functions import money
 from fundlens.operators.joins import null_safe_join
 from fundlens.schema import DEAL_FIELDS
-from fundlens.session import cached
+from fundlens.session import cached, run_together
 from fundlens.sources import deliveries
 from fundlens.sources.store import Store, Version
 from fundlens.streaming.job import StreamingJob
-from fundlens.streaming.sinks import update_store
+from fundlens.streaming.tables import TotalsTable
 
-_ENTRY_SCHEMA = (
+_TOTALS_SCHEMA = (
     "file_id bigint, accepted_lines bigint, rejected_lines bigint, deals bigint, "
     f"{money.UNITS} double, {money.BILLIONTHS} double"
 )
@@ -26,55 +25,54 @@ _ENTRY_SCHEMA = (
 class CsvIngest(StreamingJob):
     """Appends the clean rows of files with a valid header to ``deals``, once per file.
 
-    Malformed lines go to ``rejected_lines``, and what a batch did for each file goes to
-    ``ledger_entries``; the three tables change together. A file's lines may be spread over any
-    number of batches. ``read_files`` is called for each batch, so that new headers are seen.
+    Malformed lines go to ``rejected_lines``, and what each file has given so far is kept in
+    ``file_totals``. A file's lines may be spread over any number of batches. ``read_files`` is
+    called for each batch, so that new headers are seen.
     """
 
-    DEALS, REJECTED, ENTRIES = "deals", "rejected_lines", "ledger_entries"
+    DEALS, REJECTED = "deals", "rejected_lines"
+    TOTALS = TotalsTable("file_totals", ["file_id"])
 
     def __init__(self, spark: SparkSession, output: str, read_files: Callable[[], DataFrame]):
         super().__init__(spark, output)
         self._read_files = read_files
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        return [update_store(stream, self.store, self._apply)]
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """All lines. No line comes twice, so the job needs no state."""
+        return stream
+
+    def apply(self, version: Version, batch: DataFrame) -> None:
+        with cached(deliveries.parse_lines(self._read_files(), batch)) as parsed:
+            raw = deliveries.accepted_rows(parsed.where("schema_ok"))
+            deals = self._not_yet_stored(version, clean(raw.select("file_id", *DEAL_FIELDS)), batch)
+            loaded, _ = run_together(
+                self.spark,
+                lambda: version.append(self.DEALS, deals),
+                lambda: version.append(self.REJECTED, deliveries.rejected_lines(parsed)),
+            )
+            lines, funding = deliveries.count_lines(parsed), funding_by(loaded, "file_id")
+            self.TOTALS.add(version, lines.unionByName(funding, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
         """Draw up the ledger, one row per delivered file, and publish it in ``<output>/ledger``."""
-        entries = self.store.read(self.ENTRIES, _ENTRY_SCHEMA)
-        totals = entries.groupBy("file_id").agg(
-            F.sum("accepted_lines").alias("rows_read"),
-            F.sum("rejected_lines").alias("rejected_lines"),
-            F.sum("deals").alias("rows_loaded"),
-            *money.merged_sums(),
-        )
+        totals = self.TOTALS.read(self.store.current(), _TOTALS_SCHEMA)
         files = deliveries.check_headers(self._read_files()).join(totals, "file_id", "left")
         ledger = files.fillna(0).select(
             "file_id",
             F.when(F.col("schema_ok"), "loaded").otherwise("refused").alias("status"),
-            "rows_read",
+            F.col("accepted_lines").alias("rows_read"),
             "rejected_lines",
-            "rows_loaded",
+            F.col("deals").alias("rows_loaded"),
             money.total().alias("total_funding"),
         )
         return Store(self.spark, f"{self.output}/ledger").replace("files", ledger)
 
-    def _apply(self, version: Version, lines: DataFrame) -> None:
-        with cached(deliveries.parse_lines(self._read_files(), lines)) as parsed:
-            raw = deliveries.accepted_rows(parsed.where("schema_ok"))
-            deals = self._not_yet_stored(version, clean(raw.select("file_id", *DEAL_FIELDS)), lines)
-            loaded = funding_by(version.append(self.DEALS, deals), "file_id")
-            version.append(self.REJECTED, deliveries.rejected_lines(parsed))
-            entries = deliveries.count_lines(parsed).unionByName(loaded, allowMissingColumns=True)
-            version.append(self.ENTRIES, entries)
-
     def _not_yet_stored(self, version: Version, deals: DataFrame, lines: DataFrame) -> DataFrame:
         """Drop what earlier batches loaded. Stored deals are read only if a file is continued."""
         if self.DEALS not in version.tables:
             return deals
         files = lines.select("file_id").distinct()
-        continued = version.read(self.ENTRIES).join(files, "file_id", "semi")
+        continued = version.read(self.TOTALS.name).join(files, "file_id", "semi")
         first, last = continued.agg(F.min("file_id"), F.max("file_id")).first()
         if first is None:
             return deals

@@ -1,13 +1,14 @@
-"""What all streaming jobs share: starting, catching up, and replaying a stored log."""
+"""What all streaming jobs share: starting, publishing each batch once, and replaying a log."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from fundlens.session import estimated_bytes, parallelism, temporary_settings
-from fundlens.sources.store import Store
+from fundlens.sources.store import Store, Version
+from fundlens.sources.tables import spread
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -16,12 +17,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _LOG_BYTES_PER_STATE_PARTITION = 32 * 1024 * 1024
+_BATCH_BYTES_PER_TASK = 64 * 1024 * 1024
+_LAST_BATCH = "last_batch"
 
 
 class StreamingJob(ABC):
-    """One or more streaming queries that keep their tables and checkpoints under ``output``.
+    """A streaming query that keeps the tables of the store at ``output`` current.
 
-    A job that is started again on the same ``output`` resumes where it stopped.
+    Each micro-batch changes all the tables together, exactly once. A job that is started again on
+    the same ``output`` resumes where it stopped.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -29,51 +33,74 @@ class StreamingJob(ABC):
         self.output = output
         self.store = Store(spark, output)
 
+    def open(self, version: Version) -> None:
+        """Write any tables that the job starts from. This happens at its very first start only."""
+
+    @abstractmethod
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The streaming half: the rows that are new or changed in each micro-batch."""
+
     @abstractmethod
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        """The job's queries over ``stream``, not yet started."""
+    def apply(self, version: Version, batch: DataFrame) -> None:
+        """The batch half: change the tables by one micro-batch of ``updates``."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands now."""
 
-    def appended(self, table: str) -> DataFrame:
-        """One of the tables that the job only appends to, such as its quarantine."""
-        return self.spark.read.parquet(f"{self.output}/{table}")
-
     def start(
         self, stream: DataFrame, *, state_partitions: int | None = None, **trigger
-    ) -> list[StreamingQuery]:
-        """Start all queries, with ``trigger`` as for ``DataStreamWriter.trigger``.
+    ) -> StreamingQuery:
+        """Start the query, with ``trigger`` as for ``DataStreamWriter.trigger``.
 
         ``state_partitions`` is fixed at the first start, by default to the session's shuffle width.
         """
-        writers = self.writers(stream)
+        if self.store.current().number == 0:
+            with self.store.update() as version:
+                self.open(version)
+        writer = (
+            self.updates(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(self._publish)
+            .option("checkpointLocation", f"{self.output}/_checkpoint")
+        )
         settings = dict(STATE_SETTINGS)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with temporary_settings(self.spark, settings):
-            return [(each.trigger(**trigger) if trigger else each).start() for each in writers]
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, *, state_partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        queries = self.start(stream, state_partitions=state_partitions, availableNow=True)
+        query = self.start(stream, state_partitions=state_partitions, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        """The batch's id is published with its changes, so a repeat after a crash is recognised."""
+        if batch_id <= self.store.current().notes.get(_LAST_BATCH, -1):
+            # Stateful operators save their state only when the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+            return
+        with self.store.update() as version:
+            self.apply(version, batch)
+            version.notes[_LAST_BATCH] = batch_id
 
 
 def read_inbox(
     spark: SparkSession, inbox: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder or below it, as a stream of a declared schema."""
+    """The Parquet files that arrive in a folder or below it, as a stream of a declared schema.
+
+    A backlog is worked off in batches of ``files_per_batch``, or else sized to the session's width.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    batch_bytes = _BATCH_BYTES_PER_TASK * parallelism(spark)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 
 def replay(job: StreamingJob, log: DataFrame, schema: str, arrival: Column) -> DataFrame:
@@ -88,6 +115,6 @@ def replay(job: StreamingJob, log: DataFrame, schema: str, arrival: Column) -> D
     partitions = min(max(wanted, spark.sparkContext.defaultParallelism), parallelism(spark))
     halfway = log.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0]
     for name, arrived in (("first", arrival <= halfway), ("second", arrival > halfway)):
-        log.where(arrived).write.parquet(f"{inbox}/{name}-half")
+        spread(log.where(arrived)).write.parquet(f"{inbox}/{name}-half")
         job.catch_up(read_inbox(spark, inbox, schema), state_partitions=partitions)
     return job.result()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fundlens.analytics.insights import funding_by
 from fundlens.cleaning.steps import keep_positive_amounts
@@ -10,8 +9,10 @@ from fundlens.functions import money
 from fundlens.functions.columns import present
 from fundlens.operators.medians import exact_medians
 from fundlens.operators.ordering import top_per_group
+from fundlens.sources.store import Version
+from fundlens.streaming.arrivals import first_arrivals
 from fundlens.streaming.job import StreamingJob
-from fundlens.streaming.sinks import KeyedTable, append_to, update_store
+from fundlens.streaming.tables import TotalsTable
 from fundlens.warehouse.feed import AMEND, NEW, normalise_messages
 
 
@@ -22,33 +23,29 @@ class TopInvestors(StreamingJob):
     late message can lift any investor into the top.
     """
 
-    TOTALS = KeyedTable("window_totals", ["window_start", "investor"])
+    TOTALS = TotalsTable("window_totals", ["window_start", "investor"])
 
     def __init__(self, spark: SparkSession, output: str, days: int = 7, leaders: int = 10):
         super().__init__(spark, output)
         self._days = days
         self._leaders = leaders
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        reported = (
-            keep_positive_amounts(normalise_messages(stream.where(F.col("change_type") == NEW)))
-            .where(present("sent_at", "investor"))
-            .select("message_id", "sent_at", "investor", "funding_amount")
-            .dropDuplicates(["message_id"])
-        )
-        window = F.window("sent_at", f"{self._days} days", "1 day")
-        totals = funding_by(reported, window, "investor").select(
-            F.col("window.start").alias("window_start"),
-            "investor",
-            "deals",
-            money.total().alias("total_deployed"),
-        )
-        return [update_store(totals, self.store, self.TOTALS.upsert)]
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """Each message that reports a new deal of a known investor, once."""
+        reported = normalise_messages(stream.where(F.col("change_type") == NEW))
+        counted = keep_positive_amounts(reported).where(present("sent_at", "investor"))
+        return first_arrivals(counted.select("message_id", "sent_at", "investor", "funding_amount"))
+
+    def apply(self, version: Version, batch: DataFrame) -> None:
+        totals = funding_by(batch, F.window("sent_at", f"{self._days} days", "1 day"), "investor")
+        keyed = totals.withColumn("window_start", F.col("window.start")).drop("window")
+        self.TOTALS.add(version, keyed)
 
     def result(self) -> DataFrame:
         totals = self.TOTALS.read(self.store.current())
         top = top_per_group(totals, ["window_start"], [F.desc("deals"), "investor"], self._leaders)
-        return top.select("window_start", "rank", "investor", "deals", "total_deployed")
+        deployed = money.total().alias("total_deployed")
+        return top.select("window_start", "rank", "investor", "deals", deployed)
 
 
 class AmountAlerts(StreamingJob):
@@ -58,29 +55,33 @@ class AmountAlerts(StreamingJob):
     so a resumed job judges by the same figures.
     """
 
-    TYPICAL = "typical_amounts"
+    TYPICAL, ALERTS = "typical_amounts", "alerts"
 
     def __init__(self, spark: SparkSession, output: str, snapshot: DataFrame, factor: float = 10):
         super().__init__(spark, output)
         self._snapshot = snapshot
         self._factor = factor
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+    def open(self, version: Version) -> None:
+        amount = F.col("funding_amount")
+        medians = exact_medians(self._snapshot, ["round"], amount, "typical_amount")
+        version.replace(self.TYPICAL, medians)
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """Each alert, once."""
         amount, typical = F.col("funding_amount"), F.col("typical_amount")
-        if self.TYPICAL not in self.store.current().tables:
-            medians = exact_medians(self._snapshot, ["round"], amount, "typical_amount")
-            self.store.replace(self.TYPICAL, medians)
         too_high, too_low = amount > typical * self._factor, amount < typical / self._factor
         reported = normalise_messages(stream.where(F.col("change_type").isin(NEW, AMEND)))
-        alerts = (
+        return first_arrivals(
             keep_positive_amounts(reported)
             .join(self.store.read(self.TYPICAL), "round")
             .where(too_high | too_low)
             .select("message_id", "deal_id", "company_name", "round", amount, typical)
             .withColumn("side", F.when(too_high, "high").otherwise("low"))
-            .dropDuplicates(["message_id"])
         )
-        return [append_to(alerts, self.output, "alerts")]
+
+    def apply(self, version: Version, batch: DataFrame) -> None:
+        version.append(self.ALERTS, batch)
 
     def result(self) -> DataFrame:
-        return self.appended("alerts")
+        return self.store.read(self.ALERTS)

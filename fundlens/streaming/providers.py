@@ -4,15 +4,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fundlens.functions.columns import present, sum_if
 from fundlens.quality import checks
 from fundlens.schema import CLEAN_COLUMNS
 from fundlens.session import cached
 from fundlens.sources.store import Version
+from fundlens.streaming.arrivals import first_arrivals, is_first_arrival, with_batch_clock
 from fundlens.streaming.job import StreamingJob
-from fundlens.streaming.sinks import KeyedTable, append_to, update_store
+from fundlens.streaming.tables import KeyedTable, TotalsTable
 from fundlens.warehouse.feed import AMEND, NEW, WITHDRAW, normalise_messages
 
 _MICROSECOND = timedelta(microseconds=1)
@@ -23,36 +23,39 @@ class HourlyQuality(StreamingJob):
 
     SCORES = KeyedTable("hourly_scores", ["provider", "hour_start"])
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
-        messages = normalise_messages(
-            stream.where(present("sent_at") & F.col("change_type").isin(NEW, AMEND))
-        ).withColumn("hour_start", F.window("sent_at", "1 hour")["start"])
-
-        # A stream can't count distinct values. So each message is sighted twice, by its id and by
-        # a digest of its content, only first sightings pass, and the difference is the duplicates.
-        content = F.to_json(F.struct(*self.SCORES.keys, *CLEAN_COLUMNS))
-        identities = F.create_map(
-            F.lit(True),
-            F.col("message_id").cast("string").cast("binary"),
-            F.lit(False),
-            F.unhex(F.sha2(content, 256)),
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """A row for each new ``message_id``, and one without an id for each new ``content``.
+
+        The messages that bring no new content to their hour are its duplicates.
+        """
+        timed = stream.where(present("sent_at") & F.col("change_type").isin(NEW, AMEND))
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*CLEAN_COLUMNS)), 256))
+        identities = F.array(
+            F.struct("message_id", F.lit(None).alias("content")),
+            F.struct(F.lit(None).alias("message_id"), digest.alias("content")),
         )
-        faults = checks.row_faults(CLEAN_COLUMNS)
-        sightings = messages.select(
-            *self.SCORES.keys,
-            *(count.alias(check) for check, count in faults.items()),
-            F.explode(identities).alias("by_id", "identity"),
-        ).dropDuplicates(["by_id", "identity"])
-
-        by_id = F.col("by_id")
-        counts = sightings.groupBy(*self.SCORES.keys).agg(
-            F.count_if(by_id).alias("total_records"),
-            sum_if(by_id, F.col("missing_values")).alias("missing_values"),
-            (F.count_if(by_id) - F.count_if(~by_id)).alias("duplicates"),
-            sum_if(by_id, F.col("invalid_funding")).alias("invalid_funding"),
-            sum_if(by_id, F.col("date_nulls")).alias("date_nulls"),
+        sightings = normalise_messages(timed).select(
+            "provider",
+            F.window("sent_at", "1 hour")["start"].alias("hour_start"),
+            *(count.alias(check) for check, count in checks.row_faults(CLEAN_COLUMNS).items()),
+            F.inline(identities),
         )
-        return [update_store(checks.with_score(counts), self.store, self.SCORES.upsert)]
+        return first_arrivals(sightings)
+
+    def apply(self, version: Version, batch: DataFrame) -> None:
+        keys, is_message = self.SCORES.keys, present("message_id")
+        counts = {
+            "total_records": F.count("message_id"),
+            "missing_values": sum_if(is_message, F.col("missing_values")),
+            "duplicates": F.count("message_id") - F.count("content"),
+            "invalid_funding": sum_if(is_message, F.col("invalid_funding")),
+            "date_nulls": sum_if(is_message, F.col("date_nulls")),
+        }
+        added = batch.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
+        with cached(added):
+            hours = self.SCORES.with_stored(version, added, keys).groupBy(*keys)
+            totals = hours.agg(*(F.sum(name).alias(name) for name in counts))
+            self.SCORES.upsert(version, checks.with_score(totals))
 
     def result(self) -> DataFrame:
         return self.SCORES.read(self.store.current())
@@ -65,13 +68,18 @@ class Timeliness(StreamingJob):
     on time are also written once to ``badly_timed``.
     """
 
-    COUNTS = KeyedTable("timeliness", ["provider", "timing"])
+    COUNTS = TotalsTable("timeliness", ["provider", "timing"], ["deliveries", "max_delay_seconds"])
+    BADLY_TIMED = "badly_timed"
 
     def __init__(self, spark: SparkSession, output: str, limit: timedelta = timedelta(hours=1)):
         super().__init__(spark, output)
         self._limit = limit
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """A row for each new ``message_id``, and one without an id for each group touched.
+
+        A group's row has the number of all its ``deliveries`` so far, repeats included.
+        """
         delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
         timing = (
             F.when(delay.isNull(), "untimed")
@@ -79,27 +87,35 @@ class Timeliness(StreamingJob):
             .when(delay > self._limit // _MICROSECOND, "late")
             .otherwise("on_time")
         )
-        timed = stream.withColumns({"timing": timing, "delay_seconds": delay / 1e6})
-        badly_timed = timed.where(F.col("timing") != "on_time").dropDuplicates(["message_id"])
-
-        deliveries = timed.select("message_id", *self.COUNTS.keys, "delay_seconds")
-        firsts = deliveries.dropDuplicates(["message_id"]).withColumn("is_first", F.lit(True))
-        counts = (
-            firsts.unionByName(deliveries.withColumn("is_first", F.lit(False)))
-            .groupBy(*self.COUNTS.keys)
-            .agg(
-                F.count_if("is_first").alias("messages"),
-                (F.count_if(~F.col("is_first")) - F.count_if("is_first")).alias("redeliveries"),
+        set_aside = F.when(timing != "on_time", F.struct(*stream.columns))
+        timed = stream.withColumns(
+            {"timing": timing, "delay_seconds": delay / 1e6, "set_aside": set_aside}
+        )
+        group = self.COUNTS.keys
+        message = [*group, "message_id", "delay_seconds", "set_aside"]
+        return (
+            with_batch_clock(timed)
+            .groupingSets([group, message], *message)
+            .agg(F.count(F.lit(1)).alias("deliveries"), is_first_arrival().alias("is_first"))
+            .where(F.col("is_first") | ~present("message_id"))
+        )
+
+    def apply(self, version: Version, batch: DataFrame) -> None:
+        with cached(batch):
+            set_aside = batch.where(present("set_aside"))
+            flagged = set_aside.select("set_aside.*", "timing", "delay_seconds")
+            version.append(self.BADLY_TIMED, flagged)
+            counts = batch.groupBy(*self.COUNTS.keys).agg(
+                F.count("message_id").alias("messages"),
+                F.max("deliveries").alias("deliveries"),
                 F.max("delay_seconds").alias("max_delay_seconds"),
             )
-        )
-        return [
-            update_store(counts, self.store, self.COUNTS.upsert),
-            append_to(badly_timed, self.output, "badly_timed"),
-        ]
+            self.COUNTS.add(version, counts)
 
     def result(self) -> DataFrame:
-        return self.COUNTS.read(self.store.current())
+        redeliveries = (F.col("deliveries") - F.col("messages")).alias("redeliveries")
+        counts = self.COUNTS.read(self.store.current())
+        return counts.select(*self.COUNTS.keys, "messages", redeliveries, "max_delay_seconds")
 
 
 class DeliverySessions(StreamingJob):
@@ -107,7 +123,8 @@ class DeliverySessions(StreamingJob):
 
     Spark's session windows need a watermark, and would sort all of a provider's messages in one
     task. Here a batch is first summed per time slot one gap long, within which all messages belong
-    together. Those few intervals are then merged with the provider's stored sessions.
+    together. Those few intervals are then merged with the provider's stored sessions. A session
+    that is swallowed by an earlier one stays in the table with 0 messages.
     """
 
     SESSIONS = KeyedTable("sessions", ["provider", "first_sent"])
@@ -116,52 +133,51 @@ class DeliverySessions(StreamingJob):
         super().__init__(spark, output)
         self._gap_micros = gap // _MICROSECOND
 
-    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """Each timed message of a known provider, once."""
         timed = stream.where(present("provider", "sent_at"))
-        messages = timed.select("message_id", "provider", "sent_at", "change_type")
-        return [update_store(messages.dropDuplicates(["message_id"]), self.store, self._apply)]
-
-    def result(self) -> DataFrame:
-        return self._sessions(self.store.current())
-
-    def _sessions(self, version: Version, among: DataFrame | None = None) -> DataFrame:
-        return self.SESSIONS.read(version, among).where(F.col("messages") > 0)
+        withdraws = F.col("change_type").eqNullSafe(WITHDRAW).alias("withdraws")
+        return first_arrivals(timed.select("message_id", "provider", "sent_at", withdraws))
 
-    def _apply(self, version: Version, batch: DataFrame) -> None:
+    def apply(self, version: Version, batch: DataFrame) -> None:
         slot = F.floor(F.unix_micros("sent_at") / self._gap_micros).alias("slot")
-        summed = batch.groupBy("provider", slot).agg(
+        slots = batch.groupBy("provider", slot).agg(
             F.min("sent_at").alias("first_sent"),
             F.max("sent_at").alias("last_sent"),
             F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col("change_type") == WITHDRAW).alias("withdrawals"),
+            F.count_if("withdraws").alias("withdrawals"),
         )
-        with cached(summed) as slots:
-            intervals = slots
-            if self.SESSIONS.name in version.tables:
-                stored = self._sessions(version, among=slots.select("provider"))
-                intervals = stored.unionByName(slots, allowMissingColumns=True)
+        with cached(slots):
+            intervals = self.SESSIONS.with_stored(version, slots, ["provider"])
             self.SESSIONS.upsert(version, self._changed_sessions(intervals))
 
-    def _changed_sessions(self, intervals: DataFrame) -> DataFrame:
-        """Sessions that gain messages, and with 0 messages the stored ones that they swallow."""
+    def result(self) -> DataFrame:
+        return self.SESSIONS.read(self.store.current()).where(F.col("messages") > 0)
+
+    def _numbered(self, intervals: DataFrame) -> DataFrame:
+        """Each interval with the number of its ``session``, and whether it ``opens`` that."""
         in_order = Window.partitionBy("provider").orderBy("first_sent", "slot")
         reach = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         silence = F.unix_micros("first_sent") - F.unix_micros(reach)
-        opens, is_new = F.col("opens"), present("slot")
-        session = Window.partitionBy("provider", "session")
-        swallowed = ~is_new & (F.col("first_sent") > F.min("first_sent").over(session))
         return (
-            intervals.withColumn("opens", F.coalesce(silence > self._gap_micros, F.lit(True)))
-            .withColumn("session", F.count_if(opens).over(in_order))
-            .select(
-                *self.SESSIONS.keys,
-                F.max("last_sent").over(session).alias("last_sent"),
-                *(
-                    F.when(opens, F.sum(name).over(session)).otherwise(0).alias(name)
-                    for name in ("messages", "withdrawals")
-                ),
-                (F.bool_or(is_new).over(session) & (opens | swallowed)).alias("changed"),
-            )
-            .where("changed")
-            .drop("changed")
+            intervals.where(F.col("messages") > 0)
+            .withColumn("opens", F.coalesce(silence > self._gap_micros, F.lit(True)))
+            .withColumn("session", F.count_if("opens").over(in_order))
+        )
+
+    def _changed_sessions(self, intervals: DataFrame) -> DataFrame:
+        """The sessions that gain messages, and the stored ones that they swallow."""
+        session = Window.partitionBy("provider", "session")
+        opens, is_stored = F.col("opens"), ~present("slot")
+        swallowed = is_stored & (F.col("first_sent") > F.min("first_sent").over(session))
+        gains_messages = ~F.bool_and(is_stored).over(session)
+        merged = self._numbered(intervals).select(
+            *self.SESSIONS.keys,
+            F.max("last_sent").over(session).alias("last_sent"),
+            *(
+                F.when(opens, F.sum(name).over(session)).otherwise(0).alias(name)
+                for name in ("messages", "withdrawals")
+            ),
+            (gains_messages & (opens | swallowed)).alias("changed"),
         )
+        return merged.where("changed").drop("changed")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fundlens.operators.ordering import sequence_groups
 from fundlens.schema import CLEAN_COLUMNS, FEED_SCHEMA, STORED_DEAL_SCHEMA
+from fundlens.session import run_together
 from fundlens.sources.scratch import materialise, materialise_counted
+from fundlens.sources.store import Version
 from fundlens.warehouse.feed import MESSAGE_ORDER, changes, unusable_messages, winning_changes
 from fundlens.warehouse.snapshots import APPLIED, SNAPSHOT, Warehouse
 
@@ -23,19 +25,31 @@ def apply_feed(warehouse: Warehouse, feed: DataFrame) -> int:
     older message in a later feed neither overwrites nor revives a deal.
     """
     with warehouse.update() as version:
-        applied = version.read(APPLIED, _APPLIED_SCHEMA)
-        winners, count = materialise_counted(_newer_than(applied, winning_changes(changes(feed))))
-        if count:
-            decided = winners.withColumnRenamed("deal_id", "id")
-            untouched = version.read(SNAPSHOT, STORED_DEAL_SCHEMA).join(decided, "id", "anti")
-            written = decided.where(~F.col("withdrawn")).select("id", *CLEAN_COLUMNS, "message_id")
-            version.replace(SNAPSHOT, written.unionByName(untouched, allowMissingColumns=True))
-            version.append(APPLIED, winners.select(*applied.columns))
-        known = version.read(QUARANTINE, FEED_SCHEMA)
-        version.append(QUARANTINE, unusable_messages(feed).join(known, "message_id", "anti"))
+        decided, _ = run_together(
+            warehouse.spark,
+            lambda: _apply_winners(version, feed),
+            lambda: _quarantine_unusable(version, feed),
+        )
+    return decided
+
+
+def _apply_winners(version: Version, feed: DataFrame) -> int:
+    applied = version.read(APPLIED, _APPLIED_SCHEMA)
+    winners, count = materialise_counted(_newer_than(applied, winning_changes(changes(feed))))
+    if count:
+        decided = winners.withColumnRenamed("deal_id", "id")
+        untouched = version.read(SNAPSHOT, STORED_DEAL_SCHEMA).join(decided, "id", "anti")
+        written = decided.where(~F.col("withdrawn")).select("id", *CLEAN_COLUMNS, "message_id")
+        version.replace(SNAPSHOT, written.unionByName(untouched, allowMissingColumns=True))
+        version.append(APPLIED, winners.select(*applied.columns))
     return count
 
 
+def _quarantine_unusable(version: Version, feed: DataFrame) -> None:
+    known = version.read(QUARANTINE, FEED_SCHEMA)
+    version.append(QUARANTINE, unusable_messages(feed).join(known, "message_id", "anti"))
+
+
 def _newer_than(applied: DataFrame, winners: DataFrame) -> DataFrame:
     sent = F.struct(*MESSAGE_ORDER)
     last_applied = applied.groupBy("deal_id").agg(F.max(sent).alias("applied"))

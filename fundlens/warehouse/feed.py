@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundlens.cleaning.recipe import amount_fault, normalise
 from fundlens.functions.amounts import parse_amount
-from fundlens.functions.columns import present
+from fundlens.functions.columns import evaluated_once, present
 from fundlens.operators.ordering import last_per_group
 from fundlens.schema import CLEAN_COLUMNS
 
@@ -33,10 +33,16 @@ def _fault(amount: Column) -> Column:
     )
 
 
+def with_reason(feed: DataFrame) -> DataFrame:
+    """The messages as they were sent, with the ``reason`` why one can't be applied, or null."""
+    amount = evaluated_once(parse_amount(F.col("funding_amount")))
+    judged = feed.withColumn("_amount", amount).withColumn("reason", _fault(F.col("_amount")))
+    return judged.drop("_amount")
+
+
 def unusable_messages(feed: DataFrame) -> DataFrame:
     """The messages that can't be applied, once each and as they were sent, with the ``reason``."""
-    judged = feed.withColumn("reason", _fault(parse_amount(F.col("funding_amount"))))
-    return judged.where(present("reason")).dropDuplicates(["message_id"])
+    return with_reason(feed).where(present("reason")).distinct()
 
 
 def changes(feed: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The warehouse jobs, run on the tables in a data folder.
 
-The input tables are never changed. Each job works on a warehouse at ``output`` that starts as a
-copy of them, and returns what a reader finds there afterwards.
+The input tables are never changed. Each job works on a warehouse at ``output`` that starts from
+them, and returns what a reader finds there afterwards.
 """
 
 from datetime import datetime, timezone
@@ -18,7 +18,7 @@ from fundlens.functions.columns import present
 from fundlens.operators.ordering import number_rows
 from fundlens.schema import CLEAN_COLUMNS, CLEAN_DEAL_SCHEMA
 from fundlens.sources.scratch import materialise, output_folder
-from fundlens.sources.tables import empty_table, read_table, read_text_table
+from fundlens.sources.tables import empty_table, read_table, read_text_table, table_path
 from fundlens.warehouse import changes, declared, layout, merging
 from fundlens.warehouse.snapshots import Warehouse
 
@@ -52,7 +52,7 @@ def _warehouse(spark: SparkSession, output: str | None) -> Warehouse:
 def adopted_warehouse(spark: SparkSession, data_dir: str, output: str | None = None) -> Warehouse:
     """A warehouse that starts with the data folder's stored deals and load history."""
     warehouse = _warehouse(spark, output)
-    warehouse.adopt(*(read_table(spark, data_dir, name) for name in ("companies", "load_runs")))
+    warehouse.adopt_in_place(table_path(data_dir, "companies"), table_path(data_dir, "load_runs"))
     return warehouse
 
 
@@ -152,7 +152,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_deals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the export's unseen deals to the stored table, twice over, and mark the rows added."""
     warehouse = _copy_of_snapshot(spark, data_dir, output)
-    deals = materialise(clean_deals(spark, data_dir))
+    deals = materialise(usable_rows(read_text_table(spark, data_dir, "raw_deals")))
     new_ids = merging.insert_unseen(warehouse, deals)
     merging.insert_unseen(warehouse, deals)
     inserted = (F.col("id") >= new_ids.start) & (F.col("id") < new_ids.stop)
@@ -160,11 +160,13 @@ def merge_new_deals(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def upsert_feed_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the feed's new deals, amendments and withdrawals to the stored table, twice over."""
-    warehouse = _copy_of_snapshot(spark, data_dir, output)
-    feed = read_text_table(spark, data_dir, "deal_feed")
-    changes.apply_feed(warehouse, feed)
-    changes.apply_feed(warehouse, feed)
+    """Apply the feed's new deals, amendments and withdrawals to the stored table.
+
+    The changed table is written to the warehouse, where applying the feed again changes nothing.
+    """
+    warehouse = _warehouse(spark, output)
+    warehouse.adopt_in_place(table_path(data_dir, "companies"))
+    changes.apply_feed(warehouse, read_text_table(spark, data_dir, "deal_feed"))
     columns = empty_table(spark, f"id bigint, {CLEAN_DEAL_SCHEMA}, message_id bigint")
     return columns.unionByName(warehouse.snapshot(), allowMissingColumns=True)
 

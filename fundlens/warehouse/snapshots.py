@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.schema import CLEAN_DEAL_SCHEMA, LOAD_HISTORY_SCHEMA
+from fundlens.session import run_together
 from fundlens.sources.store import Store, Version
 
 SNAPSHOT = "companies"
@@ -43,15 +44,19 @@ class Warehouse(Store):
         """One row per finished load: ``id``, ``run_at`` and ``rows_loaded``."""
         return self.read(HISTORY, LOAD_HISTORY_SCHEMA)
 
-    def adopt(
-        self, snapshot: DataFrame, history: DataFrame | None = None, partition_by: str | None = None
-    ) -> None:
-        """Take over tables that were loaded elsewhere, as they are and without logging a load."""
+    def adopt(self, snapshot: DataFrame, partition_by: str | None = None) -> None:
+        """Store deals that were loaded elsewhere, as they are and without logging a load."""
         with self.update() as version:
             version.replace(SNAPSHOT, snapshot, partition_by)
             version.forget(APPLIED)
-            if history is not None:
-                version.replace(HISTORY, history)
+
+    def adopt_in_place(self, snapshot_path: str, history_path: str | None = None) -> None:
+        """Start from existing Parquet tables without copying them. They are never changed."""
+        with self.update() as version:
+            version.link(SNAPSHOT, snapshot_path)
+            version.forget(APPLIED)
+            if history_path:
+                version.link(HISTORY, history_path)
 
     @contextmanager
     def loading(
@@ -63,10 +68,14 @@ class Warehouse(Store):
         together. After an error at any point, readers find both tables as they were.
         """
         with self.update() as version:
-            snapshot = version.replace(SNAPSHOT, deals, partition_by)
+            history = version.read(HISTORY, LOAD_HISTORY_SCHEMA)
+            snapshot, last_run_id = run_together(
+                self.spark,
+                lambda: version.replace(SNAPSHOT, deals, partition_by),
+                lambda: largest_id(history),
+            )
             version.forget(APPLIED)
-            run_id = largest_id(version.read(HISTORY, LOAD_HISTORY_SCHEMA)) + 1
-            load = Load(run_id, snapshot.count(), snapshot, version)
+            load = Load(last_run_id + 1, snapshot.count(), snapshot, version)
             yield load
             entry = self.spark.range(1, numPartitions=1).select(
                 F.lit(load.run_id).cast("long").alias("id"),

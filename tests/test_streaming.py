@@ -15,7 +15,7 @@ from fundlens.streaming.ingest import CsvIngest
 from fundlens.streaming.job import STATE_SETTINGS, read_inbox
 from fundlens.streaming.market import AmountAlerts, TopInvestors
 from fundlens.streaming.providers import DeliverySessions, HourlyQuality, Timeliness
-from fundlens.streaming.sinks import KeyedTable
+from fundlens.streaming.tables import KeyedTable
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.samples import SCHEMAS, message, read_rows, stored_deals, table
 
@@ -48,10 +48,10 @@ def deliver(job, rows, schema=FEED_SCHEMA):
 
 def forget_last_commit(output: Path):
     """Leave the checkpoints as after a crash between writing a batch and recording it as done."""
-    for commits in output.glob("_checkpoints/*/commits"):
-        last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
-        last.unlink()
-        (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    commits = output / "_checkpoint" / "commits"
+    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -109,7 +109,7 @@ def test_side_tables_hold_a_message_once(spark, tmp_path, kind, side_table, labe
     job = kind(spark, str(tmp_path))
     deliver(job, sent * 2)
     deliver(job, sent)
-    assert_rows(job.appended(side_table).select("message_id", label), expected)
+    assert_rows(job.store.read(side_table).select("message_id", label), expected)
 
 
 def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):

@@ -14,6 +14,11 @@ def _raw_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "raw_deals")
 
 
+def _message_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_table(spark, data_dir, "deal_feed")
+    return feed.select("message_id", "provider", "date").distinct()
+
+
 def clean_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export as distinct, typed deals with tidy text and positive amounts."""
     return recipe.clean(_raw_deals(spark, data_dir))
@@ -55,19 +60,23 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date format of each feed provider, by a vote in which every message counts once."""
-    messages = read_table(spark, data_dir, "deal_feed").select("message_id", "provider", "date")
-    votes = spellings.vote_date_format(messages.distinct(), by=["provider"])
+    votes = spellings.vote_date_format(_message_dates(spark, data_dir), by=["provider"])
     return votes.withColumnRenamed("n_rows", "messages")
 
 
+def dates_by_provider_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed message's date read in its provider's format, so day and month aren't swapped."""
+    return spellings.read_dates_by_habit(_message_dates(spark, data_dir), by=["provider"])
+
+
 def null_missing_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export with missing-value words turned into nulls, and nothing else changed."""
-    return steps.null_missing_words(_raw_deals(spark, data_dir))
+    return steps.null_missing_words(read_table(spark, data_dir, "raw_deals"))
 
 
 def trim_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export without outer white space, and nothing else changed."""
-    return steps.strip_text(_raw_deals(spark, data_dir))
+    return steps.strip_text(read_table(spark, data_dir, "raw_deals"))
 
 
 def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +86,7 @@ def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export with its amounts as numbers, null where they are unreadable."""
-    return steps.type_amounts(_raw_deals(spark, data_dir))
+    return steps.type_amounts(read_table(spark, data_dir, "raw_deals"))
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:

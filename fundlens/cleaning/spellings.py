@@ -14,6 +14,8 @@ from fundlens.functions.amounts import parse_amount
 from fundlens.functions.columns import present, sum_if, total_or_zero
 from fundlens.functions.dates import DATE_FORMATS, iso_text, read_date
 from fundlens.operators.frequencies import value_counts
+from fundlens.operators.joins import skew_join
+from fundlens.sources.scratch import materialise
 
 TEXT_COLUMNS = ("company_name", "sector", "city", "round", "investor", "country")
 
@@ -79,6 +81,24 @@ def usual_date_formats(raw: DataFrame) -> list[str]:
     return [winner] if winner else []
 
 
+def read_dates_by_habit(raw: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the ``parsed_date`` of each row, trying its group's usual ``date_format`` first.
+
+    So ``03/04/2020`` is 3 April for a source that writes the day first. ``is_reinterpreted`` marks
+    the rows whose day this changes. A date that breaks the habit is read by any format that fits.
+    """
+    habits = materialise(vote_date_format(raw, by).select(*by, "date_format"))
+    readings = _with_readings(skew_join(raw, habits, by, spread_by=raw.columns), "date")
+    habitual = (F.when(F.col("date_format") == name, F.col(name)) for name in DATE_FORMATS)
+    day = F.coalesce(*habitual, *DATE_FORMATS)
+    return readings.select(
+        *raw.columns,
+        "date_format",
+        day.alias("parsed_date"),
+        (~day.eqNullSafe(F.coalesce(*DATE_FORMATS))).alias("is_reinterpreted"),
+    )
+
+
 def text_changes(raw: DataFrame, names: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
     """Per text column: the rows that each tidying step touches, and the spellings that remain."""
     value, stripped, final, rows = map(F.col, ("value", "stripped", "final", "rows"))

@@ -1,4 +1,4 @@
-"""The command line: run the batch job, make test data, and ask questions."""
+"""The command line: run the batch job or a stream, make test data, and ask questions."""
 
 import argparse
 import inspect
@@ -14,11 +14,26 @@ from fundlens.cleaning.recipe import STANDARD_RULES, CleaningRules
 from fundlens.functions.columns import column
 from fundlens.functions.dates import DATE_FORMATS
 from fundlens.plans.etl import SUCCESS, RunOptions, run_etl
+from fundlens.schema import DELIVERED_LINE_SCHEMA, FEED_SCHEMA
 from fundlens.session import build_session
 from fundlens.sources.csv import read_csv
+from fundlens.streaming import deals, ingest, market, providers
+from fundlens.streaming.job import read_inbox
 from fundlens.synthetic.defects import generate_dirty_csv
 from fundlens.warehouse.snapshots import Warehouse
 
+# Streaming jobs by name: those that read only the feed, and those that read stored deals as well.
+FEED_JOBS = {
+    "clean-deals": deals.CleanDeals,
+    "latest-deals": deals.LatestDeals,
+    "hourly-quality": providers.HourlyQuality,
+    "timeliness": providers.Timeliness,
+    "delivery-sessions": providers.DeliverySessions,
+    "top-investors": market.TopInvestors,
+}
+SNAPSHOT_JOBS = {"sector-funding": deals.SectorFunding, "amount-alerts": market.AmountAlerts}
+CSV_INGEST = "csv-ingest"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
@@ -39,16 +54,17 @@ def _parser() -> argparse.ArgumentParser:
     answering.add_argument("--rows", type=int, default=20, help="rows to print without --save")
 
     run = commands.add_parser("run", help="clean, audit, load and analyse a CSV export")
-    run.add_argument("source", help="CSV file or folder")
-    run.add_argument("warehouse", help="folder of the warehouse, created if absent")
-    run.add_argument(
-        "--date-formats", nargs="+", choices=DATE_FORMATS, default=STANDARD_RULES.date_formats
-    )
-    run.add_argument(
-        "--no-line-breaks", action="store_true", help="no field spans lines, so files can be split"
-    )
+    _add_run_arguments(run)
     run.set_defaults(command=_run)
 
+    stream = commands.add_parser("stream", help="start or resume a streaming job")
+    stream.add_argument("job", choices=[*FEED_JOBS, *SNAPSHOT_JOBS, CSV_INGEST])
+    stream.add_argument("inbox", help="folder in which Parquet files of messages or lines arrive")
+    stream.add_argument("output", help="folder for the job's tables and its checkpoint")
+    stream.add_argument("--table", help="Parquet table of stored deals, or of delivered files")
+    stream.add_argument("--every", type=int, help="seconds between batches; else catch up and stop")
+    stream.set_defaults(command=_stream)
+
     generate = commands.add_parser("generate", help="make a dirty CSV export for load tests")
     generate.add_argument("roster", help="CSV or *.parquet table of company_name and sector")
     generate.add_argument("location", help="folder for the export")
@@ -63,22 +79,47 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[answering], help="run a ready-made query")
     query.add_argument("name", choices=catalogue.all_queries(), metavar="name")
     query.add_argument("data_dir", help="folder of the input tables")
+    query.add_argument("--output", help="folder for the tables that the query stores on its way")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
 
 
+def _add_run_arguments(run: argparse.ArgumentParser) -> None:
+    run.add_argument("source", help="CSV file or folder")
+    run.add_argument("warehouse", help="folder of the warehouse, created if absent")
+    dates = run.add_mutually_exclusive_group()
+    dates.add_argument(
+        "--date-formats", nargs="+", choices=DATE_FORMATS, default=STANDARD_RULES.date_formats
+    )
+    dates.add_argument(
+        "--infer-date-format", action="store_true", help="use the format that fits most rows"
+    )
+    run.add_argument(
+        "--no-line-breaks", action="store_true", help="no field spans lines, so files can be split"
+    )
+    run.add_argument(
+        "--clustered", action="store_true", help="lay out for lookups by year, sector and round"
+    )
+
+
+def _refuse(message: str) -> int:
+    print(message, file=sys.stderr)
+    return 1
+
+
 def _run(arguments: argparse.Namespace) -> int:
     options = RunOptions(
         rules=CleaningRules(date_formats=arguments.date_formats),
+        infer_date_format=arguments.infer_date_format,
         line_breaks=not arguments.no_line_breaks,
+        clustered=arguments.clustered,
     )
     spark = build_session(arguments.master)
     result = run_etl(spark, arguments.source, arguments.warehouse, options)
     if result.status != SUCCESS:
-        print(result.message, file=sys.stderr)
-        return 1
+        return _refuse(result.message)
     headline = result.report.select("total_records", "quality_score", "status")
     for title, table in {"quality_report": headline, **result.answers}.items():
         print(title)
@@ -86,6 +127,27 @@ def _run(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _stream(arguments: argparse.Namespace) -> int:
+    name, output, table = arguments.job, arguments.output, arguments.table
+    if name not in FEED_JOBS and not table:
+        return _refuse(f"The job {name} needs --table")
+    spark = build_session(arguments.master)
+    if name == CSV_INGEST:
+        job = ingest.CsvIngest(spark, output, lambda: spark.read.parquet(table))
+    elif name in SNAPSHOT_JOBS:
+        job = SNAPSHOT_JOBS[name](spark, output, spark.read.parquet(table))
+    else:
+        job = FEED_JOBS[name](spark, output)
+
+    schema = DELIVERED_LINE_SCHEMA if name == CSV_INGEST else FEED_SCHEMA
+    stream = read_inbox(spark, arguments.inbox, schema)
+    if arguments.every:
+        job.start(stream, processingTime=f"{arguments.every} seconds").awaitTermination()
+    else:
+        job.catch_up(stream)
+    return 0
+
+
 def _generate(arguments: argparse.Namespace) -> int:
     spark, path = build_session(arguments.master), arguments.roster
     roster = spark.read.parquet(path) if path.endswith(".parquet") else read_csv(spark, path)
@@ -100,7 +162,10 @@ def _sql(arguments: argparse.Namespace) -> int:
 
 def _query(arguments: argparse.Namespace) -> int:
     query = catalogue.all_queries()[arguments.name]
-    return _answer(query(build_session(arguments.master), arguments.data_dir), arguments)
+    options = {"output": arguments.output} if arguments.output else {}
+    if options and "output" not in inspect.signature(query).parameters:
+        return _refuse(f"{arguments.name} stores nothing; use --save to keep its rows")
+    return _answer(query(build_session(arguments.master), arguments.data_dir, **options), arguments)
 
 
 def _list(_: argparse.Namespace) -> int:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
+# The days that systems write in place of an unknown one.
+PLACEHOLDER_DAYS = ("1900-01-01", "1970-01-01", "2099-12-31", "9999-12-31")
+
 _YEAR = "((?!0000)[0-9]{4})"
 _NUMBER = "([0-9]{1,2})"
 _MONTH_NAME = f"((?i:{'|'.join(MONTH_NAMES)}))"
@@ -56,6 +59,11 @@ def parse_date(text: Column, formats: Sequence[str] = tuple(DATE_FORMATS)) -> Co
     return F.coalesce(*(read_date(text, name) for name in formats))
 
 
+def null_if_placeholder(day: Column) -> Column:
+    """Null where the day only stands for "unknown"."""
+    return F.when(~day.isin(*PLACEHOLDER_DAYS), day)
+
+
 def iso_text(day: Column) -> Column:
     """A day as ``YYYY-MM-DD``, without any time of day."""
     return day.cast("date").cast("string")

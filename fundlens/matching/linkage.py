@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.amounts import is_usable_amount
 from fundlens.functions.columns import most_frequent, present
+from fundlens.functions.dates import null_if_placeholder
 from fundlens.functions.text import name_core, null_if_missing_word
 from fundlens.matching.agreement import FIELDS, AgreementModel, agreement
 from fundlens.operators.components import connected_components
@@ -37,9 +38,8 @@ SORT_ORDERS = (
 )
 _IDENTIFYING = ("company", "investor", "day", "amount")
 
-# What is left of missing-value words that cleaning lets through, and days that stand for "unknown".
+# What is left of the missing-value words that cleaning lets through.
 PLACEHOLDER_CORES = ("", "na", "nan", "none", "null")
-PLACEHOLDER_DAYS = ("1900-01-01", "1970-01-01", "2099-12-31", "9999-12-31")
 
 
 def link_reports(
@@ -75,7 +75,7 @@ def _records(sources: Mapping[str, DataFrame]) -> DataFrame:
     distinct = (
         reduce(DataFrame.unionByName, tagged)
         .withColumn("funding_amount", F.when(is_usable_amount(amount), amount))
-        .withColumn("date", F.when(~F.col("date").isin(*PLACEHOLDER_DAYS), F.col("date")))
+        .withColumn("date", null_if_placeholder(F.col("date")))
         .groupBy(*DEAL_FIELDS)
         .agg(*(F.count_if(F.col("source") == name).alias(f"{name}_reports") for name in sources))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlens.cleaning.recipe import CleaningRules, normalise
 from fundlens.functions.dates import DATE_FORMATS
 from fundlens.matching import names
+from fundlens.matching.labels import unusual_spellings
 from fundlens.matching.linkage import link_reports
 from fundlens.matching.near_duplicates import near_duplicates
 from fundlens.sources.deliveries import accepted_rows, parse_lines
@@ -29,6 +30,11 @@ def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.name_clusters(read_table(spark, data_dir, "companies"))
 
 
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of stored investors and rounds, each with its usual form."""
+    return unusual_spellings(read_table(spark, data_dir, "companies"))
+
+
 def link_deal_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One merged row per deal reported in the export, the delivered files or the snapshot."""
     any_date_format = CleaningRules(date_formats=tuple(DATE_FORMATS))

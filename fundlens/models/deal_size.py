@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.cleaning.steps import keep_positive_amounts
+from fundlens.functions.columns import present
 from fundlens.models.evaluation import report_metrics
 from fundlens.operators.joins import skew_join
 from fundlens.sources.store import Store, Version
@@ -110,6 +111,20 @@ class DealSizeModel:
         return sized.withColumns(amounts).drop("expected_size", "round_size")
 
 
+def estimate_undisclosed(deals: DataFrame, store: Store, origin: date) -> DataFrame:
+    """The deals without an amount, each with an ``estimated_amount`` learnt from the others.
+
+    The store gets the model and these ``estimates``.
+    """
+    disclosed = keep_positive_amounts(deals).where(present("date"))
+    with store.update() as version:
+        model = DealSizeModel.fit(disclosed, origin, version)
+        predicted = model.predict(deals.where(~present("funding_amount")))
+        known = (name for name in deals.columns if name != "funding_amount")
+        estimates = predicted.select(*known, F.col("predicted_amount").alias("estimated_amount"))
+        return version.replace("estimates", estimates)
+
+
 def train_and_test(deals: DataFrame, store: Store, test_from: date) -> DataFrame:
     """Fit on the deals before ``test_from`` and return the others with their predictions.
 

@@ -58,11 +58,12 @@ class FollowOnModel:
         version.replace(_ROUND_RATES, starts.groupBy("round").agg(lift.alias("lift")))
 
         examples, count = materialise_counted(cls(version)._companies(first_deals))
-        if count:
-            labelled = examples.withColumn("label", F.col("followed_on").cast("double"))
-            LogisticRegression(regParam=1e-3).fit(labelled).save(version.new_folder(_REGRESSION))
-        else:
+        if count == 0:
             version.forget(_REGRESSION)
+            return cls(version)
+        labelled = examples.withColumn("label", F.col("followed_on").cast("double"))
+        LogisticRegression(regParam=1e-3).fit(labelled).save(version.new_folder(_REGRESSION))
+        # A freshly fitted model holds on to the session, which can't be sent to executors.
         return cls.load(version)
 
     @classmethod
@@ -115,7 +116,9 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def train_and_test(deals: DataFrame, store: Store, test_from: date, judge_before: date) -> DataFrame:
+def train_and_test(
+    deals: DataFrame, store: Store, test_from: date, judge_before: date
+) -> DataFrame:
     """Fit on the companies first funded before ``test_from``, and predict for all later ones.
 
     The store gets the model, the ``predictions`` and ``metrics``. Only companies first funded

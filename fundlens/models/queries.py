@@ -7,8 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlens.cleaning.queries import drop_duplicates
+from fundlens.functions.columns import present
 from fundlens.models import deal_size, follow_on, forecasts, recommendations, sectors, segments
-from fundlens.sources.scratch import output_folder
+from fundlens.sources.scratch import materialise, output_folder
 from fundlens.sources.store import Store
 from fundlens.sources.tables import read_table
 
@@ -33,6 +35,15 @@ def predict_deal_amount(spark: SparkSession, data_dir: str, output: str | None =
     return predictions.select("id", "round", "funding_amount", "predicted_amount")
 
 
+def estimate_undisclosed_amounts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The export's deals that cleaning drops for want of an amount, each with an estimate."""
+    named = materialise(drop_duplicates(spark, data_dir)).where(present("company_name"))
+    store = Store(spark, output_folder(spark, output, "model"))
+    return deal_size.estimate_undisclosed(named, store, TEST_FROM)
+
+
 def predict_missing_sector(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.columns import present
 from fundlens.models.evaluation import report_metrics
 from fundlens.network.graph import CoInvestmentGraph
-from fundlens.network.reach import holdings
+from fundlens.network.pairs import holdings
 from fundlens.operators.joins import side_by_side, skew_join
 from fundlens.operators.ordering import sequence_groups, top_per_group
 from fundlens.sources.scratch import materialise, materialise_counted
@@ -34,12 +34,13 @@ def candidates(deals: DataFrame, count: int) -> DataFrame:
     ``count`` by that are included too.
     """
     held, total = materialise_counted(holdings(deals))
-    entries = materialise(_lists(CoInvestmentGraph(deals).ties(), held, total))
+    entries = materialise(_lists(CoInvestmentGraph(deals), held, total))
     lengths = entries.groupBy("via").agg(F.max("position").alias("length"))
     depths = held.groupBy("company_name").agg((F.count(F.lit(1)) + count).alias("depth"))
 
     backers = skew_join(held, depths, ["company_name"], spread_by=["investor"])
-    asks = backers.withColumnRenamed("investor", "via").unionByName(depths, allowMissingColumns=True)
+    backers = backers.withColumnRenamed("investor", "via")
+    asks = backers.unionByName(depths, allowMissingColumns=True)
     last_page = F.floor((F.least("depth", "length") - 1) / _ENTRIES_PER_PAGE)
     pages = skew_join(asks, lengths, ["via"], spread_by=["company_name"]).withColumn(
         "page", F.explode(F.sequence(F.lit(0), last_page))
@@ -63,18 +64,18 @@ def candidates(deals: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _lists(ties: DataFrame, held: DataFrame, total: int) -> DataFrame:
+def _lists(graph: CoInvestmentGraph, held: DataFrame, total: int) -> DataFrame:
     """Entries of ``investor``, ``score`` and ``position`` in the list of ``via``, null for all."""
+    ties = graph.ties()
     totals = ties.groupBy("node").agg(F.sum("weight").alias("total"))
-    partners = skew_join(ties, totals, ["node"], spread_by=["neighbour"]).select(
-        F.col("node").alias("via"),
-        F.col("neighbour").alias("investor"),
-        (F.col("weight") / (F.col("total") + _SMOOTHING)).alias("score"),
+    shares = skew_join(ties, totals, ["node"], spread_by=["neighbour"]).select(
+        "node", "neighbour", (F.col("weight") / (F.col("total") + _SMOOTHING)).alias("score")
     )
+    partners = graph.named(shares, via="node", investor="neighbour")
     market = held.groupBy("investor").agg((F.count(F.lit(1)) / total).alias("score"))
-    entries = partners.unionByName(market, allowMissingColumns=True)
-    ordered = sequence_groups(entries.withColumn("cost", -entries.score), "via", ["cost", "investor"])
-    return ordered.drop("cost")
+    entries = materialise(partners.unionByName(market, allowMissingColumns=True))
+    costed = entries.withColumn("cost", -F.col("score"))
+    return sequence_groups(costed, "via", ["cost", "investor"]).drop("cost")
 
 
 def best(candidates: DataFrame, measure: str, count: int) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from fundlens.functions.columns import most_frequent, present
 from fundlens.models.evaluation import report_metrics
 from fundlens.operators.joins import skew_join
+from fundlens.session import tasks_for
 from fundlens.sources.scratch import materialise, materialise_measured
 from fundlens.sources.store import Store, Version
+from fundlens.sources.tables import spread
 
 _INPUTS = ("company_name", "investor")
 _WEIGHTS = "clue_weights"
@@ -47,7 +49,7 @@ class SectorModel:
         """Learn from deals that have a sector."""
         is_prior = F.col("clue") == _ANY_DEAL
         sightings, measured = materialise_measured(
-            deals.select("sector", _clues()).groupBy("clue", "sector").count(),
+            spread(deals).select("sector", _clues()).groupBy("clue", "sector").count(),
             deals=F.sum(F.when(is_prior, F.col("count"))),
         )
         share = (F.col("count") / (measured["deals"] or 1)).alias("prior")
@@ -69,22 +71,26 @@ class SectorModel:
 
     def predict(self, deals: DataFrame) -> DataFrame:
         """Add the likeliest ``predicted_sector`` and its ``confidence`` to deals with an id."""
-        clues = deals.select(*_INPUTS).distinct().select(*_INPUTS, _clues())
+        # Deals with the same inputs are one case, which is judged once and known by a hash.
+        inputs = F.xxhash64(*_INPUTS, present("company_name"))
+        deals = deals.withColumn("case", inputs)
+        cases = deals.select("case", *_INPUTS).distinct().repartition(tasks_for(deals), "case")
+        weights = self.version.read(_WEIGHTS)
         scores = (
-            skew_join(clues, self.version.read(_WEIGHTS), ["clue"], spread_by=_INPUTS)
-            .groupBy(*_INPUTS, "sector")
+            skew_join(cases.select("case", _clues()), weights, ["clue"], spread_by=["case"])
+            .groupBy("case", "sector")
             .agg(F.sum("weight").alias("score"))
         )
-        odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy(*_INPUTS)))
+        behind = F.max("score").over(Window.partitionBy("case")) - F.col("score")
         verdicts = (
-            scores.withColumn("odds", odds)
-            .groupBy(*_INPUTS)
+            scores.withColumn("behind", behind)
+            .groupBy("case")
             .agg(
-                most_frequent(F.col("sector"), F.col("score")).alias("predicted_sector"),
-                F.round(1 / F.sum("odds"), 6).alias("confidence"),
+                F.min(F.when(F.col("behind") == 0, F.col("sector"))).alias("predicted_sector"),
+                F.round(1 / F.sum(F.exp(-F.col("behind"))), 6).alias("confidence"),
             )
         )
-        return skew_join(deals, verdicts, _INPUTS, spread_by=["id"], how="left")
+        return skew_join(deals, verdicts, ["case"], spread_by=["id"], how="left").drop("case")
 
 
 def train_and_test(deals: DataFrame, store: Store, test_from: date) -> DataFrame:

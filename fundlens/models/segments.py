@@ -17,6 +17,7 @@ from fundlens.sources.store import Store
 TRAITS = ("log_deals", "mean_log_amount", "seed_share")
 
 _INVESTORS_PER_TASK = 250_000
+_FEWEST_TASKS = 4
 _STARTS = 4
 # A trait that varies less than this is constant but for rounding.
 _NO_SPREAD = 1e-9
@@ -60,7 +61,7 @@ def segment_investors(deals: DataFrame, store: Store, count: int = 5, seed: int
 
 def _best_model(points: DataFrame, rows: int, count: int, seed: int) -> KMeansModel:
     # Starting centres are sampled per partition, so the layout is made to depend on the data alone.
-    tasks = math.ceil(rows / _INVESTORS_PER_TASK)
+    tasks = max(_FEWEST_TASKS, math.ceil(rows / _INVESTORS_PER_TASK))
     with cached(points.repartition(tasks, "investor").sortWithinPartitions("investor")) as laid_out:
 
         def fit(start: int) -> KMeansModel:

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.columns import most_frequent, sum_if
 from fundlens.functions.draws import Draws
-from fundlens.operators.joins import skew_join
+from fundlens.network.graph import CoInvestmentGraph
+from fundlens.operators.joins import repeated_join, skew_join
 from fundlens.sources.scratch import materialise, materialise_measured
 
 _SETTLED_SHARE = 0.01
 
 
 def investor_circles(
-    ties: DataFrame, *, sweeps: tuple[int, ...] = (8, 4), min_share: float = 0.1, seed: int = 42
+    graph: CoInvestmentGraph,
+    *,
+    sweeps: tuple[int, ...] = (8, 4),
+    min_share: float = 0.1,
+    seed: int = 42,
 ) -> DataFrame:
     """Each tied ``investor`` with its ``community``, which is named after its strongest member.
 
@@ -28,19 +33,17 @@ def investor_circles(
     if ``min_share`` of one's ties, beyond what chance explains, lead to the other; modularity alone
     would merge ever more distinct circles as the market grows.
     """
-    ties = edges = materialise(ties)
-    members = None
-    for level, most_sweeps in enumerate(sweeps):
-        moves = _settle(edges, most_sweeps, min_share if level else 0.0, seed + level)
-        if members is None:
-            members = moves
-        else:
-            merged = moves.toDF("community", "merged")
-            regrouped = skew_join(members, merged, ["community"], spread_by=["node"])
-            members = materialise(regrouped.select("node", F.col("merged").alias("community")))
-        between = _with_circles(edges, moves).groupBy("community", "other_community")
-        edges = between.sum("weight").toDF("node", "neighbour", "weight")
-    return _describe(ties, members)
+    ties = graph.ties()
+    # Node numbers change with the layout of the data, so chance is drawn from the names.
+    lots = graph.investors.select("node", Draws(seed, "investor").bits("turns").alias("lot"))
+    members = _settle(ties, lots, sweeps[0], min_share=0.0)
+    for most_sweeps in sweeps[1:]:
+        between = _with_circles(ties, members).groupBy("community", "other_community").sum("weight")
+        merges = _settle(materialise(between.toDF(*ties.columns)), lots, most_sweeps, min_share)
+        merges = merges.toDF("community", "merged")
+        regrouped = skew_join(members, merges, ["community"], spread_by=["node"])
+        members = materialise(regrouped.select("node", F.col("merged").alias("community")))
+    return graph.named(_describe(ties, members), investor="node", community="community")
 
 
 def _with_circles(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -49,56 +52,58 @@ def _with_circles(edges: DataFrame, members: DataFrame) -> DataFrame:
     return skew_join(near, others, ["neighbour"], spread_by=["node"])
 
 
-def _settle(edges: DataFrame, most_sweeps: int, min_share: float, seed: int) -> DataFrame:
+def _settle(edges: DataFrame, lots: DataFrame, most_sweeps: int, min_share: float) -> DataFrame:
     """The ``community`` of each ``node`` once few nodes want to move."""
-    strengths, measured = materialise_measured(
-        edges.groupBy("node").agg(F.sum("weight").cast("double").alias("strength")),
+    strengths = edges.groupBy("node").agg(F.sum("weight").cast("double").alias("strength"))
+    nodes, size = materialise_measured(
+        strengths.join(lots, "node"),
         total=F.coalesce(F.sum("strength"), F.lit(1.0)),
         nodes=F.count(F.lit(1)),
     )
     # The weightless link to itself keeps a node's present circle among its choices.
-    loops = strengths.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
+    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
     choices = edges.where(F.col("node") != F.col("neighbour")).unionByName(loops)
-    choices = materialise(skew_join(choices, strengths, ["node"], spread_by=["neighbour"]))
-
-    state = strengths.withColumn("community", F.col("node"))
-    for sweep in range(most_sweeps):
-        its_turn = Draws(seed, "node").chance(f"turn {sweep // 2}", 0.5) == bool(sweep % 2)
-        wishes, counted = materialise_measured(
-            _best_circles(choices, state, measured["total"], min_share),
-            restless=F.count_if(F.col("best") != F.col("community")),
-        )
-        moved = F.when(its_turn, F.col("best")).otherwise(F.col("community"))
-        state = wishes.select("node", "strength", moved.alias("community"))
-        if counted["restless"] <= _SETTLED_SHARE * measured["nodes"]:
-            break
+    choices = materialise(skew_join(choices, nodes, ["node"], spread_by=["neighbour"]))
+
+    state = nodes.withColumn("community", F.col("node"))
+    with repeated_join(choices, "neighbour", spread_by=["node"]) as with_choices:
+        for sweep in range(most_sweeps):
+            wishes, counted = materialise_measured(
+                _best_circles(with_choices(_whereabouts(state)), size["total"], min_share),
+                restless=F.count_if(F.col("best") != F.col("community")),
+            )
+            # Each bit of a node's lot says in which of two successive sweeps it may move.
+            its_turn = F.getbit("lot", F.lit(sweep // 2 % 64)) == sweep % 2
+            moved = F.when(its_turn, F.col("best")).otherwise(F.col("community"))
+            state = wishes.select("node", "strength", moved.alias("community"))
+            if counted["restless"] <= _SETTLED_SHARE * size["nodes"]:
+                break
     return state.select("node", "community")
 
 
-def _best_circles(choices: DataFrame, state: DataFrame, total: float, min_share: float) -> DataFrame:
-    """Each node's present ``community`` and the ``best`` one for it, staying put on a tie."""
+def _whereabouts(state: DataFrame) -> DataFrame:
+    """Each node, as a ``neighbour``, with its ``community`` and that circle's total strength."""
     volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
-    neighbours = skew_join(state, volumes, ["community"], spread_by=["node"]).select(
-        F.col("node").alias("neighbour"), "community", "volume"
-    )
-    pulls = (
-        skew_join(choices, neighbours, ["neighbour"], spread_by=["node"])
-        .groupBy("node", "strength", "community", "volume")
-        .agg(
-            F.sum("weight").alias("pull"),
-            F.bool_or(F.col("node") == F.col("neighbour")).alias("is_home"),
-        )
+    placed = skew_join(state, volumes, ["community"], spread_by=["node"])
+    return placed.select(F.col("node").alias("neighbour"), "community", "volume")
+
+
+def _best_circles(choices: DataFrame, total: float, min_share: float) -> DataFrame:
+    """Each node's present ``community`` and the ``best`` one for it, staying put on a tie."""
+    node = ["node", "strength", "lot"]
+    pulls = choices.groupBy(*node, "community", "volume").agg(
+        F.sum("weight").alias("pull"),
+        F.bool_or(F.col("node") == F.col("neighbour")).alias("is_home"),
     )
     strength, is_home = F.col("strength"), F.col("is_home")
     others_volume = F.col("volume") - F.when(is_home, strength).otherwise(0)
     gain = F.col("pull") - strength * others_volume / total
-    preference = F.struct(gain, is_home, F.xxhash64("community"))
     return (
         pulls.where(is_home | (gain >= min_share * strength))
-        .groupBy("node", "strength")
+        .groupBy(*node)
         .agg(
             F.max(F.when(is_home, F.col("community"))).alias("community"),
-            F.max_by("community", preference).alias("best"),
+            F.max(F.struct(gain, is_home, "community"))["community"].alias("best"),
         )
     )
 
@@ -106,14 +111,14 @@ def _best_circles(choices: DataFrame, state: DataFrame, total: float, min_share:
 def _describe(ties: DataFrame, members: DataFrame) -> DataFrame:
     weight = F.col("weight")
     inside = sum_if(F.col("community") == F.col("other_community"), weight)
-    investors = materialise(
+    nodes = materialise(
         _with_circles(ties, members)
-        .groupBy(F.col("node").alias("investor"), F.col("community").alias("label"))
+        .groupBy("node", F.col("community").alias("label"))
         .agg(F.sum(weight).alias("strength"), (inside / F.sum(weight)).alias("inside_share"))
     )
-    circles = investors.groupBy("label").agg(
-        most_frequent(F.col("investor"), F.col("strength")).alias("community"),
+    circles = nodes.groupBy("label").agg(
+        most_frequent(F.col("node"), F.col("strength")).alias("community"),
         F.count(F.lit(1)).alias("community_investors"),
     )
-    named = skew_join(investors, circles, ["label"], spread_by=["investor"])
-    return named.select("investor", "community", "community_investors", "inside_share")
+    described = skew_join(nodes, circles, ["label"], spread_by=["node"])
+    return described.select("node", "community", "community_investors", "inside_share")

@@ -1,147 +1,149 @@
 """The co-investment graph: two investors are linked once for each funding event they share."""
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.columns import most_frequent, present
+from fundlens.functions.columns import most_frequent
+from fundlens.network.pairs import participations
 from fundlens.operators.components import both_ways
-from fundlens.operators.joins import skew_join, tiled_join
-from fundlens.operators.skew import hot_keys
+from fundlens.operators.joins import repeated_join, skew_join, tiled_join
 from fundlens.schema import EVENT_COLUMNS
-from fundlens.session import fits_broadcast
-from fundlens.sources.scratch import materialise, materialise_measured
+from fundlens.sources.scratch import materialise, materialise_counted
 
 CROWD_SIZE = 64
 
-
-def participations(deals: DataFrame) -> DataFrame:
-    """The distinct investors of each funding event."""
-    columns = (*EVENT_COLUMNS, "investor")
-    return deals.where(present(*columns)).select(*columns).distinct()
-
-
-def co_investor_pairs(deals: DataFrame) -> DataFrame:
-    """Every pair of investors that share an event: how many, at how many companies, and the last.
-
-    The pairs are the result here, so those of a huge event are listed too, in tiles.
-    """
-    members = materialise(participations(deals))
-    one, other = (members.withColumnRenamed("investor", f"investor_{end}") for end in "ab")
-    return (
-        tiled_join(one, other, EVENT_COLUMNS)
-        .where(F.col("investor_a") < F.col("investor_b"))
-        .groupBy("investor_a", "investor_b")
-        .agg(
-            F.count(F.lit(1)).alias("shared_rounds"),
-            F.count_distinct("company_name").alias("shared_companies"),
-            F.max("date").alias("last_date"),
-        )
-    )
+Gather = Callable[[DataFrame, Column], DataFrame]
 
 
 class CoInvestmentGraph:
     """The whole graph, held in space proportional to the number of deals.
 
-    Events of up to ``crowd_size`` investors are spelt out in ``links`` (``node``, ``neighbour``,
-    ``weight``; both directions). A larger event stays a list of members in ``crowds``, and values
-    cross it by being pooled and handed back to every member. Each node also has a link to itself,
-    weighing -1 per crowd that it is in, which cancels its own part of those pools.
+    Attributes:
+        investors: Each ``investor`` of an event and its ``node``, a number that sorts as the name.
+        links: The ``weight`` between a ``node`` and a ``neighbour``, in both directions, from the
+            events of up to ``crowd_size`` investors.
+        crowds: The larger events, which are never spelt out as pairs: each ``node`` in each
+            ``crowd``, a negative number. None if there are no such events.
     """
 
     def __init__(self, deals: DataFrame, crowd_size: int = CROWD_SIZE):
-        members = materialise(participations(deals).withColumnRenamed("investor", "node"))
-        sizes = members.groupBy(*EVENT_COLUMNS).count().where(F.col("count") > 1)
-        shared = skew_join(members, sizes, EVENT_COLUMNS, spread_by=["node"])
-        shared, measured = materialise_measured(shared, largest=F.max("count"))
-        is_crowded = F.col("count") > crowd_size
-        has_crowds = (measured["largest"] or 0) > crowd_size
-        self.crowds = shared.where(is_crowded).drop("count") if has_crowds else None
-
-        teams = shared.where(~is_crowded).groupBy(*EVENT_COLUMNS)
-        pairs = (
-            teams.agg(F.collect_list("node").alias("team"))
+        taking_part = materialise(participations(deals))
+        names = taking_part.select("investor").distinct().orderBy("investor")
+        self.investors = materialise(names.withColumn("node", F.monotonically_increasing_id()))
+        members = skew_join(taking_part, self.investors, ["investor"], spread_by=EVENT_COLUMNS)
+
+        crowded = taking_part.groupBy(*EVENT_COLUMNS).count().where(F.col("count") > crowd_size)
+        crowd = (-1 - F.monotonically_increasing_id()).alias("crowd")
+        crowded, count = materialise_counted(crowded.select(*EVENT_COLUMNS, crowd))
+        self.crowds = None
+        if count:
+            members = skew_join(members, crowded, EVENT_COLUMNS, spread_by=["node"], how="left")
+            self.crowds = materialise(members.where("crowd IS NOT NULL").select("crowd", "node"))
+            members = members.where("crowd IS NULL")
+
+        self.links = materialise(
+            members.groupBy(*EVENT_COLUMNS)
+            .agg(F.collect_list("node").alias("team"))
             .select(F.explode("team").alias("node"), "team")
-            .select("node", F.explode("team").alias("neighbour"), F.lit(1).alias("weight"))
+            .select("node", F.explode("team").alias("neighbour"))
             .where(F.col("node") != F.col("neighbour"))
+            .groupBy("node", "neighbour")
+            .agg(F.count(F.lit(1)).alias("weight"))
         )
-        own_weight = (-is_crowded.cast("int")).alias("weight")
-        loops = shared.select("node", F.col("node").alias("neighbour"), own_weight)
-        summed = pairs.unionByName(loops).groupBy("node", "neighbour")
-        self.links = materialise(summed.agg(F.sum("weight").alias("weight")))
 
-    @cached_property
-    def _hubs(self) -> dict[int, int]:
-        return {} if fits_broadcast(self.links) else hot_keys(self.links, ["neighbour"])
-
-    @cached_property
-    def _large_crowds(self) -> dict[int, int]:
-        return hot_keys(self.crowds, EVENT_COLUMNS)
-
-    def nodes(self) -> DataFrame:
-        """The investors that have a partner, as ``node``."""
-        return self.links.where(F.col("node") == F.col("neighbour")).select("node")
+    def named(self, rows: DataFrame, **nodes: str) -> DataFrame:
+        """Replace columns of nodes by investors' names, given as ``new_column="old_column"``."""
+        for name, node in nodes.items():
+            names = self.investors.toDF("_name", node)
+            joined = skew_join(rows, names, [node], spread_by=rows.columns, how="left")
+            rows = joined.withColumn(node, F.col("_name")).select(*rows.columns)
+            rows = rows.withColumnRenamed(node, name)
+        return rows
+
+    @contextmanager
+    def messaging(self) -> Iterator[Gather]:
+        """Lay the graph out for a loop, which gets a function ``gather(values, pool)``.
+
+        That sends each ``node``'s ``value`` to its partners. It returns each sender and receiver
+        with, as its new ``value``, the aggregate ``pool`` of what came. The pool is either the sum
+        of ``weight`` times ``value``, or an extreme of ``value``, which includes the node's own.
+        A sender's other columns are kept.
+        """
+        with ExitStack() as stack:
+            legs = [
+                stack.enter_context(repeated_join(routes, "neighbour", spread_by=["node"]))
+                for routes in self._routes()
+            ]
+
+            def gather(values: DataFrame, pool: Column) -> DataFrame:
+                is_own = F.col("node") == F.col("neighbour")
+                others = values.drop("node", "value").columns
+                kept = [F.max(F.when(is_own, F.col(name))).alias(name) for name in others]
+                for travel in legs:
+                    messages = travel(values.withColumnRenamed("node", "neighbour"))
+                    values = messages.groupBy("node").agg(pool.alias("value"), *kept)
+                return values
+
+            yield gather
+
+    def _routes(self) -> list[DataFrame]:
+        """For each leg of a message's way, the ``weight`` from a ``neighbour`` to a ``node``.
+
+        A value crosses a crowd in two legs: into the crowd's pool, and out to every member. A route
+        of weight -1 from a member to itself cancels its own part of that pool.
+        """
 
-    def deliver(self, values: DataFrame, pool: Callable[[str], Column]) -> DataFrame:
-        """Send each ``node``'s ``value`` to its partners and to itself.
+        def route(rows: DataFrame, start: str, end: str, weight: int) -> DataFrame:
+            return rows.select(end, start, F.lit(weight)).toDF(*self.links.columns)
 
-        Returns one row per message: the receiving ``node``, a ``weight``, the ``value``, and the
-        sending ``neighbour`` with its other columns. A crowd sends each member one message without
-        a sender, holding the aggregate ``pool`` of all its members' values.
-        """
-        senders = values.withColumnRenamed("node", "neighbour")
-        direct = skew_join(self.links, senders, ["neighbour"], spread_by=["node"], hot=self._hubs)
+        direct = self.links.union(route(self.investors, "node", "node", 0))
         if self.crowds is None:
-            return direct
-        sent = self.crowds.join(values, "node")
-        pooled = sent.groupBy(*EVENT_COLUMNS).agg(pool("value").alias("value"))
-        handed_back = skew_join(
-            self.crowds, pooled, EVENT_COLUMNS, spread_by=["node"], hot=self._large_crowds
-        ).select("node", F.lit(1).alias("weight"), "value")
-        return direct.unionByName(handed_back, allowMissingColumns=True)
+            return [direct]
+        inward = route(self.crowds, "node", "crowd", 1)
+        own_part = route(self.crowds, "node", "node", -1)
+        outward = route(self.crowds, "crowd", "node", 1)
+        already_there = route(self.investors, "node", "node", 1)
+        return [direct.union(inward).union(own_part), outward.union(already_there)]
 
     def ties(self) -> DataFrame:
-        """Who works with whom, in both directions, as evidence for statistical models.
+        """Who works with whom, in the form of ``links``, as evidence for statistical models.
 
         The members of a crowd hardly chose each other, so each is tied only to the crowd's best
         connected member, who presumably led it.
         """
-        direct = self.links.where(F.col("node") != F.col("neighbour"))
         if self.crowds is None:
-            return direct
-        members = self.crowds.join(self.links.groupBy("node").count(), "node")
+            return self.links
+        members = self.crowds.join(self.links.groupBy("node").count(), "node", "left").fillna(0)
         lead = most_frequent(F.col("node"), F.col("count")).alias("lead")
-        leads = members.groupBy(*EVENT_COLUMNS).agg(lead)
-        led = skew_join(self.crowds, leads, EVENT_COLUMNS, spread_by=["node"])
+        leads = members.groupBy("crowd").agg(lead)
+        led = skew_join(self.crowds, leads, ["crowd"], spread_by=["node"])
         followers = led.where(F.col("node") != F.col("lead")).select("node", "lead")
         spokes = both_ways(followers, "node", "lead").withColumn("weight", F.lit(1))
-        together = direct.unionByName(spokes).groupBy("node", "neighbour")
-        return together.agg(F.sum("weight").alias("weight"))
+        together = self.links.unionByName(spokes).groupBy("node", "neighbour")
+        return materialise(together.agg(F.sum("weight").alias("weight")))
 
     def partner_counts(self) -> DataFrame:
-        """The exact number of ``partners`` of each ``node``.
+        """The exact number of ``partners`` of each ``node`` that has any.
 
         Investors that are in just the same crowds meet just the same people there, so crowds are
         compared by such kinds of members rather than member by member.
         """
-        direct = self.links.where(F.col("node") != F.col("neighbour"))
         if self.crowds is None:
-            return direct.groupBy("node").agg(F.count(F.lit(1)).alias("partners"))
+            return self.links.groupBy("node").agg(F.count(F.lit(1)).alias("partners"))
 
-        digests = (F.bit_xor(F.xxhash64(F.lit(half), *EVENT_COLUMNS)) for half in (0, 1))
+        digests = (F.bit_xor(F.xxhash64(F.lit(half), "crowd")) for half in (0, 1))
         kinds = materialise(self.crowds.groupBy("node").agg(F.array(*digests).alias("kind")))
-        attendance = materialise(
-            self.crowds.join(kinds, "node").groupBy(*EVENT_COLUMNS, "kind").count()
-        )
+        attendance = materialise(self.crowds.join(kinds, "node").groupBy("crowd", "kind").count())
         others = attendance.withColumnRenamed("kind", "other_kind")
-        met = tiled_join(attendance.drop("count"), others, EVENT_COLUMNS)
-        meetings = materialise(met.drop(*EVENT_COLUMNS).distinct())
+        met = tiled_join(attendance.drop("count"), others, ["crowd"])
+        meetings = materialise(met.drop("crowd").distinct())
         reach = meetings.groupBy("kind").agg((F.sum("count") - 1).alias("partners"))
         in_crowds = skew_join(kinds, reach, ["kind"], spread_by=["node"]).drop("kind")
 
-        ends = ["node", "neighbour"]
+        direct, ends = self.links, ["node", "neighbour"]
         for end, kind in zip(ends, ("kind", "other_kind"), strict=True):
             direct = skew_join(direct, kinds.toDF(end, kind), [end], spread_by=ends, how="left")
         elsewhere = skew_join(direct, meetings, ["kind", "other_kind"], spread_by=ends, how="anti")

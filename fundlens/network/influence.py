@@ -1,49 +1,59 @@
 """Weighted PageRank of investors, to a guaranteed relative error.
 
 The links are symmetric, so the iteration's eigenvalues are real and Chebyshev acceleration applies
-(Golub and Varga, 1961): the error falls by a factor of 0.56 per step instead of 0.85. The iterated
-``value`` is a node's score per unit of its strength, which is what it passes along each link.
+(Golub and Varga, 1961): the error falls by a factor of 0.56 per step instead of 0.85.
+
+A node's state has its ``strength``, the ``current`` and ``previous`` accelerated estimates, and the
+``score`` that the equations give for the previous ones.
 """
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.network.graph import CoInvestmentGraph
-from fundlens.sources.scratch import materialise_counted, materialise_measured
+from fundlens.network.graph import CoInvestmentGraph, Gather
+from fundlens.sources.scratch import materialise_measured
 
-_STEPS_PER_CHECK = 4
+_STEPS_PER_CHECK = 5
+_MOST_CHECKS = 100
 
 
 def pagerank(graph: CoInvestmentGraph, damping: float = 0.85, error: float = 1e-3) -> DataFrame:
     """Each linked ``investor`` with its ``partners`` and its ``score``, within ``error`` of it."""
-    ones = graph.nodes().withColumn("value", F.lit(1.0))
-    weighted_sum = F.sum(F.col("weight") * F.col("value"))
-    strengths = graph.deliver(ones, F.sum).groupBy("node").agg(weighted_sum.alias("strength"))
-    state, count = materialise_counted(strengths)
-    state = state.withColumn("score", F.lit(1 / max(count, 1)))
-    state = state.withColumns(dict.fromkeys(("value", "previous"), state.score / state.strength))
+    with graph.messaging() as gather:
+        ones = graph.investors.select("node", F.lit(1.0).alias("value"))
+        strengths = gather(ones, _weighted_sum()).toDF("node", "strength")
+        scores = _solve(gather, strengths.where(F.col("strength") > 0), damping, error)
+    return graph.named(graph.partner_counts().join(scores, "node"), investor="node")
+
+
+def _solve(gather: Gather, strengths: DataFrame, damping: float, error: float) -> DataFrame:
+    strength, score = F.col("strength"), F.col("score")
+    state, size = materialise_measured(strengths, nodes=F.count(strength), total=F.sum(strength))
+    if size["nodes"] == 0:
+        return state.toDF("node", "score")
+    base, per_strength = (1 - damping) / size["nodes"], (1 - damping) / size["total"]
+    start = base + damping * strength / size["total"]
+    state = state.withColumns({"current": start, "previous": start})
 
+    # A residual of ``base`` at every node would move each score by all of itself, and one of
+    # ``per_strength`` times strength by the node's share of all strength. So the largest residual,
+    # measured against the sum of those two, bounds the relative error of every score.
+    misfit = F.abs(score - F.col("previous")) / (base + per_strength * strength)
+    leverage = 1 + strength / size["total"] / F.greatest(score, F.lit(base))
     relaxations = _chebyshev_factors(damping)
-    converged = count == 0
-    while not converged:
-        base = (1 - damping) / count
+    for _ in range(_MOST_CHECKS):
         for _ in range(_STEPS_PER_CHECK):
-            state = _step(graph, state, base, damping, next(relaxations))
-        state, seen = materialise_measured(
-            state,
-            residual=F.max("residual"),
-            residual_per_strength=F.max(F.col("residual") / F.col("strength")),
-            lowest_value=F.min(F.col("score") / F.col("strength")),
-        )
-        # Either bound on the residuals keeps every score within the relative error.
-        converged = (
-            seen["residual"] <= error * base
-            or seen["residual_per_strength"] <= error * (1 - damping) * seen["lowest_value"]
-        )
-    ranked = graph.partner_counts().join(state, "node")
-    return ranked.select(F.col("node").alias("investor"), "partners", "score")
+            state = _step(gather, state, base, damping, next(relaxations))
+        state, worst = materialise_measured(state, misfit=F.max(misfit), leverage=F.max(leverage))
+        if worst["misfit"] * worst["leverage"] <= error:
+            return state.select("node", "score")
+    raise ValueError(f"PageRank cannot reach a relative error of {error} at damping {damping}")
+
+
+def _weighted_sum() -> Column:
+    return F.sum(F.col("weight") * F.col("value"))
 
 
 def _chebyshev_factors(damping: float) -> Iterator[float]:
@@ -55,23 +65,15 @@ def _chebyshev_factors(damping: float) -> Iterator[float]:
 
 
 def _step(
-    graph: CoInvestmentGraph, state: DataFrame, base: float, damping: float, relaxation: float
+    gather: Gather, state: DataFrame, base: float, damping: float, relaxation: float
 ) -> DataFrame:
-    """One accelerated step. A node's own state reaches it over its link to itself."""
-    value, previous, strength = own_state = [F.col(n) for n in ("value", "previous", "strength")]
-    is_own = F.col("node") == F.col("neighbour")
-    received = (
-        graph.deliver(state.select("node", *own_state), F.sum)
-        .groupBy("node")
-        .agg(F.sum(F.col("weight") * value), *(F.max(F.when(is_own, own)) for own in own_state))
-        .toDF("node", "incoming", "value", "previous", "strength")
-    )
-    score = base + damping * F.col("incoming")
-    return received.select(
+    strength, current, previous = F.col("strength"), F.col("current"), F.col("previous")
+    sent = state.select("node", (current / strength).alias("value"), strength, current, previous)
+    score = base + damping * F.col("value")
+    return gather(sent, _weighted_sum()).select(
         "node",
         strength,
         score.alias("score"),
-        F.abs(score - value * strength).alias("residual"),
-        (previous + relaxation * (score / strength - previous)).alias("value"),
-        value.alias("previous"),
+        (previous + relaxation * (score - previous)).alias("current"),
+        current.alias("previous"),
     )

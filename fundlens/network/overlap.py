@@ -8,7 +8,7 @@ has funded brings no investors together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.network.reach import holdings
+from fundlens.network.pairs import holdings
 from fundlens.operators.joins import skew_join, tiled_join
 from fundlens.operators.ordering import sequence_groups
 from fundlens.sources.scratch import materialise

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.network import graph, reach
+from fundlens.network import pairs, reach
 from fundlens.network.communities import investor_circles
+from fundlens.network.graph import CoInvestmentGraph
 from fundlens.network.influence import pagerank
 from fundlens.network.overlap import similar_portfolios
 from fundlens.sources.tables import read_table
@@ -11,7 +12,7 @@ from fundlens.sources.tables import read_table
 
 def co_investor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which investors take part in the same funding rounds, and how often."""
-    return graph.co_investor_pairs(read_table(spark, data_dir, "companies"))
+    return pairs.co_investor_pairs(read_table(spark, data_dir, "companies"))
 
 
 def investor_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def investor_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investor_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investor's influence in the co-investment network, to within 0.1%."""
-    return pagerank(graph.CoInvestmentGraph(read_table(spark, data_dir, "companies")))
+    return pagerank(CoInvestmentGraph(read_table(spark, data_dir, "companies")))
 
 
 def investor_hops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +32,7 @@ def investor_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circle of regular partners that each co-investing investor belongs to."""
-    network = graph.CoInvestmentGraph(read_table(spark, data_dir, "companies"))
-    return investor_circles(network.ties())
+    return investor_circles(CoInvestmentGraph(read_table(spark, data_dir, "companies")))
 
 
 def similar_investor_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:

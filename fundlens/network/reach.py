@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundlens.analytics.insights import top_investors
 from fundlens.functions.columns import present
 from fundlens.network.graph import CoInvestmentGraph
+from fundlens.network.pairs import holdings
 from fundlens.operators.components import connected_components
 from fundlens.operators.joins import skew_join
 from fundlens.sources.scratch import materialise, materialise_counted
@@ -15,12 +16,6 @@ from fundlens.sources.scratch import materialise, materialise_counted
 _LEVELS_PER_TABLE = 16
 
 
-def holdings(deals: DataFrame) -> DataFrame:
-    """The distinct pairs of an investor and a company that it has funded."""
-    pair = ("investor", "company_name")
-    return deals.where(present(*pair)).select(*pair).distinct()
-
-
 def investor_networks(deals: DataFrame) -> DataFrame:
     """Each investor's ``network``, named after its first investor, and the network's size.
 
@@ -54,30 +49,30 @@ def investor_networks(deals: DataFrame) -> DataFrame:
 
 
 def hops_from(graph: CoInvestmentGraph, start: DataFrame) -> DataFrame:
-    """Breadth-first search from the investors in the one-column table ``start``, to any depth.
+    """Breadth-first search from each ``investor`` in ``start``, to any depth.
 
     Returns each reached ``investor``, its fewest ``hops``, and as ``introduced_by`` the first by
     name of its partners that are one hop nearer.
     """
-    nobody = F.lit(None).cast("string").alias("introduced_by")
-    level, size = materialise_counted(start.toDF("node").select("node", F.lit(0).alias("hops"), nobody))
+    start = materialise(start.select("investor", F.lit(0).alias("hops")))
+    level = start.join(graph.investors, "investor").select(
+        "node", "hops", F.lit(None).cast("long").alias("value")
+    )
     reached = level_before = level
-    for hops in count(1):
-        if size == 0:
-            break
-        offers = graph.deliver(level.select("node", F.col("node").alias("value")), F.min)
-        # Links go both ways, so a partner already reached is on this level or the one before.
-        newcomers = (
-            offers.groupBy("node")
-            .agg(F.lit(hops).alias("hops"), F.min("value").alias("introduced_by"))
-            .join(level.unionByName(level_before), "node", "anti")
-        )
-        level_before = level
-        level, size = materialise_counted(newcomers)
-        reached = reached.unionByName(level)
-        if hops % _LEVELS_PER_TABLE == 0:
-            reached = materialise(reached)
-    return reached.withColumnRenamed("node", "investor")
+    with graph.messaging() as gather:
+        for hops in count(1):
+            offers = gather(level.select("node", F.col("node").alias("value")), F.min("value"))
+            # Links go both ways, so a partner already reached is on this level or the one before.
+            newcomers = offers.join(level.unionByName(level_before), "node", "anti")
+            level_before = level
+            level, size = materialise_counted(newcomers.withColumn("hops", F.lit(hops)))
+            if size == 0:
+                break
+            reached = reached.unionByName(level)
+            if hops % _LEVELS_PER_TABLE == 0:
+                reached = materialise(reached)
+    others = graph.named(reached.where(F.col("hops") > 0), investor="node", introduced_by="value")
+    return others.unionByName(start, allowMissingColumns=True)
 
 
 def hops_from_most_active(deals: DataFrame) -> DataFrame:

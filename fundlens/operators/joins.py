@@ -1,16 +1,19 @@
 """Joins that share the work of a dominant key among many tasks. Null keys match each other."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.skew import hot_keys
-from fundlens.session import fits_broadcast, parallelism
-from fundlens.sources.scratch import materialise
+from fundlens.session import cached, fits_broadcast, parallelism, tasks_for
+from fundlens.sources.scratch import materialise_counted
 
 TILE_ROWS = 1000
 
+_SALT = "_salt"
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -36,26 +39,40 @@ def skew_join(
     *,
     spread_by: Sequence[str],
     how: str = "inner",
-    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """``null_safe_join`` for ``facts`` that may have dominant keys and a ``lookup`` that has none.
 
-    If either side is within the session's broadcast limit, no task can be swamped. Otherwise the
-    facts of each hot key are salted with a hash of ``spread_by``, columns that tell them apart, and
-    only those keys' lookup rows are repeated. Milder skew is left to adaptive execution. A loop
-    over unchanging facts can find the ``hot`` keys once, with ``hot_keys``, and pass them in.
+    A lookup within the session's broadcast limit needs no shuffle and no help. Otherwise the facts
+    of each hot key are salted with a hash of ``spread_by``, columns that tell them apart, and only
+    those keys' lookup rows are repeated. Milder skew is left to adaptive execution.
     """
-    if hot is None:
-        hot = {} if fits_broadcast(lookup) or fits_broadcast(facts) else hot_keys(facts, on)
-    if not hot:
+    ways = None if fits_broadcast(lookup) else _ways_to_split(facts, on)
+    if ways is None:
         return null_safe_join(facts, lookup, on, how)
+    salted = facts.withColumn(_SALT, _one_of(ways, spread_by))
+    repeated = lookup.withColumn(_SALT, _each_of(ways))
+    return null_safe_join(salted, repeated, [*on, _SALT], how).drop(_SALT)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in on))
-    ways_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    ways = F.when(key_hash.isin(*hot), ways_by_hash[key_hash]).otherwise(1)
-    salted = facts.withColumn("_salt", _one_of(ways, spread_by))
-    repeated = lookup.withColumn("_salt", _each_of(ways))
-    return null_safe_join(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+@contextmanager
+def repeated_join(
+    facts: DataFrame, key: str, *, spread_by: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``skew_join`` on a non-null key, for a loop that brings a new lookup in each pass.
+
+    The stored ``facts`` are salted, partitioned, sorted and cached once, so a pass shuffles only
+    its lookup. The block gets a function from a lookup to the joined rows.
+    """
+    ways, tasks = _ways_to_split(facts, [key]), tasks_for(facts)
+    on = [key] if ways is None else [key, _SALT]
+    salted = facts if ways is None else facts.withColumn(_SALT, _one_of(ways, spread_by))
+    with cached(salted.repartition(tasks, *on).sortWithinPartitions(*on)) as laid_out:
+
+        def join(lookup: DataFrame) -> DataFrame:
+            repeated = lookup if ways is None else lookup.withColumn(_SALT, _each_of(ways))
+            return laid_out.join(repeated.repartition(tasks, *on).hint("merge"), on).drop(_SALT)
+
+        yield join
 
 
 def tiled_join(
@@ -66,20 +83,19 @@ def tiled_join(
     The matches of such a key are cut into a grid of tiles of about ``tile_rows`` by ``tile_rows``,
     each a join key of its own, so no task holds a whole side of it. Rows should be distinct.
     """
-    sides = left.select(*on, F.lit(True).alias("_left")).unionByName(
-        right.select(*on, F.lit(False).alias("_left"))
-    )
-    grids = (
-        sides.groupBy(*on)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_height"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_width"),
-        )
+    key = F.xxhash64(*(F.col(name).cast(left.schema[name].dataType) for name in on)).alias("_key")
+    sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
+
+    def tiles(on_side: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(on_side) / tile_rows), F.lit(1))
+
+    grids, large_keys = materialise_counted(
+        sides.groupBy("_key")
+        .agg(tiles(F.col("_left")).alias("_height"), tiles(~F.col("_left")).alias("_width"))
         .where(F.col("_height") * F.col("_width") > 1)
     )
-    if grids.isEmpty():
+    if large_keys == 0:
         return null_safe_join(left, right, on)
-    grids = materialise(grids)
     tile = [*on, "_row", "_column"]
     size = {"_row": F.coalesce("_height", F.lit(1)), "_column": F.coalesce("_width", F.lit(1))}
 
@@ -87,7 +103,7 @@ def tiled_join(
         # A fixed partition count keeps adaptive execution, which sees only the small input, from
         # merging the tiles again.
         return (
-            skew_join(side, grids, on, spread_by=side.columns, how="left")
+            skew_join(side.select("*", key), grids, ["_key"], spread_by=side.columns, how="left")
             .withColumn(own, _one_of(size[own], side.columns))
             .withColumn(other, _each_of(size[other]))
             .select(F.struct(*tile).alias("_tile"), *(c for c in side.columns if c not in on))
@@ -95,7 +111,17 @@ def tiled_join(
         )
 
     joined = laid_out(left, "_row", "_column").join(laid_out(right, "_column", "_row"), "_tile")
-    return joined.withColumns({key: F.col("_tile")[key] for key in on}).drop("_tile")
+    return joined.withColumns({name: F.col("_tile")[name] for name in on}).drop("_tile")
+
+
+def _ways_to_split(facts: DataFrame, on: Sequence[str]) -> Column | None:
+    """How many tasks should share a row's key. None if no key can swamp a task."""
+    hot = {} if fits_broadcast(facts) else hot_keys(facts, on)
+    if not hot:
+        return None
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in on))
+    ways_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(*hot), ways_by_hash[key_hash]).otherwise(1)
 
 
 def _one_of(ways: Column, spread_by: Sequence[str]) -> Column:

@@ -1,4 +1,4 @@
-"""The batch job, run on the tables in a data folder."""
+"""The end-to-end jobs, run on the tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from fundlens.functions import money
 from fundlens.operators.joins import side_by_side
 from fundlens.plans.etl import SUCCESS, RunResult, run_etl
+from fundlens.plans.repair import repair
 from fundlens.quality.report import report_issues
 from fundlens.sources.csv import write_csv
-from fundlens.sources.tables import read_text_table
+from fundlens.sources.scratch import output_folder
+from fundlens.sources.store import Store
+from fundlens.sources.tables import read_table, read_text_table
 from fundlens.warehouse.queries import adopted_warehouse
 from fundlens.warehouse.snapshots import Warehouse
 
@@ -25,6 +28,12 @@ def etl_full_run(spark: SparkSession, data_dir: str, output: str | None = None)
     return run_summary(result, warehouse)
 
 
+def repaired_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the deals with spellings, gaps, placeholder dates and unit slips put right."""
+    store = Store(spark, output_folder(spark, output, "repair"))
+    return store.replace("repaired_deals", repair(read_table(spark, data_dir, "companies")))
+
+
 def run_summary(result: RunResult, warehouse: Warehouse) -> DataFrame:
     """A successful run in one row: its funnel, the stored snapshot and the saved report."""
     stored = warehouse.snapshot().agg(

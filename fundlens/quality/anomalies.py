@@ -54,6 +54,24 @@ def outliers(
             *peers,
             "funding_amount",
             F.pow(10.0, "typical").alias("typical_amount"),
-            (offset / spread).alias("deviation"),
+            F.try_divide(offset, spread).alias("deviation"),
         )
     )
+
+
+def unit_slips(deals: DataFrame, limit: float = 5.0, fit: float = 2.0) -> DataFrame:
+    """The ``outliers`` that a ``factor`` of 100 or 1,000, either way, would put right.
+
+    The factor is the one that comes nearest to the peers' median, and the ``repaired_amount`` must
+    lie within ``fit`` median absolute deviations of that. Other outliers may be real, and are left.
+    """
+    amount = F.col("funding_amount")
+    digits_off = F.log10(amount) - F.log10("typical_amount")
+    slipped = F.signum(digits_off) * F.when(F.abs(digits_off) < 2.5, 2).otherwise(3)
+    deviation_left = F.col("deviation") * (1 - F.try_divide(slipped, digits_off))
+    factor = F.pow(10.0, -slipped)
+    return (
+        outliers(deals, limit=limit)
+        .where(F.abs(deviation_left) <= fit)
+        .select("id", amount, factor.alias("factor"), (amount * factor).alias("repaired_amount"))
+    )

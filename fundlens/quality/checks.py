@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundlens.cleaning.recipe import COPIES, tally
 from fundlens.functions import money
 from fundlens.functions.amounts import is_usable_amount
-from fundlens.functions.columns import column, present, total_or_zero
+from fundlens.functions.columns import column, total_or_zero
 from fundlens.operators.medians import middle_values
 from fundlens.schema import REQUIRED_COLUMNS
 from fundlens.sources.scratch import materialise
@@ -72,8 +72,8 @@ def count_duplicates(rows: DataFrame) -> DataFrame:
 
 def records_per(deals: DataFrame, name: str) -> DataFrame:
     """The number of ``records`` with each non-null value of a column, most frequent first."""
-    counts = deals.where(present(name)).groupBy(name).agg(F.count(F.lit(1)).alias("records"))
-    return counts.orderBy(F.desc("records"), name)
+    counts = deals.groupBy(name).agg(F.count(name).alias("records"))
+    return counts.where(F.col("records") > 0).orderBy(F.desc("records"), name)
 
 
 def amount_summary(weight: Column | None = None) -> list[Column]:

@@ -71,6 +71,11 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.outliers(read_table(spark, data_dir, "companies"))
 
 
+def unit_slip_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlying stored amounts that a factor of 100 or 1,000 explains, and their repair."""
+    return anomalies.unit_slips(read_table(spark, data_dir, "companies"))
+
+
 def company_sector_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies stored under several sectors, which splits their totals in the ranking."""
     return attributes.sector_conflicts(read_table(spark, data_dir, "companies"))

@@ -16,6 +16,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_STORED_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def build_session(
@@ -28,10 +29,14 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the session can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks over which the session expects a large stage to be spread."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores(spark))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,6 +44,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """A fixed number of partitions for stored ``rows``: all cores, and more as they grow."""
+    spark = rows.sparkSession
+    wanted = max(estimated_bytes(rows) // _STORED_BYTES_PER_TASK, cores(spark))
+    return min(wanted, parallelism(spark))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -8,10 +8,12 @@ lines are parsed wherever they lie, so a very large file is never gathered in on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.functions.columns import evaluated_once
 from fundlens.functions.csv_fields import split_record, unquote
 from fundlens.functions.text import MISSING_VALUE_WORDS, null_if_empty, null_if_missing_word
 from fundlens.operators.joins import skew_join
 from fundlens.schema import DEAL_FIELDS, REQUIRED_COLUMNS
+from fundlens.sources.scratch import materialise
 from fundlens.sources.store import Store
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -77,7 +79,7 @@ def parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     unquoted = (
         skew_join(lines, _layouts(files), ["file_id"], spread_by=["line_no"], how="left")
-        .withColumn("fields", split_record(text))
+        .withColumn("fields", evaluated_once(split_record(text)))
         .select(
             "file_id",
             "line_no",
@@ -145,3 +147,24 @@ def profile_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(F.size(names) > 0, F.array_join(names, "|")).alias("column_names"),
     )
     return headers.join(count_lines(parse_lines(files, lines)), "file_id", "left").fillna(0)
+
+
+def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The files that repeat the header and all the ``lines`` of the one with ``first_file_id``.
+
+    Files are compared by a 128-bit digest that is built up line by line, in any order, so no file
+    is put together. Files without lines repeat nothing.
+    """
+    digests = (F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line_text")) for half in (0, 1))
+    contents = materialise(
+        lines.groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.array(*digests).alias("digest"))
+        .join(files.select("file_id", "header_line"), "file_id")
+    )
+    content = ["header_line", "lines", "digest"]
+    firsts = contents.groupBy(*content).agg(F.min("file_id").alias("first_file_id"))
+    return (
+        skew_join(contents, firsts, content, spread_by=["file_id"])
+        .where(F.col("file_id") != F.col("first_file_id"))
+        .select("file_id", "first_file_id", "lines")
+    )

@@ -30,6 +30,11 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.check_headers(read_table(spark, data_dir, "deal_files"))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that only repeat an earlier one, and would load its deals again."""
+    return deliveries.resent_files(*read_deliveries(spark, data_dir))
+
+
 def csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the stored deals as CSV, and return the records that a reader finds."""
     location = output_folder(spark, output, "export")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.session import estimated_bytes
+from fundlens.session import cores, estimated_bytes
 
 _BYTES_WORTH_A_TASK = 256 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -31,9 +31,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Anything larger is returned as it is, so a big table is never shuffled for this.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    tasks = min(cores(rows.sparkSession), size // _BYTES_WORTH_A_TASK)
     if 2 * (size // _ROW_GROUP_BYTES) > tasks or 2 * len(rows.inputFiles()) > tasks or tasks < 2:
         return rows
     return rows.repartition(tasks)

@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the provider feed and the delivered files.
 
 Providers send messages days late and repeat them at will, and none may be dropped. So no job sets a
-watermark: state is kept for good, in RocksDB, and each result is the same for any arrival order,
-any batch boundaries and any number of restarts.
+watermark, and each result is the same for any arrival order, any batch boundaries and any number of
+restarts.
 
-A job is one query with at most one stateful step. That step is always an aggregation, so a flood of
-copies, or of messages about one deal, is merged in each task before anything is shuffled.
+A job is one query. Those whose tables are unharmed by repeats keep no state. The others remember
+what they have seen in one streaming aggregation, in RocksDB, which merges a flood of copies in each
+task before anything is shuffled.
 """

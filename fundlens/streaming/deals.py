@@ -8,12 +8,12 @@ from fundlens.cleaning.recipe import amount_fault, normalise
 from fundlens.functions import money
 from fundlens.functions.columns import present
 from fundlens.schema import CLEAN_COLUMNS, DEAL_FIELDS
-from fundlens.session import cached
+from fundlens.session import cached, run_together
 from fundlens.sources.store import Version
-from fundlens.streaming.arrivals import first_arrivals, is_first_arrival, with_batch_clock
+from fundlens.streaming.arrivals import first_arrivals
 from fundlens.streaming.job import StreamingJob
 from fundlens.streaming.tables import KeyedTable
-from fundlens.warehouse.feed import MESSAGE_ORDER, NEW, changes, winning_changes, with_reason
+from fundlens.warehouse.feed import MESSAGE_ORDER, NEW, changes, unusable_messages, winning_changes
 
 QUARANTINE = "quarantine"
 
@@ -21,7 +21,7 @@ QUARANTINE = "quarantine"
 class CleanDeals(StreamingJob):
     """Appends each newly reported deal to ``deals`` once, however late its copies come.
 
-    New messages without a positive amount go to ``quarantine``, once each and as they were sent.
+    New messages without a positive amount go to ``quarantine``.
     """
 
     DEALS = "deals"
@@ -43,6 +43,10 @@ class CleanDeals(StreamingJob):
             version.append(self.DEALS, batch.where(present("deal")).select("deal.*"))
             version.append(QUARANTINE, batch.where(present("reason")).select("message.*", "reason"))
 
+    def set_aside(self) -> DataFrame:
+        """Each refused message once, as it was sent, with the ``reason``."""
+        return self.store.read(QUARANTINE)
+
     def result(self) -> DataFrame:
         return self.store.read(self.DEALS)
 
@@ -50,27 +54,23 @@ class CleanDeals(StreamingJob):
 class LatestDeals(StreamingJob):
     """Keeps the winning state of every reported deal; unusable messages go to ``quarantine``.
 
-    A withdrawn deal stays as a marked row, so an older message that comes late can't revive it.
+    The table itself decides by sending order which row of a deal counts, so the job needs no state.
+    A withdrawn deal stays as a marked row, and an older message that comes late can't revive it.
     """
 
-    DEALS = KeyedTable("deals", ["deal_id"])
+    DEALS = KeyedTable("deals", ["deal_id"], MESSAGE_ORDER)
+    UNUSABLE = KeyedTable(QUARANTINE, ["message_id"])
 
-    def updates(self, stream: DataFrame) -> DataFrame:
-        """The winning message of each deal touched, and each unusable one, still as sent."""
-        subject = F.when(present("reason"), F.col("message_id")).otherwise(F.col("deal_id"))
-        latest = F.max_by(F.struct(*stream.columns), F.struct(*MESSAGE_ORDER))
-        return (
-            with_batch_clock(with_reason(stream))
-            .groupBy("reason", subject)
-            .agg(latest.alias("message"), is_first_arrival().alias("is_first"))
-            .where(F.col("is_first") | ~present("reason"))
-            .select("message.*", "reason")
+    def apply(self, version: Version, batch: DataFrame) -> None:
+        run_together(
+            self.spark,
+            lambda: self.DEALS.upsert(version, winning_changes(changes(batch))),
+            lambda: self.UNUSABLE.upsert(version, unusable_messages(batch)),
         )
 
-    def apply(self, version: Version, batch: DataFrame) -> None:
-        with cached(batch):
-            self.DEALS.upsert(version, changes(batch))
-            version.append(QUARANTINE, batch.where(present("reason")))
+    def set_aside(self) -> DataFrame:
+        """Each unusable message once, as it was sent, with the ``reason``."""
+        return self.UNUSABLE.read(self.store.current())
 
     def result(self) -> DataFrame:
         return self.DEALS.read(self.store.current())
@@ -83,7 +83,7 @@ class SectorFunding(StreamingJob):
     adds what they contribute now.
     """
 
-    CHANGED = KeyedTable("changed_deals", ["deal_id"])
+    CHANGED = KeyedTable("changed_deals", ["deal_id"], MESSAGE_ORDER)
     TOTALS = "running_totals"
     SUMMARY = "sector_funding"
 
@@ -95,19 +95,18 @@ class SectorFunding(StreamingJob):
         self._sum_up(version, _contributions(self._snapshot, +1))
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        """The sector and amount of each deal touched, the amount being null once withdrawn."""
-        relevant = changes(stream).select(*self._snapshot.columns, *MESSAGE_ORDER)
-        return winning_changes(relevant).select(*self._snapshot.columns)
+        """The sector and amount that each usable message gives; a withdrawal has no amount."""
+        return changes(stream).select(*self._snapshot.columns, *MESSAGE_ORDER)
 
     def apply(self, version: Version, batch: DataFrame) -> None:
         published = self.store.current()
-        winners = self.CHANGED.upsert(version, batch)
-        touched = winners.select("deal_id")
+        touched = self.CHANGED.upsert(version, winning_changes(batch)).select("deal_id")
         before = self._snapshot.join(touched, "deal_id", "semi")
         if self.CHANGED.name in published.tables:
-            changed = self.CHANGED.read(published, among=touched)
+            changed = self.CHANGED.read(published, among=touched).select(*before.columns)
             before = before.join(changed, "deal_id", "anti").unionByName(changed)
-        moves = _contributions(winners, +1).unionByName(_contributions(before, -1))
+        after = self.CHANGED.read(version, among=touched)
+        moves = _contributions(after, +1).unionByName(_contributions(before, -1))
         self._sum_up(version, published.read(self.TOTALS).unionByName(moves))
 
     def result(self) -> DataFrame:

@@ -37,10 +37,6 @@ class CsvIngest(StreamingJob):
         super().__init__(spark, output)
         self._read_files = read_files
 
-    def updates(self, stream: DataFrame) -> DataFrame:
-        """All lines. No line comes twice, so the job needs no state."""
-        return stream
-
     def apply(self, version: Version, batch: DataFrame) -> None:
         with cached(deliveries.parse_lines(self._read_files(), batch)) as parsed:
             raw = deliveries.accepted_rows(parsed.where("schema_ok"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlens.session import estimated_bytes, parallelism, temporary_settings
+from fundlens.session import parallelism, tasks_for, temporary_settings
 from fundlens.sources.store import Store, Version
 from fundlens.sources.tables import spread
 
@@ -16,7 +16,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_LOG_BYTES_PER_STATE_PARTITION = 32 * 1024 * 1024
 _BATCH_BYTES_PER_TASK = 64 * 1024 * 1024
 _LAST_BATCH = "last_batch"
 
@@ -36,9 +35,9 @@ class StreamingJob(ABC):
     def open(self, version: Version) -> None:
         """Write any tables that the job starts from. This happens at its very first start only."""
 
-    @abstractmethod
     def updates(self, stream: DataFrame) -> DataFrame:
-        """The streaming half: the rows that are new or changed in each micro-batch."""
+        """The streaming half: the rows that matter in each micro-batch, by default all of them."""
+        return stream
 
     @abstractmethod
     def apply(self, version: Version, batch: DataFrame) -> None:
@@ -111,10 +110,8 @@ def replay(job: StreamingJob, log: DataFrame, schema: str, arrival: Column) -> D
     runs. Files that arrive in the inbox later continue the same stream.
     """
     spark, inbox = job.spark, f"{job.output}/inbox"
-    wanted = estimated_bytes(log) // _LOG_BYTES_PER_STATE_PARTITION
-    partitions = min(max(wanted, spark.sparkContext.defaultParallelism), parallelism(spark))
     halfway = log.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0]
     for name, arrived in (("first", arrival <= halfway), ("second", arrival > halfway)):
         spread(log.where(arrived)).write.parquet(f"{inbox}/{name}-half")
-        job.catch_up(read_inbox(spark, inbox, schema), state_partitions=partitions)
+        job.catch_up(read_inbox(spark, inbox, schema), state_partitions=tasks_for(log))
     return job.result()

@@ -112,6 +112,10 @@ class Timeliness(StreamingJob):
             )
             self.COUNTS.add(version, counts)
 
+    def set_aside(self) -> DataFrame:
+        """Each badly timed message once, as it was sent, with its ``timing`` and delay."""
+        return self.store.read(self.BADLY_TIMED)
+
     def result(self) -> DataFrame:
         redeliveries = (F.col("deliveries") - F.col("messages")).alias("redeliveries")
         counts = self.COUNTS.read(self.store.current())

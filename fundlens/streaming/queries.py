@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlens.schema import DELIVERED_LINE_SCHEMA, FEED_SCHEMA
 from fundlens.sources.scratch import output_folder
-from fundlens.sources.tables import read_table, read_text_table
+from fundlens.sources.tables import read_table
 from fundlens.streaming.deals import CleanDeals, LatestDeals, SectorFunding
 from fundlens.streaming.ingest import CsvIngest
 from fundlens.streaming.job import StreamingJob, replay
@@ -14,7 +14,7 @@ from fundlens.streaming.providers import DeliverySessions, HourlyQuality, Timeli
 
 
 def _replay_feed(job: StreamingJob, data_dir: str) -> DataFrame:
-    feed = read_text_table(job.spark, data_dir, "deal_feed")
+    feed = read_table(job.spark, data_dir, "deal_feed")
     return replay(job, feed, FEED_SCHEMA, arrival=F.unix_micros("received_at"))
 
 
@@ -22,7 +22,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     """Load the delivered files exactly once each, and return the ledger of what each one gave."""
     folder = output_folder(spark, output, "csv-ingest")
     job = CsvIngest(spark, folder, lambda: read_table(spark, data_dir, "deal_files"))
-    lines = read_text_table(spark, data_dir, "deal_lines")
+    lines = read_table(spark, data_dir, "deal_lines")
     return replay(job, lines, DELIVERED_LINE_SCHEMA, arrival=F.col("line_no"))
 
 

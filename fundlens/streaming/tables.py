@@ -21,10 +21,11 @@ _WRITTEN_IN = "_written_in"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in which the newest row of a key replaces the older ones."""
+    """A table with one current row per key: the last in ``order``, by default the last written."""
 
     name: str
     keys: Sequence[str]
+    order: Sequence[str] = (_WRITTEN_IN,)
     compact_after: int = COMPACT_AFTER
 
     def upsert(self, version: Version, rows: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ class KeyedTable:
         if among is not None:
             rows = null_safe_join(rows, among, among.columns, "semi")
         if len(version.folders(self.name)) > 1:
-            rows = last_per_group(rows, self.keys, [_WRITTEN_IN])
+            rows = last_per_group(rows, self.keys, self.order)
         return rows.drop(_WRITTEN_IN)
 
     def with_stored(self, version: Version, rows: DataFrame, on: Sequence[str]) -> DataFrame:

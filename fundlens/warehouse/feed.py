@@ -33,16 +33,11 @@ def _fault(amount: Column) -> Column:
     )
 
 
-def with_reason(feed: DataFrame) -> DataFrame:
-    """The messages as they were sent, with the ``reason`` why one can't be applied, or null."""
-    amount = evaluated_once(parse_amount(F.col("funding_amount")))
-    judged = feed.withColumn("_amount", amount).withColumn("reason", _fault(F.col("_amount")))
-    return judged.drop("_amount")
-
-
 def unusable_messages(feed: DataFrame) -> DataFrame:
     """The messages that can't be applied, once each and as they were sent, with the ``reason``."""
-    return with_reason(feed).where(present("reason")).distinct()
+    priced = feed.withColumn("_amount", evaluated_once(parse_amount(F.col("funding_amount"))))
+    judged = priced.select(*feed.columns, _fault(F.col("_amount")).alias("reason"))
+    return judged.where(present("reason")).distinct()
 
 
 def changes(feed: DataFrame) -> DataFrame:

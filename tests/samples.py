@@ -165,7 +165,8 @@ def _random_line(pick: random.Random) -> str | None:
     if pick.random() < 0.3:
         return pick.choice(_ODD_LINES)
     text = io.StringIO()
-    csv.writer(text).writerow((_random_raw_deal(pick) if pick.random() < 0.7 else raw_deal()).values())
+    deal = _random_raw_deal(pick) if pick.random() < 0.7 else raw_deal()
+    csv.writer(text).writerow(deal.values())
     return text.getvalue().removesuffix("\r\n")
 
 

@@ -1,11 +1,11 @@
-"""The batch job and the command line, from CSV files to a warehouse. The deals are made up."""
+"""The batch job, from CSV files to a warehouse. The deals are made up."""
 
 import json
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundlens import cli
 from fundlens.plans.etl import ERROR, SUCCESS, RunOptions, run_etl
 from fundlens.warehouse.snapshots import Warehouse
 from tests.comparison import assert_rows
@@ -47,7 +47,8 @@ def test_a_run_cleans_audits_loads_and_answers(spark, source, warehouse, tmp_pat
     stored = warehouse.snapshot().select("company_name", "round", "notes")
     assert_rows(stored, [("Acme", "Pre-Series A", "two\nlines"), ("Zed", "Seed", "by eMail")])
     assert_rows(warehouse.history().select("id", "rows_loaded"), [(1, 2)])
-    assert_rows(warehouse.read("sector_funding"), [(None, 1, 2e6, 2e6), ("Retail", 1, 1000.5, 1000.5)])
+    sectors = [(None, 1, 2e6, 2e6), ("Retail", 1, 1000.5, 1000.5)]
+    assert_rows(warehouse.read("sector_funding"), sectors)
     assert list(result.answer_rows.values()) == [2, 2, 1, 2, 2, 2]
     report = json.loads((tmp_path / "warehouse" / "quality_report.json").read_text())
     assert (report["quality_score"], report["status"]) == (96, "WARN")
@@ -75,19 +76,19 @@ def test_failed_runs_change_nothing_and_need_no_clean_up(spark, source, warehous
     assert (warehouse.snapshot().count(), warehouse.history().count()) == (2, 2)
 
 
-def test_generated_data_runs_through_the_command_line(warehouse, tmp_path, capsys):
-    export, roster = str(tmp_path / "export"), tmp_path / "roster.csv"
-    roster.write_text("company_name,sector\n" + "".join(f"Firm {n},Retail\n" for n in range(50)))
-    assert cli.main(["generate", str(roster), export]) == 0
-    assert cli.main(["run", export, warehouse.path, "--no-line-breaks"]) == 0
-    assert "PASS" in capsys.readouterr().out
-    assert cli.main(["sql", warehouse.path, "SELECT DISTINCT country FROM companies"]) == 0
-    assert "India" in capsys.readouterr().out
-    assert cli.main(["run", str(tmp_path / "absent"), warehouse.path]) == 1
+def test_the_date_format_can_be_inferred_and_the_snapshot_clustered(spark, warehouse, tmp_path):
+    days = ["03/04/2020", "25/12/2021", "2020-01-01"]
+    lines = (f"Acme,Retail,Nilgaon,5,Seed,Kite VC,{day},Oria" for day in days)
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *lines]))
+    options = RunOptions(infer_date_format=True, clustered=True)
 
+    result = run_etl(spark, str(tmp_path / "export.csv"), warehouse.path, options)
+    assert (result.status, result.funnel["rows_out"]) == (SUCCESS, 3)
+    snapshot = warehouse.snapshot()
+    assert_rows(snapshot.select("date"), [(date(2020, 4, 3),), (date(2021, 12, 25),), (None,)])
+    assert sum("/year=2021/" in file for file in snapshot.inputFiles()) == 1
 
-def test_queries_can_be_listed_and_saved(spark, small_dir, tmp_path, capsys):
-    assert cli.main(["list"]) == 0
-    assert "city_hotspots" in capsys.readouterr().out
-    assert cli.main(["query", "city_hotspots", small_dir, "--save", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+def test_the_report_and_the_history_share_one_clock(spark, source, warehouse):
+    reported = run_etl(spark, source, warehouse.path).report.first().run_timestamp
+    assert abs(warehouse.history().first().run_at - reported).total_seconds() < 0.001

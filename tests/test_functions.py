@@ -32,6 +32,7 @@ def assert_maps(spark, expression, examples, kind="string"):
 
 def test_strip_removes_what_python_strips(spark):
     padded = [f"{char}a {char}b{char}" for char in map(chr, range(1, 0x3100))]
+    padded += [value[1:] for value in padded] + [value[:-1] for value in padded] + ["", " ", "a"]
     assert apply(spark, text.strip, padded) == [value.strip() for value in padded]
 
 
@@ -45,6 +46,8 @@ def test_title_case_examples(spark):
         "pre-series a": "Pre-Series A",
         "o'neil 3d-AI": "O'Neil 3D-Ai",
         "a_b.c  d\te": "A_B.C  D\tE",
+        "a| b||c |d| |": "A| B||C |D| |",
+        "3D ǆungla": "3D ǅungla",
         " ÉCOLE öko ": " École Öko ",
         "アイabアCD": "アイAbアCd",
         "ΟΔΟΣ ΝΕΑ": "Οδος Νεα",

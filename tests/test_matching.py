@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+from fundlens.matching.labels import unusual_spellings
 from fundlens.matching.linkage import link_reports
 from fundlens.matching.names import name_clusters, similar_names
 from fundlens.matching.near_duplicates import near_duplicates
@@ -50,6 +51,20 @@ def test_name_clusters(spark, no_broadcast):
     assert_rows(name_clusters(stored), expected)
 
 
+def test_labels_are_matched_by_core_but_not_across_an_edit(spark):
+    investors = ["Kite II", "Kite II", "KITE-II", "Kite III", "?", "!", None]
+    rounds = ["Seed Round", "Series A", "Series A", "Series-A", "Series B", "Round"]
+    deals = [*({"investor": name} for name in investors), *({"round": name} for name in rounds)]
+    assert_rows(
+        unusual_spellings(stored_deals(spark, *deals)),
+        [
+            ("investor", "KITE-II", "Kite II", 1),
+            ("round", "Seed Round", "Seed", 1),
+            ("round", "Series-A", "Series A", 1),
+        ],
+    )
+
+
 def test_near_duplicates_within_one_large_group(spark, no_broadcast):
     pick = random.Random(9)
     deals = stored_rows(
@@ -61,7 +76,8 @@ def test_near_duplicates_within_one_large_group(spark, no_broadcast):
     )
     expected = []
     for a, b in combinations(deals, 2):
-        days, amounts = abs((a["date"] - b["date"]).days), (a["funding_amount"], b["funding_amount"])
+        days = abs((a["date"] - b["date"]).days)
+        amounts = a["funding_amount"], b["funding_amount"]
         if days <= 7 and 100 * (max(amounts) - min(amounts)) <= max(amounts):
             expected.append((a["id"], b["id"], "Acme", days, *amounts))
     assert_rows(near_duplicates(table(spark, SCHEMAS["companies"], deals)), expected)

@@ -59,6 +59,17 @@ def test_the_saved_size_model_scores_undisclosed_and_unseen_deals(spark, store):
     assert [row.predicted_amount for row in scored] == pytest.approx([100, 100], rel=1e-5)
 
 
+def test_hidden_amounts_are_estimated_better_than_by_their_round(spark, medium_dir, store):
+    deals = read_table(spark, medium_dir, "companies")
+    disclosed = F.when(F.xxhash64("id") % 5 != 0, F.col("funding_amount"))
+    hidden = deals.withColumns({"truth": F.col("funding_amount"), "funding_amount": disclosed})
+    found = deal_size.estimate_undisclosed(hidden, store, TEST_FROM).toPandas()
+    sizes = np.log(found.truth)
+    by_round = sizes.groupby(found["round"].fillna("none")).transform("mean")
+    assert len(found) == hidden.where("funding_amount IS NULL").count()
+    assert ((np.log(found.estimated_amount) - sizes) ** 2).mean() < ((by_round - sizes) ** 2).mean()
+
+
 @pytest.mark.parametrize(
     ("model", "target", "other_value", "outputs"),
     [
@@ -89,7 +100,8 @@ def test_sectors_beat_the_commonest_one(spark, medium_dir, store):
 def test_the_saved_sector_model_reads_names_and_falls_back_on_the_prior(spark, store):
     toys = [{"company_name": f"{name} Toys", "sector": "Toys"} for name in "ABC"]
     sectors.train_and_test(stored_deals(spark, *toys, *[{}] * 7), store, TEST_FROM)
-    others = stored_deals(spark, {"company_name": "New TOYS"}, {"company_name": None, "investor": None})
+    clueless = {"company_name": None, "investor": None}
+    others = stored_deals(spark, {"company_name": "New TOYS"}, clueless)
     scored = sectors.SectorModel(store.current()).predict(others).orderBy("id").collect()
     assert [row.predicted_sector for row in scored] == ["Toys", "Retail"]
     assert scored[1].confidence == pytest.approx(0.7)
@@ -128,7 +140,8 @@ def test_segments_are_tight_and_repeatable(spark, medium_dir, store):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.97
     assert distances[found.index, found.segment].sum() <= 0.45 * (points.to_numpy() ** 2).sum()
-    assert_rows(store.read("segments").select("segment", "investors"), Counter(found.segment).items())
+    sizes = store.read("segments").select("segment", "investors")
+    assert_rows(sizes, Counter(found.segment).items())
     assert_rows(segment_investors(deals.repartition(5), store), rows_of(investors))
 
 
@@ -152,7 +165,8 @@ def test_a_company_that_nearly_everyone_backs_gets_the_rest(spark, store):
     backers = ({"investor": f"Fund {number}"} for number in range(100))
     deals = stored_deals(spark, *backers, {"company_name": "Other", "investor": "Zenith"})
     suggested = recommendations.train_and_test(deals, store, TEST_FROM)
-    assert_rows(suggested.where("company_name = 'Acme'").select("rank", "investor"), [(1, "Zenith")])
+    for_acme = suggested.where("company_name = 'Acme'")
+    assert_rows(for_acme.select("rank", "investor"), [(1, "Zenith")])
 
 
 def test_suggestions_beat_the_most_active_investors(spark, medium_dir, store):

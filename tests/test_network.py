@@ -12,6 +12,7 @@ from fundlens.network.communities import investor_circles
 from fundlens.network.graph import CoInvestmentGraph
 from fundlens.network.influence import pagerank
 from fundlens.network.overlap import similar_portfolios
+from fundlens.session import temporary_settings
 from tests.brute_force import groups_joined_by, shared_events
 from tests.comparison import assert_rows
 from tests.samples import SCHEMAS, read_rows, stored_rows, table
@@ -91,7 +92,7 @@ def test_pagerank_on_sample_data(spark, medium_dir):
 def test_a_huge_event_is_never_spelt_out(spark):
     deals = table(spark, SCHEMAS["companies"], deals_of([names("backer", range(20_000))]))
     graph = CoInvestmentGraph(deals)
-    assert graph.links.count() == 20_000
+    assert (graph.links.count(), graph.crowds.count()) == (0, 20_000)
     assert_rows(graph.partner_counts().select("partners").distinct(), [(19_999,)])
     assert graph.ties().count() == 2 * 19_999
 
@@ -113,8 +114,8 @@ def test_hops_from_the_most_active_investor(spark, request, folder):
 
 
 def test_networks_keep_investors_and_companies_of_one_name_apart(spark, small_dir):
-    namesake = stored_rows([{"company_name": "hub", "investor": "Company 0"}, {"company_name": None}])
-    deals = [*MARKET, *namesake, *read_rows(small_dir, "companies")]
+    namesake = [{"company_name": "hub", "investor": "Company 0"}, {"company_name": None}]
+    deals = [*MARKET, *stored_rows(namesake), *read_rows(small_dir, "companies")]
     links = [
         (("investor", deal["investor"]), ("company", deal["company_name"]))
         for deal in deals
@@ -134,19 +135,21 @@ def test_planted_circles_are_found_despite_a_hub(spark):
     circles = [names(f"{letter}-", range(10)) for letter in "abcdefghijkl"]
     guests = ["hub"] * 40 + [None] * 80 + [circle[0] for circle in circles]
     events = [[*pick.sample(pick.choice(circles), 3), pick.choice(guests)] for _ in range(900)]
-    ties = CoInvestmentGraph(table(spark, SCHEMAS["companies"], deals_of(events))).ties()
+    deals = table(spark, SCHEMAS["companies"], deals_of(events))
 
-    rows = investor_circles(ties).collect()
+    rows = investor_circles(CoInvestmentGraph(deals)).collect()
     partners, members = shared_events(deals_of(events)), defaultdict(set)
     for row in rows:
         members[row.community].add(row.investor)
-    assert {frozenset(found - {"hub"}) for found in members.values()} >= set(map(frozenset, circles))
+    without_hub = {frozenset(found - {"hub"}) for found in members.values()}
+    assert without_hub >= set(map(frozenset, circles))
     for row in rows:
         assert row.community in members[row.community]
         assert row.community_investors == len(members[row.community])
         inside = sum(partners[row.investor][other] for other in members[row.community])
         assert row.inside_share == inside / partners[row.investor].total()
-    assert sorted(investor_circles(ties.repartition(3)).collect()) == sorted(rows)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_rows(investor_circles(CoInvestmentGraph(deals.repartition(3))), map(tuple, rows))
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
@@ -161,6 +164,6 @@ def test_similar_portfolios_misses_no_pair(spark, threshold):
         for (a, one), (b, other) in combinations(sorted(portfolios.items()), 2)
         if min(len(one), len(other)) >= 5 and len(one & other) / len(one | other) >= threshold
     ]
-    held = [(investor, company) for investor, all_held in portfolios.items() for company in all_held]
+    held = [(investor, company) for investor, own in portfolios.items() for company in own]
     deals = table(spark, "investor string, company_name string", [*held, *held[:50], (None, "c1")])
     assert_rows(similar_portfolios(deals, threshold), expected)

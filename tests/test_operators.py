@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlens.operators.components import connected_components
-from fundlens.operators.joins import null_safe_join, skew_join, tiled_join
+from fundlens.operators.joins import null_safe_join, repeated_join, skew_join, tiled_join
 from fundlens.operators.medians import exact_medians
 from fundlens.operators.ordering import number_rows, sequence_groups
 from fundlens.operators.skew import frequent_values, hot_keys
@@ -53,7 +53,8 @@ def test_only_dominant_keys_are_hot(skewed):
 def test_skew_join_gives_the_rows_of_a_plain_join(spark, skewed, no_broadcast, how):
     lookup = table(spark, "key int, label string", [(0, "hot"), (4, "cold"), (-1, "unused")])
     salted = skew_join(skewed, lookup, ["key"], spread_by=["id"], how=how)
-    assert Counter(rows_of(salted)) == Counter(rows_of(null_safe_join(skewed, lookup, ["key"], how)))
+    plain = null_safe_join(skewed, lookup, ["key"], how)
+    assert Counter(rows_of(salted)) == Counter(rows_of(plain))
 
 
 def test_skew_join_splits_dominant_keys(skewed, sixteen_tasks):
@@ -62,6 +63,16 @@ def test_skew_join_splits_dominant_keys(skewed, sixteen_tasks):
     assert largest_share(joined) < 0.15
 
 
+def test_a_repeated_join_splits_dominant_keys_for_every_lookup(spark, no_broadcast):
+    facts = spark.range(30_000).withColumn("key", F.greatest("id", F.lit(27_000)))
+    with repeated_join(facts, "key", spread_by=["id"]) as join:
+        for factor in (2, 3):
+            lookup = spark.range(30_000).selectExpr("id AS key", f"id * {factor} AS multiple")
+            joined = join(lookup)
+            assert joined.where(f"multiple = key * {factor}").count() == joined.count() == 30_000
+            assert largest_share(joined) < 0.6
+
+
 def test_tiled_join_lists_every_match_and_splits_the_work(spark, sixteen_tasks):
     keys = ["big"] * 200 + [None] * 30 + ["small", "small", "alone"]
     left = table(spark, "a int, key string", enumerate(keys))
@@ -90,6 +101,13 @@ def test_medians_of_hard_distributions(spark, no_broadcast):
     assert dict(found.collect()) == {key: statistics.median(each) for key, each in groups.items()}
 
 
+@pytest.mark.parametrize("step", [0.0, 2.0**-50, 2.0**-24])
+def test_medians_of_values_too_crowded_for_the_first_histogram(spark, step):
+    crowded = spark.range(30_001).select((1 + F.col("id") * step).alias("value"))
+    values = crowded.union(table(spark, "value double", [(0.5,), (0.6,), (7.0,), (8.0,)]))
+    assert exact_medians(values, [], F.col("value"), "median").first().median == 1 + 15_000 * step
+
+
 def test_weighted_median_of_a_whole_table(spark):
     values = table(spark, "value int, n int", [(1, 3), (2, 1), (10, 4)])
     assert_rows(exact_medians(values, [], F.col("value"), "median", weight=F.col("n")), [(6.0,)])
@@ -99,7 +117,8 @@ def test_numbers_are_dense_and_independent_of_layout(spark, skewed):
     numbered = rows_of(number_rows(skewed, "number", first=101))
     assert sorted(row[0] for row in numbered) == list(range(101, 30_101))
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "37"}):
-        assert set(rows_of(number_rows(skewed.repartition(7), "number", first=101))) == set(numbered)
+        renumbered = number_rows(skewed.repartition(7), "number", first=101)
+        assert set(rows_of(renumbered)) == set(numbered)
 
 
 @pytest.mark.parametrize("large_group_rows", [10, 10_000])

@@ -75,7 +75,8 @@ def test_the_gate_publishes_good_files_and_alerts_on_the_rest(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     gate_deliveries(files, table(spark, DELIVERED_LINE_SCHEMA, lines), store, threshold=98)
     assert_rows(store.read("deals").select("file_id", "funding_amount"), [(1, 5.0)])
-    assert_rows(store.read("alerts"), [(2, 97, "score_below_threshold"), (3, 91, "missing_columns")])
+    alerts = [(2, 97, "score_below_threshold"), (3, 91, "missing_columns")]
+    assert_rows(store.read("alerts"), alerts)
 
 
 def test_the_audit_sample_is_complete_and_unbiased(spark, medium_dir):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundlens.schema import DELIVERED_LINE_SCHEMA
 from fundlens.sources.csv import read_csv, write_csv
-from fundlens.sources.deliveries import extract_deliveries
+from fundlens.sources.deliveries import extract_deliveries, resent_files
 from fundlens.sources.scratch import materialise, shared_folder
 from fundlens.sources.store import Store
 from fundlens.sources.tables import read_table, spread
@@ -77,6 +77,34 @@ def test_deliveries_keep_extra_columns_and_explain_rejections(spark, store):
     )
 
 
+def test_a_file_is_resent_only_with_the_same_header_and_lines_in_order(spark):
+    contents = {1: ["a", None], 2: ["a", None], 3: [None, "a"], 4: ["a"], 5: ["a", None], 6: []}
+    contents |= {7: [], 8: ["a", None]}
+    files = [(file_id, "other" if file_id == 5 else None) for file_id in contents]
+    lines = [(key, *line) for key, texts in contents.items() for line in enumerate(texts, start=2)]
+    tables = table(spark, SCHEMAS["deal_files"], files), table(spark, DELIVERED_LINE_SCHEMA, lines)
+    assert_rows(resent_files(*tables), [(2, 1, 2), (8, 1, 2)])
+
+
+def test_a_linked_table_grows_without_changing_its_source(spark, store, tmp_path_factory):
+    source = tmp_path_factory.mktemp("source") / "numbers"
+    spark.range(2).write.parquet(str(source))
+    files = sorted(source.iterdir())
+    with store.update() as version:
+        version.link("numbers", str(source))
+    with store.update() as version:
+        version.append("numbers", spark.range(5, 6))
+    assert_rows(store.read("numbers"), [(0,), (1,), (5,)])
+    assert_rows(store.version(1).read("numbers"), [(0,), (1,)])
+    assert sorted(source.iterdir()) == files and store.unused_folders() == []
+
+
+def test_a_reader_sees_what_another_writer_publishes(spark, store):
+    for size in (1, 2):
+        Store(spark, store.path).replace("numbers", spark.range(size))
+        assert store.read("numbers").count() == size
+
+
 def test_tables_change_together_or_not_at_all(spark, store):
     store.replace("first", spark.range(2))
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())

@@ -15,7 +15,7 @@ from fundlens.streaming.ingest import CsvIngest
 from fundlens.streaming.job import STATE_SETTINGS, read_inbox
 from fundlens.streaming.market import AmountAlerts, TopInvestors
 from fundlens.streaming.providers import DeliverySessions, HourlyQuality, Timeliness
-from fundlens.streaming.tables import KeyedTable
+from fundlens.streaming.tables import KeyedTable, TotalsTable
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.samples import SCHEMAS, message, read_rows, stored_deals, table
 
@@ -67,6 +67,18 @@ def test_shuffled_arrival_with_a_crash(spark, awkward_dir, tmp_path, name):
     assert_matches_sql(job.result(), statement(name), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "kind", [CleanDeals, HourlyQuality, TopInvestors, Timeliness, DeliverySessions, AmountAlerts]
+)
+def test_copies_are_merged_before_the_only_shuffle(spark, awkward_dir, tmp_path, capsys, kind):
+    job = new_job(kind, spark, str(tmp_path), awkward_dir)
+    with job.store.update() as version:
+        job.open(version)
+    job.updates(read_inbox(spark, str(tmp_path), FEED_SCHEMA)).explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "partial_min" in before_shuffle
+
+
 def test_a_batch_that_fails_halfway_is_applied_once(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
@@ -97,19 +109,19 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("kind", "side_table", "label", "expected"),
+    ("kind", "label", "expected"),
     [
-        (CleanDeals, "quarantine", "reason", [(2, "null_amount")]),
-        (LatestDeals, "quarantine", "reason", [(2, "null_amount"), (3, "no_sent_at")]),
-        (Timeliness, "badly_timed", "timing", [(3, "untimed")]),
+        (CleanDeals, "reason", [(2, "null_amount")]),
+        (LatestDeals, "reason", [(2, "null_amount"), (3, "no_sent_at")]),
+        (Timeliness, "timing", [(3, "untimed")]),
     ],
 )
-def test_side_tables_hold_a_message_once(spark, tmp_path, kind, side_table, label, expected):
+def test_side_tables_hold_a_message_once(spark, tmp_path, kind, label, expected):
     sent = [message(1, 1), message(2, 2, funding_amount="?"), message(3, 3) | {"sent_at": None}]
     job = kind(spark, str(tmp_path))
     deliver(job, sent * 2)
     deliver(job, sent)
-    assert_rows(job.store.read(side_table).select("message_id", label), expected)
+    assert_rows(job.set_aside().select("message_id", label), expected)
 
 
 def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):
@@ -129,3 +141,13 @@ def test_a_keyed_table_is_compacted_without_changing(spark, tmp_path):
         expected[key] = count
         assert dict(counts.read(store.current()).collect()) == expected
         assert len(store.current().folders("counts")) <= 2
+
+
+def test_a_totals_table_is_compacted_without_changing(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    totals = TotalsTable("totals", ["key"], maxima=["peak"], compact_after=2)
+    for row in [("a", 1, 5), (None, 2, None), ("a", 3, 4), (None, 4, 1), ("a", 5, 2)]:
+        with store.update() as version:
+            totals.add(version, table(spark, "key string, count bigint, peak int", [row]))
+        assert len(store.current().folders("totals")) <= 2
+    assert_rows(totals.read(store.current()), [("a", 9, 5), (None, 6, 1)])

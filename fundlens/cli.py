@@ -17,6 +17,7 @@ from fundlens.plans.etl import SUCCESS, RunOptions, run_etl
 from fundlens.schema import DELIVERED_LINE_SCHEMA, FEED_SCHEMA
 from fundlens.session import build_session
 from fundlens.sources.csv import read_csv
+from fundlens.sources.store import Store
 from fundlens.streaming import deals, ingest, market, providers
 from fundlens.streaming.job import read_inbox
 from fundlens.synthetic.defects import generate_dirty_csv
@@ -73,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[answering], help="ask the warehouse in SQL")
     sql.add_argument("warehouse")
-    sql.add_argument("question", help="SQL over the tables companies and load_runs")
+    sql.add_argument("question", help="SQL over companies, load_runs and the other stored tables")
     sql.set_defaults(command=_sql)
 
     query = commands.add_parser("query", parents=[answering], help="run a ready-made query")
@@ -82,6 +83,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="folder for the tables that the query stores on its way")
     query.set_defaults(command=_query)
 
+    tidy = commands.add_parser("tidy", help="list the folders of a store that may be expired")
+    tidy.add_argument("store", help="a warehouse, or the output folder of a stopped job")
+    tidy.add_argument("--compact", nargs="+", default=[], help="tables to merge into large files")
+    tidy.set_defaults(command=_tidy)
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
 
@@ -168,6 +174,15 @@ def _query(arguments: argparse.Namespace) -> int:
     return _answer(query(build_session(arguments.master), arguments.data_dir, **options), arguments)
 
 
+def _tidy(arguments: argparse.Namespace) -> int:
+    store = Store(build_session(arguments.master), arguments.store)
+    for name in arguments.compact:
+        store.compact(name)
+    for folder in store.unused_folders():
+        print(folder)
+    return 0
+
+
 def _list(_: argparse.Namespace) -> int:
     for topic in catalogue.TOPICS:
         print(topic)

@@ -70,4 +70,5 @@ def title_case(text: Column) -> Column:
 
 def name_core(name: Column) -> Column:
     """The letters and numbers of a name in lower case, which is what its spellings share."""
-    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", "")
+    # Spaces are most of what has to go, and a plain replace is much the cheaper way.
+    return F.regexp_replace(F.replace(F.lower(name), F.lit(" ")), r"[^\p{L}\p{N}]+", "")

@@ -79,14 +79,22 @@ def _records(sources: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy(*DEAL_FIELDS)
         .agg(*(F.count_if(F.col("source") == name).alias(f"{name}_reports") for name in sources))
     )
+    records = number_rows(materialise(distinct), "record_id")
 
-    def core(name: str) -> Column:
-        return null_if_missing_word(name_core(F.col(name)), PLACEHOLDER_CORES)
-
-    held_by = sum((F.col(f"{n}_reports") > 0).cast("int") * 2**i for i, n in enumerate(sources))
-    values = (core("company_name"), core("investor"), F.col("date"), amount, core("round"), held_by)
-    traits = F.struct(*(value.alias(name) for name, value in zip(FIELDS, values, strict=True)))
-    return number_rows(materialise(distinct), "record_id").withColumn("traits", traits)
+    names = {"company": "company_name", "investor": "investor", "stage": "round"}
+    cores = {f"{trait}_core": name_core(F.col(name)) for trait, name in names.items()}
+    source_bits = (
+        F.when(F.col(f"{name}_reports") > 0, 2**bit).otherwise(0)
+        for bit, name in enumerate(sources)
+    )
+    values = {
+        **{each: null_if_missing_word(F.col(f"{each}_core"), PLACEHOLDER_CORES) for each in names},
+        "day": F.col("date"),
+        "amount": amount,
+        "sources": sum(source_bits),
+    }
+    traits = F.struct(*(values[name].alias(name) for name in FIELDS))
+    return records.withColumns(cores).select(*records.columns, traits.alias("traits"))
 
 
 def _compare_neighbours(records: DataFrame) -> DataFrame:

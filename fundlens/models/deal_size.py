@@ -84,7 +84,7 @@ class DealSizeModel:
         Unseen and null values have no effect. Both are null only if nothing was there to learn.
         """
         note = self.version.notes[_NOTE]
-        apart = ["company_name", "investor", "date"]
+        apart = ["id"] if "id" in deals.columns else deals.columns
         levels = self.version.read("round_levels").select("round", "mean_size", "mean_years")
         level, centre = (F.coalesce(n, F.lit(note[n])) for n in ("mean_size", "mean_years"))
         growth = F.lit(note["growth"]) * (_years_since(date.fromisoformat(note["origin"])) - centre)

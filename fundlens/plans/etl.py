@@ -116,11 +116,11 @@ def _run(source: str, warehouse: Warehouse, options: RunOptions) -> RunResult:
 
 
 def _extract(spark: SparkSession, source: str, options: RunOptions) -> DataFrame:
-    raw = spread(read_csv(spark, source, line_breaks=options.line_breaks))
+    raw = read_csv(spark, source, line_breaks=options.line_breaks)
     logger.info("Reading %s with the columns %s", source, raw.columns)
     if absent := missing_columns(raw):
         raise ValueError(f"The source lacks the required columns {', '.join(absent)}")
-    return raw
+    return spread(raw) if options.line_breaks else raw
 
 
 def _transform(raw: DataFrame, funnel: Observation, options: RunOptions) -> DataFrame:

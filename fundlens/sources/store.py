@@ -187,6 +187,12 @@ class Store:
         with self.update() as version:
             return version.replace(name, rows, partition_by)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in small files. Its rows stay the same."""
+        with self.update() as version:
+            rows, key = version.read(name), version.tables[name].partition_by
+            version.replace(name, rows.hint("rebalance", *([key] if key else [])), key)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, for a retention policy to expire."""
         unused = []

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundlens.session import cores, estimated_bytes
 
 _BYTES_WORTH_A_TASK = 256 * 1024
+_BYTES_WORTH_A_LOOK = 16 * 1024 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -23,11 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose text is about to be parsed, spread so that all cores take part."""
-    return spread(read_table(spark, data_dir, name))
+    table = read_table(spark, data_dir, name)
+    shared_out = spread(table)
+    if shared_out is table or estimated_bytes(table) < _BYTES_WORTH_A_LOOK:
+        return shared_out
+    # A few large files may have row groups enough. Counting the tasks reads only their footers.
+    busy_tasks = table.select(F.spark_partition_id()).distinct().count()
+    return table if 2 * busy_tasks > cores(spark) else shared_out
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a source that has too few files and row groups to keep the cores busy.
+    """Share out a source that may have too few files and row groups to keep the cores busy.
 
     Anything larger is returned as it is, so a big table is never shuffled for this.
     """

@@ -49,6 +49,8 @@ class KeyedTable:
         """``rows``, together with any current rows that match one of them ``on`` key columns."""
         if self.name not in version.tables:
             return rows
+        # Written first, as a plan that named a batch twice would update the stream's state twice.
+        rows = version.replace(f"{self.name}_last_batch", rows)
         return rows.unionByName(self.read(version, rows.select(*on)), allowMissingColumns=True)
 
 

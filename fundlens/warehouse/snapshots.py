@@ -92,8 +92,13 @@ class Warehouse(Store):
             return load
 
     def sql(self, question: str) -> DataFrame:
-        """Answer SQL that names ``companies`` or ``load_runs``, which become temporary views."""
+        """Answer SQL over the warehouse's tables, which become temporary views of one version.
+
+        ``companies`` and ``load_runs`` can be named even before the first load.
+        """
         version = self.current()
-        version.read(SNAPSHOT, CLEAN_DEAL_SCHEMA).createOrReplaceTempView(SNAPSHOT)
-        version.read(HISTORY, LOAD_HISTORY_SCHEMA).createOrReplaceTempView(HISTORY)
+        stored = {name: table.schema for name, table in version.tables.items() if table.schema}
+        schemas = {SNAPSHOT: CLEAN_DEAL_SCHEMA, HISTORY: LOAD_HISTORY_SCHEMA} | stored
+        for name, schema in schemas.items():
+            version.read(name, schema).createOrReplaceTempView(name)
         return self.spark.sql(question)

@@ -20,6 +20,8 @@ def test_generated_data_runs_through_the_batch_job(spark, tmp_path, capsys):
     assert "PASS" in capsys.readouterr().out
     assert cli.main(["sql", warehouse, "SELECT DISTINCT country FROM companies"]) == 0
     assert "India" in capsys.readouterr().out
+    assert cli.main(["sql", warehouse, "SELECT sector FROM sector_funding"]) == 0
+    assert "Retail" in capsys.readouterr().out
     assert cli.main(["run", str(tmp_path / "absent"), warehouse]) == 1
 
 
@@ -46,6 +48,19 @@ def test_a_stream_resumes_from_one_command_to_the_next(spark, tmp_path):
     assert_rows(Store(spark, output).read("sector_funding"), [("Toys", 1, 1000.0, 1000.0)])
 
 
+def test_tidying_compacts_a_table_and_only_lists_its_old_folders(spark, tmp_path, capsys):
+    store = Store(spark, str(tmp_path))
+    for number in range(3):
+        with store.update() as version:
+            version.append("numbers", spark.range(number, number + 1))
+    appended = store.current().folders("numbers")
+    assert cli.main(["tidy", store.path, "--compact", "numbers"]) == 0
+    assert capsys.readouterr().out.split() == sorted(appended)
+    assert all(Path(folder).exists() for folder in appended)
+    assert len(store.current().folders("numbers")) == 1
+    assert_rows(store.read("numbers"), [(0,), (1,), (2,)])
+
+
 def test_the_guide_describes_every_query():
     guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(all_queries())

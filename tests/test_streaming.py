@@ -79,6 +79,19 @@ def test_copies_are_merged_before_the_only_shuffle(spark, awkward_dir, tmp_path,
     assert "partial_min" in before_shuffle
 
 
+@pytest.mark.parametrize("kind", [CleanDeals, HourlyQuality, Timeliness, DeliverySessions])
+def test_a_batch_passes_through_the_state_once(spark, tmp_path, kind):
+    job, inbox = kind(spark, str(tmp_path)), str(tmp_path / "inbox")
+    for number in (1, 2):
+        sent = table(spark, FEED_SCHEMA, [message(number, number, city=str(number))])
+        sent.coalesce(1).write.mode("append").parquet(inbox)
+    stream = read_inbox(spark, inbox, FEED_SCHEMA, files_per_batch=1)
+    query = job.start(stream, state_partitions=2, availableNow=True)
+    query.awaitTermination()
+    first, second = (batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress)
+    assert first == second <= 2
+
+
 def test_a_batch_that_fails_halfway_is_applied_once(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk full")

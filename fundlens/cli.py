@@ -103,7 +103,7 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
         "--infer-date-format", action="store_true", help="use the format that fits most rows"
     )
     run.add_argument(
-        "--no-line-breaks", action="store_true", help="no field spans lines, so files can be split"
+        "--no-line-breaks", action="store_true", help="no field spans lines, so splitting is free"
     )
     run.add_argument(
         "--clustered", action="store_true", help="lay out for lookups by year, sector and round"

@@ -15,6 +15,7 @@ from fundlens.functions.draws import Draws
 from fundlens.network.graph import CoInvestmentGraph
 from fundlens.operators.joins import repeated_join, skew_join
 from fundlens.sources.scratch import materialise, materialise_measured
+from fundlens.sources.store import Store
 
 _SETTLED_SHARE = 0.01
 
@@ -28,10 +29,12 @@ def investor_circles(
 ) -> DataFrame:
     """Each tied ``investor`` with its ``community``, which is named after its strongest member.
 
-    ``community_investors`` is the circle's size and ``inside_share`` the part of the investor's
-    ties that stay within it. ``sweeps`` gives the most sweeps on each level. Two circles merge only
-    if ``min_share`` of one's ties, beyond what chance explains, lead to the other; modularity alone
-    would merge ever more distinct circles as the market grows.
+    ``community_investors`` is the circle's size, ``strength`` the weight of the investor's ties,
+    and ``inside_share`` the part of that which stays within the circle.
+
+    ``sweeps`` gives the most sweeps on each level. Two circles merge only if ``min_share`` of one's
+    ties, beyond what chance explains, lead to the other; modularity alone would merge ever more
+    distinct circles as the market grows.
     """
     ties = graph.ties()
     # Node numbers change with the layout of the data, so chance is drawn from the names.
@@ -46,6 +49,37 @@ def investor_circles(
     return graph.named(_describe(ties, members), investor="node", community="community")
 
 
+def circle_summaries(members: DataFrame) -> DataFrame:
+    """From ``investor_circles``, each circle's ``investors``, ``strength`` and ``inside_share``."""
+    strength = F.sum("strength")
+    return members.groupBy("community").agg(
+        F.count(F.lit(1)).alias("investors"),
+        strength.alias("strength"),
+        (F.sum(F.col("strength") * F.col("inside_share")) / strength).alias("inside_share"),
+    )
+
+
+def modularity(circles: DataFrame) -> DataFrame:
+    """One row that judges ``circle_summaries``: the share of ties inside, less that by chance."""
+    strength = F.col("strength").cast("double")
+    inside = F.sum(strength * F.col("inside_share")) / F.sum(strength)
+    by_chance = F.sum(strength**2) / F.sum(strength) ** 2
+    return circles.agg(
+        F.count(F.lit(1)).alias("circles"),
+        inside.alias("inside_share"),
+        (inside - by_chance).alias("modularity"),
+    )
+
+
+def publish_circles(graph: CoInvestmentGraph, store: Store) -> DataFrame:
+    """Store the ``members``, their ``circles`` and, as ``metrics``, the modularity of those."""
+    with store.update() as version:
+        members = version.replace("members", investor_circles(graph))
+        circles = circle_summaries(members)
+        version.replace_all(circles=circles, metrics=modularity(circles))
+    return members
+
+
 def _with_circles(edges: DataFrame, members: DataFrame) -> DataFrame:
     others = members.toDF("neighbour", "other_community")
     near = skew_join(edges, members, ["node"], spread_by=["neighbour"])
@@ -121,4 +155,4 @@ def _describe(ties: DataFrame, members: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("community_investors"),
     )
     described = skew_join(nodes, circles, ["label"], spread_by=["node"])
-    return described.select("node", "community", "community_investors", "inside_share")
+    return described.select("node", "community", "community_investors", "strength", "inside_share")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.network import pairs, reach
-from fundlens.network.communities import investor_circles
+from fundlens.network.communities import publish_circles
 from fundlens.network.graph import CoInvestmentGraph
 from fundlens.network.influence import pagerank
 from fundlens.network.overlap import similar_portfolios
+from fundlens.sources.scratch import output_folder
+from fundlens.sources.store import Store
 from fundlens.sources.tables import read_table
 
 
@@ -30,9 +32,12 @@ def investor_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.hops_from_most_active(read_table(spark, data_dir, "companies"))
 
 
-def investor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def investor_communities(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The circle of regular partners that each co-investing investor belongs to."""
-    return investor_circles(CoInvestmentGraph(read_table(spark, data_dir, "companies")))
+    store = Store(spark, output_folder(spark, output, "circles"))
+    return publish_circles(CoInvestmentGraph(read_table(spark, data_dir, "companies")), store)
 
 
 def similar_investor_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Headed, UTF-8, comma-separated files in the dialect that spreadsheets and most tools share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fundlens.functions.amounts import with_cents
-from fundlens.functions.columns import column
-from fundlens.functions.csv_fields import split_record
+from fundlens.functions.columns import column, evaluated_once
+from fundlens.functions.csv_fields import split_record, unquote
+from fundlens.session import cores, estimated_bytes
 from fundlens.sources.files import Location
+from fundlens.sources.records import read_records
 from fundlens.sources.store import Store
 
 _DIALECT = {
@@ -20,6 +24,10 @@ _DIALECT = {
 _EXPORT = "csv"
 _UNEVEN_RECORD = "_uneven_record"
 
+# A file holds a job up if it is both this large and this many times a core's share of the source.
+_LARGE_FILE_BYTES = 1024**3
+_LARGE_FILE_SHARES = 4
+
 
 def write_csv(rows: DataFrame, location: str) -> str:
     """Publish ``rows`` as CSV in place of any earlier export at ``location``.
@@ -33,24 +41,32 @@ def write_csv(rows: DataFrame, location: str) -> str:
     return folder
 
 
-def read_csv(spark: SparkSession, source: str, *, line_breaks: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, source: str, *, line_breaks: bool = True, split_above: int | None = None
+) -> DataFrame:
     """Read a CSV file, a folder of them or the latest export of ``write_csv``, all as text.
 
     Names come from the header and only empty fields become null. Short records are padded with
     nulls. A record with too many fields, or a file whose header differs from the others, fails the
     read rather than losing values; ``fundlens.sources.deliveries`` deals with such files.
 
-    A file whose quoted fields may hold line breaks has to be read by a single task. Pass
-    ``line_breaks=False`` for a source known to have none, and large files are split too.
+    Files whose quoted fields may hold line breaks get one task each. If one has more bytes than
+    ``split_above``, by default if it would hold the job up, they are read in blocks instead, at the
+    cost of a copy and a shuffle. Pass ``line_breaks=False`` for a source known to have none, which
+    Spark splits at no cost.
     """
     if not Location(spark, source).exists():
         raise FileNotFoundError(f"There is no CSV source at {source}")
     exported = Store(spark, source).current()
     paths = exported.folders(_EXPORT) if _EXPORT in exported.tables else [source]
     reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
-    names = reader.csv(paths).columns
+    headed = reader.csv(paths)
+    names = headed.columns
     schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN_RECORD)])
-    records = reader.csv(paths, schema=schema, columnNameOfCorruptRecord=_UNEVEN_RECORD)
+    if line_breaks and _has_file_above(split_above, headed, paths):
+        records = _parse_records(read_records(spark, paths), schema)
+    else:
+        records = reader.csv(paths, schema=schema, columnNameOfCorruptRecord=_UNEVEN_RECORD)
 
     uneven = F.btrim(F.col(_UNEVEN_RECORD), F.lit("\r\n"))
     refusal = F.raise_error(F.concat(F.lit("More fields than the header has in: "), uneven))
@@ -58,6 +74,28 @@ def read_csv(spark: SparkSession, source: str, *, line_breaks: bool = True) -> D
     return records.where(fits).drop(_UNEVEN_RECORD)
 
 
+def _has_file_above(size: int | None, source: DataFrame, paths: Sequence[str]) -> bool:
+    spark, total = source.sparkSession, estimated_bytes(source)
+    if size is None:
+        size = max(_LARGE_FILE_BYTES, _LARGE_FILE_SHARES * total // cores(spark))
+    if total <= size:
+        return False
+    files = spark.read.format("binaryFile").load(list(paths))
+    return not files.where(F.col("length") > size).isEmpty()
+
+
+def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """What Spark's own reader would give for the records of ``read_records``."""
+    options = {"escape": _DIALECT["escape"], "columnNameOfCorruptRecord": _UNEVEN_RECORD}
+    record = F.col("record")
+    expected = F.lit([name for name in schema.names if name != _UNEVEN_RECORD])
+    is_usual = F.transform(split_record(record), unquote).eqNullSafe(expected)
+    refusal = F.raise_error(F.concat(F.lit("A header differs from the others: "), record))
+    is_data = F.when(~F.col("is_header"), True).when(is_usual, False).otherwise(refusal)
+    fields = F.from_csv(record, schema.toDDL(), options)
+    return records.where(is_data).select(evaluated_once(fields).alias("fields")).select("fields.*")
+
+
 def export_deals(deals: DataFrame, location: str) -> str:
     """Publish typed deals as CSV, with ISO dates and amounts to the cent without an exponent."""
     priced = deals.withColumn("funding_amount", with_cents(F.col("funding_amount")))

@@ -2,17 +2,18 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from fundlens.network import queries, reach
-from fundlens.network.communities import investor_circles
+from fundlens.network.communities import investor_circles, publish_circles
 from fundlens.network.graph import CoInvestmentGraph
 from fundlens.network.influence import pagerank
 from fundlens.network.overlap import similar_portfolios
 from fundlens.session import temporary_settings
+from fundlens.sources.store import Store
 from tests.brute_force import groups_joined_by, shared_events
 from tests.comparison import assert_rows
 from tests.samples import SCHEMAS, read_rows, stored_rows, table
@@ -130,14 +131,15 @@ def test_networks_keep_investors_and_companies_of_one_name_apart(spark, small_di
     assert by_investor(networks) == expected
 
 
-def test_planted_circles_are_found_despite_a_hub(spark):
+def test_planted_circles_are_found_despite_a_hub(spark, tmp_path):
     pick = random.Random(5)
     circles = [names(f"{letter}-", range(10)) for letter in "abcdefghijkl"]
     guests = ["hub"] * 40 + [None] * 80 + [circle[0] for circle in circles]
     events = [[*pick.sample(pick.choice(circles), 3), pick.choice(guests)] for _ in range(900)]
     deals = table(spark, SCHEMAS["companies"], deals_of(events))
 
-    rows = investor_circles(CoInvestmentGraph(deals)).collect()
+    store = Store(spark, str(tmp_path))
+    rows = publish_circles(CoInvestmentGraph(deals), store).collect()
     partners, members = shared_events(deals_of(events)), defaultdict(set)
     for row in rows:
         members[row.community].add(row.investor)
@@ -148,6 +150,13 @@ def test_planted_circles_are_found_despite_a_hub(spark):
         assert row.community_investors == len(members[row.community])
         inside = sum(partners[row.investor][other] for other in members[row.community])
         assert row.inside_share == inside / partners[row.investor].total()
+    total = sum(ties.total() for ties in partners.values())
+    beyond_chance = sum(
+        partners[one][other] - partners[one].total() * partners[other].total() / total
+        for circle in members.values()
+        for one, other in product(circle, repeat=2)
+    )
+    assert store.read("metrics").first().modularity == pytest.approx(beyond_chance / total)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_rows(investor_circles(CoInvestmentGraph(deals.repartition(3))), map(tuple, rows))
 

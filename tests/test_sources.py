@@ -1,5 +1,7 @@
 """CSV files, deliveries, the store and scratch space. The malformed text is made up."""
 
+import csv
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,8 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fundlens.schema import DELIVERED_LINE_SCHEMA
+from fundlens.session import temporary_settings
 from fundlens.sources.csv import read_csv, write_csv
 from fundlens.sources.deliveries import extract_deliveries, resent_files
+from fundlens.sources.records import read_records
 from fundlens.sources.scratch import materialise, shared_folder
 from fundlens.sources.store import Store
 from fundlens.sources.tables import read_table, spread
@@ -52,6 +56,47 @@ def test_csv_with_surplus_fields_is_refused(spark, tmp_path, line_breaks):
         read_csv(spark, str(tmp_path), line_breaks=line_breaks).collect()
 
 
+@pytest.fixture
+def tiny_blocks(spark):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_is_read_in_blocks(spark, tmp_path, tiny_blocks, line_end):
+    texts = ["plain", " pad ", "a\nb", 'q"\n"q', "a\r\nb", "\n\n", '"', "x,y", "#", "\\", "₹", None]
+    rows = [*product(texts, repeat=2), ("name", "sum.total"), ("long\n" * 200, "tail")]
+    for name, part in (("one.csv", rows[::2]), ("two.csv", rows[1::2])):
+        with open(tmp_path / name, "w", encoding="utf-8-sig", newline="") as file:
+            writer = csv.writer(file, lineterminator=line_end)
+            writer.writerows([("name", "sum.total"), *part, (), ("short",)])
+    read = read_csv(spark, str(tmp_path), split_above=0)
+    assert read.columns == ["name", "sum.total"]
+    assert_rows(read, rows + [("short", None)] * 2)
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ('a,b\n5" disk,1\n"x\ny",2\n', "stray or unclosed quote"),
+        ('a,b\n1,"open\n', "stray or unclosed quote"),
+        ('a,b\n"x\ny",2,3\n', "More fields than the header"),
+        ("b,a\n1,2\n", "header differs"),
+    ],
+)
+def test_reading_in_blocks_refuses_what_it_cannot_place(spark, tmp_path, content, complaint):
+    (tmp_path / "sound.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "unsound.csv").write_text(content)
+    with pytest.raises(PySparkException, match=complaint):
+        read_csv(spark, str(tmp_path), split_above=0).collect()
+
+
+def test_an_open_quote_cannot_gather_the_rest_of_a_file(spark, tmp_path):
+    (tmp_path / "deals.csv").write_text('a\n"open\n' + "line\n" * 20 + 'close"\n')
+    with pytest.raises(PySparkException, match="stray or unclosed quote"):
+        read_records(spark, [str(tmp_path)], most_lines=10).collect()
+
+
 def test_deliveries_keep_extra_columns_and_explain_rejections(spark, store):
     files = table(spark, SCHEMAS["deal_files"], [(1, 'city,"a, b",city'), (2, None)])
     texts = ['Ilavur,"x ""y""",Nilgaon', "NA", " \t", 'a"b', "1,2,3,4"]

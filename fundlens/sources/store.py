@@ -188,13 +188,16 @@ class Store:
             return version.replace(name, rows, partition_by)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in small files. Its rows stay the same."""
+        """Rewrite a table that many appends have left in small files. Row order is not kept."""
         with self.update() as version:
             rows, key = version.read(name), version.tables[name].partition_by
             version.replace(name, rows.hint("rebalance", *([key] if key else [])), key)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, for a retention policy to expire."""
+        """Folders of earlier versions and failed writes, for a retention policy to expire.
+
+        Ask while no job is writing, as the folders of an unfinished update would be listed too.
+        """
         unused = []
         for name, table in self.current().tables.items():
             in_use = {folder.split("/")[0] for folder in table.folders}

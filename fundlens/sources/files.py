@@ -32,10 +32,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """``write_bytes`` for UTF-8 text."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
         """Give a small file this content, creating it and its folders if need be."""
         stream = self._system.create(self._path, True)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
@@ -50,3 +54,7 @@ class Location:
             raise FileExistsError(f"{self._path} exists already")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove_own_folder(self) -> None:
+        """Delete a folder that this application made under a random name."""
+        self._system.delete(self._path, True)

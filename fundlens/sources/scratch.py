@@ -5,25 +5,34 @@ executor, and gives the optimiser their true size when it decides whether to bro
 """
 
 import tempfile
+from contextlib import AbstractContextManager
 from functools import lru_cache
+from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.session import temporary_settings
 from fundlens.sources.files import Location
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    """The session's checkpoint folder.
+
+    Only a single-machine session may go without one. It gets a temporary folder, which is removed
+    when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fundlens-"))
-    return context.getCheckpointDir()
+    return _temporary_folder(spark, Path(tempfile.gettempdir()).resolve().as_uri(), "fundlens")
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
@@ -31,19 +40,26 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return output or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
 
 
-@lru_cache(maxsize=1)
-def _intermediates_folder(spark: SparkSession, shared: str) -> str:
-    folder = f"{shared}/intermediates-{uuid4().hex}"
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, for files that may go when the application ends."""
+    return f"{_temporary_folder(spark, shared_folder(spark), 'intermediates')}/{uuid4().hex}"
+
+
+@lru_cache(maxsize=8)
+def _temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    folder = f"{parent}/{name}-{uuid4().hex}"
     Location(spark, folder).create_temporary_folder()
     return folder
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back. The files last until the application ends."""
+    """Compute ``rows`` once and read them back. They last until released or the application ends."""
     spark = rows.sparkSession
-    path = f"{_intermediates_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
 
 
 def materialise_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -57,3 +73,20 @@ def materialise_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialise``, also returning the number of rows."""
     stored, measured = materialise_measured(rows, count=F.count(F.lit(1)))
     return stored, measured["count"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialise`` returned. Any other table is left alone."""
+    for table in tables:
+        if table in _FOLDERS:
+            Location(table.sparkSession, _FOLDERS.pop(table)).remove_own_folder()
+
+
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, an action's shuffle files go when it ends, not at some later collection.
+
+    For a chain of ``materialise`` steps, whose peak use of disk is then that of its largest step.
+    """
+    return temporary_settings(
+        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    )

@@ -1,73 +1,62 @@
 """Cutting a text into words as a tokenizer file's normaliser and pre-tokeniser declare."""
 
 import json
-import re
-import unicodedata
 from collections.abc import Callable
-from functools import partial
 
 import regex
 from tokenizers import Tokenizer
 
-# Byte-level vocabularies spell the visible Latin-1 bytes as themselves, and the rest from U+0100 on.
+# Visible Latin characters. They are composed already, and all Unicode versions agree on them.
+LATIN = "!-~¡-ſ"
+
+# Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the rest from U+0100 on.
 _HIDDEN_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
 LETTER_OF_BYTE = "".join(
     chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
 )
-# The words of a byte-level pre-tokeniser, which the file does not spell out.
-_BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_BEYOND_LATIN = re.compile("[^\t\n\r -~¡-ſ]")
 
+_LOWERCASE = {"type": "Lowercase"}
+_NO_CHANGE_TO_LATIN = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 
-def word_splitter(definition: dict) -> Callable[[str], list[str]]:
-    """A function from a text to its words, spelt as in the vocabulary.
 
-    The ``tokenizers`` library decides, but it tracks every character's offset and is slow. So the
-    common rules are applied directly to Latin text, on which all Unicode versions agree.
-    """
+def word_splitter(definition: dict) -> Callable[[str], list[str]]:
+    """A function from any text to its words, spelt as in the vocabulary."""
     no_model = {"type": "BPE", "vocab": {}, "merges": []}
     rules = Tokenizer.from_str(json.dumps({**definition, "added_tokens": [], "model": no_model}))
     normaliser, splitter = rules.normalizer, rules.pre_tokenizer
-    changes = list(map(_change, _steps(definition["normalizer"], "normalizers")))
-    pattern = _word_pattern(_steps(definition["pre_tokenizer"], "pretokenizers"))
 
-    def by_library(text: str) -> list[str]:
+    def words(text: str) -> list[str]:
         text = normaliser.normalize_str(text) if normaliser else text
         return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-    def directly(text: str) -> list[str]:
-        if _BEYOND_LATIN.search(text):
-            return by_library(text)
-        for change in changes:
-            text = change(text)
-        words = pattern.findall(text)
-        return [word.encode().decode("latin-1").translate(LETTER_OF_BYTE) for word in words]
+    return words
 
-    return directly if pattern and not pattern.groups and all(changes) else by_library
 
+def latin_splitter(definition: dict) -> Callable[[str], list[str]] | None:
+    """A much faster function for ``LATIN`` text, if the rules are only a pattern and lower case.
 
-def _steps(declared: dict | None, listed_as: str) -> list[dict]:
-    return declared.get(listed_as, [declared]) if declared else []
-
-
-def _change(step: dict) -> Callable[[str], str] | None:
-    match step:
-        case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
-            return partial(unicodedata.normalize, form)
-        case {"type": "Lowercase"}:
-            return str.lower
-        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-            return partial(re.compile(r"\s+").sub, " ")
-    return None
-
-
-def _word_pattern(steps: list[dict]) -> regex.Pattern | None:
-    match steps:
-        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return regex.compile(_BYTE_LEVEL_WORD)
+    It gives the words, not yet ``spelt_in_bytes``, and each space between them.
+    """
+    changes = _steps(definition["normalizer"], "normalizers")
+    if any(step not in (_LOWERCASE, *_NO_CHANGE_TO_LATIN) for step in changes):
+        return None
+    match _steps(definition["pre_tokenizer"], "pretokenizers"):
         case [
             {"type": "Split", "pattern": {"Regex": word}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
-            return regex.compile(word)
+        ] if not regex.compile(word).groups:
+            pattern = regex.compile(f" |{word}")
+            return lambda text: pattern.findall(text.lower() if _LOWERCASE in changes else text)
     return None
+
+
+def spelt_in_bytes(word: str) -> str:
+    """A word as a byte-level vocabulary spells it."""
+    return word.encode().decode("latin-1").translate(LETTER_OF_BYTE)
+
+
+def _steps(declared: dict | None, listed_as: str) -> list[dict]:
+    return declared.get(listed_as, [declared]) if declared else []

@@ -16,13 +16,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fundlens.llm.arrays import bounds_of, to_lists
-from fundlens.llm.text_rules import word_splitter
+from fundlens.llm.text_rules import LATIN, latin_splitter, spelt_in_bytes, word_splitter
 from fundlens.sources.files import Location
 
-ENCODED_BYTES = 4 * 1024 * 1024
-REMEMBERED = 200_000
+ENCODED_BYTES = 6 * 1024 * 1024
+REMEMBERED = 340_000
 
 _LONGEST_REMEMBERED = 64
+_END_OF_CHUNK = -1
 _BEFORE_A_SPACE = re.compile(rb"(?<=[!-~])(?= )")
 _MATCHING_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -72,7 +73,7 @@ class Encoder:
     """Turns texts into ids, given a function that does so for one word.
 
     Texts are cut into chunks at spaces that no token can reach across. Each distinct chunk of a
-    portion is handled once, and frequent chunks and words are remembered between portions.
+    portion is handled once, all plain Latin ones in one go. Frequent words are remembered.
     """
 
     def __init__(self, definition: dict, encode_word: Callable[[str], list[int]]):
@@ -80,8 +81,8 @@ class Encoder:
         longest_first = sorted(self.special, key=len, reverse=True)
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._words = words = word_splitter(definition)
-        self._word_ids = Memory(lambda word: pack_ids(encode_word(word))).__getitem__
-        self._chunk_ids = Memory(self._encode_chunk).__getitem__
+        self._latin_words, self._word_ids = latin_splitter(definition), encode_word
+        self._ids_of = Memory(self._packed_ids).__getitem__
         apart = words("a") + words("b")
         self._drops_spaces = all(words(f"a{space}b") == apart for space in " \t\n\v\f\r")
         splitter = definition["pre_tokenizer"] or {}
@@ -91,10 +92,11 @@ class Encoder:
         """The ids of each UTF-8 text."""
         chunks = self._chunks(texts)
         distinct = chunks.flatten().view(pa.binary()).dictionary_encode()
-        encoded = list(map(self._chunk_ids, distinct.dictionary.to_numpy(zero_copy_only=False)))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        table = to_lists(np.frombuffer(b"".join(encoded), np.int32), bounds_of(sizes))
-        ids = table.take(distinct.indices)
+        is_plain = self._is_plain(distinct.dictionary)
+        plain, others = (distinct.dictionary.filter(mask) for mask in (is_plain, ~is_plain))
+        table = pa.concat_arrays([self._encode_together(plain), self._encode_each(others)])
+        place = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        ids = table.take(place[distinct.indices.to_numpy()])
         return pa.ListArray.from_arrays(ids.offsets.take(chunks.offsets), ids.values)
 
     def _chunks(self, texts: list[bytes]) -> pa.ListArray:
@@ -103,13 +105,35 @@ class Encoder:
         cut = [_BEFORE_A_SPACE.split(text) if self._spaces_lead else [text] for text in texts]
         return pa.array(cut, pa.list_(pa.binary()))
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
+    def _is_plain(self, chunks: pa.Array) -> np.ndarray:
+        if not (self._drops_spaces and self._latin_words):
+            return np.zeros(len(chunks), bool)
+        is_plain = pc.match_substring_regex(chunks.view(pa.string()), f"^[{LATIN}]*$")
+        for special in self.special:
+            is_plain = pc.and_not(is_plain, pc.match_substring(chunks, special))
+        return is_plain.to_numpy(zero_copy_only=False)
+
+    def _encode_together(self, chunks: pa.Array) -> pa.ListArray:
+        text = b" ".join([*chunks.to_numpy(zero_copy_only=False), b""]).decode()
+        ids = np.frombuffer(b"".join(map(self._ids_of, text and self._latin_words(text))), np.int32)
+        ends = np.flatnonzero(ids == _END_OF_CHUNK)
+        return to_lists(ids[ids != _END_OF_CHUNK], np.append(0, ends - np.arange(len(ends))))
+
+    def _encode_each(self, chunks: pa.Array) -> pa.ListArray:
+        packed = list(map(self._ids_of, chunks.to_numpy(zero_copy_only=False)))
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        return to_lists(np.frombuffer(b"".join(packed), np.int32), bounds_of(sizes))
+
+    def _packed_ids(self, item: str | bytes) -> bytes:
+        """The ids of what ``latin_splitter`` gives, or else of the bytes of a whole chunk."""
+        if isinstance(item, str):
+            return pack_ids([_END_OF_CHUNK] if item == " " else self._word_ids(spelt_in_bytes(item)))
         packed = []
-        for part in self._at_special.split(chunk.decode("utf-8", "replace")):
+        for part in self._at_special.split(item.decode("utf-8", "replace")):
             if part in self.special:
                 packed.append(pack_ids([self.special[part]]))
             elif part:
-                packed += map(self._word_ids, self._words(part))
+                packed += (pack_ids(self._word_ids(word)) for word in self._words(part))
         return b"".join(packed)
 
 

@@ -1,99 +1,82 @@
 """Headed, UTF-8, comma-separated files in the dialect that spreadsheets and most tools share."""
 
+import csv
+import io
+import re
 from collections.abc import Sequence
+from itertools import chain, count
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fundlens.functions.amounts import with_cents
 from fundlens.functions.columns import column, evaluated_once
-from fundlens.functions.csv_fields import split_record, unquote
-from fundlens.session import cores, estimated_bytes
+from fundlens.session import estimated_bytes
+from fundlens.sources import records
 from fundlens.sources.files import Location
-from fundlens.sources.records import read_records
-from fundlens.sources.store import Store
-
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_EXPORT = "csv"
-_UNEVEN_RECORD = "_uneven_record"
 
-# A file holds a job up if it is both this large and this many times a core's share of the source.
-_LARGE_FILE_BYTES = 1024**3
-_LARGE_FILE_SHARES = 4
+WHOLE_FILE_BYTES = 64 * 1024**2
+
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_EXPORT = "csv"
+_RECORDS_PER_FILE = 400_000
+_HEAD_BYTES = 256 * 1024
+_COMPRESSION_RATIO = 8
 
 
 def write_csv(rows: DataFrame, location: str) -> str:
-    """Publish ``rows`` as CSV in place of any earlier export at ``location``.
+    """Publish ``rows`` in the folder ``<location>/csv``, which is returned.
 
-    Every file has a header, padding is kept, and nulls become empty fields. Returns the folder of
-    the new files for other tools; ``read_csv`` finds it from ``location`` alone.
+    Every file has a header, padding is kept, and nulls become empty fields. The folder gets its
+    name only when it is complete. An earlier export is not deleted but moved to ``_replaced``.
     """
-    with Store(rows.sparkSession, location).update() as version:
-        folder = version.new_folder(_EXPORT)
-        rows.write.options(**_DIALECT, emptyValue="").csv(folder)
+    spark, folder, run = rows.sparkSession, f"{location}/{_EXPORT}", uuid4().hex
+    draft, current = f"{location}/_drafts/{run}", Location(spark, folder)
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.csv(draft, header=True, emptyValue="")
+    if current.exists():
+        current.rename_to(Location(spark, f"{location}/_replaced/{run}"))
+    Location(spark, draft).rename_to(current)
     return folder
 
 
 def read_csv(
-    spark: SparkSession, source: str, *, line_breaks: bool = True, split_above: int | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    line_breaks: bool = True,
+    split_above: int = WHOLE_FILE_BYTES,
+    most_lines: int = records.MOST_LINES_PER_RECORD,
 ) -> DataFrame:
-    """Read a CSV file, a folder of them or the latest export of ``write_csv``, all as text.
+    """Read a CSV file, a folder of them or the export of ``write_csv``, all as text.
 
-    Names come from the header and only empty fields become null. Short records are padded with
-    nulls. A record with too many fields, or a file whose header differs from the others, fails the
-    read rather than losing values; ``fundlens.sources.deliveries`` deals with such files.
+    Names come from the header; an empty one becomes like ``Unnamed: 0`` and a repeated one like
+    ``a.1``. Only empty fields become null, blank lines are skipped, and short records are padded
+    with nulls. A stray or unclosed quote, a record with too many fields or over ``most_lines``
+    lines, or a file whose header differs from the others fails the read rather than losing values;
+    ``fundlens.sources.deliveries`` deals with such files.
 
-    Files whose quoted fields may hold line breaks get one task each. If one has more bytes than
-    ``split_above``, by default if it would hold the job up, they are read in blocks instead, at the
-    cost of a copy and a shuffle. Pass ``line_breaks=False`` for a source known to have none, which
-    Spark splits at no cost.
+    A file of more than ``split_above`` bytes is read in parallel blocks, at the cost of a copy,
+    with the same rows and errors. Pass ``line_breaks=False`` for a source whose fields are known to
+    hold no line breaks, which is split at no cost.
     """
     if not Location(spark, source).exists():
         raise FileNotFoundError(f"There is no CSV source at {source}")
-    exported = Store(spark, source).current()
-    paths = exported.folders(_EXPORT) if _EXPORT in exported.tables else [source]
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False)
-    headed = reader.csv(paths)
-    names = headed.columns
-    schema = StructType([StructField(name, StringType()) for name in (*names, _UNEVEN_RECORD)])
-    if line_breaks and _has_file_above(split_above, headed, paths):
-        records = _parse_records(read_records(spark, paths), schema)
+    if Location(spark, f"{source}/{_EXPORT}").exists():
+        source = f"{source}/{_EXPORT}"
+    files = spark.read.text(source, wholetext=True)
+    head = next(filter(None, (_head(spark, unquote(uri)) for uri in sorted(files.inputFiles()))), "")
+    if not head:
+        raise ValueError(f"The CSV source at {source} has no header")
+    if line_breaks:
+        chunks = _chunks(files, source, split_above, most_lines)
     else:
-        records = reader.csv(paths, schema=schema, columnNameOfCorruptRecord=_UNEVEN_RECORD)
-
-    uneven = F.btrim(F.col(_UNEVEN_RECORD), F.lit("\r\n"))
-    refusal = F.raise_error(F.concat(F.lit("More fields than the header has in: "), uneven))
-    fits = F.when(F.size(split_record(uneven)) > len(names), refusal).otherwise(True)
-    return records.where(fits).drop(_UNEVEN_RECORD)
-
-
-def _has_file_above(size: int | None, source: DataFrame, paths: Sequence[str]) -> bool:
-    spark, total = source.sparkSession, estimated_bytes(source)
-    if size is None:
-        size = max(_LARGE_FILE_BYTES, _LARGE_FILE_SHARES * total // cores(spark))
-    if total <= size:
-        return False
-    files = spark.read.format("binaryFile").load(list(paths))
-    return not files.where(F.col("length") > size).isEmpty()
-
-
-def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """What Spark's own reader would give for the records of ``read_records``."""
-    options = {"escape": _DIALECT["escape"], "columnNameOfCorruptRecord": _UNEVEN_RECORD}
-    record = F.col("record")
-    expected = F.lit([name for name in schema.names if name != _UNEVEN_RECORD])
-    is_usual = F.transform(split_record(record), unquote).eqNullSafe(expected)
-    refusal = F.raise_error(F.concat(F.lit("A header differs from the others: "), record))
-    is_data = F.when(~F.col("is_header"), True).when(is_usual, False).otherwise(refusal)
-    fields = F.from_csv(record, schema.toDDL(), options)
-    return records.where(is_data).select(evaluated_once(fields).alias("fields")).select("fields.*")
+        chunks = _lines_after_header(spark, source, re.split("[\r\n]", head)[0])
+    header = next(csv.reader(io.StringIO(head, newline="")))
+    return _parse(records.cut_records(chunks, most_lines), header)
 
 
 def export_deals(deals: DataFrame, location: str) -> str:
@@ -101,3 +84,67 @@ def export_deals(deals: DataFrame, location: str) -> str:
     priced = deals.withColumn("funding_amount", with_cents(F.col("funding_amount")))
     as_text = (column(name).cast("string").alias(name) for name in priced.columns)
     return write_csv(priced.select(*as_text), location)
+
+
+def _head(spark: SparkSession, path: str) -> str:
+    """The start of a file, from its first line that is not blank."""
+    text = Location(spark, path).head(_HEAD_BYTES).decode("utf-8-sig", "replace")
+    return re.sub(r"\A(?:[ \t]*(?:[\r\n]|\Z))*", "", text)
+
+
+def _chunks(files: DataFrame, source: str, split_above: int, most_lines: int) -> DataFrame:
+    def is_large(path: str, size: str) -> Column:
+        is_compressed = F.col(path).rlike(r"\.(bz2|deflate|gz|lz4|snappy|zst)$")
+        return F.col(size) * F.when(is_compressed, _COMPRESSION_RATIO).otherwise(1) > split_above
+
+    spark, whole = files.sparkSession, [F.col("value").alias("text"), F.lit(True).alias("is_first")]
+    if estimated_bytes(files) * _COMPRESSION_RATIO <= split_above:
+        return files.select(*whole)
+    listed = spark.read.format("binaryFile").load(source)
+    example = listed.where(is_large("path", "length")).select("path").first()
+    if example is None:
+        return files.select(*whole)
+    line_end = "\r" if re.match(r"[^\r\n]*\r[^\n]", _head(spark, example.path)) else "\n"
+    large = is_large("_metadata.file_path", "_metadata.file_size")
+    lines = spark.read.text(source, lineSep=line_end).where(large)
+    return files.where(~large).select(*whole).union(
+        records.chunks_from_lines(lines, line_end, most_lines)
+    )
+
+
+def _lines_after_header(spark: SparkSession, source: str, header: str) -> DataFrame:
+    """With no separator to find, Spark's CSV reader gives lines, and checks and drops headers."""
+    schema = StructType().add(header, "string")
+    lines = spark.read.csv(source, schema, sep="￿", quote="", header=True, enforceSchema=False)
+    return lines.toDF("text").withColumn("is_first", F.lit(False))
+
+
+def _parse(cut: DataFrame, header: Sequence[str]) -> DataFrame:
+    def refusal(reason: str) -> Column:
+        return F.raise_error(F.concat(F.lit(reason), record))
+
+    record, places = F.col("record"), [f"field{place}" for place in range(len(header))]
+    schema = ", ".join(f"{name} string" for name in (*places, "uneven"))
+    parsed = F.from_csv(record, schema, {**_DIALECT, "columnNameOfCorruptRecord": "uneven"})
+    values = [F.col("fields")[name] for name in places]
+    is_long = F.col("fields.uneven").isNotNull() & records.has_more_fields_than(record, len(header))
+    expected = F.lit([name or None for name in header]).cast("array<string>")
+    is_data = (
+        F.when(~F.col("is_header") & ~is_long, True)
+        .when(~F.col("is_header"), refusal("More fields than the header has in: "))
+        .when((F.array(*values) == expected) & ~is_long, False)
+        .otherwise(refusal("A header differs from the others: "))
+    )
+    rows = cut.withColumn("fields", evaluated_once(parsed)).where(is_data)
+    return rows.select(*values).toDF(*_column_names(header))
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    """Distinct names. Spark takes those that differ only in case for the same."""
+    taken = {}
+    for place, written in enumerate(header):
+        name = written or f"Unnamed: {place}"
+        choices = chain([name], (f"{name}.{number}" for number in count(1)))
+        free = next(choice for choice in choices if choice.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())

@@ -7,7 +7,8 @@ class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
@@ -31,6 +32,15 @@ class Location:
         finally:
             stream.close()
 
+    def head(self, size: int) -> bytes:
+        """The first bytes of a file, decompressed if its name says so."""
+        codecs = self._hadoop.io.compress.CompressionCodecFactory(self._system.getConf())
+        codec, stream = codecs.getCodec(self._path), self._system.open(self._path)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """``write_bytes`` for UTF-8 text."""
         self.write_bytes(text.encode("utf-8"))
@@ -44,7 +54,8 @@ class Location:
             stream.close()
 
     def rename_to(self, target: "Location") -> None:
-        """Give the file a name that is not yet taken."""
+        """Give the file or folder a name that is not yet taken."""
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"{target._path} was written by someone else in the meantime")
 

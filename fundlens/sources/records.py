@@ -1,85 +1,138 @@
-"""Reading a very large CSV file in parallel although its quoted fields may hold line breaks.
+"""Cutting CSV files into records, by one grammar at every size.
 
-Spark gives such a file to one task, because a task that starts in the middle can't tell whether it
-is inside quotes. But in well-formed CSV a line ends inside quotes exactly if the file has had an
-odd number of them so far. So the file is read as plain lines, in blocks; each block learns that
-number from the counts of the blocks before it; and only records that span lines are put together.
+A quote opens a quoted field only at the start of a field; elsewhere it is text, like an inch mark.
+A quoted field must be closed right before a comma or a line end, which is LF, CRLF or CR.
+
+The grammar is applied to *chunks*: texts that start and end outside quotes. A small file is one
+chunk. A large one is read as lines, in parallel blocks. A line leads from outside or inside quotes
+to outside or inside, and composing those steps tells each block how it starts. Only the lines of a
+record that spans several are then put together.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.csv_fields import split_record
-from fundlens.sources.scratch import materialise
+from fundlens.sources.scratch import materialise, release
 
 # A quote that stays open for longer is taken for a stray one, and fails the read.
 MOST_LINES_PER_RECORD = 100_000
 
+_OPEN = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN}"|(?!")[^,\r\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_NEXT_RECORD_OR_BAD_LINE = rf"(?:\A﻿)?+(?:[ \t]*+[\r\n])*+({_RECORD}(?![^\r\n])|[^\r\n]++)"
+_ENDS_INSIDE = rf"\A(?:{_FIELD}[,\r\n])*+{_OPEN}\z"
+_BLOCK = ["file", "block"]
 
-def read_records(
-    spark: SparkSession, paths: Sequence[str], most_lines: int = MOST_LINES_PER_RECORD
-) -> DataFrame:
-    """Each non-empty ``record`` of the files, without its line end, and whether it ``is_header``.
 
-    A stray quote, which would misplace the bounds of all later records, fails the read.
-    """
-    lines = _placed_lines(spark, paths)
-    flips, text = F.col("flips_so_far"), F.col("text")
-    is_piece = F.col("flips") | (flips % 2 == 1)
-    whole = lines.where(~is_piece).select(text.alias("record"), "is_header")
+def cut_records(chunks: DataFrame, most_lines: int = MOST_LINES_PER_RECORD) -> DataFrame:
+    """Each non-blank ``record`` of some ``text``, and whether it ``is_header``.
 
-    piece = F.struct("block", "serial", _unless(F.col("open_for") > most_lines, text).alias("text"))
-    joined = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
-    spanning = (
-        lines.where(is_piece)
-        .groupBy("file", F.ceil(flips / 2))
-        .agg(joined.alias("record"), F.bool_or("is_header").alias("is_header"))
-        .select("record", "is_header")
-        .transform(_without_line_end)
-        .withColumn("record", _unless(split_record(F.col("record")).isNull(), F.col("record")))
+    ``is_first`` marks the first chunk of a file. A stray or unclosed quote fails the read.
+    """
+    record = F.col("record")
+    found = F.regexp_extract_all("text", F.lit(_NEXT_RECORD_OR_BAD_LINE), 1)
+    is_endless = (F.octet_length(record) >= most_lines) & (
+        F.regexp_count(record, F.lit(r"\r\n?|\n")) >= most_lines
     )
-    return _without_line_end(whole).where(F.col("record") != "").unionByName(spanning)
+    misquoted = record.contains('"') & (~record.rlike(rf"\A{_RECORD}\z") | is_endless)
+    return (
+        chunks.select("is_first", F.posexplode(found).alias("place", "record"))
+        .where(F.when(misquoted, _refusal(record)).otherwise(record.rlike(r"[^ \t]")))
+        .select(record, (F.col("is_first") & (F.col("place") == 0)).alias("is_header"))
+    )
+
 
+def has_more_fields_than(record: Column, count: int) -> Column:
+    """For a record of ``cut_records``."""
+    return record.rlike(rf"\A(?:{_FIELD},){{{count}}}+")
 
-def _placed_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each line's ``text``, whether it ``flips`` in or out of quotes, and the ``flips_so_far``.
 
-    ``open_for`` counts the lines of its block since the last flip.
+def chunks_from_lines(files: DataFrame, line_end: str, most_lines: int) -> DataFrame:
+    """The chunks of files that were read as text with this line end.
+
+    The lines are stored once, so that they have the same numbers for every reader. Their states are
+    worked out without their text.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    # Stored, so that blocks and serial numbers are the same for every reader.
+    text = F.col("value")
     lines = materialise(
-        spark.read.text(list(paths), lineSep="\n").select(
+        files.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("text"),
-            (quotes % 2 == 1).alias("flips"),
+            text.alias("text"),
+            text.rlike(r"[^ \t\r\n]").alias("filled"),
+            text.rlike(_ENDS_INSIDE).alias("from_outside"),
+            F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE).alias("from_inside"),
         )
     )
-    flips_before = F.sum("flips").over(Window.partitionBy("file").orderBy("block")) - F.col("flips")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.count_if("flips").alias("flips"), F.min("serial").alias("first_serial"))
-        .select("file", "block", "first_serial", flips_before.alias("flips_before"))
+    pieces = _pieces(lines.drop("text"), most_lines)
+    joined = F.array_join(F.sort_array(F.collect_list("piece"))["text"], line_end)
+    spanning = (
+        lines.select("serial", F.struct("block", "serial", "text").alias("piece"))
+        .join(pieces, "serial")
+        .groupBy("start")
+        .agg(joined.alias("text"), F.bool_or("is_first").alias("is_first"))
     )
-    serial, so_far = F.col("serial"), Window.partitionBy("file", "block").orderBy("serial")
-    last_flip = F.coalesce(F.max(F.when(F.col("flips"), serial)).over(so_far), "first_serial")
-    return lines.join(blocks, ["file", "block"]).withColumns(
-        {
-            "flips_so_far": F.col("flips_before") + F.count_if("flips").over(so_far),
-            "open_for": serial - last_flip,
-            "is_header": (F.col("block") == 0) & (serial == F.col("first_serial")),
-        }
+    whole = lines.join(pieces, "serial", "anti").select("text", F.lit(False).alias("is_first"))
+    return whole.unionByName(spanning.drop("start"))
+
+
+def _composed(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Turn each step's ``from_outside`` and ``from_inside`` into those of all steps up to it.
+
+    A step keeps the state, flips it or sets it, so the last that set it and the flips since decide.
+    """
+    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
+    states = {"from_outside": False, "from_inside": True}
+    return (
+        steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+        .withColumn("set_to", last_set.over(so_far))
+        .withColumns({name: F.coalesce("set_to", F.lit(at)) != flipped for name, at in states.items()})
+        .drop("flipped", "set_to")
     )
 
 
-def _without_line_end(records: DataFrame) -> DataFrame:
-    return records.withColumn("record", F.rtrim("record", F.lit("\r")))
+def _pieces(lines: DataFrame, most_lines: int) -> DataFrame:
+    """The lines of headers and of records that span lines, each with its record's ``start``."""
+    walked = _composed(lines, _BLOCK, "serial")
+    in_file = Window.partitionBy("file").orderBy("block")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("serial")
+    blocks = walked.groupBy(*_BLOCK).agg(
+        *(F.max_by(name, "serial").alias(name) for name in ("from_outside", "from_inside")),
+        F.min(F.when(F.col("filled"), F.col("serial"))).alias("header"),
+    )
+    entries = _composed(blocks, ["file"], "block").select(
+        *_BLOCK,
+        F.lag("from_outside", default=False).over(in_file).alias("entry"),
+        F.first("header", ignorenulls=True).over(in_file).alias("header"),
+    )
+    after = F.when(F.col("entry"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    placed = materialise(
+        walked.join(entries, _BLOCK)
+        .withColumn("before", F.coalesce(F.lag(after).over(in_block), "entry"))
+        .withColumn("is_first", F.col("serial").eqNullSafe(F.col("header")))
+        .where(F.col("before") | after | F.col("is_first"))
+        .withColumn("start", F.max(F.when(~F.col("before"), F.col("serial"))).over(in_block))
+        .select(*_BLOCK, "serial", "start", "is_first")
+    )
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        placed.groupBy(*_BLOCK)
+        .agg(F.max("start").alias("start"))
+        .select(*_BLOCK, F.last("start", ignorenulls=True).over(earlier).alias("carried"))
+    )
+    start = F.coalesce("start", "carried").alias("start")
+    pieces = materialise(placed.join(carried, _BLOCK).select("file", "serial", start, "is_first"))
+    release(placed)
+    endless = pieces.groupBy("file", "start").count().where(F.col("count") > most_lines)
+    endless.select(_refusal(F.col("file"))).head()
+    return pieces.drop("file")
 
 
-def _unless(misquoted: Column, text: Column) -> Column:
-    refusal = F.raise_error(F.concat(F.lit("A stray or unclosed quote at or before: "), text))
-    return F.when(misquoted, refusal).otherwise(text)
+def _refusal(where: Column) -> Column:
+    return F.raise_error(F.concat(F.lit("A stray or unclosed quote in: "), F.left(where, F.lit(500))))

@@ -1,6 +1,7 @@
 """CSV files, deliveries, the store and scratch space. The malformed text is made up."""
 
 import csv
+import gzip
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,8 +14,7 @@ from fundlens.schema import DELIVERED_LINE_SCHEMA
 from fundlens.session import temporary_settings
 from fundlens.sources.csv import read_csv, write_csv
 from fundlens.sources.deliveries import extract_deliveries, resent_files
-from fundlens.sources.records import read_records
-from fundlens.sources.scratch import materialise, shared_folder
+from fundlens.sources.scratch import materialise, release, shared_folder
 from fundlens.sources.store import Store
 from fundlens.sources.tables import read_table, spread
 from tests.comparison import assert_rows
@@ -38,6 +38,8 @@ def test_csv_export_replaces_the_earlier_one_and_heads_every_file(spark, tmp_pat
     folder = write_csv(spark.range(6, numPartitions=3), str(tmp_path))
     assert_rows(read_csv(spark, str(tmp_path)), [(str(number),) for number in range(6)])
     assert [file.read_text()[:3] for file in Path(folder).glob("*.csv")] == ["id\n"] * 3
+    assert spark.read.csv(str(tmp_path / "csv"), header=True).count() == 6
+    assert read_csv(spark, str(tmp_path)).count() == 6
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
@@ -62,39 +64,51 @@ def tiny_blocks(spark):
         yield
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_with_line_breaks_is_read_in_blocks(spark, tmp_path, tiny_blocks, line_end):
+@pytest.fixture(params=[10**6, 0], ids=["whole files", "in blocks"])
+def read_either_way(request, spark, tmp_path, tiny_blocks):
+    return lambda: read_csv(spark, str(tmp_path), split_above=request.param, most_lines=300)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_fields_with_line_breaks(tmp_path, read_either_way, line_end):
     texts = ["plain", " pad ", "a\nb", 'q"\n"q', "a\r\nb", "\n\n", '"', "x,y", "#", "\\", "₹", None]
     rows = [*product(texts, repeat=2), ("name", "sum.total"), ("long\n" * 200, "tail")]
     for name, part in (("one.csv", rows[::2]), ("two.csv", rows[1::2])):
         with open(tmp_path / name, "w", encoding="utf-8-sig", newline="") as file:
             writer = csv.writer(file, lineterminator=line_end)
             writer.writerows([("name", "sum.total"), *part, (), ("short",)])
-    read = read_csv(spark, str(tmp_path), split_above=0)
+    read = read_either_way()
     assert read.columns == ["name", "sum.total"]
     assert_rows(read, rows + [("short", None)] * 2)
 
 
+def test_inch_marks_blank_lines_and_odd_names(tmp_path, read_either_way):
+    content = '\n \n,a,a,A\n1,5" disk,6"\n\t\n2,"x\ny",7",8\r3\n'
+    (tmp_path / "plain.csv").write_text(content)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content.encode()))
+    (tmp_path / "empty.csv").touch()
+    read = read_either_way()
+    assert read.columns == ["Unnamed: 0", "a", "a.1", "A.2"]
+    rows = [("1", '5" disk', '6"', None), ("2", "x\ny", '7"', "8"), ("3", None, None, None)]
+    assert_rows(read, rows * 2)
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
-        ('a,b\n5" disk,1\n"x\ny",2\n', "stray or unclosed quote"),
-        ('a,b\n1,"open\n', "stray or unclosed quote"),
+        ('a,b\n"open,1\n2,3\n4,"5"\n', "stray or unclosed quote"),
+        ('a,b\n1,"open\n2,3\n', "stray or unclosed quote"),
+        ('a,b\n1,"' + "\n" * 300 + '"\n', "stray or unclosed quote"),
         ('a,b\n"x\ny",2,3\n', "More fields than the header"),
         ("b,a\n1,2\n", "header differs"),
     ],
+    ids=["first field", "last field", "endless field", "surplus field", "other header"],
 )
-def test_reading_in_blocks_refuses_what_it_cannot_place(spark, tmp_path, content, complaint):
+def test_what_would_lose_values_is_refused(tmp_path, read_either_way, content, complaint):
     (tmp_path / "sound.csv").write_text("a,b\n1,2\n")
     (tmp_path / "unsound.csv").write_text(content)
     with pytest.raises(PySparkException, match=complaint):
-        read_csv(spark, str(tmp_path), split_above=0).collect()
-
-
-def test_an_open_quote_cannot_gather_the_rest_of_a_file(spark, tmp_path):
-    (tmp_path / "deals.csv").write_text('a\n"open\n' + "line\n" * 20 + 'close"\n')
-    with pytest.raises(PySparkException, match="stray or unclosed quote"):
-        read_records(spark, [str(tmp_path)], most_lines=10).collect()
+        read_either_way().count()
 
 
 def test_deliveries_keep_extra_columns_and_explain_rejections(spark, store):
@@ -190,6 +204,13 @@ def test_intermediates_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in file for file in materialise(spark.range(3)).inputFiles())
 
 
+def test_only_intermediates_can_be_released(spark, small_dir):
+    stored, given = materialise(spark.range(3)), read_table(spark, small_dir, "load_runs")
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (stored, given)]
+    release(stored, given)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -2,9 +2,9 @@
 
 Adding doubles gives totals that shift with partitioning and land on the wrong side of a half cent.
 Adding decimals is exact, but several times slower, and fails on a junk amount such as 1e300. So an
-amount is split into whole units and billionths of a unit, both held as whole-valued doubles. These
-add without error for as long as a double can tell one unit from the next, and never overflow.
-Decimal arithmetic is needed once per group only, to round.
+amount is split into whole lots of 8,192 units, odd units and billionths of a unit, all held as
+whole-valued doubles. These never overflow, and the units add without error for up to 2·10^12 rows
+and totals of 7·10^19. Decimal arithmetic is needed once per group only, to round.
 
     deals.groupBy("sector").agg(*money.sums(amount)).select("sector", money.total())
 """
@@ -12,15 +12,17 @@ Decimal arithmetic is needed once per group only, to round.
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+LOTS = "_lots"
 UNITS = "_units"
 BILLIONTHS = "_billionths"
-PARTS = (UNITS, BILLIONTHS)
+PARTS = (LOTS, UNITS, BILLIONTHS)
 
+_LOT = 8192
 _BILLION = 1e9
 
 
-def split(amount: Column) -> tuple[Column, Column]:
-    """The nearest whole number, and the rest of the amount's decimal form in billionths."""
+def split(amount: Column) -> tuple[Column, Column, Column]:
+    """The nearest whole number in lots and units, and the rest of the decimal form in billionths."""
     units = F.rint(amount)
     rest = amount - units
     in_whole_cents = (rest == 0) | (F.rint(amount * 100) / 100 == amount)
@@ -30,7 +32,8 @@ def split(amount: Column) -> tuple[Column, Column]:
         .when(F.abs(amount) < 0.001, amount * _BILLION)
         .otherwise((decimal_rest.cast("decimal(19,18)") * int(_BILLION)).cast("double"))
     )
-    return units, billionths
+    lots = F.rint(units / _LOT)
+    return lots, F.nanvl(units - lots * _LOT, F.lit(0.0)), billionths
 
 
 def sums(amount: Column, weight: Column | None = None) -> list[Column]:
@@ -47,8 +50,8 @@ def merged_sums(where: Column | None = None) -> list[Column]:
 
 def total(over: WindowSpec | None = None) -> Column:
     """The unrounded sum of one group, or of the groups in a window. Null without amounts."""
-    units, billionths = (F.col(name) if over is None else F.sum(name).over(over) for name in PARTS)
-    return units + billionths / _BILLION
+    lots, units, billionths = (F.col(n) if over is None else F.sum(n).over(over) for n in PARTS)
+    return lots * _LOT + units + billionths / _BILLION
 
 
 def total_or_zero(over: WindowSpec | None = None) -> Column:
@@ -64,5 +67,6 @@ def rounded_total(divided_by: Column | int = 1) -> Column:
     divisor = F.lit(divided_by)
     billionth = F.lit("0.000000001").cast("decimal(9,9)")
     fraction = F.col(BILLIONTHS).try_cast("decimal(28,7)") * billionth
-    exact = F.col(UNITS).try_cast("decimal(21,0)") + fraction.cast("decimal(29,16)")
+    lots, units = (F.col(name).try_cast("decimal(18,0)") for name in (LOTS, UNITS))
+    exact = (lots * _LOT + units).try_cast("decimal(21,0)") + fraction.cast("decimal(29,16)")
     return F.coalesce(F.round(exact / divisor, 2).cast("double"), total() / divisor)

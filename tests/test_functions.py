@@ -182,3 +182,10 @@ def test_money_survives_absurd_amounts(spark):
 def test_money_does_not_depend_on_row_order(spark):
     orders = list(itertools.permutations([0.1, 0.2, 0.3, 1e9 + 0.07]))
     assert len(set(summed(spark, orders))) == 1
+
+
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_means_stay_exact_where_a_double_no_longer_counts_units(spark, partitions):
+    amounts = spark.range(400_000, numPartitions=partitions)
+    sums = amounts.agg(*money.sums(F.lit(99_999_999_999.0)))
+    assert sums.select(money.rounded_total(400_000)).first()[0] == 99_999_999_999.0

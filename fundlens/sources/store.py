@@ -12,10 +12,11 @@ at a time.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from fundlens.sources.files import Location
 from fundlens.sources.tables import empty_table
 
 _OWN_FOLDER = "write="
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass
@@ -83,6 +85,12 @@ class Version:
         """``append`` to several tables, writing them at the same time."""
         run_together(self.spark, *(partial(self.append, *table) for table in tables.items()))
 
+    def merge_newest(self, name: str, count: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Swap the last ``count`` folders of a table for what ``merge`` makes of their rows."""
+        table = self._table(name)
+        merged = merge(self._read(name, table.folders[-count:]))
+        table.folders[-count:] = self._write(name, merged, table.partition_by)
+
     def replace_partition(self, name: str, value: int, rows: DataFrame) -> None:
         """Swap one partition for those of ``rows`` that belong to it, even if there are none."""
         table = self._table(name)
@@ -103,7 +111,7 @@ class Version:
         self.tables.pop(name, None)
 
     def new_folder(self, name: str) -> str:
-        """A folder to fill with files that replace ``name``, such as a CSV export or a model."""
+        """A folder to fill with files that replace ``name``, such as a report or a model."""
         self.tables[name] = Table([_OWN_FOLDER + uuid4().hex])
         return self.folders(name)[0]
 
@@ -187,6 +195,26 @@ class Store:
         with self.update() as version:
             return version.replace(name, rows, partition_by)
 
+    def register(self, name: str, view: str) -> None:
+        """Point a catalog view at a table as it is now, for readers that don't use this library."""
+        version = self.current()
+        table, fields = version.tables[name], version.read(name).schema.fields
+
+        def part(folder: str | None) -> str:
+            values = {field.name: _quoted(field.name) if folder else "NULL" for field in fields}
+            if folder and table.partition_by:
+                label = unquote(folder.rpartition("=")[2]).encode().hex()
+                values[table.partition_by] = f"nullif(string(X'{label}'), '{_NULL_PARTITION}')"
+            typed = (
+                f"CAST({values[each.name]} AS {each.dataType.simpleString()}) {_quoted(each.name)}"
+                for each in fields
+            )
+            files = folder and _quoted(Location(self.spark, folder).absolute())
+            return f"SELECT {', '.join(typed)} " + (f"FROM parquet.{files}" if files else "LIMIT 0")
+
+        parts = map(part, version.folders(name) or [None])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(parts)}")
+
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have left in small files. Row order is not kept."""
         with self.update() as version:
@@ -218,5 +246,9 @@ def _is_own(folder: str) -> bool:
     return folder.startswith(_OWN_FOLDER)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _ddl(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()

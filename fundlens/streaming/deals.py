@@ -7,12 +7,13 @@ from fundlens.analytics.insights import sector_summary
 from fundlens.cleaning.recipe import amount_fault, normalise
 from fundlens.functions import money
 from fundlens.functions.columns import present
+from fundlens.operators.ordering import last_per_group
 from fundlens.schema import CLEAN_COLUMNS, DEAL_FIELDS
 from fundlens.session import cached, run_together
 from fundlens.sources.store import Version
 from fundlens.streaming.arrivals import first_arrivals
 from fundlens.streaming.job import StreamingJob
-from fundlens.streaming.tables import KeyedTable
+from fundlens.streaming.tables import KeyedTable, append_batch, matching
 from fundlens.warehouse.feed import MESSAGE_ORDER, NEW, changes, unusable_messages, winning_changes
 
 QUARANTINE = "quarantine"
@@ -40,8 +41,9 @@ class CleanDeals(StreamingJob):
 
     def apply(self, version: Version, batch: DataFrame) -> None:
         with cached(batch):
-            version.append(self.DEALS, batch.where(present("deal")).select("deal.*"))
-            version.append(QUARANTINE, batch.where(present("reason")).select("message.*", "reason"))
+            append_batch(version, self.DEALS, batch.where(present("deal")).select("deal.*"))
+            refused = batch.where(present("reason")).select("message.*", "reason")
+            append_batch(version, QUARANTINE, refused)
 
     def set_aside(self) -> DataFrame:
         """Each refused message once, as it was sent, with the ``reason``."""
@@ -80,10 +82,12 @@ class SectorFunding(StreamingJob):
     """Keeps the table ``sector_funding`` current, starting from a snapshot of stored deals.
 
     The snapshot is summed once. Each batch then takes out what its deals used to contribute and
-    adds what they contribute now.
+    adds what they contribute now. A small batch looks its deals up by id, which skips most of a
+    snapshot that is stored in order of id.
     """
 
     CHANGED = KeyedTable("changed_deals", ["deal_id"], MESSAGE_ORDER)
+    REPLACED = "deals_before_last_batch"
     TOTALS = "running_totals"
     SUMMARY = "sector_funding"
 
@@ -100,12 +104,14 @@ class SectorFunding(StreamingJob):
 
     def apply(self, version: Version, batch: DataFrame) -> None:
         published = self.store.current()
-        touched = self.CHANGED.upsert(version, winning_changes(batch)).select("deal_id")
-        before = self._snapshot.join(touched, "deal_id", "semi")
+        winners = self.CHANGED.upsert(version, winning_changes(batch))
+        touched = matching(winners.select("deal_id"))
+        # A stored deal has no sending time, so it comes before every message.
+        known = touched(self._snapshot).unionByName(winners.limit(0), allowMissingColumns=True)
         if self.CHANGED.name in published.tables:
-            changed = self.CHANGED.read(published, among=touched).select(*before.columns)
-            before = before.join(changed, "deal_id", "anti").unionByName(changed)
-        after = self.CHANGED.read(version, among=touched)
+            known = known.unionByName(self.CHANGED.read(published, touched))
+        before = version.replace(self.REPLACED, last_per_group(known, ["deal_id"], MESSAGE_ORDER))
+        after = last_per_group(before.unionByName(winners), ["deal_id"], MESSAGE_ORDER)
         moves = _contributions(after, +1).unionByName(_contributions(before, -1))
         self._sum_up(version, published.read(self.TOTALS).unionByName(moves))
 

@@ -14,11 +14,11 @@ from fundlens.session import cached, run_together
 from fundlens.sources import deliveries
 from fundlens.sources.store import Store, Version
 from fundlens.streaming.job import StreamingJob
-from fundlens.streaming.tables import TotalsTable
+from fundlens.streaming.tables import TotalsTable, append_batch, matching
 
 _TOTALS_SCHEMA = (
     "file_id bigint, accepted_lines bigint, rejected_lines bigint, deals bigint, "
-    f"{money.UNITS} double, {money.BILLIONTHS} double"
+    + ", ".join(f"{name} double" for name in money.PARTS)
 )
 
 
@@ -43,8 +43,8 @@ class CsvIngest(StreamingJob):
             deals = self._not_yet_stored(version, clean(raw.select("file_id", *DEAL_FIELDS)), batch)
             loaded, _ = run_together(
                 self.spark,
-                lambda: version.append(self.DEALS, deals),
-                lambda: version.append(self.REJECTED, deliveries.rejected_lines(parsed)),
+                lambda: append_batch(version, self.DEALS, deals),
+                lambda: append_batch(version, self.REJECTED, deliveries.rejected_lines(parsed)),
             )
             lines, funding = deliveries.count_lines(parsed), funding_by(loaded, "file_id")
             self.TOTALS.add(version, lines.unionByName(funding, allowMissingColumns=True))
@@ -64,13 +64,9 @@ class CsvIngest(StreamingJob):
         return Store(self.spark, f"{self.output}/ledger").replace("files", ledger)
 
     def _not_yet_stored(self, version: Version, deals: DataFrame, lines: DataFrame) -> DataFrame:
-        """Drop what earlier batches loaded. Stored deals are read only if a file is continued."""
+        """Drop what earlier batches loaded. Only the stored deals of continued files are read."""
         if self.DEALS not in version.tables:
             return deals
-        files = lines.select("file_id").distinct()
-        continued = version.read(self.TOTALS.name).join(files, "file_id", "semi")
-        first, last = continued.agg(F.min("file_id"), F.max("file_id")).first()
-        if first is None:
-            return deals
-        stored = version.read(self.DEALS).where(F.col("file_id").between(first, last))
-        return null_safe_join(deals, stored, deals.columns, "anti")
+        in_batch = matching(lines.select("file_id").dropna().distinct())
+        continued = matching(in_batch(version.read(self.TOTALS.name)).select("file_id").distinct())
+        return null_safe_join(deals, continued(version.read(self.DEALS)), deals.columns, "anti")

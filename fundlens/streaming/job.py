@@ -1,12 +1,14 @@
 """What all streaming jobs share: starting, publishing each batch once, and replaying a log."""
 
 from abc import ABC, abstractmethod
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlens.session import parallelism, tasks_for, temporary_settings
+from fundlens.sources.files import Location
 from fundlens.sources.store import Store, Version
 from fundlens.sources.tables import spread
 
@@ -104,15 +106,25 @@ def read_inbox(
 
 
 def replay(job: StreamingJob, log: DataFrame, schema: str, arrival: Column) -> DataFrame:
-    """Backfill a new job from a stored log, and return its result.
+    """Backfill a job from a stored log, and return its result.
 
     The log reaches the job's inbox in two halves, by the non-null number ``arrival``. The job stops
     after the first and resumes from its checkpoint for the second, as it does between scheduled
     runs. Files that arrive in the inbox later continue the same stream.
+
+    The cut is recorded and a half appears only when it is complete, so a backfill that crashed or
+    finished can be run again on the same output.
     """
     spark, inbox = job.spark, f"{job.output}/inbox"
-    halfway = log.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0]
+    staging = Store(spark, f"{job.output}/_backfill")
+    if staging.current().number == 0:
+        with staging.update() as version:
+            version.notes["halfway"] = log.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0]
+    halfway = staging.current().notes["halfway"]
     for name, arrived in (("first", arrival <= halfway), ("second", arrival > halfway)):
-        spread(log.where(arrived)).write.parquet(f"{inbox}/{name}-half")
+        half, draft = Location(spark, f"{inbox}/{name}-half"), f"{staging.path}/{uuid4().hex}"
+        if not half.exists():
+            spread(log.where(arrived)).write.parquet(draft)
+            Location(spark, draft).rename_to(half)
         job.catch_up(read_inbox(spark, inbox, schema), state_partitions=tasks_for(log))
     return job.result()

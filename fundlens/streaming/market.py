@@ -12,7 +12,7 @@ from fundlens.operators.ordering import top_per_group
 from fundlens.sources.store import Version
 from fundlens.streaming.arrivals import first_arrivals
 from fundlens.streaming.job import StreamingJob
-from fundlens.streaming.tables import TotalsTable
+from fundlens.streaming.tables import TotalsTable, append_batch
 from fundlens.warehouse.feed import AMEND, NEW, normalise_messages
 
 
@@ -81,7 +81,7 @@ class AmountAlerts(StreamingJob):
         )
 
     def apply(self, version: Version, batch: DataFrame) -> None:
-        version.append(self.ALERTS, batch)
+        append_batch(version, self.ALERTS, batch)
 
     def result(self) -> DataFrame:
         return self.store.read(self.ALERTS)

@@ -12,7 +12,7 @@ from fundlens.session import cached
 from fundlens.sources.store import Version
 from fundlens.streaming.arrivals import first_arrivals, is_first_arrival, with_batch_clock
 from fundlens.streaming.job import StreamingJob
-from fundlens.streaming.tables import KeyedTable, TotalsTable
+from fundlens.streaming.tables import KeyedTable, TotalsTable, append_batch
 from fundlens.warehouse.feed import AMEND, NEW, WITHDRAW, normalise_messages
 
 _MICROSECOND = timedelta(microseconds=1)
@@ -52,8 +52,8 @@ class HourlyQuality(StreamingJob):
             "date_nulls": sum_if(is_message, F.col("date_nulls")),
         }
         added = batch.groupBy(*keys).agg(*(count.alias(name) for name, count in counts.items()))
-        hours = self.SCORES.with_stored(version, added, keys).groupBy(*keys)
-        totals = hours.agg(*(F.sum(name).alias(name) for name in counts))
+        hours = self.SCORES.with_stored(version, added, keys, ("hour_start", "hour_start"))
+        totals = hours.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
         self.SCORES.upsert(version, checks.with_score(totals))
 
     def result(self) -> DataFrame:
@@ -103,7 +103,7 @@ class Timeliness(StreamingJob):
         with cached(batch):
             set_aside = batch.where(present("set_aside"))
             flagged = set_aside.select("set_aside.*", "timing", "delay_seconds")
-            version.append(self.BADLY_TIMED, flagged)
+            append_batch(version, self.BADLY_TIMED, flagged)
             counts = batch.groupBy(*self.COUNTS.keys).agg(
                 F.count("message_id").alias("messages"),
                 F.max("deliveries").alias("deliveries"),
@@ -126,7 +126,7 @@ class DeliverySessions(StreamingJob):
 
     Spark's session windows need a watermark, and would sort all of a provider's messages in one
     task. Here a batch is first summed per time slot one gap long, within which all messages belong
-    together. Those few intervals are then merged with the provider's stored sessions. A session
+    together. Those few intervals are then merged with the provider's nearby sessions. A session
     that is swallowed by an earlier one stays in the table with 0 messages.
     """
 
@@ -150,7 +150,8 @@ class DeliverySessions(StreamingJob):
             F.count(F.lit(1)).alias("messages"),
             F.count_if("withdraws").alias("withdrawals"),
         )
-        intervals = self.SESSIONS.with_stored(version, slots, ["provider"])
+        period = ("first_sent", "last_sent")
+        intervals = self.SESSIONS.with_stored(version, slots, ["provider"], period, self._gap_micros)
         self.SESSIONS.upsert(version, self._changed_sessions(intervals))
 
     def result(self) -> DataFrame:

@@ -1,23 +1,58 @@
-"""Stored tables that a micro-batch changes at the cost of its own rows.
+"""Stored tables that a micro-batch changes by appending its own rows.
 
-A batch only appends. Reading merges the rows of each key, and after ``compact_after`` batches the
-table is rewritten in its merged form.
+Reading merges the rows of each key. Whenever ``compact_after`` folders of the same age have piled
+up, they are merged into one. So a row is rewritten only a logarithmic number of times, and the list
+of folders stays short.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundlens.operators.joins import null_safe_join
 from fundlens.operators.ordering import last_per_group
 from fundlens.sources.store import Version
 
-COMPACT_AFTER = 32
+COMPACT_AFTER = 16
+LISTED_KEYS = 1000
 
 _WRITTEN_IN = "_written_in"
 
+Reshape = Callable[[DataFrame], DataFrame]
+
+
+def append_batch(
+    version: Version,
+    name: str,
+    rows: DataFrame,
+    merge: Reshape = lambda rows: rows.hint("rebalance"),
+    compact_after: int = COMPACT_AFTER,
+) -> DataFrame:
+    """Append to a table, ``merge`` its newest folders if they are due, and return the new rows."""
+    written = version.append(name, rows)
+    batches = version.notes[f"{name}_batches"] = version.notes.get(f"{name}_batches", 0) + 1
+    due = 1
+    while batches % compact_after == 0:
+        batches //= compact_after
+        due += compact_after - 1
+    if due > 1:
+        version.merge_newest(name, due, merge)
+    return written
+
+
+def matching(keys: DataFrame) -> Reshape:
+    """A filter for the rows whose key is in a table of one integer column without nulls.
+
+    A few keys become a predicate, by which the scan skips files and row groups. More are joined.
+    """
+    (name,) = keys.columns
+    listed = [str(key) for (key,) in keys.head(LISTED_KEYS + 1)]
+    if len(listed) > LISTED_KEYS:
+        return lambda rows: rows.join(keys, name, "semi")
+    return lambda rows: rows.where(f"{name} IN ({', '.join(listed)})" if listed else "false")
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -30,28 +65,49 @@ class KeyedTable:
 
     def upsert(self, version: Version, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, which have distinct keys, and return them as written."""
-        stamp = F.lit(version.number)
-        written = version.append(self.name, rows.withColumn(_WRITTEN_IN, stamp))
-        if len(version.folders(self.name)) > self.compact_after:
-            version.replace(self.name, self.read(version).withColumn(_WRITTEN_IN, stamp))
+        stamped = rows.withColumn(_WRITTEN_IN, F.lit(version.number))
+        written = append_batch(version, self.name, stamped, self._compacted, self.compact_after)
         return written.drop(_WRITTEN_IN)
 
-    def read(self, version: Version, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match ``among``, which has some key columns."""
-        rows = version.read(self.name)
-        if among is not None:
-            rows = null_safe_join(rows, among, among.columns, "semi")
+    def read(self, version: Version, only: Reshape = lambda rows: rows) -> DataFrame:
+        """The current rows. The filter ``only`` must keep a key's last row if it keeps any."""
+        rows = only(version.read(self.name))
         if len(version.folders(self.name)) > 1:
             rows = last_per_group(rows, self.keys, self.order)
         return rows.drop(_WRITTEN_IN)
 
-    def with_stored(self, version: Version, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """``rows``, together with any current rows that match one of them ``on`` key columns."""
+    def with_stored(
+        self,
+        version: Version,
+        rows: DataFrame,
+        on: Sequence[str],
+        period: tuple[str, str],
+        margin_micros: int = 0,
+    ) -> DataFrame:
+        """``rows``, and the current rows that match one ``on`` key columns and lie near in time.
+
+        ``period`` names a row's first and last moment. Files wholly outside the batch's period,
+        widened by the margin, are skipped.
+        """
         if self.name not in version.tables:
             return rows
+        (first, last), span = period, Observation()
+        ends = F.min(F.unix_micros(first)).alias("from"), F.max(F.unix_micros(last)).alias("to")
         # Written first, as a plan that named a batch twice would update the stream's state twice.
-        rows = version.replace(f"{self.name}_last_batch", rows)
-        return rows.unionByName(self.read(version, rows.select(*on)), allowMissingColumns=True)
+        rows = version.replace(f"{self.name}_last_batch", rows.observe(span, *ends))
+
+        def moment(end: str, sign: int) -> Column:
+            return F.timestamp_micros(F.lit((span.get[end] or 0) + sign * margin_micros))
+
+        def near(stored: DataFrame) -> DataFrame:
+            overlaps = (F.col(last) >= moment("from", -1)) & (F.col(first) <= moment("to", +1))
+            return null_safe_join(stored.where(overlaps), rows.select(*on), on, "semi")
+
+        return rows.unionByName(self.read(version, near), allowMissingColumns=True)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        """Ordered by the last key, a time or an id, so that lookups can skip most files."""
+        return last_per_group(rows, self.keys, self.order).orderBy(*reversed(self.keys))
 
 
 @dataclass(frozen=True)
@@ -65,13 +121,13 @@ class TotalsTable:
 
     def add(self, version: Version, rows: DataFrame) -> None:
         """Count ``rows`` into the totals of their keys."""
-        version.append(self.name, rows)
-        if len(version.folders(self.name)) > self.compact_after:
-            version.replace(self.name, self.read(version))
+        append_batch(version, self.name, rows, self._summed, self.compact_after)
 
     def read(self, version: Version, schema_if_absent: str | None = None) -> DataFrame:
         """One row of totals per key."""
-        rows = version.read(self.name, schema_if_absent)
+        return self._summed(version.read(self.name, schema_if_absent))
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
         totals = (
             (F.max(name) if name in self.maxima else F.sum(name)).alias(name)
             for name in rows.columns

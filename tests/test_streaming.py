@@ -1,6 +1,7 @@
 """Streams give the batch answer for any arrival order, batch boundaries and crashes."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -10,12 +11,13 @@ from fundlens.crosscheck import statement
 from fundlens.schema import FEED_SCHEMA
 from fundlens.sources.store import Store
 from fundlens.sources.tables import read_table
+from fundlens.streaming import queries
 from fundlens.streaming.deals import CleanDeals, LatestDeals, SectorFunding
 from fundlens.streaming.ingest import CsvIngest
 from fundlens.streaming.job import STATE_SETTINGS, read_inbox
 from fundlens.streaming.market import AmountAlerts, TopInvestors
 from fundlens.streaming.providers import DeliverySessions, HourlyQuality, Timeliness
-from fundlens.streaming.tables import KeyedTable, TotalsTable
+from fundlens.streaming.tables import KeyedTable, TotalsTable, append_batch, matching
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.samples import SCHEMAS, message, read_rows, stored_deals, table
 
@@ -164,3 +166,39 @@ def test_a_totals_table_is_compacted_without_changing(spark, tmp_path):
             totals.add(version, table(spark, "key string, count bigint, peak int", [row]))
         assert len(store.current().folders("totals")) <= 2
     assert_rows(totals.read(store.current()), [("a", 9, 5), (None, 6, 1)])
+
+
+def test_folder_lists_stay_short_and_old_folders_are_left_alone(spark, tmp_path):
+    store, listed = Store(spark, str(tmp_path)), []
+    for number in range(12):
+        with store.update() as version:
+            append_batch(version, "log", spark.range(number, number + 1, 1, 1), compact_after=3)
+        listed.append(store.current().folders("log"))
+    assert list(map(len, listed)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2]
+    assert listed[11][0] == listed[8][0]
+    assert_rows(store.read("log"), [(number,) for number in range(12)])
+
+
+def test_lookups_of_a_small_batch_reach_the_files(spark, tmp_path, capsys):
+    store, hours = Store(spark, str(tmp_path)), KeyedTable("hours", ["hour"])
+    rows = spark.range(2000).selectExpr("id", "timestamp_seconds(id * 3600) AS hour")
+    with store.update() as version:
+        hours.upsert(version, rows)
+        by_time = hours.with_stored(version, rows.where("id = 7"), ["hour"], ("hour", "hour"))
+    by_id = hours.read(store.current(), matching(spark.range(7, 8)))
+    for found, count, pushed in ((by_time, 2, "GreaterThanOrEqual"), (by_id, 1, "EqualTo")):
+        found.explain("formatted")
+        assert re.search(f"PushedFilters: .*{pushed}", capsys.readouterr().out)
+        assert found.count() == count
+    assert hours.read(store.current(), matching(spark.range(1500))).count() == 1500
+
+
+def test_a_backfill_can_be_rerun_after_a_crash_and_after_success(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(LatestDeals, "apply", lambda *_: 1 / 0)
+        queries.stream_upsert_deals(spark, awkward_dir, str(tmp_path))
+    for _ in range(2):
+        result = queries.stream_upsert_deals(spark, awkward_dir, str(tmp_path))
+        assert_matches_sql(result, statement("stream_upsert_deals"), awkward_dir)

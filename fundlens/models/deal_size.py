@@ -96,7 +96,7 @@ class DealSizeModel:
         adjusted = F.col("expected_size") + F.coalesce("effect", F.lit(0.0))
         for name in note["effects"]:
             effects = self.version.read(f"{name}_effects")
-            sized = skew_join(sized, effects, [name], spread_by=apart, how="left")
+            sized = skew_join(sized, effects, [name], spread_by=apart, how="left", keys_from=deals)
             sized = sized.withColumn("expected_size", adjusted).drop("effect")
         return sized
 

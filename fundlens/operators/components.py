@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.joins import skew_join
-from fundlens.sources.scratch import materialise, materialise_counted
+from fundlens.sources.scratch import materialise, materialise_counted, release
 
 _PASSES_PER_ORDER = 4
 
@@ -40,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if size == 0:
             break
         choices.append(materialise(_choose(remaining, seed=passes // _PASSES_PER_ORDER)))
-        remaining, size = materialise_counted(_contracted(remaining, choices[-1]))
+        earlier = remaining
+        remaining, size = materialise_counted(_contracted(earlier, choices[-1]))
+        release(earlier)
     if not choices:
         return remaining.toDF("node", "component")
 
@@ -68,6 +70,8 @@ def _choose(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, choices: DataFrame) -> DataFrame:
+    joined = edges
     for end, other in (("low", "high"), ("high", "low")):
-        edges = skew_join(edges, choices.toDF(end, f"new_{end}"), [end], spread_by=[other])
-    return _simplified(edges.select("new_low", "new_high").toDF("low", "high"))
+        renamed = choices.toDF(end, f"new_{end}")
+        joined = skew_join(joined, renamed, [end], spread_by=[other], keys_from=edges)
+    return _simplified(joined.select("new_low", "new_high").toDF("low", "high"))

@@ -39,14 +39,19 @@ def skew_join(
     *,
     spread_by: Sequence[str],
     how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """``null_safe_join`` for ``facts`` that may have dominant keys and a ``lookup`` that has none.
 
     A lookup within the session's broadcast limit needs no shuffle and no help. Otherwise the facts
     of each hot key are salted with a hash of ``spread_by``, columns that tell them apart, and only
     those keys' lookup rows are repeated. Milder skew is left to adaptive execution.
+
+    In a chain of joins, name the stored input as ``keys_from``. Hot keys are then sought there,
+    and the earlier joins are not run again for it.
     """
-    ways = None if fits_broadcast(lookup) else _ways_to_split(facts, on)
+    sketched = facts if keys_from is None else keys_from
+    ways = None if fits_broadcast(lookup) else _ways_to_split(sketched, on)
     if ways is None:
         return null_safe_join(facts, lookup, on, how)
     salted = facts.withColumn(_SALT, _one_of(ways, spread_by))
@@ -57,20 +62,22 @@ def skew_join(
 @contextmanager
 def repeated_join(
     facts: DataFrame, key: str, *, spread_by: Sequence[str]
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+) -> Iterator[Callable[..., DataFrame]]:
     """An inner ``skew_join`` on a non-null key, for a loop that brings a new lookup in each pass.
 
     The stored ``facts`` are salted, partitioned, sorted and cached once, so a pass shuffles only
-    its lookup. The block gets a function from a lookup to the joined rows.
+    its lookup. The block gets a function from a lookup to the joined rows. A lookup that the
+    caller has counted and found to be ``few`` is broadcast instead.
     """
     ways, tasks = _ways_to_split(facts, [key]), tasks_for(facts)
     on = [key] if ways is None else [key, _SALT]
     salted = facts if ways is None else facts.withColumn(_SALT, _one_of(ways, spread_by))
     with cached(salted.repartition(tasks, *on).sortWithinPartitions(*on)) as laid_out:
 
-        def join(lookup: DataFrame) -> DataFrame:
+        def join(lookup: DataFrame, few: bool = False) -> DataFrame:
             repeated = lookup if ways is None else lookup.withColumn(_SALT, _each_of(ways))
-            return laid_out.join(repeated.repartition(tasks, *on).hint("merge"), on).drop(_SALT)
+            placed = F.broadcast(repeated) if few else repeated.repartition(tasks, *on).hint("merge")
+            return laid_out.join(placed, on).drop(_SALT)
 
         yield join
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from fundlens.session import parallelism
 
-HOT_SHARE = 0.005
+# A key is hot if it has the rows of this many average tasks, within these bounds on its share.
+HOT_TASKS = 4
+HOT_SHARES = (0.0001, 0.005)
 
 # A frequent-items sketch with this many counters per reportable value is off by less than a fifth
 # of the reporting threshold.
@@ -46,9 +48,10 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that is too large for one task, and how many tasks should share it.
 
-    A key needs ``HOT_SHARE`` of the rows to be listed, which bounds the result at a few hundred.
+    The share that a key needs falls as the session gets wider, and bounds the result at 10,000.
     """
     tasks = parallelism(rows.sparkSession)
-    frequent = frequent_values(rows, F.xxhash64(*keys), HOT_SHARE).collect()
+    share = min(max(HOT_TASKS / tasks, HOT_SHARES[0]), HOT_SHARES[1])
+    frequent = frequent_values(rows, F.xxhash64(*keys), share).collect()
     ways = {key.value: math.ceil(4 * tasks * key.approx_rows / key.total_rows) for key in frequent}
     return {key: count for key, count in ways.items() if count > 1}

@@ -49,6 +49,19 @@ def test_only_dominant_keys_are_hot(skewed):
     assert hot_keys(skewed, ["id"]) == hot_keys(skewed.limit(0), ["key"]) == {}
 
 
+def test_a_wide_session_splits_smaller_keys(spark):
+    rows = spark.range(100_000).select(F.greatest("id", F.lit(400)).alias("key"))
+    assert hot_keys(rows, ["key"]) == {}
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        (ways,) = hot_keys(rows, ["key"]).values()
+    assert ways >= 80
+
+
+def test_chained_joins_seek_hot_keys_in_the_stored_input(skewed, no_broadcast):
+    costly = skewed.where(F.assert_true(F.col("id") < 0).isNull())
+    skew_join(costly, skewed.groupBy("key").count(), ["key"], spread_by=["id"], keys_from=skewed)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_skew_join_gives_the_rows_of_a_plain_join(spark, skewed, no_broadcast, how):
     lookup = table(spark, "key int, label string", [(0, "hot"), (4, "cold"), (-1, "unused")])

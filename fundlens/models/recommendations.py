@@ -5,6 +5,9 @@ market has a list of all investors, scored by their share of all holdings. A can
 its best in the lists of the company's investors and of the market. A company with k investors can
 rule out at most k entries of a list, so reading each list only k entries deeper than the number of
 suggestions wanted gives exactly the best of all candidates.
+
+Partners met only in crowds are listed once for all investors that are in the same crowds. A company
+reads such a list once, for that one of its investors who gives it the highest scores.
 """
 
 from datetime import date
@@ -14,9 +17,9 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.columns import present
 from fundlens.models.evaluation import report_metrics
-from fundlens.network.graph import CoInvestmentGraph
+from fundlens.network.graph import CROWD_SIZE, CoInvestmentGraph
 from fundlens.network.pairs import holdings
-from fundlens.operators.joins import side_by_side, skew_join
+from fundlens.operators.joins import side_by_side, skew_join, tiled_join
 from fundlens.operators.ordering import sequence_groups, top_per_group
 from fundlens.sources.scratch import materialise, materialise_counted
 from fundlens.sources.store import Store
@@ -27,20 +30,26 @@ _ENTRIES_PER_PAGE = 16
 _LINK = ["company_name", "investor"]
 
 
-def candidates(deals: DataFrame, count: int) -> DataFrame:
+def candidates(deals: DataFrame, count: int, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """For each funded company, new investors among which its best ``count`` are sure to be.
 
     ``score`` is the model's. ``popularity``, where not null, is the market's alone, and the best
     ``count`` by that are included too.
     """
     held, total = materialise_counted(holdings(deals))
-    entries = materialise(_lists(CoInvestmentGraph(deals), held, total))
+    graph = CoInvestmentGraph(deals, crowd_size)
+    entries = materialise(_lists(graph, held))
     lengths = entries.groupBy("via").agg(F.max("position").alias("length"))
     depths = held.groupBy("company_name").agg((F.count(F.lit(1)) + count).alias("depth"))
 
-    backers = skew_join(held, depths, ["company_name"], spread_by=["investor"])
-    backers = backers.withColumnRenamed("investor", "via")
-    asks = backers.unionByName(depths, allowMissingColumns=True)
+    own_lists = (
+        skew_join(held, _readers(graph), ["investor"], spread_by=["company_name"])
+        .groupBy("company_name", "via")
+        .agg(F.min("scale").alias("scale"))
+    )
+    asks = skew_join(own_lists, depths, ["company_name"], spread_by=["via"]).unionByName(
+        depths.withColumn("scale", F.lit(float(total))), allowMissingColumns=True
+    )
     last_page = F.floor((F.least("depth", "length") - 1) / _ENTRIES_PER_PAGE)
     pages = skew_join(asks, lengths, ["via"], spread_by=["company_name"]).withColumn(
         "page", F.explode(F.sequence(F.lit(0), last_page))
@@ -51,6 +60,7 @@ def candidates(deals: DataFrame, count: int) -> DataFrame:
     # Present investors enter without a score, which marks them to be ruled out.
     return (
         found.where(F.col("position") <= F.col("depth"))
+        .withColumn("score", F.col("weight") / F.col("scale"))
         .select(*_LINK, "score", F.when(~present("via"), F.col("score")).alias("popularity"))
         .unionByName(held, allowMissingColumns=True)
         .groupBy(*_LINK)
@@ -64,17 +74,28 @@ def candidates(deals: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _lists(graph: CoInvestmentGraph, held: DataFrame, total: int) -> DataFrame:
-    """Entries of ``investor``, ``score`` and ``position`` in the list of ``via``, null for all."""
-    ties = graph.ties()
-    totals = ties.groupBy("node").agg(F.sum("weight").alias("total"))
-    shares = skew_join(ties, totals, ["node"], spread_by=["neighbour"]).select(
-        "node", "neighbour", (F.col("weight") / (F.col("total") + _SMOOTHING)).alias("score")
-    )
-    partners = graph.named(shares, via="node", investor="neighbour")
-    market = held.groupBy("investor").agg((F.count(F.lit(1)) / total).alias("score"))
+def _readers(graph: CoInvestmentGraph) -> DataFrame:
+    """Each ``investor`` with its lists, ``via``, and the ``scale`` from their weights to scores."""
+    nodes = graph.strengths().join(graph.investors, "node")
+    lists = [F.col("node").cast("string")]
+    if graph.crowds is not None:
+        nodes, lists = nodes.join(graph.kinds, "node", "left"), [*lists, "kind"]
+    via, scale = F.explode(F.array_compact(F.array(*lists))), F.col("strength") + _SMOOTHING
+    return materialise(nodes.select("investor", via.alias("via"), scale.alias("scale")))
+
+
+def _lists(graph: CoInvestmentGraph, held: DataFrame) -> DataFrame:
+    """Entries of ``investor``, ``weight`` and ``position`` in the list ``via``, null for all."""
+    weight = (F.col("weight") + F.col("shared")).alias("weight")
+    via = F.col("node").cast("string").alias("via")
+    ties = graph.links_with_crowds().select(via, "neighbour", weight)
+    if graph.crowds is not None:
+        met = tiled_join(graph.meetings, graph.kinds.toDF("node", "other_kind"), ["other_kind"])
+        ties = ties.union(met.select("kind", "node", "shared"))
+    market = held.groupBy("investor").agg(F.count(F.lit(1)).alias("weight"))
+    partners = graph.named(ties, investor="neighbour")
     entries = materialise(partners.unionByName(market, allowMissingColumns=True))
-    costed = entries.withColumn("cost", -F.col("score"))
+    costed = entries.withColumn("cost", -F.col("weight"))
     return sequence_groups(costed, "via", ["cost", "investor"]).drop("cost")
 
 

@@ -4,49 +4,73 @@ This is the Louvain method (Blondel and others, 2008) in parallel form. In each
 of the nodes move to the neighbouring circle that raises modularity most; moving all at once would
 make partners swap places for ever. Modularity discounts ties that an investor's sheer activity
 explains, which keeps the largest funds from pulling everyone into one circle. The circles found
-are then treated as nodes themselves, to join up fragments.
+are then treated as nodes themselves, to join up fragments. Both go on while modularity rises.
+
+A crowd counts in full without being spelt out as pairs: it pulls a member towards each circle by
+the number of that circle's other members in it.
 """
 
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.columns import most_frequent, sum_if
+from fundlens.functions.columns import most_frequent
 from fundlens.functions.draws import Draws
-from fundlens.network.graph import CoInvestmentGraph
-from fundlens.operators.joins import repeated_join, skew_join
-from fundlens.sources.scratch import materialise, materialise_measured
+from fundlens.network.graph import CoInvestmentGraph, kinds_of
+from fundlens.operators.joins import repeated_join, skew_join, tiled_join
+from fundlens.operators.ordering import top_per_group
+from fundlens.sources.scratch import materialise, materialise_measured, release
 from fundlens.sources.store import Store
 
-_SETTLED_SHARE = 0.01
+_NODE = ["node", "strength", "lot"]
+
+
+@dataclass(frozen=True)
+class _Level:
+    """A graph of investors or of circles. ``crowds`` has the ``members`` of a node in a crowd."""
+
+    nodes: DataFrame
+    links: DataFrame
+    crowds: DataFrame | None
+
+    def merged(self, members: DataFrame) -> "_Level":
+        """The graph whose nodes are the circles of these ``members``, with their inner links."""
+        sums = self.nodes.join(members, "node").groupBy("community").sum("strength")
+        nodes = sums.toDF("node", "strength").join(self.nodes.drop("strength"), "node")
+        between = _with_circles(self.links, members).groupBy("community", "other_community")
+        links = between.sum("weight").toDF(*self.links.columns)
+        crowds = self.crowds and materialise(_turnout(self.crowds, members).toDF(*self.crowds.columns))
+        return _Level(materialise(nodes), materialise(links), crowds)
 
 
 def investor_circles(
-    graph: CoInvestmentGraph,
-    *,
-    sweeps: tuple[int, ...] = (8, 4),
-    min_share: float = 0.1,
-    seed: int = 42,
+    graph: CoInvestmentGraph, *, min_gain: float = 0.002, min_share: float = 0.02, seed: int = 42
 ) -> DataFrame:
     """Each tied ``investor`` with its ``community``, which is named after its strongest member.
 
     ``community_investors`` is the circle's size, ``strength`` the weight of the investor's ties,
     and ``inside_share`` the part of that which stays within the circle.
 
-    ``sweeps`` gives the most sweeps on each level. Two circles merge only if ``min_share`` of one's
-    ties, beyond what chance explains, lead to the other; modularity alone would merge ever more
-    distinct circles as the market grows.
+    Sweeps end when two in a row add less than ``min_gain`` to modularity, and levels when a whole
+    one does. Two circles merge only if ``min_share`` of one's ties, beyond what chance explains,
+    lead to the other; modularity alone would merge ever more distinct circles as the market grows.
     """
-    ties = graph.ties()
     # Node numbers change with the layout of the data, so chance is drawn from the names.
     lots = graph.investors.select("node", Draws(seed, "investor").bits("turns").alias("lot"))
-    members = _settle(ties, lots, sweeps[0], min_share=0.0)
-    for most_sweeps in sweeps[1:]:
-        between = _with_circles(ties, members).groupBy("community", "other_community").sum("weight")
-        merges = _settle(materialise(between.toDF(*ties.columns)), lots, most_sweeps, min_share)
-        merges = merges.toDF("community", "merged")
+    nodes, size = materialise_measured(graph.strengths().join(lots, "node"), all=F.sum("strength"))
+    crowds = graph.crowds and graph.crowds.withColumn("members", F.lit(1).cast("long"))
+    first, total = _Level(nodes, graph.links, crowds), float(size["all"] or 1)
+    members, gain = _settle(first, total, min_gain, min_share=0.0)
+    level, moves = first, members
+    while gain >= min_gain:
+        level = level.merged(moves)
+        moves, gain = _settle(level, total, min_gain, min_share)
+        merges = moves.toDF("community", "merged")
         regrouped = skew_join(members, merges, ["community"], spread_by=["node"])
         members = materialise(regrouped.select("node", F.col("merged").alias("community")))
-    return graph.named(_describe(ties, members), investor="node", community="community")
+    return graph.named(_describe(first, members), investor="node", community="community")
 
 
 def circle_summaries(members: DataFrame) -> DataFrame:
@@ -83,36 +107,48 @@ def publish_circles(graph: CoInvestmentGraph, store: Store) -> DataFrame:
 def _with_circles(edges: DataFrame, members: DataFrame) -> DataFrame:
     others = members.toDF("neighbour", "other_community")
     near = skew_join(edges, members, ["node"], spread_by=["neighbour"])
-    return skew_join(near, others, ["neighbour"], spread_by=["node"])
+    return skew_join(near, others, ["neighbour"], spread_by=["node"], keys_from=edges)
 
 
-def _settle(edges: DataFrame, lots: DataFrame, most_sweeps: int, min_share: float) -> DataFrame:
-    """The ``community`` of each ``node`` once few nodes want to move."""
-    strengths = edges.groupBy("node").agg(F.sum("weight").cast("double").alias("strength"))
-    nodes, size = materialise_measured(
-        strengths.join(lots, "node"),
-        total=F.coalesce(F.sum("strength"), F.lit(1.0)),
-        nodes=F.count(F.lit(1)),
-    )
+def _turnout(crowds: DataFrame, members: DataFrame) -> DataFrame:
+    """How many investors of each ``community`` are ``present`` in each ``crowd``."""
+    circle = members.drop("node").columns
+    grouped = crowds.join(members, "node").groupBy("crowd", *circle)
+    return grouped.agg(F.sum("members").alias("present"))
+
+
+def _settle(level: _Level, total: float, min_gain: float, min_share: float) -> tuple[DataFrame, float]:
+    """The ``community`` of each ``node`` in the best state seen, and the modularity that it adds."""
     # The weightless link to itself keeps a node's present circle among its choices.
-    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
-    choices = edges.where(F.col("node") != F.col("neighbour")).unionByName(loops)
-    choices = materialise(skew_join(choices, nodes, ["node"], spread_by=["neighbour"]))
+    loops = level.nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
+    choices = level.links.where(F.col("node") != F.col("neighbour")).unionByName(loops)
+    choices = materialise(skew_join(choices, level.nodes, ["node"], spread_by=["neighbour"]))
+    kinds = level.crowds and kinds_of(level.crowds)
 
-    state = nodes.withColumn("community", F.col("node"))
+    state, scores, best = level.nodes.withColumn("community", F.col("node")), [], choices.limit(0)
     with repeated_join(choices, "neighbour", spread_by=["node"]) as with_choices:
-        for sweep in range(most_sweeps):
-            wishes, counted = materialise_measured(
-                _best_circles(with_choices(_whereabouts(state)), size["total"], min_share),
+        for sweep in count():
+            whereabouts = _whereabouts(state)
+            offers = with_choices(whereabouts)
+            pulls = _with_crowds(offers, level, kinds, whereabouts) if kinds else _pulls(offers)
+            wishes, seen = materialise_measured(
+                _best_circles(pulls, total, min_share),
                 restless=F.count_if(F.col("best") != F.col("community")),
+                # Whole millionths add up to the same sum in any order.
+                score=F.sum((F.col("gain_at_home") * 1e6).cast("decimal(28,0)")),
             )
+            scores.append(float(seen["score"] or 0) / 1e6 / total)
+            if scores[-1] == max(scores):
+                release(best)
+                best = wishes
+            if not seen["restless"] or sweep >= 4 and max(scores) - max(scores[:-2]) < min_gain:
+                break
             # Each bit of a node's lot says in which of two successive sweeps it may move.
             its_turn = F.getbit("lot", F.lit(sweep // 2 % 64)) == sweep % 2
             moved = F.when(its_turn, F.col("best")).otherwise(F.col("community"))
             state = wishes.select("node", "strength", moved.alias("community"))
-            if counted["restless"] <= _SETTLED_SHARE * size["nodes"]:
-                break
-    return state.select("node", "community")
+    release(choices)
+    return best.select("node", "community"), max(scores)
 
 
 def _whereabouts(state: DataFrame) -> DataFrame:
@@ -122,33 +158,71 @@ def _whereabouts(state: DataFrame) -> DataFrame:
     return placed.select(F.col("node").alias("neighbour"), "community", "volume")
 
 
-def _best_circles(choices: DataFrame, total: float, min_share: float) -> DataFrame:
-    """Each node's present ``community`` and the ``best`` one for it, staying put on a tie."""
-    node = ["node", "strength", "lot"]
-    pulls = choices.groupBy(*node, "community", "volume").agg(
+def _pulls(offers: DataFrame) -> DataFrame:
+    """The ``pull`` of each node's links towards each circle on offer."""
+    return offers.groupBy(*_NODE, "community", "volume").agg(
         F.sum("weight").alias("pull"),
-        F.bool_or(F.col("node") == F.col("neighbour")).alias("is_home"),
+        F.bool_or(F.col("node").eqNullSafe(F.col("neighbour"))).alias("is_home"),
     )
-    strength, is_home = F.col("strength"), F.col("is_home")
+
+
+def _with_crowds(
+    offers: DataFrame, level: _Level, kinds: DataFrame, whereabouts: DataFrame
+) -> DataFrame:
+    """``_pulls`` with those of crowds added, and with the circles that only crowds lead to.
+
+    Of circles that pull a kind equally hard, the smallest is best. So two of each pull, as one may
+    be the node's own, are sure to include its best choice.
+    """
+    attendance = level.crowds.join(kinds, "node").drop("node").distinct()
+    turnout = materialise(_turnout(level.crowds, whereabouts.withColumnRenamed("neighbour", "node")))
+    drawn = materialise(
+        tiled_join(attendance, turnout, ["crowd"])
+        .groupBy("kind", "community", "volume")
+        .agg(F.sum(F.col("members") * F.col("present")).alias("drawn"))
+    )
+    release(turnout)
+    shortlist = top_per_group(drawn, ["kind", "drawn"], ["volume", F.desc("community")], 2)
+    unlinked = skew_join(level.nodes.join(kinds, "node"), shortlist, ["kind"], spread_by=["node"])
+    further = unlinked.select(*_NODE, "community", "volume", F.lit(0).alias("weight"))
+    pulls = _pulls(offers.unionByName(further, allowMissingColumns=True))
+
+    members = F.col("members")
+    own = level.crowds.groupBy("node").agg(F.sum(members * members).alias("own")).join(kinds, "node")
+    placed = pulls.join(own, "node", "left")
+    both = skew_join(placed, drawn.drop("volume"), ["kind", "community"], spread_by=["node"], how="left")
+    by_crowds = F.col("drawn") - F.when(F.col("is_home"), F.col("own")).otherwise(0)
+    return both.withColumn("pull", F.col("pull") + F.coalesce(by_crowds, F.lit(0)))
+
+
+def _best_circles(pulls: DataFrame, total: float, min_share: float) -> DataFrame:
+    """Each node's present ``community`` and the ``best`` one for it, staying put on a tie."""
+    strength, is_home = F.col("strength").cast("double"), F.col("is_home")
     others_volume = F.col("volume") - F.when(is_home, strength).otherwise(0)
     gain = F.col("pull") - strength * others_volume / total
     return (
         pulls.where(is_home | (gain >= min_share * strength))
-        .groupBy(*node)
+        .groupBy(*_NODE)
         .agg(
             F.max(F.when(is_home, F.col("community"))).alias("community"),
+            F.max(F.when(is_home, gain)).alias("gain_at_home"),
             F.max(F.struct(gain, is_home, "community"))["community"].alias("best"),
         )
     )
 
 
-def _describe(ties: DataFrame, members: DataFrame) -> DataFrame:
-    weight = F.col("weight")
-    inside = sum_if(F.col("community") == F.col("other_community"), weight)
+def _describe(level: _Level, members: DataFrame) -> DataFrame:
+    inner = _with_circles(level.links, members).where("community = other_community")
+    weights = inner.select("node", "weight")
+    if level.crowds:
+        attending, turnout = level.crowds.join(members, "node"), _turnout(level.crowds, members)
+        met = skew_join(attending, turnout, ["crowd", "community"], spread_by=["node"])
+        weights = weights.union(met.select("node", F.col("present") - 1))
+    inside = weights.groupBy("node").agg(F.sum("weight").alias("inside"))
     nodes = materialise(
-        _with_circles(ties, members)
-        .groupBy("node", F.col("community").alias("label"))
-        .agg(F.sum(weight).alias("strength"), (inside / F.sum(weight)).alias("inside_share"))
+        level.nodes.join(members.toDF("node", "label"), "node")
+        .join(inside, "node", "left")
+        .withColumn("inside_share", F.coalesce("inside", F.lit(0)) / F.col("strength"))
     )
     circles = nodes.groupBy("label").agg(
         most_frequent(F.col("node"), F.col("strength")).alias("community"),

@@ -2,20 +2,30 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.columns import most_frequent
 from fundlens.network.pairs import participations
-from fundlens.operators.components import both_ways
 from fundlens.operators.joins import repeated_join, skew_join, tiled_join
 from fundlens.schema import EVENT_COLUMNS
 from fundlens.sources.scratch import materialise, materialise_counted
 
 CROWD_SIZE = 64
 
-Gather = Callable[[DataFrame, Column], DataFrame]
+Gather = Callable[..., DataFrame]
+
+
+def kinds_of(attendance: DataFrame) -> DataFrame:
+    """Each ``node``'s ``kind``: a digest of its rows, equal for nodes in just the same crowds.
+
+    Such nodes meet just the same people there, so crowds are compared kind by kind rather than
+    member by member.
+    """
+    content = attendance.drop("node").columns
+    digests = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), *content))) for half in (0, 1))
+    return materialise(attendance.groupBy("node").agg(F.concat_ws("-", *digests).alias("kind")))
 
 
 class CoInvestmentGraph:
@@ -70,7 +80,7 @@ class CoInvestmentGraph:
         That sends each ``node``'s ``value`` to its partners. It returns each sender and receiver
         with, as its new ``value``, the aggregate ``pool`` of what came. The pool is either the sum
         of ``weight`` times ``value``, or an extreme of ``value``, which includes the node's own.
-        A sender's other columns are kept.
+        A sender's other columns are kept. Pass ``few`` for values that may be broadcast.
         """
         with ExitStack() as stack:
             legs = [
@@ -78,13 +88,13 @@ class CoInvestmentGraph:
                 for routes in self._routes()
             ]
 
-            def gather(values: DataFrame, pool: Column) -> DataFrame:
+            def gather(values: DataFrame, pool: Column, few: bool = False) -> DataFrame:
                 is_own = F.col("node") == F.col("neighbour")
                 others = values.drop("node", "value").columns
                 kept = [F.max(F.when(is_own, F.col(name))).alias(name) for name in others]
                 for travel in legs:
-                    messages = travel(values.withColumnRenamed("node", "neighbour"))
-                    values = messages.groupBy("node").agg(pool.alias("value"), *kept)
+                    messages = travel(values.withColumnRenamed("node", "neighbour"), few)
+                    values, few = messages.groupBy("node").agg(pool.alias("value"), *kept), False
                 return values
 
             yield gather
@@ -108,44 +118,47 @@ class CoInvestmentGraph:
         already_there = route(self.investors, "node", "node", 1)
         return [direct.union(inward).union(own_part), outward.union(already_there)]
 
-    def ties(self) -> DataFrame:
-        """Who works with whom, in the form of ``links``, as evidence for statistical models.
+    def strengths(self) -> DataFrame:
+        """The ``strength`` of each ``node`` that has partners: its weights to all of them."""
+        weights = self.links.select("node", "weight")
+        if self.crowds is not None:
+            others = self.crowds.groupBy("crowd").agg((F.count(F.lit(1)) - 1).alias("weight"))
+            met = skew_join(self.crowds, others, ["crowd"], spread_by=["node"])
+            weights = weights.union(met.select("node", "weight"))
+        return weights.groupBy("node").agg(F.sum("weight").alias("strength"))
+
+    @cached_property
+    def kinds(self) -> DataFrame:
+        """``kinds_of`` the members of crowds."""
+        return kinds_of(self.crowds)
+
+    @cached_property
+    def meetings(self) -> DataFrame:
+        """The crowds ``shared`` by a ``kind`` and an ``other_kind``, which has ``count`` members."""
+        members = self.crowds.join(self.kinds, "node")
+        attendance = materialise(members.groupBy("crowd", "kind").count())
+        others = attendance.withColumnRenamed("kind", "other_kind")
+        met = tiled_join(attendance.drop("count"), others, ["crowd"])
+        pairs = met.groupBy("kind", "other_kind", "count")
+        return materialise(pairs.agg(F.count(F.lit(1)).alias("shared")))
 
-        The members of a crowd hardly chose each other, so each is tied only to the crowd's best
-        connected member, who presumably led it.
-        """
+    def links_with_crowds(self) -> DataFrame:
+        """``links``, each with the number of crowds that its ends have ``shared`` besides."""
         if self.crowds is None:
-            return self.links
-        members = self.crowds.join(self.links.groupBy("node").count(), "node", "left").fillna(0)
-        lead = most_frequent(F.col("node"), F.col("count")).alias("lead")
-        leads = members.groupBy("crowd").agg(lead)
-        led = skew_join(self.crowds, leads, ["crowd"], spread_by=["node"])
-        followers = led.where(F.col("node") != F.col("lead")).select("node", "lead")
-        spokes = both_ways(followers, "node", "lead").withColumn("weight", F.lit(1))
-        together = self.links.unionByName(spokes).groupBy("node", "neighbour")
-        return materialise(together.agg(F.sum("weight").alias("weight")))
+            return self.links.withColumn("shared", F.lit(0))
+        linked, ends, kinds = self.links, ["node", "neighbour"], ["kind", "other_kind"]
+        for end, kind in zip(ends, kinds, strict=True):
+            known = self.kinds.toDF(end, kind)
+            linked = skew_join(linked, known, [end], spread_by=ends, how="left", keys_from=self.links)
+        met = skew_join(linked, self.meetings, kinds, spread_by=ends, how="left")
+        return met.select(*self.links.columns, F.coalesce("shared", F.lit(0)).alias("shared"))
 
     def partner_counts(self) -> DataFrame:
-        """The exact number of ``partners`` of each ``node`` that has any.
-
-        Investors that are in just the same crowds meet just the same people there, so crowds are
-        compared by such kinds of members rather than member by member.
-        """
-        if self.crowds is None:
-            return self.links.groupBy("node").agg(F.count(F.lit(1)).alias("partners"))
-
-        digests = (F.bit_xor(F.xxhash64(F.lit(half), "crowd")) for half in (0, 1))
-        kinds = materialise(self.crowds.groupBy("node").agg(F.array(*digests).alias("kind")))
-        attendance = materialise(self.crowds.join(kinds, "node").groupBy("crowd", "kind").count())
-        others = attendance.withColumnRenamed("kind", "other_kind")
-        met = tiled_join(attendance.drop("count"), others, ["crowd"])
-        meetings = materialise(met.drop("crowd").distinct())
-        reach = meetings.groupBy("kind").agg((F.sum("count") - 1).alias("partners"))
-        in_crowds = skew_join(kinds, reach, ["kind"], spread_by=["node"]).drop("kind")
-
-        direct, ends = self.links, ["node", "neighbour"]
-        for end, kind in zip(ends, ("kind", "other_kind"), strict=True):
-            direct = skew_join(direct, kinds.toDF(end, kind), [end], spread_by=ends, how="left")
-        elsewhere = skew_join(direct, meetings, ["kind", "other_kind"], spread_by=ends, how="anti")
-        partners = in_crowds.unionByName(elsewhere.select("node", F.lit(1).alias("partners")))
-        return partners.groupBy("node").agg(F.sum("partners").alias("partners"))
+        """The exact number of ``partners`` of each ``node`` that has any."""
+        partners = self.links_with_crowds().where("shared = 0").select("node", F.lit(1))
+        if self.crowds is not None:
+            reach = self.meetings.groupBy("kind").agg((F.sum("count") - 1).alias("reach"))
+            in_crowds = skew_join(self.kinds, reach, ["kind"], spread_by=["node"])
+            partners = partners.union(in_crowds.select("node", "reach"))
+        counted = partners.toDF("node", "partners").groupBy("node")
+        return counted.agg(F.sum("partners").alias("partners"))

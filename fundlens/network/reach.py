@@ -14,6 +14,7 @@ from fundlens.operators.joins import skew_join
 from fundlens.sources.scratch import materialise, materialise_counted
 
 _LEVELS_PER_TABLE = 16
+_SMALL_FRONTIER = 100_000
 
 
 def investor_networks(deals: DataFrame) -> DataFrame:
@@ -54,14 +55,15 @@ def hops_from(graph: CoInvestmentGraph, start: DataFrame) -> DataFrame:
     Returns each reached ``investor``, its fewest ``hops``, and as ``introduced_by`` the first by
     name of its partners that are one hop nearer.
     """
-    start = materialise(start.select("investor", F.lit(0).alias("hops")))
+    start, size = materialise_counted(start.select("investor", F.lit(0).alias("hops")))
     level = start.join(graph.investors, "investor").select(
         "node", "hops", F.lit(None).cast("long").alias("value")
     )
     reached = level_before = level
     with graph.messaging() as gather:
         for hops in count(1):
-            offers = gather(level.select("node", F.col("node").alias("value")), F.min("value"))
+            frontier = level.select("node", F.col("node").alias("value"))
+            offers = gather(frontier, F.min("value"), few=size <= _SMALL_FRONTIER)
             # Links go both ways, so a partner already reached is on this level or the one before.
             newcomers = offers.join(level.unionByName(level_before), "node", "anti")
             level_before = level

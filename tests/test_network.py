@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations, product
 
 import numpy as np
 import pytest
 
+from fundlens.models.recommendations import best, candidates
 from fundlens.network import queries, reach
 from fundlens.network.communities import investor_circles, publish_circles
 from fundlens.network.graph import CoInvestmentGraph
@@ -95,7 +97,25 @@ def test_a_huge_event_is_never_spelt_out(spark):
     graph = CoInvestmentGraph(deals)
     assert (graph.links.count(), graph.crowds.count()) == (0, 20_000)
     assert_rows(graph.partner_counts().select("partners").distinct(), [(19_999,)])
-    assert graph.ties().count() == 2 * 19_999
+    assert_rows(graph.strengths().select("strength").distinct(), [(19_999,)])
+    assert graph.meetings.count() == 1
+    assert candidates(deals, 5).count() == 0
+
+
+def test_circles_do_not_depend_on_which_events_count_as_crowds(spark):
+    def circles(crowd_size: int) -> dict:
+        return by_investor(investor_circles(CoInvestmentGraph(deals, crowd_size), min_gain=0.15))
+
+    deals = table(spark, SCHEMAS["companies"], MARKET[90:])
+    with ThreadPoolExecutor() as pool:
+        spelt_out, with_crowds = pool.map(circles, [10_000, 5])
+    assert spelt_out == with_crowds
+
+
+def test_suggestions_do_not_depend_on_which_events_count_as_crowds(spark):
+    deals = table(spark, SCHEMAS["companies"], MARKET)
+    spelt_out = best(candidates(deals, 5, crowd_size=10_000), "score", 5).collect()
+    assert_rows(best(candidates(deals, 5, crowd_size=5), "score", 5), map(tuple, spelt_out))
 
 
 def test_hops_follow_long_chains_and_cross_crowds(spark):

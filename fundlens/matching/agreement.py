@@ -43,9 +43,9 @@ PAIR_KINDS = {
 _PRIOR_PAIRS = 20
 _ITERATIONS = 50
 
-_CLOSE_DAYS = 14
+CLOSE_DAYS = 14
 _CLOSE_RATIO = 1.02
-_LARGEST_REVISION = 1.25
+LARGEST_REVISION = 1.25
 
 
 def agreement(one: Column, other: Column) -> list[Column]:
@@ -84,7 +84,7 @@ def _compare_days(one: Column, other: Column) -> Column:
         & (F.month(one) == F.day(other))
         & (F.day(one) == F.month(other))
     )
-    close = F.abs(F.datediff(one, other)) <= _CLOSE_DAYS
+    close = F.abs(F.datediff(one, other)) <= CLOSE_DAYS
     return F.when(one == other, EQUAL).when(swapped, RESTATED).when(close, CLOSE)
 
 
@@ -93,7 +93,7 @@ def _compare_amounts(one: Column, other: Column) -> Column:
     ratio = F.greatest(one, other) / F.least(one, other)
     unit_slip = F.round(F.log10(ratio), 4).isin(2.0, 3.0)
     raised, lowered = (F.abs(share - F.rint(share)) < 1e-3 for share in (100 * ratio, 100 / ratio))
-    by_whole_percent = (ratio <= _LARGEST_REVISION) & (raised | lowered)
+    by_whole_percent = (ratio <= LARGEST_REVISION) & (raised | lowered)
     return (
         F.when(F.abs(one - other) < 1, EQUAL)
         .when(unit_slip | by_whole_percent, RESTATED)

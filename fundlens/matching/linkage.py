@@ -4,10 +4,13 @@
 2. Records are sorted several ways, and each is compared with its successor in each order (the
    sorted-neighbourhood method of Hernández and Stolfo, 1995). That is a few pairs per record,
    however many records one company or investor has.
-3. A model learnt from those pairs decides which are the same deal.
-4. Chains of such pairs make one deal, whose every field is the value that most sources give.
+3. A model is learnt from those pairs.
+4. The model judges them, and also all complete records of one company whose days and amounts are
+   within its tolerances, which a grid finds however many other records sort between them.
+5. Chains of accepted pairs make one deal, whose every field is the value that most sources give.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -18,8 +21,16 @@ from fundlens.functions.amounts import is_usable_amount
 from fundlens.functions.columns import most_frequent, present
 from fundlens.functions.dates import null_if_placeholder
 from fundlens.functions.text import name_core, null_if_missing_word
-from fundlens.matching.agreement import FIELDS, AgreementModel, agreement
+from fundlens.matching.agreement import (
+    CLOSE_DAYS,
+    FIELDS,
+    LARGEST_REVISION,
+    AgreementModel,
+    agreement,
+)
+from fundlens.matching.near_duplicates import cells
 from fundlens.operators.components import connected_components
+from fundlens.operators.joins import tiled_join
 from fundlens.operators.ordering import number_rows, sequence_groups
 from fundlens.schema import DEAL_FIELDS
 from fundlens.sources.scratch import materialise
@@ -53,9 +64,11 @@ def link_reports(
     """
     counts = [f"{name}_reports" for name in sources]
     records = materialise(_records(sources))
-    compared = materialise(_compare_neighbours(records.select("record_id", "traits")))
+    traits = records.select("record_id", "traits")
+    compared = materialise(_compare(_sorted_neighbours(traits), traits))
     model = AgreementModel.fit(compared)
-    judged = compared.withColumn("probability", model.match_probability())
+    candidates = compared.unionByName(_compare(_within_tolerances(traits), traits))
+    judged = candidates.withColumn("probability", model.match_probability())
     labels = connected_components(_safe_links(judged.where(judged.probability >= min_probability)))
 
     linked = records.drop("traits").join(labels.toDF("record_id", "label"), "record_id", "left")
@@ -97,8 +110,8 @@ def _records(sources: Mapping[str, DataFrame]) -> DataFrame:
     return records.withColumns(cores).select(*records.columns, traits.alias("traits"))
 
 
-def _compare_neighbours(records: DataFrame) -> DataFrame:
-    """The pairs of records that are adjacent in some sort order, with their ``agreement``."""
+def _sorted_neighbours(records: DataFrame) -> DataFrame:
+    """The pairs of records that are adjacent in some sort order."""
     # Whole units on a scale of fixed width, so that amounts sort as text and cents don't matter.
     whole = F.col("amount") - F.col("amount") % 1
     sortable = F.floor((F.log1p(whole) + 1000) * 1e9)
@@ -112,10 +125,46 @@ def _compare_neighbours(records: DataFrame) -> DataFrame:
     placements = (placement(*numbered) for numbered in enumerate(SORT_ORDERS))
     placed = keyed.select("record_id", F.inline(F.array(*placements))).where(present("block"))
     adjacent = sequence_groups(placed, "block", ["place", "record_id"], peek="record_id")
+    return adjacent.where(present("next_record_id"))
+
+
+def _within_tolerances(records: DataFrame) -> DataFrame:
+    """Pairs of complete records of one company, among them all that differ outright in no number."""
+    complete = records.where(_gaps(F.col("traits")) == 0).select("record_id", "traits.*")
+    day, revision = F.col("day"), math.log(LARGEST_REVISION) + 1e-9
+
+    def days(date: Column, reach: float) -> Column:
+        return cells(F.unix_date(date), reach, 4 * CLOSE_DAYS)
+
+    def amounts(factor: int, reach: float) -> Column:
+        # Below this floor, amounts that differ by cents only would be more than a revision apart.
+        floored = F.greatest(F.log("amount") + math.log(factor), F.lit(math.log(4)))
+        return cells(floored, reach, 4 * revision)
+
+    def placed(name: str, day_cells: list[Column], amount_cells: list[Column]) -> DataFrame:
+        rows = complete
+        for axis, lists in (("day_cell", day_cells), ("amount_cell", amount_cells)):
+            rows = rows.withColumn(axis, F.explode(F.array_distinct(F.concat(*lists))))
+        cell = F.xxhash64("company", "day_cell", "amount_cell")
+        return rows.select(cell.alias("cell"), F.col("record_id").alias(name))
+
+    swapped = F.when(F.day(day) <= 12, F.make_date(F.year(day), F.day(day), F.month(day)))
+    seeking = placed(
+        "record_id",
+        [days(day, CLOSE_DAYS), days(swapped.otherwise(day), 0)],
+        [amounts(1, revision), amounts(100, 1e-3), amounts(1000, 1e-3)],
+    )
+    sought = placed("next_record_id", [days(day, 0)], [amounts(1, 0)])
+    return tiled_join(seeking, sought, ["cell"]).where("record_id != next_record_id")
+
+
+def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each pair once, with its ``agreement``."""
     ends = ("record_id", "next_record_id")
-    pairs = adjacent.where(present(ends[1])).select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
     return (
-        pairs.distinct()
+        pairs.select(F.least(*ends), F.greatest(*ends))
+        .toDF(*ends)
+        .distinct()
         .join(records, "record_id")
         .join(records.toDF("next_record_id", "next_traits"), "next_record_id")
         .select(

@@ -28,13 +28,15 @@ def neighbouring_cores(names: DataFrame) -> DataFrame:
     cores = materialise(cores.withColumn("id", F.xxhash64(core)))
     shortened = F.xxhash64(F.overlay(core, F.lit(""), gap, F.lit(1)))
     deletions = cores.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(core))))
+    # Deleting any character of a run gives the same variant, so only its last is tried.
+    deletions = deletions.where(core.substr(gap, F.lit(1)) != core.substr(gap + 1, F.lit(1)))
     variants = deletions.select("id", gap, shortened.alias("variant")).unionByName(
         cores.select("id", F.lit(0).alias("gap"), F.col("id").alias("variant"))
     )
 
-    # The cores that share a variant differ in one character, so the alphabet bounds their number.
+    # The cores that share a variant add one character to it, which bounds their number.
     others = variants.toDF("other_id", "other_gap", "variant")
-    replaced = (gap == F.col("other_gap")) & (F.col("id") < F.col("other_id"))
+    replaced = (gap > 0) & (F.col("other_gap") > 0) & (F.col("id") < F.col("other_id"))
     inserted = (gap == 0) & (F.col("other_gap") > 0)
     matches = variants.join(others, "variant").where(replaced | inserted)
     return (

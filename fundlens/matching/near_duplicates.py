@@ -31,7 +31,8 @@ def near_duplicates(deals: DataFrame, max_days: int = 7, max_percent: float = 1)
     def side(suffix: str, reach: int) -> DataFrame:
         placed = tickets
         for name, (position, tolerance) in axes.items():
-            placed = placed.withColumn(name, _cells(position, tolerance, reach))
+            width = _TOLERANCES_PER_CELL * tolerance
+            placed = placed.withColumn(name, F.explode(cells(position, reach * tolerance, width)))
         values = {"id": "id", "date": "date", "amount": "funding_amount"}
         renamed = (F.col(source).alias(f"{name}_{suffix}") for name, source in values.items())
         return placed.select(*_TICKET, *axes, *renamed)
@@ -47,8 +48,6 @@ def near_duplicates(deals: DataFrame, max_days: int = 7, max_percent: float = 1)
     )
 
 
-def _cells(position: Column, tolerance: float, reach: int) -> Column:
-    """One row for each cell within ``reach`` tolerances of the position."""
-    width = _TOLERANCES_PER_CELL * tolerance
-    first, last = (F.floor((position + sign * reach * tolerance) / width) for sign in (-1, 1))
-    return F.explode(F.sequence(first, last))
+def cells(position: Column, reach: float, width: float) -> Column:
+    """The numbers of the grid cells of this ``width`` that lie within ``reach`` of the position."""
+    return F.sequence(*(F.floor((position + sign * reach) / width) for sign in (-1, 1)))

@@ -6,11 +6,15 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import numpy as np
+
+from fundlens.matching.agreement import FIELDS, AgreementModel, agreement
 from fundlens.matching.labels import unusual_spellings
-from fundlens.matching.linkage import link_reports
+from fundlens.matching.linkage import _records, link_reports
 from fundlens.matching.names import name_clusters, similar_names
 from fundlens.matching.near_duplicates import near_duplicates
 from fundlens.schema import DEAL_FIELDS
+from fundlens.sources.scratch import materialise
 from fundlens.sources.store import Store
 from tests.brute_force import edit_distance, groups_joined_by
 from tests.comparison import assert_rows
@@ -157,3 +161,34 @@ def test_merged_deals_fill_gaps_and_outvote_misspellings(spark, tmp_path):
         merged.select("company_name", "sector", "city", "date", "funding_amount", "versions"),
         [(*shared, 123_456.78, 3), (*shared, 777_777.0, 1)],
     )
+
+
+def test_no_accepted_pair_is_lost_among_decoys(spark, tmp_path):
+    pick = random.Random(11)
+    deals = true_deals(pick)[:600]
+    dense = {"company_name": "Dense Works", "funding_amount": 500_000.0}
+    twins, decoys = [], []
+    for number in range(60):
+        name, day = "".join(pick.choices(string.ascii_lowercase, k=10)), date(2022, 5, 1)
+        amount = round(pick.uniform(4.9e5, 5.1e5), 2)
+        decoys.append(dense | {"investor": name[::-1], "date": day + timedelta(1)})
+        decoys.append(dense | {"investor": name, "date": day, "funding_amount": amount})
+        faults = {"funding_amount": amount * 1000, "date": day + timedelta(number % 3)}
+        twins.append(dense | {"investor": name + " Capital" if number % 2 else name} | faults)
+    reports = {
+        "export": deals + stored_rows(decoys),
+        "file": [retold(deal, pick) for deal in deals] + stored_rows(twins),
+    }
+    store = Store(spark, str(tmp_path))
+    tables = {source: table(spark, SCHEMAS["companies"], rows) for source, rows in reports.items()}
+    link_reports(tables, store)
+
+    kinds = store.current().notes["agreement_model"]["kinds"].values()
+    chances = [[kind[name] for name in FIELDS] for kind in kinds]
+    model = AgreementModel(np.array([kind["share"] for kind in kinds]), np.array(chances))
+    traits = _records(tables).where("company_name = 'Dense Works'").select("record_id", "traits")
+    block = materialise(traits.join(store.read("records").select("record_id", "deal_id"), "record_id"))
+    pairs = block.crossJoin(block.toDF("other_id", "other", "other_deal")).where("record_id < other_id")
+    judged = pairs.select("deal_id", "other_deal", *agreement(pairs.traits, pairs.other))
+    accepted = materialise(judged).where(model.match_probability() >= 0.5).collect()
+    assert len(accepted) >= 50 and all(row.deal_id == row.other_deal for row in accepted)

@@ -41,19 +41,19 @@ def title_case_names(rows: DataFrame, names: Collection[str] = TITLE_CASED_COLUM
 
 
 def type_amounts(rows: DataFrame, symbols: str = CURRENCY_SYMBOLS) -> DataFrame:
-    """Replace the text of ``funding_amount`` by its number, or by null."""
-    amount = parse_amount(F.col("funding_amount"), symbols)
-    return rows.withColumn("funding_amount", evaluated_once(amount))
+    """Replace the text of ``funding_amount``, if there is one, by its number or by null."""
+    names = {"funding_amount"} & set(rows.columns)
+    return _rewrite(rows, names, lambda value: evaluated_once(parse_amount(value, symbols)))
 
 
 def type_dates(rows: DataFrame, formats: Sequence[str] = STRICT_DATE_FORMATS) -> DataFrame:
-    """Replace the stripped text of ``date`` by its day, or by null."""
-    return rows.withColumn("date", parse_date(F.col("date"), formats))
+    """Replace the stripped text of ``date``, if there is one, by its day or by null."""
+    return _rewrite(rows, {"date"} & set(rows.columns), lambda value: parse_date(value, formats))
 
 
 def add_year(rows: DataFrame) -> DataFrame:
-    """Add the calendar ``year`` of the typed ``date``."""
-    return rows.withColumn("year", F.year("date"))
+    """Add the calendar ``year`` of the typed ``date``, if there is one."""
+    return rows.withColumn("year", F.year("date")) if "date" in rows.columns else rows
 
 
 def dates_as_text(rows: DataFrame) -> DataFrame:

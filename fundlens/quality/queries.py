@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.cleaning.queries import clean_deals, normalised_deals
+from fundlens.cleaning.recipe import normalise
 from fundlens.quality import anomalies, attributes, checks, profiles, report
 from fundlens.quality.gate import gate_deliveries
 from fundlens.quality.sampling import stratified_sample
@@ -93,6 +94,10 @@ def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select("id", "sector", "round", "funding_amount", "stratum_rows", "weight")
 
 
+def _normalised_column(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return normalise(read_text_table(spark, data_dir, "raw_deals").select(name))
+
+
 def total_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in the export."""
     rows = read_table(spark, data_dir, "raw_deals")
@@ -128,7 +133,8 @@ def zero_funding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of export rows with a missing or unreadable date."""
-    return checks.count_faults(normalised_deals(spark, data_dir)).select("date_nulls")
+    dates = _normalised_column(spark, data_dir, "date")
+    return dates.agg(F.count_if(F.col("date").isNull()).alias("date_nulls"))
 
 
 def funding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,17 +144,17 @@ def funding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funding_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of the readable amounts in the export."""
-    return checks.median_amount(normalised_deals(spark, data_dir))
+    return checks.median_amount(materialise(_normalised_column(spark, data_dir, "funding_amount")))
 
 
 def records_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of export rows in each sector, most frequent first."""
-    return checks.records_per(normalised_deals(spark, data_dir), "sector")
+    return checks.records_per(_normalised_column(spark, data_dir, "sector"), "sector")
 
 
 def records_per_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of export rows in each funding round, most frequent first."""
-    return checks.records_per(normalised_deals(spark, data_dir), "round")
+    return checks.records_per(_normalised_column(spark, data_dir, "round"), "round")
 
 
 def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:

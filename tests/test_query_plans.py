@@ -75,3 +75,11 @@ def test_row_by_row_jobs_do_not_shuffle(plan_of, name):
 )
 def test_joins_are_on_keys_and_force_no_broadcast(plan_of, no_broadcast, name):
     assert not re.search("Cartesian|Broadcast|Python|percentile", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("records_per_sector", "sector"), ("records_per_round", "round"), ("date_nulls", "date")],
+)
+def test_checks_of_one_column_read_only_that(plan_of, name, column):
+    assert f"ReadSchema: struct<{column}:string>" in plan_of(name)

@@ -5,7 +5,7 @@ ranking is the same in every run.
 """
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -14,16 +14,33 @@ from pyspark.sql import functions as F
 from fundlens.functions import money
 from fundlens.functions.columns import present
 from fundlens.operators.ordering import top_per_group
+from fundlens.session import fits_broadcast, run_together
+from fundlens.sources.scratch import materialise, release
 from fundlens.sources.store import Version
 
 ROW_COUNTS = "answer_row_counts"
 
+# The questions about one coarse label each, which share a single pass over the deals.
+_SUBTOTALLED = {
+    "sector_funding": "sector",
+    "yearly_trend": "year",
+    "round_distribution": "round",
+    "city_hotspots": "city",
+}
+
 
 def funding_by(deals: DataFrame, *keys: Column | str) -> DataFrame:
-    """The number of ``deals`` and the ``money.sums`` of their amounts, per group."""
-    return deals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("deals"), *money.sums(F.col("funding_amount"))
-    )
+    """The number of ``deals`` and the ``money.sums`` of their amounts, per group.
+
+    The input may be single deals or such subtotals.
+    """
+    return deals.groupBy(*keys).agg(*_measures(deals))
+
+
+def _measures(deals: DataFrame) -> list[Column]:
+    if money.UNITS in deals.columns:
+        return [F.sum("deals").alias("deals"), *money.merged_sums()]
+    return [F.count(F.lit(1)).alias("deals"), *money.sums(F.col("funding_amount"))]
 
 
 def _ranking(measure: str, *names: str) -> list[Column]:
@@ -113,11 +130,23 @@ def deliver_answers(deals: DataFrame, version: Version) -> dict[str, DataFrame]:
     The version's notes get each answer's row count, under ``ROW_COUNTS``.
     """
     sizes = {name: Observation() for name in QUESTIONS}
-    answers = {
-        name: question.answer(deals).observe(sizes[name], F.count(F.lit(1)).alias("rows"))
-        for name, question in QUESTIONS.items()
-    }
-    version.replace_all(**answers)
+
+    def deliver(**inputs: DataFrame) -> None:
+        rows = F.count(F.lit(1)).alias("rows")
+        answers = {name: QUESTIONS[name].answer(table) for name, table in inputs.items()}
+        version.replace_all(**{name: answers[name].observe(sizes[name], rows) for name in answers})
+
+    def deliver_from_subtotals() -> None:
+        labels = list(_SUBTOTALLED.values())
+        grouped = deals.groupingSets([[label] for label in labels], *labels)
+        by = F.coalesce(*(F.when(F.grouping(label) == 0, label) for label in labels))
+        stored = materialise(grouped.agg(by.alias("by"), *_measures(deals)))
+        few = stored.coalesce(1) if fits_broadcast(stored) else stored
+        deliver(**{name: few.where(F.col("by") == label) for name, label in _SUBTOTALLED.items()})
+        release(stored)
+
+    others = {name: deals for name in QUESTIONS if name not in _SUBTOTALLED}
+    run_together(deals.sparkSession, deliver_from_subtotals, partial(deliver, **others))
     version.notes[ROW_COUNTS] = {name: size.get["rows"] for name, size in sizes.items()}
     return {name: version.read(name) for name in QUESTIONS}
 

@@ -21,7 +21,7 @@ from fundlens.sources.store import Store
 from fundlens.streaming import deals, ingest, market, providers
 from fundlens.streaming.job import read_inbox
 from fundlens.synthetic.defects import generate_dirty_csv
-from fundlens.warehouse.snapshots import Warehouse
+from fundlens.warehouse.snapshots import SNAPSHOT, Warehouse
 
 # Streaming jobs by name: those that read only the feed, and those that read stored deals as well.
 FEED_JOBS = {
@@ -108,6 +108,10 @@ def _add_run_arguments(run: argparse.ArgumentParser) -> None:
     run.add_argument(
         "--clustered", action="store_true", help="lay out for lookups by year, sector and round"
     )
+    run.add_argument(
+        "--declared", action="store_true", help="give deals the ids that merges and the feed need"
+    )
+    run.add_argument("--view", help="point this catalog view at the new snapshot")
 
 
 def _refuse(message: str) -> int:
@@ -121,11 +125,14 @@ def _run(arguments: argparse.Namespace) -> int:
         infer_date_format=arguments.infer_date_format,
         line_breaks=not arguments.no_line_breaks,
         clustered=arguments.clustered,
+        declared=arguments.declared,
     )
     spark = build_session(arguments.master)
     result = run_etl(spark, arguments.source, arguments.warehouse, options)
     if result.status != SUCCESS:
         return _refuse(result.message)
+    if arguments.view:
+        Warehouse(spark, arguments.warehouse).register(SNAPSHOT, arguments.view)
     headline = result.report.select("total_records", "quality_score", "status")
     for title, table in {"quality_report": headline, **result.answers}.items():
         print(title)

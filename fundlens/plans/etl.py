@@ -1,9 +1,9 @@
 """The batch job: read a CSV export, clean it, audit it, load it and answer the standard questions.
 
 The source is parsed and shuffled once, straight into the files of the new snapshot. The audit and
-the answers read those files, and only then are the snapshot, its history row and the answers
-published together. A run that fails anywhere leaves the warehouse as it was and can simply be
-repeated.
+the answers read those files, and only then are the snapshot, its history row, the report and the
+answers published together. A run that fails before that leaves the warehouse as it was and can
+simply be repeated.
 """
 
 import logging
@@ -25,10 +25,11 @@ from fundlens.sources.csv import read_csv
 from fundlens.sources.files import Location
 from fundlens.sources.scratch import materialise
 from fundlens.sources.tables import spread
-from fundlens.warehouse import layout
+from fundlens.warehouse import declared, layout
 from fundlens.warehouse.snapshots import Warehouse
 
 SUCCESS, ERROR = "success", "error"
+REPORTS = "quality_reports"
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +45,8 @@ class RunOptions:
         run_at: The clock for the report and the history; by default the start of the run.
         line_breaks: Whether quoted fields may span lines, as for ``read_csv``.
         clustered: Lay the snapshot out for lookups by year, sector and round.
+        declared: Load the declared table, whose ``id`` the merge and feed jobs need. Extra columns
+            are left out, and deals that break its rules go to ``refused_deals``.
         before_load: Checks or enriches the clean deals on their way into the snapshot.
     """
 
@@ -52,6 +55,7 @@ class RunOptions:
     run_at: datetime | None = None
     line_breaks: bool = True
     clustered: bool = False
+    declared: bool = False
     before_load: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -87,24 +91,31 @@ def run_etl(
 
 
 def _run(source: str, warehouse: Warehouse, options: RunOptions) -> RunResult:
-    spark, report_path = warehouse.spark, f"{warehouse.path}/{REPORT_FILE}"
-    run_at = options.run_at or datetime.now(timezone.utc)
+    spark, run_at = warehouse.spark, options.run_at or datetime.now(timezone.utc)
     funnel = Observation()
     deals = _transform(_extract(spark, source, options), funnel, options)
+    deals, refused = declared.admit(deals) if options.declared else (deals, None)
+    laid_out = layout.clustered(deals) if options.clustered else deals
     partition_by = layout.PARTITION_COLUMN if options.clustered else None
 
-    with warehouse.loading(deals, run_at, partition_by) as load:
+    with warehouse.loading(laid_out, run_at, partition_by) as load:
 
         def audit() -> str:
-            known_distinct = options.before_load is None
-            return render_report(build_report(load.snapshot, run_at, known_distinct=known_distinct))
+            audited = load.snapshot.drop("id") if options.declared else load.snapshot
+            known_distinct = not (options.before_load or options.declared)
+            return render_report(build_report(audited, run_at, known_distinct=known_distinct))
 
         logger.info("Cleaned: %s", funnel.get)
         report, answers = run_together(
             spark, audit, lambda: deliver_answers(load.snapshot, load.version)
         )
         logger.info("Answered: %s", load.version.notes[ROW_COUNTS])
+        load.version.forget(declared.REFUSED)
+        if options.declared:
+            load.version.replace(declared.REFUSED, refused)
+        report_path = f"{load.version.new_folder(REPORTS)}/{REPORT_FILE}"
         Location(spark, report_path).write_text(report)
+    _show_report(warehouse, report)
     return RunResult(
         SUCCESS,
         run_id=load.run_id,
@@ -115,6 +126,14 @@ def _run(source: str, warehouse: Warehouse, options: RunOptions) -> RunResult:
     )
 
 
+def _show_report(warehouse: Warehouse, report: str) -> None:
+    """Copy a published report to the top of the warehouse. The load stands even if that fails."""
+    try:
+        Location(warehouse.spark, f"{warehouse.path}/{REPORT_FILE}").write_text(report)
+    except Exception:
+        logger.exception("%s is out of date; the current one is in %s", REPORT_FILE, REPORTS)
+
+
 def _extract(spark: SparkSession, source: str, options: RunOptions) -> DataFrame:
     raw = read_csv(spark, source, line_breaks=options.line_breaks)
     logger.info("Reading %s with the columns %s", source, raw.columns)
@@ -134,6 +153,4 @@ def _transform(raw: DataFrame, funnel: Observation, options: RunOptions) -> Data
     if options.before_load or options.clustered:
         # Counts taken before a further shuffle would be repeated if an executor were lost.
         deals = materialise(deals)
-    if options.before_load:
-        deals = options.before_load(deals)
-    return layout.clustered(deals) if options.clustered else deals
+    return options.before_load(deals) if options.before_load else deals

@@ -29,13 +29,19 @@ def conform(deals: DataFrame) -> DataFrame:
     return typed.withColumn("broken_rule", broken_rule())
 
 
+def admit(deals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct ``deals`` that fit the declared table, with ids from 1, and those that don't."""
+    checked = materialise(conform(deals))
+    accepted = checked.where(~present("broken_rule")).drop("broken_rule")
+    return number_rows(accepted, "id"), checked.where(present("broken_rule"))
+
+
 def load_declared(warehouse: Warehouse, deals: DataFrame) -> DataFrame:
     """Load the distinct ``deals`` that fit the declared table, with ids from 1, and return it.
 
     The others don't stop the load. They go to the table ``refused_deals`` with the rule they broke.
     """
-    checked = materialise(conform(deals))
-    accepted = checked.where(~present("broken_rule")).drop("broken_rule")
-    with warehouse.loading(number_rows(accepted, "id")) as load:
-        load.version.replace(REFUSED, checked.where(present("broken_rule")))
+    accepted, refused = admit(deals)
+    with warehouse.loading(accepted) as load:
+        load.version.replace(REFUSED, refused)
     return warehouse.snapshot()

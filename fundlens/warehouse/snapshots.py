@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundlens.schema import CLEAN_DEAL_SCHEMA, LOAD_HISTORY_SCHEMA
@@ -68,14 +68,15 @@ class Warehouse(Store):
         together. After an error at any point, readers find both tables as they were.
         """
         with self.update() as version:
-            history = version.read(HISTORY, LOAD_HISTORY_SCHEMA)
+            history, size = version.read(HISTORY, LOAD_HISTORY_SCHEMA), Observation()
+            counted = deals.observe(size, F.count(F.lit(1)).alias("rows"))
             snapshot, last_run_id = run_together(
                 self.spark,
-                lambda: version.replace(SNAPSHOT, deals, partition_by),
+                lambda: version.replace(SNAPSHOT, counted, partition_by),
                 lambda: largest_id(history),
             )
             version.forget(APPLIED)
-            load = Load(last_run_id + 1, snapshot.count(), snapshot, version)
+            load = Load(last_run_id + 1, size.get["rows"], snapshot, version)
             yield load
             entry = self.spark.range(1, numPartitions=1).select(
                 F.lit(load.run_id).cast("long").alias("id"),

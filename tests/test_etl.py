@@ -6,10 +6,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from fundlens.analytics.insights import sector_funding
 from fundlens.plans.etl import ERROR, SUCCESS, RunOptions, run_etl
+from fundlens.schema import FEED_SCHEMA
+from fundlens.warehouse.changes import apply_feed
+from fundlens.warehouse.merging import insert_unseen
 from fundlens.warehouse.snapshots import Warehouse
 from tests.comparison import assert_rows
-from tests.samples import HEADER
+from tests.samples import HEADER, message, stored_deals, table
 
 EXPORT = f"""{HEADER},notes
 acme,retail,Nilgaon,"$1,000.50",pre-series a,KLQ Capital,2021-03-04,Oria,"two
@@ -60,11 +64,15 @@ def test_failed_runs_change_nothing_and_need_no_clean_up(spark, source, warehous
     report = tmp_path / "warehouse" / "quality_report.json"
     before = warehouse.snapshot().inputFiles(), report.read_text()
     (tmp_path / "other.csv").write_text("name,amount\nAcme,1\n")
+    lines = [HEADER, *(f"Firm {n},Retail,Ilavur,5,Seed,Kite VC,2022-01-01,Oria" for n in range(99))]
+    lines[11] = lines[11].replace("Oria", '"Oria')
+    (tmp_path / "open.csv").write_text("\n".join(lines))
     stop_at_zed = F.assert_true(F.col("company_name") != "Zed", "disk full").isNull()
 
     failures = {
         "no CSV source": (str(tmp_path / "absent.csv"), None),
         "lacks the required columns": (str(tmp_path / "other.csv"), None),
+        "unclosed quote": (str(tmp_path / "open.csv"), None),
         "disk full": (source, RunOptions(before_load=lambda deals: deals.where(stop_at_zed))),
     }
     for complaint, (attempted, options) in failures.items():
@@ -87,8 +95,33 @@ def test_the_date_format_can_be_inferred_and_the_snapshot_clustered(spark, wareh
     snapshot = warehouse.snapshot()
     assert_rows(snapshot.select("date"), [(date(2020, 4, 3),), (date(2021, 12, 25),), (None,)])
     assert sum("/year=2021/" in file for file in snapshot.inputFiles()) == 1
+    warehouse.register("companies", "current_deals")
+    assert spark.table("current_deals").dtypes == snapshot.dtypes
+    assert_rows(spark.newSession().table("current_deals"), map(tuple, snapshot.collect()))
 
 
 def test_the_report_and_the_history_share_one_clock(spark, source, warehouse):
     reported = run_etl(spark, source, warehouse.path).report.first().run_timestamp
     assert abs(warehouse.history().first().run_at - reported).total_seconds() < 0.001
+
+
+@pytest.mark.parametrize("step", ["store.Version.append", "files.Location.rename_to"])
+def test_a_late_failure_leaves_the_old_report(spark, source, tmp_path, monkeypatch, step):
+    def fail(*_):
+        raise OSError("disk full")
+
+    report = tmp_path / "quality_report.json"
+    report.write_text("earlier")
+    monkeypatch.setattr(f"fundlens.sources.{step}", fail)
+    assert "disk full" in run_etl(spark, source, str(tmp_path)).message
+    assert report.read_text() == "earlier"
+
+
+def test_a_declared_load_can_be_merged_into_and_amended(spark, source, warehouse):
+    result = run_etl(spark, source, warehouse.path, RunOptions(declared=True))
+    assert (result.message, warehouse.read("refused_deals").count()) == (None, 0)
+    assert insert_unseen(warehouse, stored_deals(spark, {"sector": "Toys"})) == range(3, 4)
+    zed = warehouse.snapshot().where("company_name = 'Zed'").first().id
+    assert apply_feed(warehouse, table(spark, FEED_SCHEMA, [message(1, zed, "amend")])) == 1
+    expected = [("Retail", 2, 2000.5, 1000.25), ("Toys", 1, 1000.0, 1000.0)]
+    assert_rows(sector_funding(warehouse.snapshot()), expected)

@@ -30,8 +30,8 @@ _STEM_BYTES = range(3, 9)
 _SIEVE_BITS = 18
 # Counts become rates per this many words, which is also added to each length to calm short texts.
 _TYPICAL_WORDS = 200
-# The likelihood-ratio statistic that chance alone exceeds about once in 10,000 features.
-_LEAST_EVIDENCE = 15.0
+# The likelihood-ratio statistic that chance alone exceeds for one feature in 200.
+_LEAST_EVIDENCE = 7.9
 _PUNCTUATION_TO_SPACE = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 )
@@ -98,7 +98,7 @@ def fit_severity(
         grades = grades * (1 + np.searchsorted(steps, density))
     levels, ranks = np.unique(grades, return_inverse=True)
     # The more one-sided a feature is, the more freely its weight may grow.
-    fitted = fit_cumulative_link(matrix, ranks, sample["importance"].to_numpy(), 4 / lift**2)
+    fitted = fit_cumulative_link(matrix, ranks, sample["importance"].to_numpy(), 1 / lift**2)
     return SeverityModel(selected, *fitted, levels)
 
 

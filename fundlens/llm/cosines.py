@@ -56,9 +56,8 @@ def count_links(threshold: float, batch: pa.RecordBatch, tiles: np.ndarray) -> B
     """
     for start, end in pairwise(tiles.tolist()):
         tile = batch[start:end]
-        nodes, weights, asks, is_probe = (
-            tile[name].to_numpy(zero_copy_only=False) for name in ("node", "weight", "asks", "probe")
-        )
+        nodes, weights = tile["node"].to_numpy(), tile["weight"].to_numpy()
+        asks, is_probe = (tile[name].to_numpy(zero_copy_only=False) for name in ("asks", "probe"))
         points = unit_length(from_rows(tile["vector"]))
         left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
         linked = (points[left] @ points[right].T >= threshold) & (nodes[left, None] != nodes[right])

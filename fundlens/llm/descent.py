@@ -274,10 +274,11 @@ def _compare_in_tiles(nodes: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _audit(nodes: DataFrame, found: DataFrame, descent: Descent) -> float:
-    """The share of a sample's links that was found: of all together or per node, whichever is less."""
+    """The share of a sample's links that was found: overall or per node, whichever is less."""
     sample = nodes.orderBy(F.xxhash64("node", F.lit("audit"))).limit(descent.audit_size)
     probes = F.broadcast(sample.select("node", F.lit(True).alias("probe")))
-    counted = _compare_in_tiles(nodes.join(probes, "node", "left").fillna({"probe": False}), descent)
+    marked = nodes.join(probes, "node", "left").fillna({"probe": False})
+    counted = _compare_in_tiles(marked, descent)
     hits, truth = F.coalesce("links", F.lit(0)), F.col("truth")
     (recall,) = (
         counted.join(probes, "node")

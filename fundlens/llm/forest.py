@@ -80,7 +80,7 @@ class Forest:
     def search(
         self, query_id: int, query: np.ndarray, count: int, visits: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the ``count`` nearest in ``visits`` leaves, or more if need be."""
+        """Ids and distances of the ``count`` nearest in ``visits`` leaves, or more if need be."""
         leaves, is_candidate = self.leaves(query), np.zeros(len(self.ids), bool)
         while more := list(islice(leaves, visits)):
             is_candidate[np.concatenate(more)] = True

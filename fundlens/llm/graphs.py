@@ -14,7 +14,7 @@ LINKS_PER_TASK = 1_000_000
 
 
 def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For each ``node`` that is linked to another, the smallest node it can reach, as ``component``.
+    """For each linked ``node``, the smallest node that it can reach, as ``component``.
 
     ``links`` has two integer columns. They are counted first: up to ``links_per_task`` of them
     (16 MB by default) are worth only one task, and more are contracted in distributed passes. The

@@ -31,8 +31,12 @@ NOT_NAMES = """
     Institute Lake License Ltd Museum National New North Park Public River Road Saint San School
     South States Street United University
 """.split()
-SENTENCE_OPENERS = "Ask Call Contact Dear Dr Frau Hello Herr Hi Madame Monsieur Mr Mrs Ms The".split()
-STREET_WORDS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way".split()
+SENTENCE_OPENERS = """
+    Ask Call Contact Dear Dr Frau Hello Herr Hi Madame Monsieur Mr Mrs Ms The
+""".split()
+STREET_WORDS = """
+    Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way
+""".split()
 MONTHS = """
     January February March April May June July August September October November December
 """.split()

@@ -177,7 +177,7 @@ def _seats_in_blocks(members: DataFrame) -> DataFrame:
 
 
 def _seats_in_tiles(members: DataFrame, components: DataFrame, block: int) -> DataFrame:
-    """A tile for each pair of blocks, except those that both hold the neighbourhood's main group."""
+    """A tile for each pair of blocks, unless both hold the neighbourhood's main group."""
     placed = materialise(
         members.join(components, "node", "left").select(
             "leader", "node", "places", F.coalesce("component", "node").alias("component")
@@ -266,7 +266,7 @@ def _link_tiles(minhash: MinHash, batch: pa.RecordBatch, tiles: np.ndarray) -> B
 
 
 class _Sets:
-    """The shingle sets of a tile, renumbered on first use so that a table lookup intersects them."""
+    """A tile's shingle sets, renumbered on first use so that a table lookup intersects them."""
 
     def __init__(self, shingles: np.ndarray, bounds: np.ndarray):
         self._shingles, self._bounds, self._marked = shingles, bounds, None

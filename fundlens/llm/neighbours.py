@@ -121,7 +121,7 @@ def _with_dimensions(embeddings: DataFrame, id_column: str, vector_column: str)
 
 
 def _dealt_in_turn(rows: DataFrame, number: Column, count: int | None) -> DataFrame:
-    """Share out ``count`` numbered units of work, which a hash would do unevenly if they are few."""
+    """Share out ``count`` numbered units of work; a hash would do so unevenly for a few."""
     tasks = min(count or 1, 8 * parallelism(rows.sparkSession))
     keyed = rows.withColumn("key", F.xxhash64("dimensions", number))
     return keyed.repartitionById(tasks, (number % tasks).cast("int"))

@@ -183,7 +183,9 @@ def _pools(definition: str, end_id: int, size: int, batches: Batches) -> Iterato
     yield pool
 
 
-def _pack_partition(definition: Broadcast, end_id: int, layout: Layout, batches: Batches) -> Batches:
+def _pack_partition(
+    definition: Broadcast, end_id: int, layout: Layout, batches: Batches
+) -> Batches:
     first_id = TaskContext.get().partitionId() << 32
     sequence_ids, step_ids = count(first_id), count(first_id)
     for pool in _pools(definition.value, end_id, layout.pool_tokens, batches):
@@ -201,5 +203,6 @@ def _pack_partition(definition: Broadcast, end_id: int, layout: Layout, batches:
                     numbers.append(in_document + in_training)
                     offset += length
             columns = dict(zip(_NUMBERS, np.array(numbers).T.copy(), strict=True))
-            ids = to_lists(np.frombuffer(b"".join(contents), np.int32), bounds_of(columns["length"]))
+            joined = np.frombuffer(b"".join(contents), np.int32)
+            ids = to_lists(joined, bounds_of(columns["length"]))
             yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), **columns, "ids": ids})

@@ -55,10 +55,11 @@ def fit_span_model(
     voted = [kind for kind in kinds if kind.labelers]
 
     def described(kind: Kind, matches: Column) -> Column:
-        name = F.lit(kind.name).alias("kind")
-        return F.transform(
-            matches, lambda match: F.struct(name, F.array(*_features(kind, match)).alias("features"))
-        )
+        def pattern(match: Column) -> Column:
+            features = F.array(*_features(kind, match)).alias("features")
+            return F.struct(F.lit(kind.name).alias("kind"), features)
+
+        return F.transform(matches, pattern)
 
     candidates = documents.select(F.inline(_over_kinds(text_column, voted, described)))
     patterns = sorted(candidates.groupBy("kind", "features").count().collect())

@@ -100,7 +100,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = N
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's certain personal data, counted and digested, and all spans that were found."""
+    """Each document's certain personal data, counted and digested, and all its spans."""
 
     def listed(spans: Column) -> Column:
         texts = F.transform(spans, lambda each: F.concat_ws(":", each.kind, each.start, each.end))

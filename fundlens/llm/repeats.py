@@ -166,7 +166,7 @@ def _bounded_buckets(runs: DataFrame, width: int, limit: int) -> tuple[DataFrame
 
 
 def _with_next_digit(runs: DataFrame, width: int, offsets: int) -> DataFrame:
-    """Cut runs by the offset of the anchor. The new digit hashes the bytes a part's windows share."""
+    """Cut runs by the anchor's offset. The new digit hashes the bytes a part's windows share."""
     lead, nearest = F.col("lead"), F.col("part") * offsets
     last_lead = lead - (F.length("data") - width)
     high, low = F.least(lead, nearest + offsets - 1), F.greatest(last_lead, nearest)
@@ -191,7 +191,9 @@ def _owned(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch
     return pa.record_batch({**{name: batch[name].take(rows) for name in _OWNER}, **columns})
 
 
-def _portions_with_runs(batches: Batches, width: int) -> Iterator[tuple[pa.RecordBatch, list, Runs]]:
+def _portions_with_runs(
+    batches: Batches, width: int
+) -> Iterator[tuple[pa.RecordBatch, list, Runs]]:
     for batch in batches:
         for some in portions(batch["text"]):
             texts = batch["text"][some].to_pylist()
@@ -247,7 +249,8 @@ def _cut(texts: list[bytes], unique: pa.Array, width: int, whole_characters: boo
         edges += found
         counts.append(len(found) // 2)
     ends = [pa.array(edges[side::2], pa.int64()) for side in (0, 1)]
-    spans = to_lists(pa.StructArray.from_arrays(ends, ["start", "end"]), bounds_of(np.array(counts)))
+    pairs = pa.StructArray.from_arrays(ends, ["start", "end"])
+    spans = to_lists(pairs, bounds_of(np.array(counts)))
     return pa.StructArray.from_arrays([spans, pa.array(kept, pa.binary())], ["spans", "kept"])
 
 

@@ -71,7 +71,7 @@ def find_matches(text: Column, pattern: str) -> Column:
 
 
 def replace_spans(text: Column, spans: Column) -> Column:
-    """The text with ``[KIND]`` for each span. Spans that overlap go together, named as the first."""
+    """The text with ``[KIND]`` for each span. Overlapping ones go together, named as the first."""
 
     def block(ordered: Column, reach: Column, first: Column) -> Column:
         def lead_in(part: Column, span: Column, at: Column) -> Column:

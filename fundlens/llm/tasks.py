@@ -53,9 +53,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch, np.ndarray], Batches], schema: str
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch, np.ndarray], Batches],
+    schema: str,
 ) -> DataFrame:
-    """Bring rows with the same integer ``key`` together, and apply ``function`` to many groups at once.
+    """Group rows by an integer ``key``, and apply ``function`` to many groups at once.
 
     It gets what ``whole_groups`` yields. The caller must keep each group small enough for a task.
     """
@@ -68,7 +71,7 @@ def map_groups(
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches so that no run of equal keys is split. Each comes with the bounds of its runs."""
+    """Recut batches so that no run of equal keys is split. Each comes with its runs' bounds."""
     held = []
     for batch in batches:
         rows = pa.concat_batches([*held, batch])
@@ -87,7 +90,7 @@ def text_function(
     result_type: str,
     portion_bytes: int = PORTION_BYTES,
 ) -> Callable[[Column], Column]:
-    """A column function over ``utf8`` texts, from one that turns a portion of them into an array."""
+    """A column function over ``utf8`` texts, from one that turns a portion into an array."""
     ship_library(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

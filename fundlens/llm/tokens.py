@@ -127,7 +127,8 @@ class Encoder:
     def _packed_ids(self, item: str | bytes) -> bytes:
         """The ids of what ``latin_splitter`` gives, or else of the bytes of a whole chunk."""
         if isinstance(item, str):
-            return pack_ids([_END_OF_CHUNK] if item == " " else self._word_ids(spelt_in_bytes(item)))
+            ids = [_END_OF_CHUNK] if item == " " else self._word_ids(spelt_in_bytes(item))
+            return pack_ids(ids)
         packed = []
         for part in self._at_special.split(item.decode("utf-8", "replace")):
             if part in self.special:

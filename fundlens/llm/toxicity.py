@@ -77,7 +77,12 @@ def fit_severity(
     the worst counts, and of several texts the longest. With fewer than two grades there is nothing
     to tell apart, and the model calls everything clean.
     """
-    examples = _examples(documents, labels, id_column, text_column, grade_column, examples_per_grade)
+    doc_id = column(id_column).cast("long").alias("doc_id")
+    examples = _examples(
+        documents.select(doc_id, _valid_utf8(text_column).alias("text")),
+        labels.select(doc_id, column(grade_column).cast("int").alias("grade")),
+        examples_per_grade,
+    )
     selected, lift = _select_features(examples, features)
     entries = map_batches(
         examples,
@@ -103,7 +108,11 @@ def fit_severity(
 
 
 def score_severity(
-    documents: DataFrame, model: SeverityModel, *, text_column: str = "text", output: str = "severity"
+    documents: DataFrame,
+    model: SeverityModel,
+    *,
+    text_column: str = "text",
+    output: str = "severity",
 ) -> DataFrame:
     """The documents with a struct ``output``, judged on their whole text.
 
@@ -132,14 +141,10 @@ def _severity(documents: DataFrame, model: SeverityModel, text_column: str) -> C
     return function(_valid_utf8(text_column))
 
 
-def _examples(
-    documents: DataFrame, labels: DataFrame, id_name: str, text_name: str, grade_name: str, most: int
-) -> DataFrame:
-    doc_id = column(id_name).cast("long").alias("doc_id")
+def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     graded = (
-        labels.select(doc_id, column(grade_name).cast("int").alias("grade"))
-        .where("doc_id IS NOT NULL AND grade >= 0")
-        .join(documents.select(doc_id), "doc_id", "left_semi")
+        labels.where("doc_id IS NOT NULL AND grade >= 0")
+        .join(texts.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("grade").alias("grade"))
     )
@@ -149,7 +154,6 @@ def _examples(
         .join(graded.groupBy("grade").agg(importance), "grade")
         .drop("rank")
     )
-    texts = documents.select(doc_id, _valid_utf8(text_name).alias("text"))
     versions = texts.join(F.broadcast(drawn), "doc_id")
     longest = top_per_group(versions, ["doc_id"], [F.length("text").desc(), "text"], 1)
     examples = materialise(longest.select("doc_id", "grade", "importance", "text"))

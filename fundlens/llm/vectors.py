@@ -10,7 +10,7 @@ from fundlens.functions.columns import column, is_finite
 def usable_vectors(
     embeddings: DataFrame, id_column: str, vector_column: str, *more: Column
 ) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows that have an id and a finite vector that is not zero."""
+    """``vec_id`` and ``vector`` of the rows with an id and a finite vector that is not zero."""
     vector = F.col("vector")
     return embeddings.select(
         column(id_column).cast("long").alias("vec_id"), column(vector_column).alias("vector"), *more

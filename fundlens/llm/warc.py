@@ -38,6 +38,9 @@ LARGEST_RECORD_BYTES = 1024**3
 
 # The profile of a revisit whose payload equals an earlier one, as the WARC standard names it.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 4 * 1024**2
 _SAMPLE_BYTES = 1024**2
 _RECORD = pa.schema(
@@ -291,6 +294,5 @@ def _page_record(page: dict, date: str) -> bytes:
         "WARC-Refers-To": record_id(page["first_id"]) if is_revisit else None,
         "Content-Type": "application/http; msgtype=response",
     }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    block = head % len(page["payload"]) + (b"" if is_revisit else page["payload"])
+    block = _HTTP_HEAD % len(page["payload"]) + (b"" if is_revisit else page["payload"])
     return warc_format.format_record(headers, block)

@@ -134,7 +134,7 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
 
 
 def start_archive(stream: BinaryIO, samples: Sequence[bytes]) -> zstandard.ZstdCompressor:
-    """Write a dictionary learnt from some records, unless they are too few. Returns a compressor."""
+    """Write a dictionary learnt from records, unless they are too few; return a compressor."""
     try:
         dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, list(samples), k=512, d=8)
     except zstandard.ZstdError:

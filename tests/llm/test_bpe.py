@@ -84,7 +84,8 @@ def test_odd_rows_survive_a_byte_level_round_trip(spark):
 
 
 def test_missing_and_unknown_ids_decode_to_nothing(spark, tokenizer_path):
-    table = corpus.frame(spark, [(None,), ([],), ([0, None, -5, 10**8, 1],)], ids=pa.list_(pa.int32()))
+    rows = [(None,), ([],), ([0, None, -5, 10**8, 1],)]
+    table = corpus.frame(spark, rows, ids=pa.list_(pa.int32()))
     decoded = bpe.decode(table, tokenizer_path).select("decoded")
     assert bag(decoded) == {("",): 2, ('! "',): 1}
 

@@ -51,7 +51,7 @@ def test_a_failed_audit_ends_in_an_exact_search(spark):
 
 
 def test_odd_rows(spark):
-    unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0]]
+    unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 0]]
     alone = [(key, vector, 0) for key, vector in enumerate(unusable, start=10)]
     alone += [(4, [1, 0], None), (5, [1, 0], None), (6, [1, 0], 1), (7, [1, 0, 0], 0)]
     rows = [(1, [1, 0], 0), (2, [3e38, 1e37], 0), (3, [1, 0], 0), (3, [1, 0], 0), (None, [1, 0], 0)]

@@ -39,7 +39,8 @@ ODD_ROWS = [
 
 def test_query_matches_brute_force(spark, small_dir):
     rows = corpus.stored_rows(small_dir, "documents", "doc_id", "text")
-    assert bag(queries.near_copy_documents(spark, small_dir)) == corpus.near_copy_groups(rows, 3, 85)
+    found = queries.near_copy_documents(spark, small_dir)
+    assert bag(found) == corpus.near_copy_groups(rows, 3, 85)
 
 
 def test_no_link_is_lost_in_a_family_that_spans_many_blocks(spark, no_broadcast):

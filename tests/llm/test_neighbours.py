@@ -17,7 +17,7 @@ def recall_of(found, ids: np.ndarray, vectors: np.ndarray) -> float:
         truth = sorted((far, key) for far, key in zip(distances, ids) if key != query_id)
         exact = {key: far for far, key in truth}
         assert [row.rank for row in rows] == list(range(1, 11))
-        assert [row.score for row in rows] == pytest.approx([exact[row.vec_id] for row in rows], 1e-12)
+        assert all(row.score == pytest.approx(exact[row.vec_id], rel=1e-12) for row in rows)
         assert rows == sorted(rows, key=lambda row: (row.score, row.vec_id))
         hits += [key in {row.vec_id for row in rows} for _, key in truth[:10]]
     return np.mean(hits)

@@ -69,7 +69,8 @@ def test_query_places_the_ids_of_the_library(spark, small_dir, tokenizer_path):
     by_document = grouped(pieces, "doc_id", "start")
     for key, text in corpus.stored_rows(small_dir, "documents", "doc_id", "text"):
         ids, own = [*tokenizer.encode(text, add_special_tokens=False).ids, 2], by_document.pop(key)
-        assert [0, *accumulate(row.length for row in own)] == [*(row.start for row in own), len(ids)]
+        ends = accumulate(row.length for row in own)
+        assert [0, *ends] == [*(row.start for row in own), len(ids)]
         for row in own:
             content = struct.pack(f"<{row.length}I", *ids[row.start : row.start + row.length])
             assert (row.ids_crc32, row.doc_tokens) == (zlib.crc32(content), len(ids))

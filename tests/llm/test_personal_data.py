@@ -40,7 +40,8 @@ def test_reliabilities_are_recovered_without_labels():
     draw, truth = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.55])
     is_real = np.where(draw.random((50_000, 1)) < PRIOR_SHARE, 1, -1)
     votes = is_real * np.where(draw.random((50_000, 4)) < truth, 1, -1)
-    patterns, counts = np.unique(votes * (draw.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= draw.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert estimate_reliabilities(patterns, counts)[0] == pytest.approx(truth, abs=0.02)
 
 

@@ -99,7 +99,7 @@ def test_buckets_of_a_common_passage_are_split_without_loss(spark, no_broadcast,
     def noise() -> str:
         return "".join(draw.choices("ab", k=draw.randrange(200)))
 
-    rows = [(key, noise() + passage[: draw.choice([150, 195, 400])] + noise()) for key in range(300)]
+    rows = [(n, noise() + passage[: draw.choice([150, 195, 400])] + noise()) for n in range(300)]
     assert_like_brute_force(spark, rows, 200, bucket_runs=5)
     assert largest[0] <= 5
 

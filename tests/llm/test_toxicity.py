@@ -52,7 +52,8 @@ def test_unseen_documents_get_their_grade(spark, model):
 
 def test_odd_rows(spark, model):
     late = prose(1, 100_000) + " zwyxer" * 5000
-    rows = [(1, None), (2, ""), (None, rant(1, 3)), (3, "?!"), (3, "?!"), (4, late), (5, late[:9000])]
+    rows = [(1, None), (2, ""), (None, rant(1, 3)), (3, "?!"), (3, "?!")]
+    rows += [(4, late), (5, late[:9000])]
     table = documents(spark, rows)
     kept = drop_toxic(table, model)
     assert kept.columns == table.columns

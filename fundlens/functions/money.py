@@ -22,7 +22,7 @@ _BILLION = 1e9
 
 
 def split(amount: Column) -> tuple[Column, Column, Column]:
-    """The nearest whole number in lots and units, and the rest of the decimal form in billionths."""
+    """The nearest whole number in lots and units, and the decimal rest in billionths."""
     units = F.rint(amount)
     rest = amount - units
     in_whole_cents = (rest == 0) | (F.rint(amount * 100) / 100 == amount)

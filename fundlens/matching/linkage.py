@@ -129,7 +129,7 @@ def _sorted_neighbours(records: DataFrame) -> DataFrame:
 
 
 def _within_tolerances(records: DataFrame) -> DataFrame:
-    """Pairs of complete records of one company, among them all that differ outright in no number."""
+    """Pairs of complete records of one company, including all with a fitting day and amount."""
     complete = records.where(_gaps(F.col("traits")) == 0).select("record_id", "traits.*")
     day, revision = F.col("day"), math.log(LARGEST_REVISION) + 1e-9
 

@@ -41,7 +41,9 @@ class _Level:
         nodes = sums.toDF("node", "strength").join(self.nodes.drop("strength"), "node")
         between = _with_circles(self.links, members).groupBy("community", "other_community")
         links = between.sum("weight").toDF(*self.links.columns)
-        crowds = self.crowds and materialise(_turnout(self.crowds, members).toDF(*self.crowds.columns))
+        crowds = None
+        if self.crowds:
+            crowds = materialise(_turnout(self.crowds, members).toDF(*self.crowds.columns))
         return _Level(materialise(nodes), materialise(links), crowds)
 
 
@@ -117,8 +119,10 @@ def _turnout(crowds: DataFrame, members: DataFrame) -> DataFrame:
     return grouped.agg(F.sum("members").alias("present"))
 
 
-def _settle(level: _Level, total: float, min_gain: float, min_share: float) -> tuple[DataFrame, float]:
-    """The ``community`` of each ``node`` in the best state seen, and the modularity that it adds."""
+def _settle(
+    level: _Level, total: float, min_gain: float, min_share: float
+) -> tuple[DataFrame, float]:
+    """Each ``node``'s ``community`` in the best state seen, and the modularity that it adds."""
     # The weightless link to itself keeps a node's present circle among its choices.
     loops = level.nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
     choices = level.links.where(F.col("node") != F.col("neighbour")).unionByName(loops)
@@ -175,7 +179,8 @@ def _with_crowds(
     be the node's own, are sure to include its best choice.
     """
     attendance = level.crowds.join(kinds, "node").drop("node").distinct()
-    turnout = materialise(_turnout(level.crowds, whereabouts.withColumnRenamed("neighbour", "node")))
+    circles = whereabouts.withColumnRenamed("neighbour", "node")
+    turnout = materialise(_turnout(level.crowds, circles))
     drawn = materialise(
         tiled_join(attendance, turnout, ["crowd"])
         .groupBy("kind", "community", "volume")
@@ -188,9 +193,9 @@ def _with_crowds(
     pulls = _pulls(offers.unionByName(further, allowMissingColumns=True))
 
     members = F.col("members")
-    own = level.crowds.groupBy("node").agg(F.sum(members * members).alias("own")).join(kinds, "node")
-    placed = pulls.join(own, "node", "left")
-    both = skew_join(placed, drawn.drop("volume"), ["kind", "community"], spread_by=["node"], how="left")
+    own = level.crowds.groupBy("node").agg(F.sum(members * members).alias("own"))
+    placed, on = pulls.join(own.join(kinds, "node"), "node", "left"), ["kind", "community"]
+    both = skew_join(placed, drawn.drop("volume"), on, spread_by=["node"], how="left")
     by_crowds = F.col("drawn") - F.when(F.col("is_home"), F.col("own")).otherwise(0)
     return both.withColumn("pull", F.col("pull") + F.coalesce(by_crowds, F.lit(0)))
 

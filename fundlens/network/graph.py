@@ -134,7 +134,7 @@ class CoInvestmentGraph:
 
     @cached_property
     def meetings(self) -> DataFrame:
-        """The crowds ``shared`` by a ``kind`` and an ``other_kind``, which has ``count`` members."""
+        """The crowds ``shared`` by a ``kind`` and an ``other_kind`` of ``count`` members."""
         members = self.crowds.join(self.kinds, "node")
         attendance = materialise(members.groupBy("crowd", "kind").count())
         others = attendance.withColumnRenamed("kind", "other_kind")
@@ -149,7 +149,9 @@ class CoInvestmentGraph:
         linked, ends, kinds = self.links, ["node", "neighbour"], ["kind", "other_kind"]
         for end, kind in zip(ends, kinds, strict=True):
             known = self.kinds.toDF(end, kind)
-            linked = skew_join(linked, known, [end], spread_by=ends, how="left", keys_from=self.links)
+            linked = skew_join(
+                linked, known, [end], spread_by=ends, how="left", keys_from=self.links
+            )
         met = skew_join(linked, self.meetings, kinds, spread_by=ends, how="left")
         return met.select(*self.links.columns, F.coalesce("shared", F.lit(0)).alias("shared"))
 

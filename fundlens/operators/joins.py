@@ -76,8 +76,9 @@ def repeated_join(
 
         def join(lookup: DataFrame, few: bool = False) -> DataFrame:
             repeated = lookup if ways is None else lookup.withColumn(_SALT, _each_of(ways))
-            placed = F.broadcast(repeated) if few else repeated.repartition(tasks, *on).hint("merge")
-            return laid_out.join(placed, on).drop(_SALT)
+            if few:
+                return laid_out.join(F.broadcast(repeated), on).drop(_SALT)
+            return laid_out.join(repeated.repartition(tasks, *on).hint("merge"), on).drop(_SALT)
 
         yield join
 

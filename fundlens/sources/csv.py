@@ -68,7 +68,8 @@ def read_csv(
     if Location(spark, f"{source}/{_EXPORT}").exists():
         source = f"{source}/{_EXPORT}"
     files = spark.read.text(source, wholetext=True)
-    head = next(filter(None, (_head(spark, unquote(uri)) for uri in sorted(files.inputFiles()))), "")
+    heads = (_head(spark, unquote(uri)) for uri in sorted(files.inputFiles()))
+    head = next(filter(None, heads), "")
     if not head:
         raise ValueError(f"The CSV source at {source} has no header")
     if line_breaks:

@@ -88,11 +88,14 @@ def _composed(steps: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
     last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
-    states = {"from_outside": False, "from_inside": True}
+    states = {
+        name: F.coalesce("set_to", F.lit(entry)) != flipped
+        for name, entry in (("from_outside", False), ("from_inside", True))
+    }
     return (
         steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
         .withColumn("set_to", last_set.over(so_far))
-        .withColumns({name: F.coalesce("set_to", F.lit(at)) != flipped for name, at in states.items()})
+        .withColumns(states)
         .drop("flipped", "set_to")
     )
 
@@ -135,4 +138,5 @@ def _pieces(lines: DataFrame, most_lines: int) -> DataFrame:
 
 
 def _refusal(where: Column) -> Column:
-    return F.raise_error(F.concat(F.lit("A stray or unclosed quote in: "), F.left(where, F.lit(500))))
+    excerpt = F.left(where, F.lit(500))
+    return F.raise_error(F.concat(F.lit("A stray or unclosed quote in: "), excerpt))

@@ -53,7 +53,7 @@ def _temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back. They last until released or the application ends."""
+    """Compute ``rows`` once and read them back. They last until released or Spark ends."""
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)

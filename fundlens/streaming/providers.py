@@ -150,8 +150,8 @@ class DeliverySessions(StreamingJob):
             F.count(F.lit(1)).alias("messages"),
             F.count_if("withdraws").alias("withdrawals"),
         )
-        period = ("first_sent", "last_sent")
-        intervals = self.SESSIONS.with_stored(version, slots, ["provider"], period, self._gap_micros)
+        period, gap = ("first_sent", "last_sent"), self._gap_micros
+        intervals = self.SESSIONS.with_stored(version, slots, ["provider"], period, gap)
         self.SESSIONS.upsert(version, self._changed_sessions(intervals))
 
     def result(self) -> DataFrame:

@@ -187,8 +187,10 @@ def test_no_accepted_pair_is_lost_among_decoys(spark, tmp_path):
     chances = [[kind[name] for name in FIELDS] for kind in kinds]
     model = AgreementModel(np.array([kind["share"] for kind in kinds]), np.array(chances))
     traits = _records(tables).where("company_name = 'Dense Works'").select("record_id", "traits")
-    block = materialise(traits.join(store.read("records").select("record_id", "deal_id"), "record_id"))
-    pairs = block.crossJoin(block.toDF("other_id", "other", "other_deal")).where("record_id < other_id")
+    assigned = store.read("records").select("record_id", "deal_id")
+    block = materialise(traits.join(assigned, "record_id"))
+    others = block.toDF("other_id", "other", "other_deal")
+    pairs = block.crossJoin(others).where("record_id < other_id")
     judged = pairs.select("deal_id", "other_deal", *agreement(pairs.traits, pairs.other))
     accepted = materialise(judged).where(model.match_probability() >= 0.5).collect()
     assert len(accepted) >= 50 and all(row.deal_id == row.other_deal for row in accepted)

@@ -22,6 +22,7 @@ WHOLE_FILE_BYTES = 64 * 1024**2
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _EXPORT = "csv"
+_NOT_A_CHARACTER = chr(0xFFFF)
 _RECORDS_PER_FILE = 400_000
 _HEAD_BYTES = 256 * 1024
 _COMPRESSION_RATIO = 8
@@ -116,8 +117,8 @@ def _chunks(files: DataFrame, source: str, split_above: int, most_lines: int) ->
 def _lines_after_header(spark: SparkSession, source: str, header: str) -> DataFrame:
     """With no separator to find, Spark's CSV reader gives lines, and checks and drops headers."""
     schema = StructType().add(header, "string")
-    lines = spark.read.csv(source, schema, sep="￿", quote="", header=True, enforceSchema=False)
-    return lines.toDF("text").withColumn("is_first", F.lit(False))
+    reader = spark.read.options(sep=_NOT_A_CHARACTER, quote="", header=True, enforceSchema=False)
+    return reader.csv(source, schema).toDF("text").withColumn("is_first", F.lit(False))
 
 
 def _parse(cut: DataFrame, header: Sequence[str]) -> DataFrame:

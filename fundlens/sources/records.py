@@ -22,7 +22,7 @@ MOST_LINES_PER_RECORD = 100_000
 _OPEN = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN}"|(?!")[^,\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_NEXT_RECORD_OR_BAD_LINE = rf"(?:\A﻿)?+(?:[ \t]*+[\r\n])*+({_RECORD}(?![^\r\n])|[^\r\n]++)"
+_RECORD_OR_BAD_LINE = rf"(?:\A\x{{feff}})?+(?:[ \t]*+[\r\n])*+({_RECORD}(?![^\r\n])|[^\r\n]++)"
 _ENDS_INSIDE = rf"\A(?:{_FIELD}[,\r\n])*+{_OPEN}\z"
 _BLOCK = ["file", "block"]
 
@@ -33,7 +33,7 @@ def cut_records(chunks: DataFrame, most_lines: int = MOST_LINES_PER_RECORD) -> D
     ``is_first`` marks the first chunk of a file. A stray or unclosed quote fails the read.
     """
     record = F.col("record")
-    found = F.regexp_extract_all("text", F.lit(_NEXT_RECORD_OR_BAD_LINE), 1)
+    found = F.regexp_extract_all("text", F.lit(_RECORD_OR_BAD_LINE), 1)
     is_endless = (F.octet_length(record) >= most_lines) & (
         F.regexp_count(record, F.lit(r"\r\n?|\n")) >= most_lines
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.cleaning import recipe, spellings, steps
-from fundlens.cleaning.quarantine import clean_with_quarantine
+from fundlens.cleaning.quarantine import clean_with_quarantine, recover_amounts
 from fundlens.functions.dates import DATE_FORMATS
 from fundlens.sources.scratch import output_folder
 from fundlens.sources.store import Store
@@ -43,6 +43,13 @@ def quarantine_dropped_deals(
     return clean_with_quarantine(_raw_deals(spark, data_dir), store)
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Win back the quarantined deals whose amounts were written with units or currency codes."""
+    store = Store(spark, output_folder(spark, output, "cleaning"))
+    clean_with_quarantine(_raw_deals(spark, data_dir), store)
+    return recover_amounts(store)
+
+
 def text_cleanup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What nulling, trimming and title-casing change in each text column of the export."""
     return spellings.text_changes(_raw_deals(spark, data_dir))

@@ -1,6 +1,7 @@
 """Reading and writing funding amounts as text."""
 
 import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -13,6 +14,9 @@ from fundlens.schema import OTHER_ROUND_RANGE, ROUND_RANGES
 DOLLAR = "$"
 RUPEE = "₹"
 CURRENCY_SYMBOLS = DOLLAR + RUPEE
+CURRENCY_CODES = ("USD", "INR")
+# The units that sources write after an amount, each with its power of ten.
+UNIT_EXPONENTS = {"K": 3, "Lakh": 5, "M": 6, "Cr": 7, "B": 9}
 
 _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _DECIMAL_NUMBER = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?\z"
@@ -31,6 +35,24 @@ def parse_amount(text: Column, symbols: str = CURRENCY_SYMBOLS) -> Column:
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf)) + 0.0
 
 
+def parse_scaled_amount(
+    text: Column, units: Mapping[str, int] = UNIT_EXPONENTS, symbols: str = CURRENCY_SYMBOLS
+) -> Column:
+    """The usable amount in text such as ``$5.2M`` or ``INR 3.10 Cr``, or null.
+
+    ASCII case doesn't matter and no currency is converted. The unit becomes the numeral's exponent,
+    so the result is rounded once: ``4.35 Lakh`` is 435000, which a product of doubles would miss.
+    """
+    bare = F.translate(text, symbols + "," + WHITE_SPACE, "")
+    numeral = rf"(?i)\A(?:{'|'.join(CURRENCY_CODES)})?([0-9]++\.?[0-9]*+|\.[0-9]++)"
+    exponents = (
+        F.when(bare.rlike(rf"{numeral}{re.escape(unit)}\z"), f"e{exponent}")
+        for unit, exponent in {"": 0, **units}.items()
+    )
+    number = F.concat(F.regexp_extract(bare, numeral, 1), F.coalesce(*exponents)).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(0.0))
+
+
 def is_usable_amount(amount: Column) -> Column:
     """True for a finite amount above 0, and false for any other, null included."""
     return amount.isNotNull() & (amount > 0) & (amount < math.inf)

@@ -132,7 +132,7 @@ def _run(arguments: argparse.Namespace) -> int:
     if result.status != SUCCESS:
         return _refuse(result.message)
     if arguments.view:
-        Warehouse(spark, arguments.warehouse).register(SNAPSHOT, arguments.view)
+        Warehouse(spark, arguments.warehouse).publish_as({SNAPSHOT: arguments.view})
     headline = result.report.select("total_records", "quality_score", "status")
     for title, table in {"quality_report": headline, **result.answers}.items():
         print(title)

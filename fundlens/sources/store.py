@@ -12,7 +12,8 @@ at a time.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -29,6 +30,9 @@ from fundlens.sources.tables import empty_table
 
 _OWN_FOLDER = "write="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VIEWS = "catalog_views"
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass
@@ -185,6 +189,12 @@ class Store:
         draft = Location(self.spark, f"{self.path}/_versions/{uuid4().hex}.draft")
         draft.write_text(json.dumps(content, indent=1, default=asdict))
         draft.rename_to(self._version_file(version.number + 1))
+        for view, name in version.notes.get(_VIEWS, {}).items():
+            try:
+                self.register(name, view)
+            except Exception:
+                # The update stands, and a caller who took it for failed would apply it twice.
+                logger.exception("The view %s is out of date until the next update", view)
 
     def read(self, name: str, schema_if_absent: str | None = None) -> DataFrame:
         """A table as last published."""
@@ -195,6 +205,16 @@ class Store:
         with self.update() as version:
             return version.replace(name, rows, partition_by)
 
+    def publish_as(self, views: Mapping[str, str]) -> None:
+        """Give tables catalog names, as ``{table: view}``, that follow every finished update.
+
+        The names are kept in the store, so later jobs refresh them without being told.
+        """
+        with self.update() as version:
+            for name, view in views.items():
+                self.register(name, view)
+                version.notes.setdefault(_VIEWS, {})[view] = name
+
     def register(self, name: str, view: str) -> None:
         """Point a catalog view at a table as it is now, for readers that don't use this library."""
         version = self.current()

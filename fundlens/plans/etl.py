@@ -45,8 +45,9 @@ class RunOptions:
         run_at: The clock for the report and the history; by default the start of the run.
         line_breaks: Whether quoted fields may span lines, as for ``read_csv``.
         clustered: Lay the snapshot out for lookups by year, sector and round.
-        declared: Load the declared table, whose ``id`` the merge and feed jobs need. Extra columns
-            are left out, and deals that break its rules go to ``refused_deals``.
+        declared: Load the declared table, whose ``id`` the merge and feed jobs need. A source's own
+            ids are kept, other extra columns are left out, and deals that break the table's rules
+            go to ``refused_deals``.
         before_load: Checks or enriches the clean deals on their way into the snapshot.
     """
 
@@ -112,7 +113,7 @@ def _run(source: str, warehouse: Warehouse, options: RunOptions) -> RunResult:
         logger.info("Answered: %s", load.version.notes[ROW_COUNTS])
         load.version.forget(declared.REFUSED)
         if options.declared:
-            load.version.replace(declared.REFUSED, refused)
+            declared.declare(load, refused)
         report_path = f"{load.version.new_folder(REPORTS)}/{REPORT_FILE}"
         Location(spark, report_path).write_text(report)
     _show_report(warehouse, report)

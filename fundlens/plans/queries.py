@@ -1,17 +1,23 @@
 """The end-to-end jobs, run on the tables in a data folder."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.analytics.insights import sector_funding
+from fundlens.cleaning.recipe import usable_rows
 from fundlens.functions import money
 from fundlens.operators.joins import side_by_side
-from fundlens.plans.etl import SUCCESS, RunResult, run_etl
+from fundlens.plans.etl import SUCCESS, RunOptions, RunResult, run_etl
 from fundlens.plans.repair import repair
 from fundlens.quality.report import report_issues
-from fundlens.sources.csv import write_csv
+from fundlens.sources.csv import export_deals, write_csv
 from fundlens.sources.scratch import output_folder
 from fundlens.sources.store import Store
 from fundlens.sources.tables import read_table, read_text_table
+from fundlens.warehouse.changes import apply_feed
+from fundlens.warehouse.merging import insert_unseen
 from fundlens.warehouse.queries import adopted_warehouse
 from fundlens.warehouse.snapshots import Warehouse
 
@@ -28,6 +34,34 @@ def etl_full_run(spark: SparkSession, data_dir: str, output: str | None = None)
     return run_summary(result, warehouse)
 
 
+def etl_incremental_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep one declared table current: load an export with ids, apply the feed, merge a later one.
+
+    Returns the funding per sector after each stage, with the table's size and largest id.
+    """
+    warehouse = Warehouse(spark, output_folder(spark, output, "warehouse"))
+    source = export_deals(read_text_table(spark, data_dir, "companies"), f"{warehouse.path}/source")
+    result = run_etl(spark, source, warehouse.path, RunOptions(declared=True))
+    if result.status != SUCCESS:
+        raise RuntimeError(result.message)
+    stages = [_stage_summary("load", warehouse.snapshot())]
+    apply_feed(warehouse, read_text_table(spark, data_dir, "deal_feed"))
+    stages.append(_stage_summary("feed", warehouse.snapshot()))
+    insert_unseen(warehouse, usable_rows(read_text_table(spark, data_dir, "raw_deals")))
+    stages.append(_stage_summary("merge", warehouse.snapshot()))
+    return reduce(DataFrame.unionByName, stages)
+
+
+def _stage_summary(stage: str, snapshot: DataFrame) -> DataFrame:
+    rows, last_id = snapshot.agg(F.count(F.lit(1)), F.max("id")).first()
+    return sector_funding(snapshot).select(
+        F.lit(stage).alias("stage"),
+        "*",
+        F.lit(rows).cast("long").alias("table_rows"),
+        F.lit(last_id).cast("long").alias("last_id"),
+    )
+
+
 def repaired_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the deals with spellings, gaps, placeholder dates and unit slips put right."""
     store = Store(spark, output_folder(spark, output, "repair"))

@@ -10,8 +10,9 @@ from fundlens.schema import CLEAN_COLUMNS, FEED_SCHEMA, STORED_DEAL_SCHEMA
 from fundlens.session import run_together
 from fundlens.sources.scratch import materialise, materialise_counted
 from fundlens.sources.store import Version
+from fundlens.warehouse.declared import is_declared, reserve_ids
 from fundlens.warehouse.feed import MESSAGE_ORDER, changes, unusable_messages, winning_changes
-from fundlens.warehouse.snapshots import APPLIED, SNAPSHOT, Warehouse
+from fundlens.warehouse.snapshots import APPLIED, SNAPSHOT, Warehouse, largest_id
 
 QUARANTINE = "unusable_messages"
 _APPLIED_SCHEMA = "deal_id bigint, sent_at timestamp, message_id bigint"
@@ -23,6 +24,9 @@ def apply_feed(warehouse: Warehouse, feed: DataFrame) -> int:
     Changed rows carry the winner's ``message_id``, and unusable messages are quarantined once. The
     warehouse remembers what it applied, so running the same feed again changes nothing, and an
     older message in a later feed neither overwrites nor revives a deal.
+
+    A declared table keeps its columns and rules instead: a message without a company name is
+    unusable, and no id that the feed mentions is later given to another deal.
     """
     with warehouse.update() as version:
         decided, _ = run_together(
@@ -30,24 +34,29 @@ def apply_feed(warehouse: Warehouse, feed: DataFrame) -> int:
             lambda: _apply_winners(version, feed),
             lambda: _quarantine_unusable(version, feed),
         )
+        if is_declared(version):
+            reserve_ids(version, largest_id(feed.select(F.col("deal_id").alias("id"))))
     return decided
 
 
 def _apply_winners(version: Version, feed: DataFrame) -> int:
     applied = version.read(APPLIED, _APPLIED_SCHEMA)
-    winners, count = materialise_counted(_newer_than(applied, winning_changes(changes(feed))))
+    usable = changes(feed, require_name=is_declared(version))
+    winners, count = materialise_counted(_newer_than(applied, winning_changes(usable)))
     if count:
         decided = winners.withColumnRenamed("deal_id", "id")
         untouched = version.read(SNAPSHOT, STORED_DEAL_SCHEMA).join(decided, "id", "anti")
         written = decided.where(~F.col("withdrawn")).select("id", *CLEAN_COLUMNS, "message_id")
-        version.replace(SNAPSHOT, written.unionByName(untouched, allowMissingColumns=True))
+        rows = written.unionByName(untouched, allowMissingColumns=True)
+        version.replace(SNAPSHOT, rows.select(*untouched.columns) if is_declared(version) else rows)
         version.append(APPLIED, winners.select(*applied.columns))
     return count
 
 
 def _quarantine_unusable(version: Version, feed: DataFrame) -> None:
     known = version.read(QUARANTINE, FEED_SCHEMA)
-    version.append(QUARANTINE, unusable_messages(feed).join(known, "message_id", "anti"))
+    unusable = unusable_messages(feed, require_name=is_declared(version))
+    version.append(QUARANTINE, unusable.join(known, "message_id", "anti"))
 
 
 def _newer_than(applied: DataFrame, winners: DataFrame) -> DataFrame:

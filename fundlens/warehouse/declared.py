@@ -1,47 +1,93 @@
-"""Loading into the declared table: fixed types, required values and a dense id.
+"""Loading into the declared table: fixed types, required values and a unique id.
 
-Parquet enforces neither ``NOT NULL`` nor keys, so both are seen to before anything is stored.
+Parquet enforces neither ``NOT NULL`` nor keys, so both are seen to before anything is stored. The
+warehouse remembers that its snapshot is declared, and feeds and merges then keep the same rules.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundlens.functions.columns import present
+from fundlens.operators.joins import skew_join
 from fundlens.operators.ordering import number_rows
-from fundlens.schema import STORED_DEAL_SCHEMA
-from fundlens.sources.scratch import materialise
-from fundlens.warehouse.snapshots import Warehouse
+from fundlens.schema import CLEAN_COLUMNS, STORED_DEAL_SCHEMA
+from fundlens.sources.scratch import materialise, materialise_counted
+from fundlens.sources.store import Version
+from fundlens.warehouse.snapshots import LAST_ID, Load, Warehouse, largest_id
 
 NOT_NULL_COLUMNS = ("company_name", "funding_amount")
 REFUSED = "refused_deals"
 
 
-def broken_rule() -> Column:
-    """The first rule of the declared table that a row breaks, or null."""
-    return F.coalesce(*(F.when(~present(name), f"{name} NOT NULL") for name in NOT_NULL_COLUMNS))
+def broken_rule(required: Sequence[str] = NOT_NULL_COLUMNS) -> Column:
+    """The first ``NOT NULL`` rule that a row breaks, or null."""
+    return F.coalesce(*(F.when(~present(name), f"{name} NOT NULL") for name in required))
 
 
 def conform(deals: DataFrame) -> DataFrame:
-    """The declared columns but ``id``, in their order and types, and the ``broken_rule`` if any."""
-    fields = (field for field in StructType.fromDDL(STORED_DEAL_SCHEMA) if field.name != "id")
-    typed = deals.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-    return typed.withColumn("broken_rule", broken_rule())
+    """The declared columns, in their order and types, and the ``broken_rule`` if any.
+
+    There is an ``id`` only if the deals have one. It is then required to be a whole number.
+    """
+    own_id = ["id"] if "id" in deals.columns else []
+    fields = (f for f in StructType.fromDDL(STORED_DEAL_SCHEMA) if own_id or f.name != "id")
+    typed = deals.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields))
+    return typed.withColumn("broken_rule", broken_rule([*NOT_NULL_COLUMNS, *own_id]))
 
 
 def admit(deals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct ``deals`` that fit the declared table, with ids from 1, and those that don't."""
+    """The distinct ``deals`` that fit the declared table, and those that don't.
+
+    Deals without an ``id`` column are numbered from 1. Otherwise they keep their ids, and those
+    that share one are all refused, as nothing tells which of them the feed will mean.
+    """
+    has_ids = "id" in deals.columns
     checked = materialise(conform(deals))
-    accepted = checked.where(~present("broken_rule")).drop("broken_rule")
-    return number_rows(accepted, "id"), checked.where(present("broken_rule"))
+    accepted, refused = parted(_marking_shared_ids(checked) if has_ids else checked)
+    return accepted if has_ids else number_rows(accepted, "id"), refused
+
+
+def parted(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``conform`` that break no rule, and those that do."""
+    is_refused = present("broken_rule")
+    return checked.where(~is_refused).drop("broken_rule"), checked.where(is_refused)
+
+
+def declare(load: Load, refused: DataFrame) -> None:
+    """Mark a load of admitted deals as declared, and store the ``refused`` ones beside it."""
+    load.version.replace(REFUSED, refused)
+    load.version.notes[LAST_ID] = largest_id(load.snapshot)
+
+
+def is_declared(version: Version) -> bool:
+    """Whether the snapshot was loaded as the declared table."""
+    return LAST_ID in version.notes
+
+
+def reserve_ids(version: Version, last_id: int) -> None:
+    """Keep a declared table from ever giving an id up to ``last_id`` to another deal."""
+    version.notes[LAST_ID] = max(version.notes[LAST_ID], last_id)
 
 
 def load_declared(warehouse: Warehouse, deals: DataFrame) -> DataFrame:
-    """Load the distinct ``deals`` that fit the declared table, with ids from 1, and return it.
+    """Load the distinct ``deals`` that ``admit`` accepts, and return the table.
 
     The others don't stop the load. They go to the table ``refused_deals`` with the rule they broke.
     """
     accepted, refused = admit(deals)
     with warehouse.loading(accepted) as load:
-        load.version.replace(REFUSED, refused)
+        declare(load, refused)
     return warehouse.snapshot()
+
+
+def _marking_shared_ids(checked: DataFrame) -> DataFrame:
+    sound, _ = parted(checked)
+    shared, count = materialise_counted(sound.groupBy("id").count().where("count > 1"))
+    if not count:
+        return checked
+    marked = skew_join(checked, shared, ["id"], spread_by=CLEAN_COLUMNS, how="left")
+    rule = F.coalesce("broken_rule", F.when(present("count"), "id UNIQUE"))
+    return materialise(marked.withColumn("broken_rule", rule).select(*checked.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.cleaning.recipe import amount_fault, normalise
+from fundlens.functions import text
 from fundlens.functions.amounts import parse_amount
 from fundlens.functions.columns import evaluated_once, present
 from fundlens.operators.ordering import last_per_group
@@ -23,27 +24,35 @@ def normalise_messages(feed: DataFrame) -> DataFrame:
     return normalise(feed, untouched=("change_type", "provider"))
 
 
-def _fault(amount: Column) -> Column:
-    kind = F.col("change_type")
+def _fault(amount: Column, name: Column, require_name: bool) -> Column:
+    kind, deal_fault = F.col("change_type"), amount_fault(amount)
+    if require_name:
+        deal_fault = deal_fault.when(name.isNull(), "no_company_name")
     return (
         F.when(~present("deal_id"), "no_deal_id")
         .when(~present("sent_at"), "no_sent_at")
-        .when(kind.isin(NEW, AMEND), amount_fault(amount))
+        .when(kind.isin(NEW, AMEND), deal_fault)
         .when(~kind.eqNullSafe(WITHDRAW), "unknown_change_type")
     )
 
 
-def unusable_messages(feed: DataFrame) -> DataFrame:
-    """The messages that can't be applied, once each and as they were sent, with the ``reason``."""
+def unusable_messages(feed: DataFrame, *, require_name: bool = False) -> DataFrame:
+    """The messages that ``changes`` leaves out, once each and as sent, with the ``reason``."""
+    words = [F.lit(word) for word in text.MISSING_VALUE_WORDS]
+    name = text.null_if_empty(text.strip(text.null_if_missing_word(F.col("company_name"), words)))
     priced = feed.withColumn("_amount", evaluated_once(parse_amount(F.col("funding_amount"))))
-    judged = priced.select(*feed.columns, _fault(F.col("_amount")).alias("reason"))
-    return judged.where(present("reason")).distinct()
+    reason = _fault(F.col("_amount"), name, require_name).alias("reason")
+    return priced.select(*feed.columns, reason).where(present("reason")).distinct()
 
 
-def changes(feed: DataFrame) -> DataFrame:
-    """The usable messages, repeats included. A ``withdrawn`` deal has null in all deal columns."""
+def changes(feed: DataFrame, *, require_name: bool = False) -> DataFrame:
+    """The usable messages, repeats included. A ``withdrawn`` deal has null in all deal columns.
+
+    With ``require_name``, a message that carries a deal must name its company.
+    """
     withdrawn = F.col("change_type") == WITHDRAW
-    usable = normalise_messages(feed).where(_fault(F.col("funding_amount")).isNull())
+    fault = _fault(F.col("funding_amount"), F.col("company_name"), require_name)
+    usable = normalise_messages(feed).where(fault.isNull())
     return usable.select(
         "deal_id",
         "message_id",

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from fundlens.operators.ordering import number_rows
 from fundlens.schema import CLEAN_COLUMNS, STORED_DEAL_SCHEMA
-from fundlens.sources.scratch import materialise_counted
-from fundlens.warehouse.snapshots import SNAPSHOT, Warehouse, largest_id
+from fundlens.sources.scratch import materialise, materialise_counted
+from fundlens.sources.store import Version
+from fundlens.warehouse import declared
+from fundlens.warehouse.snapshots import LAST_ID, SNAPSHOT, Warehouse, largest_id
 
 
 def differences(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -26,13 +28,34 @@ def differences(stored: DataFrame, new: DataFrame) -> DataFrame:
 def insert_unseen(warehouse: Warehouse, deals: DataFrame) -> range:
     """Append the deals that the snapshot lacks, and return the ids that they were given.
 
-    Stored rows keep their ids and files. Merging the same deals again writes nothing.
+    Stored rows keep their ids and files. Merging the same deals again writes nothing. A declared
+    table adds the deals that break its rules to ``refused_deals``, and never reuses an id that it
+    once held or that a feed has mentioned.
     """
-    stored = warehouse.read(SNAPSHOT, STORED_DEAL_SCHEMA)
-    first_id = largest_id(stored) + 1
+    current = warehouse.current()
+    stored, is_declared = current.read(SNAPSHOT, STORED_DEAL_SCHEMA), declared.is_declared(current)
+    first_id = (current.notes[LAST_ID] if is_declared else largest_id(stored)) + 1
+    deals, refused, refusals = _screened(current, deals) if is_declared else (deals, None, 0)
     added = differences(stored, deals).where(F.col("change") == "added").drop("change")
     unseen, count = materialise_counted(added)
-    if count:
+    if count or refusals:
         with warehouse.update() as version:
-            version.append(SNAPSHOT, number_rows(unseen, "id", first=first_id))
+            if count:
+                version.append(SNAPSHOT, _like(stored, number_rows(unseen, "id", first=first_id)))
+            if refusals:
+                version.append(declared.REFUSED, refused)
+            if is_declared:
+                declared.reserve_ids(version, first_id + count - 1)
     return range(first_id, first_id + count)
+
+
+def _screened(version: Version, deals: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The deals that fit the declared table, those refused for the first time, and how many."""
+    accepted, refused = declared.parted(materialise(declared.conform(deals.drop("id"))))
+    known = version.read(declared.REFUSED)
+    return accepted, *materialise_counted(_like(known, refused).subtract(known))
+
+
+def _like(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` in the columns of ``table``, with null in those that they lack."""
+    return table.limit(0).unionByName(rows, allowMissingColumns=True)

@@ -16,6 +16,8 @@ SNAPSHOT = "companies"
 HISTORY = "load_runs"
 # The feed messages that the snapshot reflects. They are forgotten when it is replaced.
 APPLIED = "applied_messages"
+# Noted for a declared snapshot only: the largest id that it has held or that a feed has named.
+LAST_ID = "last_deal_id"
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,11 @@ def largest_id(rows: DataFrame) -> int:
     return rows.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
+def _start_afresh(version: Version) -> None:
+    version.forget(APPLIED)
+    version.notes.pop(LAST_ID, None)
+
+
 class Warehouse(Store):
     """A store with the tables ``companies``, one row per deal, and ``load_runs``."""
 
@@ -48,13 +55,13 @@ class Warehouse(Store):
         """Store deals that were loaded elsewhere, as they are and without logging a load."""
         with self.update() as version:
             version.replace(SNAPSHOT, snapshot, partition_by)
-            version.forget(APPLIED)
+            _start_afresh(version)
 
     def adopt_in_place(self, snapshot_path: str, history_path: str | None = None) -> None:
         """Start from existing Parquet tables without copying them. They are never changed."""
         with self.update() as version:
             version.link(SNAPSHOT, snapshot_path)
-            version.forget(APPLIED)
+            _start_afresh(version)
             if history_path:
                 version.link(HISTORY, history_path)
 
@@ -75,7 +82,7 @@ class Warehouse(Store):
                 lambda: version.replace(SNAPSHOT, counted, partition_by),
                 lambda: largest_id(history),
             )
-            version.forget(APPLIED)
+            _start_afresh(version)
             load = Load(last_run_id + 1, size.get["rows"], snapshot, version)
             yield load
             entry = self.spark.range(1, numPartitions=1).select(

@@ -5,9 +5,10 @@ best tell toxic from clean. Only that small sparse matrix is fitted in one place
 single pass over the whole texts, without a shuffle.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -142,25 +143,34 @@ def _severity(documents: DataFrame, model: SeverityModel, text_column: str) -> C
 
 
 def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    graded = (
+    graded = materialise(
         labels.where("doc_id IS NOT NULL AND grade >= 0")
         .join(texts.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("grade").alias("grade"))
     )
-    importance = F.greatest(F.count("*") / most, F.lit(1.0)).alias("importance")
-    drawn = materialise(
-        top_per_group(graded, ["grade"], [F.xxhash64("doc_id")], most)
-        .join(graded.groupBy("grade").agg(importance), "grade")
-        .drop("rank")
-    )
+    sizes = graded.groupBy("grade").count().collect()
+    samples = (_drawn(graded.where(F.col("grade") == grade), size, most) for grade, size in sizes)
+    no_sample = graded.limit(0).withColumn("importance", F.lit(1.0))
+    drawn = materialise(reduce(DataFrame.union, samples, no_sample))
     versions = texts.join(F.broadcast(drawn), "doc_id")
     longest = top_per_group(versions, ["doc_id"], [F.length("text").desc(), "text"], 1)
     examples = materialise(longest.select("doc_id", "grade", "importance", "text"))
-    release(drawn)
+    release(graded, drawn)
     return examples
 
 
+def _drawn(rows: DataFrame, size: int, most: int) -> DataFrame:
+    """Of ``size`` rows, the ``most`` with the smallest hashes, and how many each stands for.
+
+    Hashes are uniform, so a cut-off with ten standard deviations to spare keeps all of these, and
+    the task that ranks them gets few others however many rows there are.
+    """
+    draw, share = F.xxhash64("doc_id"), (most + 10 * math.sqrt(most) + 50) / size
+    smallest = rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(most)
+    return smallest.withColumn("importance", F.lit(max(size / most, 1.0)))
+
+
 def _select_features(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted features that are most surely commoner in toxic examples, and their log lift."""
     is_toxic = F.col("grade") > 0

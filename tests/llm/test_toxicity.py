@@ -8,7 +8,7 @@ import pytest
 
 from fundlens.llm import queries
 from fundlens.llm.ordinal import Sparse, fit_cumulative_link
-from fundlens.llm.toxicity import drop_toxic, fit_severity, score_severity
+from fundlens.llm.toxicity import _drawn, drop_toxic, fit_severity, score_severity
 from fundlens.sources.tables import read_table
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
@@ -42,6 +42,14 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     assert np.concatenate(found) == pytest.approx(weights + thresholds, abs=0.08)
 
 
+@pytest.mark.parametrize("most", [1, 300, 9000])
+def test_the_sample_is_the_rows_with_the_smallest_hashes(spark, most):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "xxhash64(id) AS draw")
+    expected = sorted(rows.collect(), key=lambda row: row.draw)[:most]
+    found = {row.doc_id: row.importance for row in _drawn(rows, 5000, most).collect()}
+    assert found == {row.doc_id: 5000 / len(expected) for row in expected}
+
+
 def test_unseen_documents_get_their_grade(spark, model):
     rows = [(key, rant(key, key % 4)) for key in range(1000, 1200)]
     scored = score_severity(documents(spark, rows), model).select("doc_id", "severity.*").collect()

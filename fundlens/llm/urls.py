@@ -5,7 +5,8 @@ carry a block from any address to all its aliases, except those that a rule expl
 Everything is built from Spark's own functions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,21 +97,22 @@ def judge_urls(
     rules, measured = materialise_measured(
         rules.select("action", _lower(F.col("host")).alias("suffix"), "path").dropna().distinct(),
         depth=F.max(F.size(F.split("suffix", r"\."))),
+        reach=F.max(F.length("path")),
         unknown=F.min(F.when(~F.col("action").isin(ALLOW, BLOCK), F.col("action"))),
     )
     if measured["unknown"] is not None:
         raise ValueError(f"A rule must allow or block, not {measured['unknown']!r}")
-    depth, url = measured["depth"] or 1, column(url_column)
+    with_rule = partial(_with_rule, rules, measured["depth"] or 1, measured["reach"] or 0)
+    url = column(url_column)
     located = pages.select(
         column(id_column).alias("page_id"),
         host_of(url).alias("host"),
         path_of(url).alias("path"),
         address_of(url).alias("node"),
     )
-    aliases = _blocked_aliases(links, rules, depth)
-    judged = skew_join(
-        _with_rule(located, rules, depth), aliases, ["node"], spread_by=["page_id"], how="left"
-    )
+    aliases = _blocked_aliases(links, with_rule)
+    judged = skew_join(with_rule(located), aliases, ["node"], spread_by=["page_id"], how="left")
+    release(rules)
     inherited = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("rule.action", F.when(inherited.isNotNull(), BLOCK), F.lit(ALLOW))
     return judged.select(
@@ -123,13 +125,13 @@ def judge_urls(
     )
 
 
-def _blocked_aliases(links: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
+def _blocked_aliases(links: DataFrame, with_rule: Callable[[DataFrame], DataFrame]) -> DataFrame:
     ends = F.struct(*(address_of(F.col(end)).alias(end) for end in ("url", "target")))
     members = materialise(connected_components(links.select(F.inline(F.array(ends))).dropna()))
     url = F.concat(F.lit("://"), "node")
     located = members.withColumns({"host": host_of(url), "path": path_of(url)})
     blocked = materialise(
-        _with_rule(located, rules, depth)
+        with_rule(located)
         .where(F.col("rule.action") == BLOCK)
         .groupBy("component")
         .agg(F.min("node").alias("blocked_alias"))
@@ -141,22 +143,32 @@ def _blocked_aliases(links: DataFrame, rules: DataFrame, depth: int) -> DataFram
     return aliases
 
 
-def _with_rule(rows: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
-    """Rules are looked up once per host, by its suffixes of up to ``depth`` labels."""
+def _with_rule(rules: DataFrame, depth: int, reach: int, rows: DataFrame) -> DataFrame:
+    """Add the deciding ``rule``. None has over ``depth`` labels, or a path longer than ``reach``.
+
+    A suffix lists only the lengths of its rules' paths. Each length gives one prefix to look up,
+    so a host may have any number of rules without their meeting in a row or a task.
+    """
+    place, stemmed = ["host", "stem"], rows.withColumn("stem", F.left("path", F.lit(reach)))
     suffixes = F.array(*(F.substring_index("host", ".", -size) for size in range(1, depth + 1)))
+    places = materialise(stemmed.select(*place).distinct())
+    asking = places.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+    lengths = rules.groupBy("suffix").agg(F.collect_set(F.length("path")).alias("lengths"))
+    prefixes = (
+        skew_join(asking, lengths, ["suffix"], spread_by=place)
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.length("stem"))
+        .select(*place, "suffix", F.left("stem", "length").alias("path"))
+    )
     name = F.concat("suffix", "path")
-    rule = F.struct((-F.length(name)).alias("order"), "action", name.alias("name"), "path")
-    by_host = materialise(
-        rows.select("host")
-        .distinct()
-        .withColumn("suffix", F.explode(F.array_distinct(suffixes)))
-        .join(rules, "suffix")
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+    rule = F.struct((-F.length(name)).alias("order"), "action", name.alias("name"))
+    deciding = materialise(
+        skew_join(prefixes, rules, ["suffix", "path"], spread_by=place)
+        .groupBy(*place)
+        .agg(F.min(rule).alias("rule"))
     )
-    fitting = F.filter("rules", lambda each: F.startswith("path", each["path"]))
-    joined = skew_join(rows, by_host, ["host"], spread_by=rows.columns, how="left")
-    return joined.withColumn("rule", F.get(fitting, 0)).drop("rules")
+    release(places)
+    return skew_join(stemmed, deciding, place, spread_by=rows.columns, how="left").drop("stem")
 
 
 def _lower(text: Column) -> Column:

@@ -20,12 +20,12 @@ def canonical(target: str) -> str:
     return f'<head><link rel="canonical" href="{target}"></head>'
 
 
-def by_rules(page_id: int | None, url: str | None) -> tuple:
+def by_rules(page_id: int | None, url: str | None, rules=queries.URL_RULES) -> tuple:
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
     fitting = [
         (len(suffix + prefix), suffix + prefix, action)
-        for action, suffix, prefix in queries.URL_RULES
+        for action, suffix, prefix in rules
         if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
     ]
     return page_id, host, path, *max(fitting, default=(0, None, "allow"))[1:], None
@@ -50,6 +50,18 @@ def test_odd_rows(spark):
     assert bag(found) == Counter(by_rules(*row) for row in rows)
 
 
+def test_the_longest_of_very_many_rules_of_one_host_decides(spark):
+    rules = [("block" if n % 3 else "allow", "blogs.test", f"/{n}") for n in range(30_000)]
+    rules += [("block", "test", ""), ("allow", "editorial.blogs.test", "/1")]
+    hosts = ["blogs.test", "editorial.blogs.test", "other.test"]
+    rows = [(n, f"http://{hosts[n % 3]}/{n**3}/post") for n in range(90)]
+    rows += [(90, "http://blogs.test"), (91, "http://blogs.test/about")]
+    listed = corpus.frame(spark, rules, action=pa.string(), host=pa.string(), path=pa.string())
+    table = pages(spark, rows)
+    found = judge_urls(table, listed, declared_links(table))
+    assert bag(found) == Counter(by_rules(*row, rules) for row in rows)
+
+
 def test_blocks_reach_all_aliases_but_those_explicitly_allowed(spark, no_broadcast):
     rules = [("block", "bad.test", "/"), ("allow", "good.test", "/"), ("block", "GOOD.test", "/")]
     rows = [

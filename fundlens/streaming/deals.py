@@ -81,11 +81,13 @@ class LatestDeals(StreamingJob):
 class SectorFunding(StreamingJob):
     """Keeps the table ``sector_funding`` current, starting from a snapshot of stored deals.
 
-    The snapshot is summed once. Each batch then takes out what its deals used to contribute and
-    adds what they contribute now. A small batch looks its deals up by id, which skips most of a
-    snapshot that is stored in order of id.
+    The snapshot is read at the first start only. It is summed, and its sectors and amounts are kept
+    in order of id, so a later load can't unbalance the totals. Each batch then takes out what its
+    deals used to contribute and adds what they contribute now. A small batch looks its deals up by
+    id, which skips the files that hold none of them.
     """
 
+    OPENING = "opening_deals"
     CHANGED = KeyedTable("changed_deals", ["deal_id"], MESSAGE_ORDER)
     REPLACED = "deals_before_last_batch"
     TOTALS = "running_totals"
@@ -96,7 +98,8 @@ class SectorFunding(StreamingJob):
         self._snapshot = snapshot.select(F.col("id").alias("deal_id"), "sector", "funding_amount")
 
     def open(self, version: Version) -> None:
-        self._sum_up(version, _contributions(self._snapshot, +1))
+        opening = version.replace(self.OPENING, self._snapshot.orderBy("deal_id"))
+        self._sum_up(version, _contributions(opening, +1))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         """The sector and amount that each usable message gives; a withdrawal has no amount."""
@@ -106,8 +109,9 @@ class SectorFunding(StreamingJob):
         published = self.store.current()
         winners = self.CHANGED.upsert(version, winning_changes(batch))
         touched = matching(winners.select("deal_id"))
+        stored = touched(published.read(self.OPENING))
         # A stored deal has no sending time, so it comes before every message.
-        known = touched(self._snapshot).unionByName(winners.limit(0), allowMissingColumns=True)
+        known = stored.unionByName(winners.limit(0), allowMissingColumns=True)
         if self.CHANGED.name in published.tables:
             known = known.unionByName(self.CHANGED.read(published, touched))
         before = version.replace(self.REPLACED, last_per_group(known, ["deal_id"], MESSAGE_ORDER))

@@ -115,6 +115,13 @@ def test_a_withdrawn_absurd_amount_leaves_no_trace(spark, tmp_path):
     assert_rows(job.result(), [("Retail", 1, 10.01, 10.01)])
 
 
+def test_totals_stay_balanced_when_the_snapshot_is_loaded_anew(spark, tmp_path):
+    deliver(SectorFunding(spark, str(tmp_path), stored_deals(spark, {})), [message(1, 2)])
+    job = SectorFunding(spark, str(tmp_path), stored_deals(spark, {"funding_amount": 5.0}))
+    deliver(job, [message(2, 1, "withdraw")])
+    assert_rows(job.result(), [("Retail", 1, 1000.0, 1000.0)])
+
+
 def test_a_late_message_joins_two_sessions(spark, tmp_path):
     job = DeliverySessions(spark, str(tmp_path))
     deliver(job, [message(1, 1), message(2, 1, "withdraw", 60), message(3, 1, minute=90.001)])

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions import text
 from fundlens.functions.columns import present
-from fundlens.operators.skew import frequent_values
-from fundlens.session import parallelism
+from fundlens.operators.skew import frequent_values, merge_group
 
 PERCENTILES = (1, 25, 50, 75, 90, 99)
 
@@ -17,22 +16,25 @@ _SKETCH_BITS = 14
 
 
 def amount_percentiles(
-    deals: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+    deals: DataFrame, percentiles: Sequence[int] = PERCENTILES, sketch_size: int = 16_384
 ) -> DataFrame:
-    """Percentiles of deal size per round and over ``all`` deals.
+    """Percentiles of deal size per round and over ``all`` deals, from KLL sketches.
 
-    Each is an amount that occurs, at a rank within 1/``accuracy`` of the group's size of the true
-    one. A group merges one summary per scanning task, so the scan is held to the session's width.
+    Each is an amount that occurs. In 99 runs of 100 its rank is off by less than 3/``sketch_size``
+    of the group's size. Sketches are merged in two steps, so that no task receives one from every
+    partition of the scan.
     """
-    amounts = F.percentile_approx("funding_amount", [each / 100 for each in percentiles], accuracy)
-    groups = (
-        deals.coalesce(parallelism(deals.sparkSession))
-        .rollup("round")
-        .agg(
-            F.when(F.grouping("round") == 1, "all").otherwise("round").alias("scope"),
-            F.count(F.lit(1)).alias("deals"),
-            F.map_from_arrays(F.lit(list(percentiles)), amounts).alias("amounts"),
-        )
+    grouped = deals.select("round", "funding_amount", merge_group())
+    sketches = grouped.groupBy("round", "group").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.kll_sketch_agg_double("funding_amount", sketch_size).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
+    amounts = F.kll_sketch_get_quantile_double(merged, F.lit([each / 100 for each in percentiles]))
+    groups = sketches.rollup("round").agg(
+        F.when(F.grouping("round") == 1, "all").otherwise("round").alias("scope"),
+        F.sum("deals").alias("deals"),
+        F.map_from_arrays(F.lit(list(percentiles)), amounts).alias("amounts"),
     )
     rows = groups.select("*", F.explode("amounts").alias("percentile", "amount"))
     return rows.select("scope", "round", "percentile", "deals", "amount")

@@ -18,6 +18,11 @@ _COUNTERS_PER_VALUE = 16
 _MERGE_GROUPS = 256
 
 
+def merge_group() -> Column:
+    """The ``group`` of partitions whose sketches are merged with each other first."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("group")
+
+
 def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFrame:
     """The non-null values that hold about ``min_share`` or more of the non-null rows.
 
@@ -28,7 +33,7 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float) -> DataFra
     most = math.ceil(1 / min_share)
     counters = most * _COUNTERS_PER_VALUE
     sketches = (
-        rows.select(value.alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        rows.select(value.alias("value"), merge_group())
         .groupBy("group", F.col("value").isNotNull().alias("known"))
         .agg(
             F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"),

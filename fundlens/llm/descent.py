@@ -5,7 +5,8 @@
 3. In each round every node introduces its neighbours and reverse neighbours to each other, and the
    lists keep the best they are offered. That goes on while it turns up new links.
 4. A list is *saturated* if all of it is at or above the threshold, and is then doubled. A node that
-   saturates the longest list is compared with its whole component in tiles, which only count.
+   saturates the longest list is compared in tiles with every node of its label and length. Tiles
+   count its links and join their components, without listing pairs.
 5. An audit compares a sample of nodes with everyone. If recall falls short, the descent goes on
    with twice as many new planes, and in the last resort all nodes are compared in tiles.
 """
@@ -224,16 +225,15 @@ def _threshold_graph(
     nodes: DataFrame, lists: DataFrame, any_crowded: bool, descent: Descent
 ) -> DataFrame:
     pairs = lists.where(F.col("cosine") >= descent.threshold).select("node", "other")
-    components = smallest_reachable(pairs)
     edges = both_ways(pairs.toDF("one", "other"), "one", "other").distinct()
-    counted = empty_table(nodes.sparkSession, "node: long, links: long")
+    counted = empty_table(nodes.sparkSession, "node: long, links: long, root: long")
     if any_crowded:
         crowded = lists.where("crowded").select("node", F.lit(True).alias("probe")).distinct()
         for end in ("node", "neighbour"):
             edges = edges.join(crowded.toDF(end, "probe"), end, "left_anti")
-        regions = components.join(crowded, "node", "left").join(nodes.drop("scope"), "node")
-        regions = regions.withColumnRenamed("component", "scope").fillna({"probe": False})
-        counted = _compare_in_tiles(regions, descent)
+        marked = nodes.join(crowded, "node", "left").fillna({"probe": False})
+        counted = _compare_in_tiles(marked, descent)
+    components = smallest_reachable(edges.union(counted.select("node", "root")))
     weights = nodes.select(F.col("node").alias("neighbour"), F.col("weight").alias("links"))
     listed = edges.join(weights, "neighbour").select("node", "links")
     found = _totals(listed.union(counted.select("node", "links")), components)

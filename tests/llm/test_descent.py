@@ -50,6 +50,17 @@ def test_a_failed_audit_ends_in_an_exact_search(spark):
     assert bag(found.drop("audited_recall")) == by_brute_force(rows)
 
 
+def test_adjacent_crowds_are_linked_without_help_from_the_audit(spark):
+    centres = np.zeros((2, 24))
+    centres[:, :2] = [1, 0], [0.95, np.sqrt(1 - 0.95**2)]
+    vectors = centres.repeat(200, axis=0) + np.random.default_rng(0).normal(0, 0.005, (400, 24))
+    rows = [(key, vector, 0) for key, vector in enumerate(vectors.astype(np.float32))]
+    unsampled = Descent(audit_size=0, tile_rows=150)
+    found = embedding_groups(embeddings(spark, rows), unsampled, within="label")
+    assert bag(found.select("n_links", "component_id")) == {(399, 0): 400}
+    assert bag(found.drop("audited_recall")) == by_brute_force(rows)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 0]]
     alone = [(key, vector, 0) for key, vector in enumerate(unusable, start=10)]

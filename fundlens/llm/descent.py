@@ -7,17 +7,19 @@
 4. A list is *saturated* if all of it is at or above the threshold, and is then doubled. A node that
    saturates the longest list is compared in tiles with every node of its label and length. Tiles
    count its links and join their components, without listing pairs.
-5. An audit compares a sample of nodes with everyone. If recall falls short, the descent goes on
-   with twice as many new planes, and in the last resort all nodes are compared in tiles.
+5. An audit compares a sample of the unsaturated nodes with all of them, and grows until it holds
+   enough links to judge by. If recall falls short, the descent goes on with twice as many new
+   planes, and in the last resort all nodes are compared in tiles.
 """
 
 import math
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.columns import column
@@ -40,7 +42,8 @@ from fundlens.sources.tables import empty_table
 
 _OFFER = "node long, other long, cosine double"
 _OFFERS_PER_MEETING = 2
-_MOST_ORDERS = 32
+# A loss of one link in 100 shows among this many linked nodes 19 times in 20.
+_LINKED_PER_AUDIT = 300
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,9 @@ class Descent:
     Lists start with ``neighbours`` places and double up to ``longest_list``. The first lists come
     from runs of ``run_length`` nodes in ``orders`` random orders; by default their number follows
     from the threshold and the size of the table. Rounds stop when less than a share ``settled`` of
-    the links is new. The audit of ``audit_size`` nodes must find a share ``recall`` of their links
-    within ``attempts``. Exact comparisons take ``tile_rows`` by ``tile_rows`` nodes at a time.
+    the links is new. The audit starts with about ``audit_size`` nodes, and must find a share
+    ``recall`` of its sample's links within ``attempts``. Exact comparisons take ``tile_rows`` by
+    ``tile_rows`` nodes at a time.
     """
 
     threshold: float = 0.93
@@ -66,11 +70,11 @@ class Descent:
     tile_rows: int = 512
 
     def orders_for(self, nodes: int) -> int:
-        """Enough for a pair at the threshold to share a run 99 times in 100, within bounds."""
+        """Enough for a pair at the threshold to share a run 99 times in 100."""
         same_side = 1 - math.acos(self.threshold) / math.pi
         together = same_side ** (1 + math.log2(max(nodes / self.run_length, 2)))
         needed = math.log(0.01) / math.log(1 - min(max(together, 1e-9), 0.9))
-        return self.orders or min(math.ceil(needed), _MOST_ORDERS)
+        return self.orders or math.ceil(needed)
 
 
 def embedding_groups(
@@ -85,7 +89,8 @@ def embedding_groups(
 
     Vectors are linked if they are equally long, agree in the column ``within``, if one is named,
     and have a cosine at or above the threshold in double precision. No link is false. The
-    component is the smallest id that links lead to, and that vector is kept.
+    component is the smallest id that links lead to, and that vector is kept. The recall is that of
+    the links between vectors with unsaturated lists, as all other links are counted exactly.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite component,
     or has a null in ``within``. Rows that share an id count once, with the first usable vector in
@@ -139,7 +144,8 @@ def _search(nodes: DataFrame, size: int, descent: Descent) -> tuple[DataFrame, f
     """The ``links`` and ``component`` of each linked node, and the recall that the audit found."""
     lists = empty_table(nodes.sparkSession, "node: long, other: long, cosine: double")
     orders = descent.orders_for(size)
-    for attempt in range(descent.attempts if size > 1 else 0):
+    # With more orders than nodes, as a low threshold can ask for, comparing all pairs is less work.
+    for attempt in range(descent.attempts if size >= max(orders, 2) else 0):
         seeds = range(orders << attempt, orders << (attempt + 1))
         offers = _offers_from_runs(nodes, size, seeds, descent)
         for rounds in count():
@@ -148,12 +154,14 @@ def _search(nodes: DataFrame, size: int, descent: Descent) -> tuple[DataFrame, f
             if rounds and seen["new_links"] <= descent.settled * seen["links"]:
                 break
             offers = _offers_from_neighbours(nodes, lists, rounds, descent)
-        found = _threshold_graph(nodes, lists, seen["crowded"] > 0, descent)
-        recall = _audit(nodes, found, descent)
+        crowded = lists.where("crowded").select("node").distinct()
+        listed = _unsaturated_links(nodes, lists, crowded, descent)
+        recall = _audit(nodes.join(crowded, "node", "left_anti"), size, listed, descent)
         if recall >= descent.recall:
-            release(lists)
+            found = _threshold_graph(nodes, listed, crowded if seen["crowded"] else None, descent)
+            release(lists, listed)
             return found, recall
-        release(found)
+        release(listed)
     counted = _compare_in_tiles(nodes.withColumn("probe", F.lit(True)), descent)
     components = smallest_reachable(counted.select("node", "root"))
     found = _totals(counted, components)
@@ -221,22 +229,28 @@ def _updated_lists(lists: DataFrame, offers: DataFrame, descent: Descent) -> tup
     )
 
 
-def _threshold_graph(
-    nodes: DataFrame, lists: DataFrame, any_crowded: bool, descent: Descent
+def _unsaturated_links(
+    nodes: DataFrame, lists: DataFrame, crowded: DataFrame, descent: Descent
 ) -> DataFrame:
-    pairs = lists.where(F.col("cosine") >= descent.threshold).select("node", "other")
+    """Listed links without a ``crowded`` end, both ways. ``links`` is the neighbour's weight."""
+    pairs = lists.where((F.col("cosine") >= descent.threshold) & ~F.col("crowded"))
+    pairs = pairs.join(crowded.toDF("other"), "other", "left_anti").select("node", "other")
     edges = both_ways(pairs.toDF("one", "other"), "one", "other").distinct()
-    counted = empty_table(nodes.sparkSession, "node: long, links: long, root: long")
-    if any_crowded:
-        crowded = lists.where("crowded").select("node", F.lit(True).alias("probe")).distinct()
-        for end in ("node", "neighbour"):
-            edges = edges.join(crowded.toDF(end, "probe"), end, "left_anti")
-        marked = nodes.join(crowded, "node", "left").fillna({"probe": False})
-        counted = _compare_in_tiles(marked, descent)
-    components = smallest_reachable(edges.union(counted.select("node", "root")))
     weights = nodes.select(F.col("node").alias("neighbour"), F.col("weight").alias("links"))
-    listed = edges.join(weights, "neighbour").select("node", "links")
-    found = _totals(listed.union(counted.select("node", "links")), components)
+    return materialise(edges.join(weights, "neighbour"))
+
+
+def _threshold_graph(
+    nodes: DataFrame, listed: DataFrame, crowded: DataFrame | None, descent: Descent
+) -> DataFrame:
+    counted = empty_table(nodes.sparkSession, "node: long, links: long, root: long")
+    if crowded is not None:
+        marked = nodes.join(crowded.withColumn("probe", F.lit(True)), "node", "left")
+        counted = _compare_in_tiles(marked.fillna({"probe": False}), descent)
+    edges = listed.select("node", "neighbour").union(counted.select("node", "root"))
+    components = smallest_reachable(edges)
+    links = listed.select("node", "links").union(counted.select("node", "links"))
+    found = _totals(links, components)
     release(counted, components)
     return found
 
@@ -273,21 +287,36 @@ def _compare_in_tiles(nodes: DataFrame, descent: Descent) -> DataFrame:
     return counted
 
 
-def _audit(nodes: DataFrame, found: DataFrame, descent: Descent) -> float:
-    """The share of a sample's links that was found: overall or per node, whichever is less."""
-    sample = nodes.orderBy(F.xxhash64("node", F.lit("audit"))).limit(descent.audit_size)
-    probes = F.broadcast(sample.select("node", F.lit(True).alias("probe")))
-    marked = nodes.join(probes, "node", "left").fillna({"probe": False})
-    counted = _compare_in_tiles(marked, descent)
-    hits, truth = F.coalesce("links", F.lit(0)), F.col("truth")
-    (recall,) = (
-        counted.join(probes, "node")
+def _audit(nodes: DataFrame, size: int, listed: DataFrame, descent: Descent) -> float:
+    """The share of a sample's links that is ``listed``: overall or per node, whichever is less.
+
+    A sample with few links measures nothing, so it grows until it has enough or is all ``nodes``.
+    """
+    draw = F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(size))
+    seen, start, end = Counter(), 0, max(descent.audit_size, 1)
+    while start < size and seen["linked"] < _LINKED_PER_AUDIT:
+        seen.update(_sample_links(nodes, draw.between(start, end - 1), listed, descent))
+        start, end = end, end * (1 + math.ceil(_LINKED_PER_AUDIT / max(seen["linked"], 1)))
+    if not seen["linked"]:
+        # Every pair has been compared by now, so no link can be missing.
+        return 1.0
+    return min(seen["hits"] / seen["truth"], seen["shares"] / seen["linked"])
+
+
+def _sample_links(nodes: DataFrame, drawn: Column, listed: DataFrame, descent: Descent) -> dict:
+    """Totals of the true and the listed links of those ``drawn`` nodes that have a true link."""
+    counted = _compare_in_tiles(nodes.withColumn("probe", drawn), descent)
+    sums = [F.sum(name).alias(name) for name in ("truth", "hits")]
+    totals = (
+        counted.selectExpr("node", "links AS truth", "0 AS hits")
+        .union(listed.selectExpr("node", "0", "links"))
+        .where(drawn)
         .groupBy("node")
-        .agg(F.sum("links").alias("truth"))
-        .where(truth > 0)
-        .join(found, "node", "left")
-        .agg(F.least(F.sum(hits) / F.sum(truth), F.avg(hits / truth)))
+        .agg(*sums)
+        .where("truth > 0")
+        .agg(F.count("*").alias("linked"), F.expr("sum(hits / truth)").alias("shares"), *sums)
+        .fillna(0)
         .first()
     )
     release(counted)
-    return 1.0 if recall is None else recall
+    return totals.asDict()

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from fundlens.llm import queries
 from fundlens.llm.descent import Descent, embedding_groups
@@ -50,6 +51,21 @@ def test_a_failed_audit_ends_in_an_exact_search(spark):
     assert bag(found.drop("audited_recall")) == by_brute_force(rows)
 
 
+@pytest.mark.parametrize("nodes", [3_000_000, 100_000_000, 10_000_000_000])
+def test_orders_keep_up_with_the_size_of_the_table(nodes):
+    together = (1 - np.arccos(0.93) / np.pi) ** (1 + np.log2(nodes / 64))
+    assert (1 - together) ** Descent().orders_for(nodes) <= 0.01
+
+
+def test_the_audit_grows_until_it_sees_rare_links(spark):
+    rows = clusters((1500, 1, 0), (10, 2, 0.2))
+    blind = Descent(orders=1, run_length=2, neighbours=1, attempts=1, audit_size=10)
+    found = embedding_groups(embeddings(spark, rows), blind, within="label")
+    links = sum(count for _, count, *_ in by_brute_force(rows))
+    assert tuple(found.selectExpr("sum(n_links)", "min(audited_recall)").first()) == (links, 1.0)
+    assert bag(found.drop("audited_recall")) == by_brute_force(rows)
+
+
 def test_adjacent_crowds_are_linked_without_help_from_the_audit(spark):
     centres = np.zeros((2, 24))
     centres[:, :2] = [1, 0], [0.95, np.sqrt(1 - 0.95**2)]

@@ -1,14 +1,16 @@
 """Turning links between near copies into groups named after their smallest id."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.tasks import Batches, map_batches
 from fundlens.operators.components import connected_components
 from fundlens.operators.joins import skew_join
-from fundlens.sources.scratch import materialise, materialise_counted, release
+from fundlens.sources.scratch import materialise, materialise_measured, release
 
 LINKS_PER_TASK = 1_000_000
 
@@ -16,19 +18,25 @@ LINKS_PER_TASK = 1_000_000
 def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each linked ``node``, the smallest node that it can reach, as ``component``.
 
-    ``links`` has two integer columns. They are counted first: up to ``links_per_task`` of them
-    (16 MB by default) are worth only one task, and more are contracted in distributed passes. The
-    rows are the same either way.
+    ``links`` has two integer columns. Each task contracts its own links to their local roots, about
+    ``links_per_task`` (16 MB by default) at a time. Roots that share a node are then joined in
+    distributed passes. The rows do not depend on how the links are shared out.
     """
-    links, count = materialise_counted(links.toDF("one", "other").where("one != other"))
-    if count <= links_per_task:
-        labelled = map_batches(links.coalesce(1), _label_nodes, "node long, component long")
-    else:
-        members = materialise(connected_components(links)).toDF("node", "group")
-        names = members.groupBy("group").agg(F.min("node").alias("component"))
-        labelled = skew_join(members, names, ["group"], spread_by=["node"]).drop("group")
-    stored = materialise(labelled)
-    release(links)
+    links = links.toDF("one", "other").where("one != other")
+    local, seen = materialise_measured(
+        map_batches(links, partial(_contract, links_per_task), "node long, root long")
+        .repartition("node")
+        .distinct()
+        .withColumn("component", F.min("root").over(Window.partitionBy("node"))),
+        bridges=F.count_if(F.col("root") != F.col("component")),
+    )
+    labelled, steps = local.where("root = component"), [local]
+    if seen["bridges"]:
+        steps.append(smallest := _smallest_roots(local.select("root", "component")))
+        joined = skew_join(labelled, smallest, ["root"], spread_by=["node"], how="left")
+        labelled = joined.withColumn("component", F.coalesce("smallest", "root"))
+    stored = materialise(labelled.select("node", "component"))
+    release(*steps)
     return stored
 
 
@@ -43,9 +51,27 @@ def roots(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return root
 
 
-def _label_nodes(batches: Batches) -> Batches:
-    ends = [np.column_stack([end.to_numpy() for end in batch.columns]) for batch in batches]
+def _smallest_roots(bridges: DataFrame) -> DataFrame:
+    members = materialise(connected_components(bridges).toDF("root", "group"))
+    names = members.groupBy("group").agg(F.min("root").alias("smallest"))
+    stored = materialise(skew_join(members, names, ["group"], spread_by=["root"]).drop("group"))
+    release(members)
+    return stored
+
+
+def _contract(links_per_task: int, batches: Batches) -> Batches:
+    ends, held = [], 0
+    for batch in batches:
+        ends.append(np.column_stack([end.to_numpy() for end in batch.columns]))
+        held += len(batch)
+        if held >= links_per_task:
+            yield _label_nodes(ends)
+            ends, held = [], 0
     if ends:
-        nodes, numbers = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-        root = roots(len(nodes), numbers[::2], numbers[1::2])
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
+        yield _label_nodes(ends)
+
+
+def _label_nodes(ends: list[np.ndarray]) -> pa.RecordBatch:
+    nodes, numbers = np.unique(np.concatenate(ends, dtype=np.int64).ravel(), return_inverse=True)
+    root = roots(len(nodes), numbers[::2], numbers[1::2])
+    return pa.record_batch({"node": nodes, "root": nodes[root]})

@@ -9,6 +9,7 @@ from fundlens.llm import queries
 from fundlens.llm.graphs import smallest_reachable
 from fundlens.llm.near_copies import drop_near_copies, near_copy_groups
 from fundlens.llm.signatures import MinHash
+from fundlens.llm.tasks import map_batches
 from tests.llm import corpus
 from tests.llm.corpus import bag, documents, prose
 
@@ -106,3 +107,16 @@ def test_groups_do_not_depend_on_how_the_links_are_shared_out(spark, links_per_t
     expected = corpus.smallest_reachable({node for link in links for node in link}, links)
     del expected[8]
     assert dict(smallest_reachable(table, links_per_task).collect()) == expected
+
+
+def test_a_few_links_are_contracted_by_the_tasks_that_hold_them(spark, monkeypatch):
+    tasks = []
+
+    def watched(rows, *arguments):
+        tasks.append(rows.rdd.getNumPartitions())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(f"{smallest_reachable.__module__}.map_batches", watched)
+    chains = spark.range(0, 120, numPartitions=4).where("id % 50 < 49").selectExpr("id", "id + 1")
+    assert bag(smallest_reachable(chains)) == Counter((n, n - n % 50) for n in range(121))
+    assert tasks == [4]

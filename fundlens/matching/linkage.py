@@ -8,13 +8,16 @@
 4. The model judges them, and also all complete records of one company whose days and amounts are
    within its tolerances, which a grid finds however many other records sort between them.
 5. Chains of accepted pairs make one deal, whose every field is the value that most sources give.
+
+A record travels once to the others of its company and once to those of its investor, and all its
+pairs are found and compared there. Names with too many records for that are spread over tasks.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.amounts import is_usable_amount
@@ -30,10 +33,11 @@ from fundlens.matching.agreement import (
 )
 from fundlens.matching.near_duplicates import cells
 from fundlens.operators.components import connected_components
-from fundlens.operators.joins import tiled_join
-from fundlens.operators.ordering import number_rows, sequence_groups
+from fundlens.operators.joins import TILE_ROWS, skew_join, tiled_join
+from fundlens.operators.ordering import large_groups, number_rows, sequence_groups
 from fundlens.schema import DEAL_FIELDS
-from fundlens.sources.scratch import materialise
+from fundlens.session import ROWS_PER_TASK, tasks_for_count
+from fundlens.sources.scratch import materialise, materialise_counted, release
 from fundlens.sources.store import Store
 
 # In each order, neighbours must be equal in the first two fields and are sorted by the others. A
@@ -63,12 +67,11 @@ def link_reports(
     gets these ``deals``, the ``records`` with the deal that each belongs to, and the fitted model.
     """
     counts = [f"{name}_reports" for name in sources]
-    records = materialise(_records(sources))
-    traits = records.select("record_id", "traits")
-    compared = materialise(_compare(_sorted_neighbours(traits), traits))
-    model = AgreementModel.fit(compared)
-    candidates = compared.unionByName(_compare(_within_tolerances(traits), traits))
-    judged = candidates.withColumn("probability", model.match_probability())
+    records, size = materialise_counted(_records(sources))
+    tasks = tasks_for_count(store.spark, size)
+    compared = materialise(_candidates(records.select("record_id", "traits.*"), tasks))
+    model = AgreementModel.fit(compared.where("is_adjacent"))
+    judged = compared.withColumn("probability", model.match_probability())
     labels = connected_components(_safe_links(judged.where(judged.probability >= min_probability)))
 
     linked = records.drop("traits").join(labels.toDF("record_id", "label"), "record_id", "left")
@@ -78,7 +81,8 @@ def link_reports(
     with store.update() as version:
         version.notes["agreement_model"] = model.describe()
         stored = version.replace("records", assigned.drop("label"))
-        return version.replace("deals", _merge(stored, counts))
+        release(records, compared)
+        return version.replace("deals", _merge(stored, counts, tasks))
 
 
 def _records(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -92,7 +96,7 @@ def _records(sources: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy(*DEAL_FIELDS)
         .agg(*(F.count_if(F.col("source") == name).alias(f"{name}_reports") for name in sources))
     )
-    records = number_rows(materialise(distinct), "record_id")
+    records = number_rows(distinct, "record_id")
 
     names = {"company": "company_name", "investor": "investor", "stage": "round"}
     cores = {f"{trait}_core": name_core(F.col(name)) for trait, name in names.items()}
@@ -110,27 +114,82 @@ def _records(sources: Mapping[str, DataFrame]) -> DataFrame:
     return records.withColumns(cores).select(*records.columns, traits.alias("traits"))
 
 
-def _sorted_neighbours(records: DataFrame) -> DataFrame:
-    """The pairs of records that are adjacent in some sort order."""
+def _candidates(records: DataFrame, tasks: int) -> DataFrame:
+    """Each pair once, with its ``agreement`` and whether it ``is_adjacent`` in a sort order."""
+    by_company, of_large_companies = _gathered(records, "company", TILE_ROWS, tasks)
+    by_investor, of_large_investors = _gathered(records, "investor", ROWS_PER_TASK, tasks)
+    adjacent = [_neighbours(by_company, "company"), _neighbours(by_investor, "investor")]
+    close = [_within_tolerances(by_company)]
+    if of_large_companies is not None:
+        adjacent.append(_neighbours_in_slices(of_large_companies, "company"))
+        close.append(_within_tolerances_in_tiles(of_large_companies))
+    if of_large_investors is not None:
+        adjacent.append(_neighbours_in_slices(of_large_investors, "investor"))
+    found = [_compare(pairs, True) for pairs in adjacent]
+    found += [_compare(pairs, False) for pairs in close]
+    compared = reduce(DataFrame.unionByName, found)
+    pair = compared.drop("is_adjacent").columns
+    return compared.groupBy(*pair).agg(F.bool_or("is_adjacent").alias("is_adjacent"))
+
+
+def _gathered(
+    records: DataFrame, name: str, most: int, tasks: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The records partitioned by a name, and apart those of names with over ``most``, if any."""
+    named = records.where(present(name))
+    large, count = materialise_counted(large_groups(named, name, most))
+    if not count:
+        return named.repartition(tasks, name), None
+    usual, others = (
+        skew_join(named, large, [name], spread_by=["record_id"], how=how)
+        for how in ("anti", "semi")
+    )
+    return usual.repartition(tasks, name), materialise(others)
+
+
+def _record() -> Column:
+    return F.struct("record_id", *FIELDS)
+
+
+def _placements(name: str) -> list[tuple[Column, Column]]:
+    """A record's block, if it has one, and its place there, in each order that starts with name."""
     # Whole units on a scale of fixed width, so that amounts sort as text and cents don't matter.
     whole = F.col("amount") - F.col("amount") % 1
     sortable = F.floor((F.log1p(whole) + 1000) * 1e9)
-    keyed = records.select("record_id", "traits.*").withColumn("amount", sortable)
 
-    def placement(number: int, order: Sequence[str]) -> Column:
-        block = F.when(present(*order[:2]), F.xxhash64(F.lit(number), *order[:2]))
-        place = F.array_join(F.array(*(F.col(name).cast("string") for name in order[2:])), " ", "")
-        return F.struct(block.alias("block"), place.alias("place"))
+    def placement(number: int, order: Sequence[str]) -> tuple[Column, Column]:
+        keys = [sortable if field == "amount" else F.col(field) for field in order]
+        block = F.when(present(*order[:2]), F.xxhash64(F.lit(number), *keys[:2]))
+        place = F.array_join(F.array(*(key.cast("string") for key in keys[2:])), " ", "")
+        return block.alias("block"), place.alias("place")
 
-    placements = (placement(*numbered) for numbered in enumerate(SORT_ORDERS))
-    placed = keyed.select("record_id", F.inline(F.array(*placements))).where(present("block"))
-    adjacent = sequence_groups(placed, "block", ["place", "record_id"], peek="record_id")
-    return adjacent.where(present("next_record_id"))
+    return [placement(at, order) for at, order in enumerate(SORT_ORDERS) if order[0] == name]
 
 
-def _within_tolerances(records: DataFrame) -> DataFrame:
-    """Pairs of complete records of one company, including all with a fitting day and amount."""
-    complete = records.where(_gaps(F.col("traits")) == 0).select("record_id", "traits.*")
+def _neighbours(gathered: DataFrame, name: str) -> DataFrame:
+    """The pairs, ``one`` and ``other``, that are adjacent in an order that starts with name."""
+    walked, successors = gathered, []
+    for number, placement in enumerate(_placements(name)):
+        in_block = Window.partitionBy("block", name).orderBy("place", "record_id")
+        placed = walked.select(*gathered.columns, *successors, *placement)
+        successors.append(f"next_{number}")
+        successor = F.when(present("block"), F.lead(_record()).over(in_block))
+        walked = placed.withColumn(successors[-1], successor)
+    pairs = walked.select(_record().alias("one"), F.explode(F.array(*successors)).alias("other"))
+    return pairs.where(present("other"))
+
+
+def _neighbours_in_slices(records: DataFrame, name: str) -> DataFrame:
+    """``_neighbours`` for names whose blocks may be too large for a task."""
+    placements = F.array(*(F.struct(*placement) for placement in _placements(name)))
+    placed = records.select("record_id", _record().alias("one"), F.inline(placements))
+    order = ["place", "record_id"]
+    adjacent = sequence_groups(placed.where(present("block")), "block", order, peek="one")
+    return adjacent.select("one", F.col("next_one").alias("other")).where(present("other"))
+
+
+def _grid() -> dict[str, Column]:
+    """A complete record's own cell on each axis, and the cells that its tolerances reach."""
     day, revision = F.col("day"), math.log(LARGEST_REVISION) + 1e-9
 
     def days(date: Column, reach: float) -> Column:
@@ -141,38 +200,68 @@ def _within_tolerances(records: DataFrame) -> DataFrame:
         floored = F.greatest(F.log("amount") + math.log(factor), F.lit(math.log(4)))
         return cells(floored, reach, 4 * revision)
 
-    def placed(name: str, day_cells: list[Column], amount_cells: list[Column]) -> DataFrame:
-        rows = complete
-        for axis, lists in (("day_cell", day_cells), ("amount_cell", amount_cells)):
-            rows = rows.withColumn(axis, F.explode(F.array_distinct(F.concat(*lists))))
-        cell = F.xxhash64("company", "day_cell", "amount_cell")
-        return rows.select(cell.alias("cell"), F.col("record_id").alias(name))
+    def reached(*lists: Column) -> Column:
+        return F.when(present(*_IDENTIFYING), F.array_distinct(F.concat(*lists)))
 
     swapped = F.when(F.day(day) <= 12, F.make_date(F.year(day), F.day(day), F.month(day)))
-    seeking = placed(
-        "record_id",
-        [days(day, CLOSE_DAYS), days(swapped.otherwise(day), 0)],
-        [amounts(1, revision), amounts(100, 1e-3), amounts(1000, 1e-3)],
+    return {
+        "own_day": days(day, 0)[0],
+        "own_amount": amounts(1, 0)[0],
+        "day_cells": reached(days(day, CLOSE_DAYS), days(swapped.otherwise(day), 0)),
+        "amount_cells": reached(amounts(1, revision), amounts(100, 1e-3), amounts(1000, 1e-3)),
+    }
+
+
+def _within_tolerances(gathered: DataFrame) -> DataFrame:
+    """Pairs of complete records of one company, including all with a fitting day and amount."""
+    grid = _grid()
+    at_home = grid["own_day"] == F.col("day_cell")
+    sought = F.when(at_home, F.struct(_record().alias("other"), grid["own_amount"].alias("cell")))
+    residents = F.collect_list(sought).over(Window.partitionBy("company", "day_cell"))
+    return (
+        gathered.withColumn("day_cell", F.explode(grid["day_cells"]))
+        .withColumns({"residents": residents, "amount_cells": grid["amount_cells"]})
+        .select(_record().alias("one"), "amount_cells", F.inline("residents"))
+        .where("array_contains(amount_cells, cell) AND one.record_id != other.record_id")
+        .select("one", "other")
     )
-    sought = placed("next_record_id", [days(day, 0)], [amounts(1, 0)])
-    return tiled_join(seeking, sought, ["cell"]).where("record_id != next_record_id")
 
 
-def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Each pair once, with its ``agreement``."""
+def _within_tolerances_in_tiles(records: DataFrame) -> DataFrame:
+    """``_within_tolerances`` for companies whose cells may be too large for a task."""
+    complete, grid = records.where(present(*_IDENTIFYING)), _grid()
+    seeking = (
+        complete.withColumn("day_cell", F.explode(grid["day_cells"]))
+        .withColumn("amount_cell", F.explode(grid["amount_cells"]))
+        .select(F.xxhash64("company", "day_cell", "amount_cell").alias("cell"), "record_id")
+    )
+    home = F.xxhash64("company", grid["own_day"], grid["own_amount"])
+    sought = complete.select(home.alias("cell"), F.col("record_id").alias("next_record_id"))
     ends = ("record_id", "next_record_id")
+    whole = complete.select("record_id", _record())
     return (
-        pairs.select(F.least(*ends), F.greatest(*ends))
+        tiled_join(seeking, sought, ["cell"])
+        .where("record_id != next_record_id")
+        .select(F.least(*ends), F.greatest(*ends))
         .toDF(*ends)
         .distinct()
-        .join(records, "record_id")
-        .join(records.toDF("next_record_id", "next_traits"), "next_record_id")
-        .select(
-            *ends,
-            _gaps(F.col("traits")).alias("gaps"),
-            _gaps(F.col("next_traits")).alias("next_gaps"),
-            *agreement(F.col("traits"), F.col("next_traits")),
-        )
+        .join(whole.toDF("record_id", "one"), "record_id")
+        .join(whole.toDF("next_record_id", "other"), "next_record_id")
+        .select("one", "other")
+    )
+
+
+def _compare(pairs: DataFrame, is_adjacent: bool) -> DataFrame:
+    """The ids of ``one`` and ``other``, the smaller first, with their gaps and ``agreement``."""
+    ordered = pairs.select(F.least("one", "other"), F.greatest("one", "other"))
+    one, other = F.col("one"), F.col("other")
+    return ordered.toDF("one", "other").select(
+        one["record_id"].alias("record_id"),
+        other["record_id"].alias("next_record_id"),
+        _gaps(one).alias("gaps"),
+        _gaps(other).alias("next_gaps"),
+        *agreement(one, other),
+        F.lit(is_adjacent).alias("is_adjacent"),
     )
 
 
@@ -194,13 +283,17 @@ def _safe_links(matches: DataFrame) -> DataFrame:
     return matches.groupBy(weaker["id"].alias("record"), every_match).agg(best).drop("every_match")
 
 
-def _merge(records: DataFrame, counts: Sequence[str]) -> DataFrame:
+def _merge(records: DataFrame, counts: Sequence[str], tasks: int) -> DataFrame:
     """One row per deal. A record votes once for each source that has it, however often."""
     linked = records.where("is_linked")
+    # Whole records are smaller than their ballots, which travel only if a deal would swamp a task.
+    fits = large_groups(linked, "deal_id", ROWS_PER_TASK).isEmpty()
+    voters = linked.repartition(tasks, "deal_id") if fits else linked
     weight = sum((F.col(name) > 0).cast("int") for name in counts).alias("weight")
-    ballots = linked.select("deal_id", weight, *(F.col(n).cast("string") for n in DEAL_FIELDS))
+    ballots = voters.select("deal_id", weight, *(F.col(n).cast("string") for n in DEAL_FIELDS))
+    choices = (F.struct(F.lit(n).alias("field"), F.col(n).alias("value")) for n in DEAL_FIELDS)
     votes = (
-        ballots.unpivot(["deal_id", "weight"], list(DEAL_FIELDS), "field", "value")
+        ballots.select("deal_id", "weight", F.inline(F.array(*choices)))
         .groupBy("deal_id", "field", "value")
         .agg(F.sum("weight").alias("votes"))
     )

@@ -10,7 +10,7 @@ from fundlens.matching.linkage import link_reports
 from fundlens.matching.near_duplicates import near_duplicates
 from fundlens.sources.deliveries import accepted_rows, parse_lines
 from fundlens.sources.queries import read_deliveries
-from fundlens.sources.scratch import output_folder
+from fundlens.sources.scratch import compact_files, output_folder
 from fundlens.sources.store import Store
 from fundlens.sources.tables import read_table, read_text_table
 
@@ -44,4 +44,5 @@ def link_deal_reports(spark: SparkSession, data_dir: str, output: str | None = N
         "file": normalise(delivered, any_date_format),
         "snapshot": read_table(spark, data_dir, "companies"),
     }
-    return link_reports(sources, Store(spark, output_folder(spark, output, "linkage")))
+    with compact_files(spark):
+        return link_reports(sources, Store(spark, output_folder(spark, output, "linkage")))

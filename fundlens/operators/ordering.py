@@ -81,19 +81,19 @@ def sequence_groups(
     step = F.lit(1) if counted is None else counted.cast("int")
     seen = F.lit(0) if peek is None else F.col(peek)
     marked = rows.withColumns({"_step": step, "_seen": F.struct(seen.alias("value"))})
-    if _has_large_group(rows, key, large_group_rows):
-        walked = _walk_in_slices(marked, key, order)
-    else:
+    if large_groups(rows, key, large_group_rows).isEmpty():
         walked = _walk(marked, [key], order)
+    else:
+        walked = _walk_in_slices(marked, key, order)
     peeked = [] if peek is None else [F.col("_next.value").alias(f"next_{peek}")]
     return walked.select(*rows.columns, F.col("_position").alias("position"), *peeked)
 
 
-def _has_large_group(rows: DataFrame, key: str, large_group_rows: int) -> bool:
-    """Judged from a sample of the keys. That only chooses a plan; either gives the same rows."""
+def large_groups(rows: DataFrame, key: str, large_group_rows: int) -> DataFrame:
+    """The keys with more than about so many rows, judged from a sample, for choosing a plan."""
     sightings = min(_SIGHTINGS_OF_A_LARGE_GROUP, large_group_rows)
     keys = rows.select(key).sample(sightings / large_group_rows, seed=0)
-    return not keys.groupBy(key).count().where(F.col("count") > sightings).isEmpty()
+    return keys.groupBy(key).count().where(F.col("count") > sightings).select(key)
 
 
 def _walk(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

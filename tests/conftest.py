@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fundlens.session import build_session, temporary_settings
 from tests import samples
@@ -52,3 +53,16 @@ def no_broadcast(spark):
     """Plan every join as it would be planned for tables too large to broadcast."""
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every table that is written during the test."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def watched(writer, rows):
+        plans.append(rows.select("*")._jdf.queryExecution().executedPlan().toString())
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    return plans

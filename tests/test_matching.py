@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
+from fundlens.matching import linkage
 from fundlens.matching.agreement import FIELDS, AgreementModel, agreement
 from fundlens.matching.labels import unusual_spellings
 from fundlens.matching.linkage import _records, link_reports
@@ -194,3 +195,22 @@ def test_no_accepted_pair_is_lost_among_decoys(spark, tmp_path):
     judged = pairs.select("deal_id", "other_deal", *agreement(pairs.traits, pairs.other))
     accepted = materialise(judged).where(model.match_probability() >= 0.5).collect()
     assert len(accepted) >= 50 and all(row.deal_id == row.other_deal for row in accepted)
+
+
+def test_pairs_are_compared_where_they_are_found(spark, tmp_path, no_broadcast, written_plans):
+    sources = {"a": stored_deals(spark, {}), "b": stored_deals(spark, {"city": None})}
+    merged = link_reports(sources, Store(spark, str(tmp_path)))
+    comparing = [plan for plan in written_plans if "levenshtein" in plan]
+    assert len(comparing) == 1 and "Join" not in comparing[0]
+    assert_rows(merged.select("city", "versions"), [("Nilgaon", 2)])
+
+
+def test_names_with_many_records_give_the_same_pairs(spark, monkeypatch):
+    pick = random.Random(12)
+    deals = true_deals(pick)[:200]
+    reports = table(spark, SCHEMAS["companies"], deals + [retold(deal, pick) for deal in deals])
+    records = materialise(_records({"export": reports}).select("record_id", "traits.*"))
+    usual = sorted(linkage._candidates(records, 3).collect())
+    monkeypatch.setattr(linkage, "TILE_ROWS", 5)
+    monkeypatch.setattr(linkage, "ROWS_PER_TASK", 20)
+    assert usual and sorted(linkage._candidates(records, 3).collect()) == usual

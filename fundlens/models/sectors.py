@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fundlens.functions.columns import most_frequent, present
 from fundlens.models.evaluation import report_metrics
 from fundlens.operators.joins import skew_join
-from fundlens.session import tasks_for
-from fundlens.sources.scratch import materialise, materialise_measured
+from fundlens.session import tasks_for_count
+from fundlens.sources.scratch import materialise, materialise_counted, materialise_measured
 from fundlens.sources.store import Store, Version
 from fundlens.sources.tables import spread
 
@@ -74,10 +74,17 @@ class SectorModel:
         # Deals with the same inputs are one case, which is judged once and known by a hash.
         inputs = F.xxhash64(*_INPUTS, present("company_name"))
         deals = deals.withColumn("case", inputs)
-        cases = deals.select("case", *_INPUTS).distinct().repartition(tasks_for(deals), "case")
+        cases, count = materialise_counted(deals.select("case", *_INPUTS).distinct())
         weights = self.version.read(_WEIGHTS)
+        sectors = weights.where(F.col("clue") == _ANY_DEAL).count()
+        # A clue's weights travel to a case as one list, and become a row per sector only there.
+        listed = weights.groupBy("clue").agg(
+            F.collect_list(F.struct("sector", "weight")).alias("weights")
+        )
         scores = (
-            skew_join(cases.select("case", _clues()), weights, ["clue"], spread_by=["case"])
+            skew_join(cases.select("case", _clues()), listed, ["clue"], spread_by=["case"])
+            .repartition(tasks_for_count(deals.sparkSession, count * sectors), "case")
+            .select("case", F.inline("weights"))
             .groupBy("case", "sector")
             .agg(F.sum("weight").alias("score"))
         )

@@ -1,6 +1,7 @@
 """The models beat their baselines on held-out deals, repeat themselves and never peek."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -107,6 +108,14 @@ def test_the_saved_sector_model_reads_names_and_falls_back_on_the_prior(spark, s
     assert scored[1].confidence == pytest.approx(0.7)
 
 
+def test_sector_scores_are_not_shuffled_sector_by_sector(spark, store, no_broadcast, written_plans):
+    deals = stored_deals(spark, {}, {"company_name": "Toy Box", "sector": "Toys"}, {"sector": None})
+    predictions = sectors.train_and_test(deals, store, TEST_FROM)
+    keys = re.findall(r"Exchange hashpartitioning\((case#.*)", "\n".join(written_plans))
+    assert keys and not any("sector#" in key for key in keys)
+    assert_rows(predictions.select("id", "predicted_sector"), [(3, "Retail")])
+
+
 def test_follow_on_chances_rank_companies(spark, large_dir, store):
     deals = dated_deals(large_dir).dropna(subset="company_name")
     days = pd.to_datetime(deals.date)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlens.cleaning.queries import drop_duplicates
 from fundlens.functions.columns import present
 from fundlens.models import deal_size, follow_on, forecasts, recommendations, sectors, segments
-from fundlens.sources.scratch import materialise, output_folder
+from fundlens.sources.scratch import compact_files, materialise, output_folder
 from fundlens.sources.store import Store
 from fundlens.sources.tables import read_table
 
@@ -65,7 +65,8 @@ def investor_segments(spark: SparkSession, data_dir: str, output: str | None = N
 
 def recommend_investors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five likely new investors for each company, from who had funded whom before 2024."""
-    return recommendations.train_and_test(*_deals_and_store(spark, data_dir, output), TEST_FROM)
+    with compact_files(spark):
+        return recommendations.train_and_test(*_deals_and_store(spark, data_dir, output), TEST_FROM)
 
 
 def forecast_monthly_deals(

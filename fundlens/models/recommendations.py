@@ -8,11 +8,13 @@ suggestions wanted gives exactly the best of all candidates.
 
 Partners met only in crowds are listed once for all investors that are in the same crowds. A company
 reads such a list once, for that one of its investors who gives it the highest scores.
+
+Lists travel to a company by the page, and only its leading candidates are kept from there on.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.columns import present
@@ -21,12 +23,15 @@ from fundlens.network.graph import CROWD_SIZE, CoInvestmentGraph
 from fundlens.network.pairs import holdings
 from fundlens.operators.joins import side_by_side, skew_join, tiled_join
 from fundlens.operators.ordering import sequence_groups, top_per_group
+from fundlens.session import tasks_for_count
 from fundlens.sources.scratch import materialise, materialise_counted
 from fundlens.sources.store import Store
 
 # Added to an investor's co-investments, so that a single shared round is weak evidence.
 _SMOOTHING = 20.0
 _ENTRIES_PER_PAGE = 16
+# The candidates of a company that reads deeper than this are shared out among several tasks.
+_DEPTH_PER_PART = 64
 _LINK = ["company_name", "investor"]
 
 
@@ -38,39 +43,72 @@ def candidates(deals: DataFrame, count: int, crowd_size: int = CROWD_SIZE) -> Da
     """
     held, total = materialise_counted(holdings(deals))
     graph = CoInvestmentGraph(deals, crowd_size)
-    entries = materialise(_lists(graph, held))
-    lengths = entries.groupBy("via").agg(F.max("position").alias("length"))
+    pages = materialise(_pages(_lists(graph, held)))
+    lengths = pages.groupBy("via").agg(F.max("page").alias("last_page"))
     depths = held.groupBy("company_name").agg((F.count(F.lit(1)) + count).alias("depth"))
+    backers = materialise(skew_join(held, depths, ["company_name"], spread_by=["investor"]))
 
-    own_lists = (
-        skew_join(held, _readers(graph), ["investor"], spread_by=["company_name"])
-        .groupBy("company_name", "via")
-        .agg(F.min("scale").alias("scale"))
-    )
-    asks = skew_join(own_lists, depths, ["company_name"], spread_by=["via"]).unionByName(
-        depths.withColumn("scale", F.lit(float(total))), allowMissingColumns=True
+    own_lists = skew_join(backers, _readers(graph), ["investor"], spread_by=["company_name"])
+    own_lists = own_lists.drop("investor")
+    if graph.crowds is not None:
+        shared = own_lists.groupBy("company_name", "depth", "via")
+        own_lists = shared.agg(F.min("scale").alias("scale"))
+    market = backers.select("company_name", "depth", F.lit(float(total)).alias("scale")).distinct()
+    asks = materialise(own_lists.unionByName(market, allowMissingColumns=True))
+    deepest = F.least(F.floor((F.col("depth") - 1) / _ENTRIES_PER_PAGE), "last_page")
+    wanted = skew_join(asks, lengths, ["via"], spread_by=["company_name"]).withColumn(
+        "page", F.explode(F.sequence(F.lit(0), deepest))
     )
-    last_page = F.floor((F.least("depth", "length") - 1) / _ENTRIES_PER_PAGE)
-    pages = skew_join(asks, lengths, ["via"], spread_by=["company_name"]).withColumn(
-        "page", F.explode(F.sequence(F.lit(0), last_page))
+    wanted = materialise(wanted.drop("last_page"))
+    unread = F.col("depth") - F.col("page") * _ENTRIES_PER_PAGE
+    found = skew_join(wanted, pages, ["via", "page"], spread_by=["company_name"]).select(
+        "company_name",
+        "depth",
+        "scale",
+        (~present("via")).alias("is_market"),
+        F.slice("entries", 1, unread.cast("int")).alias("entries"),
     )
-    paged = entries.withColumn("page", F.floor((F.col("position") - 1) / _ENTRIES_PER_PAGE))
-    found = skew_join(pages, paged, ["via", "page"], spread_by=["company_name"])
+    # Present investors enter without a weight, which marks them to be ruled out.
+    unweighted = F.array(F.struct("investor", F.lit(None).cast("long").alias("weight")))
+    ruled_out = backers.select("company_name", "depth", unweighted.alias("entries"))
+    offers = found.unionByName(ruled_out, allowMissingColumns=True)
+    return _leaders(offers, count, tasks_for_count(deals.sparkSession, total * count))
+
+
+def _pages(entries: DataFrame) -> DataFrame:
+    """The ``entries`` of each list ``via`` in order, a ``page`` to a row."""
+    page = F.floor((F.col("position") - 1) / _ENTRIES_PER_PAGE).alias("page")
+    ordered = F.sort_array(F.collect_list(F.struct("position", "investor", "weight")))
+    listed = F.transform(ordered, lambda entry: entry.dropFields("position"))
+    return entries.groupBy("via", page).agg(listed.alias("entries"))
+
+
+def _leaders(offers: DataFrame, count: int, tasks: int) -> DataFrame:
+    """The first ``count`` new investors by either measure, in each part of a company's offers."""
+
+    def part(entry: Column) -> Column:
+        return F.pmod(F.xxhash64(entry["investor"]), F.ceil(F.col("depth") / _DEPTH_PER_PART))
+
+    def leads(measure: str) -> Column:
+        order = Window.partitionBy("company_name", "part").orderBy(F.desc(measure), "investor")
+        return present(measure) & (F.row_number().over(order) <= count)
 
-    # Present investors enter without a score, which marks them to be ruled out.
+    score = F.col("weight") / F.col("scale")
     return (
-        found.where(F.col("position") <= F.col("depth"))
-        .withColumn("score", F.col("weight") / F.col("scale"))
-        .select(*_LINK, "score", F.when(~present("via"), F.col("score")).alias("popularity"))
-        .unionByName(held, allowMissingColumns=True)
-        .groupBy(*_LINK)
+        offers.withColumn("part", F.explode(F.array_distinct(F.transform("entries", part))))
+        .withColumn("entries", F.filter("entries", lambda entry: part(entry) == F.col("part")))
+        .repartition(tasks, "company_name", "part")
+        .select("company_name", "part", "scale", "is_market", F.inline_outer("entries"))
+        .groupBy(*_LINK, "part")
         .agg(
-            F.max("score").alias("score"),
-            F.max("popularity").alias("popularity"),
-            F.bool_and(present("score")).alias("is_new"),
+            F.max(score).alias("score"),
+            F.max(F.when(F.col("is_market"), score)).alias("popularity"),
+            F.bool_and(present("weight")).alias("is_new"),
         )
         .where("is_new")
-        .drop("is_new")
+        .withColumn("leads", leads("score") | leads("popularity"))
+        .where("leads")
+        .select(*_LINK, "score", "popularity")
     )
 
 

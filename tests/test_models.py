@@ -178,6 +178,18 @@ def test_a_company_that_nearly_everyone_backs_gets_the_rest(spark, store):
     assert_rows(for_acme.select("rank", "investor"), [(1, "Zenith")])
 
 
+def test_only_a_companys_leading_candidates_are_kept(spark):
+    own = [{"investor": f"Fund {number}"} for number in range(6)]
+    others = [
+        {"company_name": f"Firm {number}", "investor": f"{name} {number}"}
+        for number in range(6)
+        for name in ("Fund", "Partner")
+    ]
+    found = recommendations.candidates(stored_deals(spark, *own, *others), 2)
+    for_acme = found.where("company_name = 'Acme'").select("investor", "score", "popularity")
+    assert_rows(for_acme, [(f"Partner {number}", 1 / 18, 1 / 18) for number in range(2)])
+
+
 def test_suggestions_beat_the_most_active_investors(spark, medium_dir, store):
     suggested = queries.recommend_investors(spark, medium_dir, store.path).toPandas()
     hits = suggested.merge(dated_deals(medium_dir), on=["company_name", "investor"])

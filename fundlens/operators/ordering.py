@@ -11,6 +11,7 @@ from fundlens.session import parallelism
 from fundlens.sources.scratch import materialise
 
 LARGE_GROUP_ROWS = 10_000
+BUCKET = "_bucket"
 
 _MAX_BUCKET_BITS = 20
 _SIGHTINGS_OF_A_LARGE_GROUP = 100
@@ -49,15 +50,29 @@ def number_rows(
     Only the bucket sizes, at most 2^20 numbers, meet in one task and are broadcast.
     """
     content = [column(each) for each in rows.columns]
-    bits = min(_MAX_BUCKET_BITS, (16 * parallelism(rows.sparkSession)).bit_length())
     hashed = rows.withColumn("_hash", F.xxhash64(*content) if order_hash is None else order_hash)
-    bucketed = hashed.withColumn("_bucket", F.shiftright("_hash", 64 - bits))
+    bucketed = with_bucket(hashed, F.col("_hash"), parallelism(rows.sparkSession))
+    numbered = with_number(bucketed, "_number", place_in_bucket("_hash", *content), first)
+    return numbered.select(F.col("_number").alias(name), *content)
 
-    earlier_rows = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
-    offsets = bucketed.groupBy("_bucket").count().select("_bucket", earlier_rows.alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_hash", *content))
+
+def with_bucket(rows: DataFrame, order_hash: Column, tasks: int) -> DataFrame:
+    """Add the ``BUCKET`` of ``number_rows``, for a caller that has other work to do in it."""
+    bits = min(_MAX_BUCKET_BITS, (16 * tasks).bit_length())
+    return rows.withColumn(BUCKET, F.shiftright(order_hash, 64 - bits))
+
+
+def place_in_bucket(*order: Column | str) -> Column:
+    """A row's place, from 1, among those of its ``BUCKET``."""
+    return F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order))
+
+
+def with_number(rows: DataFrame, name: str, place: Column, first: int = 1) -> DataFrame:
+    """Turn each row's ``BUCKET`` and ``place`` there into its number in the whole table."""
+    earlier_rows = F.sum("count").over(Window.orderBy(BUCKET)) - F.col("count")
+    offsets = rows.groupBy(BUCKET).count().select(BUCKET, earlier_rows.alias("_offset"))
     number = F.col("_offset") + place + (first - 1)
-    return bucketed.join(F.broadcast(offsets), "_bucket").select(number.alias(name), *content)
+    return rows.join(F.broadcast(offsets), BUCKET).withColumn(name, number).drop(BUCKET, "_offset")
 
 
 def sequence_groups(

@@ -11,6 +11,7 @@ from fundlens.functions.amounts import is_usable_amount
 from fundlens.functions.columns import column, total_or_zero
 from fundlens.operators.medians import middle_values
 from fundlens.schema import REQUIRED_COLUMNS
+from fundlens.session import fits_broadcast
 from fundlens.sources.scratch import materialise
 from fundlens.sources.tables import labels
 
@@ -70,6 +71,16 @@ def count_duplicates(rows: DataFrame) -> DataFrame:
     return tally(rows).agg(total_or_zero(F.col(COPIES) - 1).alias("duplicates"))
 
 
+def possible_duplicates(rows: DataFrame) -> DataFrame:
+    """The stored ``rows`` whose hash repeats, or all if picking those out would take a shuffle."""
+    digest = F.xxhash64(*map(column, rows.columns))
+    counts = rows.groupBy(digest.alias("_digest")).count()
+    repeated = materialise(counts.where("count > 1").drop("count"))
+    if not fits_broadcast(repeated):
+        return rows
+    return rows.join(F.broadcast(repeated), digest == F.col("_digest"), "semi")
+
+
 def records_per(deals: DataFrame, name: str) -> DataFrame:
     """The number of ``records`` with each non-null value of a column, most frequent first."""
     counts = deals.groupBy(name).agg(F.count(name).alias("records"))

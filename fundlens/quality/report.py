@@ -54,7 +54,7 @@ def build_report(
     if known_distinct:
         known["duplicates"] = F.lit(0).cast("long")
     else:
-        parts.append(checks.count_duplicates(deals))
+        parts.append(checks.count_duplicates(checks.possible_duplicates(deals)))
     measured = side_by_side(*parts).withColumns(known)
     return measured.withColumns(checks.score(report_issues())).select(*REPORT_FIELDS)
 

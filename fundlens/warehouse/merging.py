@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.operators.ordering import number_rows
+from fundlens.operators.ordering import (
+    BUCKET,
+    large_groups,
+    place_in_bucket,
+    with_bucket,
+    with_number,
+)
 from fundlens.schema import CLEAN_COLUMNS, STORED_DEAL_SCHEMA
+from fundlens.session import ROWS_PER_TASK, tasks_for_count
 from fundlens.sources.scratch import materialise, materialise_counted
 from fundlens.sources.store import Version
 from fundlens.warehouse import declared
@@ -17,11 +24,8 @@ def differences(stored: DataFrame, new: DataFrame) -> DataFrame:
     One aggregation over both sides does the work of two anti-joins, and merges the copies of a
     much-repeated deal before they are shuffled.
     """
-    sides = stored.select(*CLEAN_COLUMNS, F.lit(False).alias("is_new")).unionByName(
-        new.select(*CLEAN_COLUMNS, F.lit(True).alias("is_new"))
-    )
     change = F.when(F.bool_and("is_new"), "added").when(~F.bool_or("is_new"), "removed")
-    compared = sides.groupBy(*CLEAN_COLUMNS).agg(change.alias("change"))
+    compared = _sides(stored, new).groupBy(*CLEAN_COLUMNS).agg(change.alias("change"))
     return compared.where(F.col("change").isNotNull()).select("change", *CLEAN_COLUMNS)
 
 
@@ -35,13 +39,16 @@ def insert_unseen(warehouse: Warehouse, deals: DataFrame) -> range:
     current = warehouse.current()
     stored, is_declared = current.read(SNAPSHOT, STORED_DEAL_SCHEMA), declared.is_declared(current)
     first_id = (current.notes[LAST_ID] if is_declared else largest_id(stored)) + 1
-    deals, refused, refusals = _screened(current, deals) if is_declared else (deals, None, 0)
-    added = differences(stored, deals).where(F.col("change") == "added").drop("change")
-    unseen, count = materialise_counted(added)
+    if is_declared:
+        deals, refused, refusals = _screened(current, deals)
+    else:
+        deals, refused, refusals = materialise(_sides(stored.limit(0), deals)), None, 0
+    unseen, count = materialise_counted(_unseen(stored, deals))
     if count or refusals:
         with warehouse.update() as version:
             if count:
-                version.append(SNAPSHOT, _like(stored, number_rows(unseen, "id", first=first_id)))
+                numbered = with_number(unseen, "id", F.col("place"), first_id).drop("place")
+                version.append(SNAPSHOT, _like(stored, numbered))
             if refusals:
                 version.append(declared.REFUSED, refused)
             if is_declared:
@@ -49,6 +56,28 @@ def insert_unseen(warehouse: Warehouse, deals: DataFrame) -> range:
     return range(first_id, first_id + count)
 
 
+def _sides(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.select(*CLEAN_COLUMNS, F.lit(False).alias("is_new")).unionByName(
+        new.select(*CLEAN_COLUMNS, F.lit(True).alias("is_new"))
+    )
+
+
+def _unseen(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct deals that only ``new`` has, each with its ``BUCKET`` and ``place`` there.
+
+    Equal deals share a bucket, so one shuffle serves to compare and to number them. Only if a deal
+    has too many copies for a task are they merged in a shuffle of their own.
+    """
+    sides, order_hash = _sides(stored, new), F.xxhash64(*CLEAN_COLUMNS)
+    tasks = tasks_for_count(sides.sparkSession, sides.count())
+    bucketed = with_bucket(sides, order_hash, tasks)
+    if large_groups(sides.select(order_hash.alias("deal")), "deal", ROWS_PER_TASK).isEmpty():
+        bucketed = bucketed.repartition(tasks, BUCKET)
+    compared = bucketed.groupBy(BUCKET, *CLEAN_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
+    place = place_in_bucket(order_hash, *CLEAN_COLUMNS).alias("place")
+    return compared.where("is_new").select(BUCKET, *CLEAN_COLUMNS, place)
+
+
 def _screened(version: Version, deals: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The deals that fit the declared table, those refused for the first time, and how many."""
     accepted, refused = declared.parted(materialise(declared.conform(deals.drop("id"))))

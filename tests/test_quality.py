@@ -100,3 +100,10 @@ def test_the_audit_sample_depends_on_the_seed_alone(spark, small_dir):
     drawn = set(rows_of(stratified_sample(deals)))
     assert drawn == set(rows_of(stratified_sample(deals.repartition(5))))
     assert drawn != set(rows_of(stratified_sample(deals, seed=1)))
+
+
+def test_only_rows_whose_hash_repeats_are_compared_in_full(spark):
+    same_hash = [{"sector": None, "city": "Retail"}, {"city": None}]
+    suspects = checks.possible_duplicates(raw_deals(spark, {}, {}, {"city": "Ilavur"}, *same_hash))
+    assert_rows(suspects.select("city"), [("Nilgaon",), ("Nilgaon",), ("Retail",), (None,)])
+    assert_rows(checks.count_duplicates(suspects), [(1,)])

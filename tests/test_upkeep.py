@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fundlens.cleaning.quarantine import clean_with_quarantine, recover_amounts
 from fundlens.functions.amounts import parse_scaled_amount
+from fundlens.operators.ordering import number_rows
 from fundlens.plans.landing import land_csv
-from fundlens.schema import FEED_SCHEMA
+from fundlens.schema import CLEAN_COLUMNS, FEED_SCHEMA
 from fundlens.warehouse.changes import apply_feed
 from fundlens.warehouse.declared import REFUSED, load_declared
 from fundlens.warehouse.merging import insert_unseen
@@ -67,6 +68,17 @@ def test_an_undeclared_table_can_be_merged_into_after_a_feed(spark, warehouse):
     assert_rows(warehouse.snapshot().select("id", "message_id"), [(1, None), (2, 8), (3, None)])
 
 
+def test_a_merge_compares_and_numbers_deals_in_one_shuffle(spark, warehouse, written_plans):
+    warehouse.adopt(stored_deals(spark, {}))
+    unseen = [{"company_name": f"Firm {number}", "city": None} for number in range(40)]
+    assert insert_unseen(warehouse, stored_deals(spark, {}, *unseen, *unseen)) == range(2, 42)
+    shuffles = [line for plan in written_plans for line in plan.splitlines() if " Exchange" in line]
+    assert shuffles and not any("company_name" in line for line in shuffles)
+    expected = number_rows(stored_deals(spark, *unseen).select(*CLEAN_COLUMNS), "id", first=2)
+    added = warehouse.snapshot().where("id > 1").select(*expected.columns)
+    assert sorted(added.collect()) == sorted(expected.collect())
+
+
 def test_catalog_names_follow_the_loads_of_later_jobs(spark, warehouse):
     warehouse.load(stored_deals(spark, {}))
     warehouse.publish_as({"companies": "followed_deals", "load_runs": "followed_loads"})

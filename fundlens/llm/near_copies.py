@@ -118,9 +118,10 @@ def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash, block:
     if large_count:
         so_far = components
         seats = _seats_in_tiles(sized.where("blocks IS NOT NULL"), so_far, block)
-        components = smallest_reachable(_links(seats, sets, minhash).union(so_far))
-        release(so_far, seats)
-    release(distinct, members, sets, large)
+        further = _links(seats, sets, minhash)
+        components = smallest_reachable(further.union(so_far))
+        release(so_far, seats, further)
+    release(distinct, members, sets, large, links)
     return components
 
 
@@ -214,8 +215,9 @@ def _seats_in_tiles(members: DataFrame, components: DataFrame, block: int) -> Da
 
 
 def _links(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    seated = seats.join(sets, "node").drop("node")
-    return map_groups(seated, "tile", partial(_link_tiles, minhash), "one long, other long")
+    """Stored, as a task that went on to contract them would need a second Python worker."""
+    seated, link = seats.join(sets, "node").drop("node"), partial(_link_tiles, minhash)
+    return materialise(map_groups(seated, "tile", link, "one long, other long"))
 
 
 def _digests(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -9,7 +9,7 @@ from fundlens.llm import queries
 from fundlens.llm.graphs import smallest_reachable
 from fundlens.llm.near_copies import drop_near_copies, near_copy_groups
 from fundlens.llm.signatures import MinHash
-from fundlens.llm.tasks import map_batches
+from fundlens.llm.tasks import BATCH_BYTES, map_batches
 from tests.llm import corpus
 from tests.llm.corpus import bag, documents, prose
 
@@ -120,3 +120,21 @@ def test_a_few_links_are_contracted_by_the_tasks_that_hold_them(spark, monkeypat
     chains = spark.range(0, 120, numPartitions=4).where("id % 50 < 49").selectExpr("id", "id + 1")
     assert bag(smallest_reachable(chains)) == Counter((n, n - n % 50) for n in range(121))
     assert tasks == [4]
+
+
+def test_a_task_needs_only_one_python_worker(spark, written_plans):
+    text = prose(1, 300)
+    groups = near_copy_groups(documents(spark, [(1, text), (2, text + " more")]))
+    assert sorted(groups.select("doc_id", "component_id").collect()) == [(1, 1), (2, 1)]
+    assert max(plan.count("MapInArrow") for plan in written_plans) == 1
+
+
+def test_long_texts_reach_python_in_bounded_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)], "size": [batch.nbytes]})
+
+    texts = spark.range(200, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    seen = map_batches(texts, sizes, "rows long, size long").collect()
+    assert sum(batch.rows for batch in seen) == 200
+    assert max(batch.size for batch in seen) < 1.1 * BATCH_BYTES

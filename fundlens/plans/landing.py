@@ -25,11 +25,12 @@ def land_csv(source: str, store: Store, name: str) -> DataFrame:
 
     All columns are untrimmed text under the names that ``read_csv`` resolves, with missing-value
     words as nulls. A source that can't be read to its end leaves the table as it was, and gives
-    one row with the ``status`` ``error`` and a ``message``.
+    one row with the ``status`` ``error`` and a ``message``. One that is cut off inside a quote is
+    refused before any of it is written.
     """
     spark = store.spark
     try:
-        stored = store.replace(name, null_missing_words(read_csv(spark, source)))
+        stored = store.replace(name, null_missing_words(read_csv(spark, source, quotes_first=True)))
     except Exception as failure:
         message = f"{type(failure).__name__}: {failure}"
         logger.error("%s was not stored. %s", source, message)

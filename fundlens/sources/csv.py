@@ -51,6 +51,7 @@ def read_csv(
     line_breaks: bool = True,
     split_above: int = WHOLE_FILE_BYTES,
     most_lines: int = records.MOST_LINES_PER_RECORD,
+    quotes_first: bool = False,
 ) -> DataFrame:
     """Read a CSV file, a folder of them or the export of ``write_csv``, all as text.
 
@@ -63,6 +64,9 @@ def read_csv(
     A file of more than ``split_above`` bytes is read in parallel blocks, at the cost of a copy,
     with the same rows and errors. Pass ``line_breaks=False`` for a source whose fields are known to
     hold no line breaks, which is split at no cost.
+
+    A fault shows only when a job reaches it, which for a cut source is at the very end. With
+    ``quotes_first``, one more pass over the text refuses stray and unclosed quotes in this call.
     """
     if not Location(spark, source).exists():
         raise FileNotFoundError(f"There is no CSV source at {source}")
@@ -77,6 +81,8 @@ def read_csv(
         chunks = _chunks(files, source, split_above, most_lines)
     else:
         chunks = _lines_after_header(spark, source, re.split("[\r\n]", head)[0])
+    if quotes_first:
+        records.check_quotes(chunks, most_lines)
     header = next(csv.reader(io.StringIO(head, newline="")))
     return _parse(records.cut_records(chunks, most_lines), header)
 

@@ -24,6 +24,7 @@ _FIELD = rf'(?:{_OPEN}"|(?!")[^,\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _RECORD_OR_BAD_LINE = rf"(?:\A\x{{feff}})?+(?:[ \t]*+[\r\n])*+({_RECORD}(?![^\r\n])|[^\r\n]++)"
 _ENDS_INSIDE = rf"\A(?:{_FIELD}[,\r\n])*+{_OPEN}\z"
+_WELL_QUOTED = rf"\A\x{{feff}}?+{_FIELD}(?:[,\r\n]{_FIELD})*+\z"
 _BLOCK = ["file", "block"]
 
 
@@ -45,6 +46,11 @@ def cut_records(chunks: DataFrame, most_lines: int = MOST_LINES_PER_RECORD) -> D
     )
 
 
+def check_quotes(chunks: DataFrame, most_lines: int = MOST_LINES_PER_RECORD) -> None:
+    """Fail now on a stray or unclosed quote. Only chunks that hold one are cut into records."""
+    cut_records(chunks.where(~F.col("text").rlike(_WELL_QUOTED)), most_lines).count()
+
+
 def has_more_fields_than(record: Column, count: int) -> Column:
     """For a record of ``cut_records``."""
     return record.rlike(rf"\A(?:{_FIELD},){{{count}}}+")

@@ -111,6 +111,19 @@ def test_what_would_lose_values_is_refused(tmp_path, read_either_way, content, c
         read_either_way().count()
 
 
+@pytest.mark.parametrize("split_above", [10**6, 0], ids=["whole files", "in blocks"])
+def test_quotes_can_be_checked_before_any_row_is_asked_for(spark, tmp_path, split_above):
+    def read(content):
+        (tmp_path / "deals.csv").write_text(content, encoding="utf-8-sig")
+        return read_csv(spark, str(tmp_path), split_above=split_above, quotes_first=True)
+
+    sound = '"a,",b\r\n\r\n5" disk,"x\n""y"""\r\n'
+    assert_rows(read(sound), [('5" disk', 'x\n"y"')])
+    for ending in ('1,"open', '"closed" early,2\r\n'):
+        with pytest.raises(PySparkException, match="stray or unclosed quote"):
+            read(sound + ending)
+
+
 def test_deliveries_keep_extra_columns_and_explain_rejections(spark, store):
     files = table(spark, SCHEMAS["deal_files"], [(1, 'city,"a, b",city'), (2, None)])
     texts = ['Ilavur,"x ""y""",Nilgaon', "NA", " \t", 'a"b', "1,2,3,4"]

@@ -99,3 +99,15 @@ def test_a_cut_source_is_reported_and_leaves_the_landed_table(warehouse, tmp_pat
     (outcome,) = land_csv(str(tmp_path / "cut.csv"), warehouse, "landed").collect()
     assert outcome.status == "error" and "unclosed quote" in outcome.message
     assert_rows(warehouse.read("landed"), [("0", ' 5" Disk', None)])
+
+
+def test_a_cut_source_is_refused_before_anything_is_written(warehouse, tmp_path, written_plans):
+    source = tmp_path / "source"
+    source.mkdir()
+    (source / "1.csv").write_text("name,city\n" + "Acme,Ilavur\n" * 100)
+    (source / "2.csv").write_text('name,city\nZed,"Or')
+
+    (outcome,) = land_csv(str(source), warehouse, "landed").collect()
+    assert outcome.status == "error" and 'unclosed quote in: Zed,"Or' in outcome.message
+    assert written_plans == []
+    assert not (tmp_path / "warehouse" / "landed").exists()
